@@ -5,6 +5,8 @@ from pathlib import Path
 
 import pytest
 
+from tests.sample_lines import RAW
+from tests.support import text_folder
 from tradesift.session import build_session
 from tradesift.sources.scratch import SHARED_FOLDER_SETTING
 
@@ -21,7 +23,7 @@ def spark(tmp_path_factory):
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get(SHARED_FOLDER_SETTING, None):
-        session.conf.set(SHARED_FOLDER_SETTING, str(tmp_path_factory.mktemp("shared")))
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     yield session
     session.stop()
 
@@ -40,3 +42,9 @@ def medium_data() -> str:
 def output(tmp_path) -> str:
     """A path at which nothing exists yet."""
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def raw_text(tmp_path) -> str:
+    """A folder with the sample lines in one file."""
+    return text_folder(tmp_path / "raw", {"delivery.csv": RAW})

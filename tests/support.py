@@ -37,6 +37,15 @@ PLAIN_RECORD = {
 }
 
 
+class Stopped(Exception):
+    """Stands in for whatever ends a run halfway."""
+
+
+def stop(*arguments, **options):
+    """Put in the place of a step at which a run is to stop."""
+    raise Stopped
+
+
 def arrow_table(rows: Iterable[dict | Sequence], schema: str) -> pa.Table:
     """A table from dictionaries or tuples, by a schema such as ``id bigint, name string``."""
     columns = [column.split() for column in schema.split(",")]

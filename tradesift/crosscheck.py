@@ -10,11 +10,17 @@ from importlib.resources import files
 _FOLDERS = ("plans/sql", "plans/sql/shared", "streaming/sql")
 
 
+def has_sql(name: str) -> bool:
+    """Whether there is a statement of that name."""
+    return bool(_texts_of(name))
+
+
 def duckdb_sql(name: str) -> str:
-    """The statement of that name, with each ``{{other}}`` in it replaced by that one as a subquery."""
-    for folder in _FOLDERS:
-        file = files("tradesift").joinpath(f"{folder}/{name}.sql")
-        if file.is_file():
-            text = file.read_text(encoding="utf-8")
-            return re.sub(r"\{\{(\w+)\}\}", lambda match: f"({duckdb_sql(match[1])})", text)
-    raise KeyError(name)
+    """The statement of that name. Each ``{{other}}`` in it becomes that one, as a subquery."""
+    [text] = _texts_of(name)
+    return re.sub(r"\{\{(\w+)\}\}", lambda match: f"({duckdb_sql(match[1])})", text)
+
+
+def _texts_of(name: str) -> list[str]:
+    candidates = [files("tradesift").joinpath(f"{folder}/{name}.sql") for folder in _FOLDERS]
+    return [file.read_text(encoding="utf-8") for file in candidates if file.is_file()]

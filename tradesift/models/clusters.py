@@ -15,6 +15,14 @@ from tradesift.operators.lookup import Lookup
 from tradesift.session import side_by_side
 from tradesift.sources.scratch import checkpoint
 
+_MAX_ATTEMPTS = 5
+
+
+class _Run(NamedTuple):
+    model: KMeansModel
+    used_clusters: list[int]
+    cost: float
+
 
 class Clustering(NamedTuple):
     """``members`` has one row per country, ``centres`` one per cluster and category."""
@@ -63,23 +71,30 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 5, starts: int = 8) ->
 
 
 def _label_countries(profiles: DataFrame, clusters: int, starts: int) -> DataFrame:
-    """The ``cluster_id`` of each country, numbered from 0 without gaps."""
+    """The ``cluster_id`` of each country, numbered from 0 without gaps.
+
+    A run can end with an empty cluster. Such runs lose to the others, and if all end so although
+    there are enough distinct profiles, more are started.
+    """
     if profiles.isEmpty():
         return profiles.select("country", F.lit(0).alias("cluster_id"))
     vectors = checkpoint(_profile_vectors(profiles))
+    possible = vectors.select("entries").distinct().limit(clusters).count()
 
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, initSteps=3, maxIter=100, tol=0.0).fit(vectors)
-
-    def used_clusters(model: KMeansModel) -> list[int]:
-        return [at for at, size in enumerate(model.summary.clusterSizes) if size]
+    def fit(seed: int) -> _Run:
+        k_means = KMeans(k=clusters, seed=seed, initSteps=3, maxIter=200, tol=0.0, solver="row")
+        model = k_means.fit(vectors)
+        used = [at for at, size in enumerate(model.summary.clusterSizes) if size]
+        return _Run(model, used, model.summary.trainingCost)
 
-    runs = side_by_side(profiles.sparkSession, fit, range(starts))
-    runs.sort(key=lambda model: model.summary.trainingCost)
-    full = (model for model in runs if len(used_clusters(model)) == clusters)
-    best = next(full, None) or max(runs, key=lambda model: len(used_clusters(model)))
-    cluster_id = F.array_position(F.lit(used_clusters(best)), F.col("prediction")) - 1
-    return best.transform(vectors).select("country", cluster_id.cast("int").alias("cluster_id"))
+    runs: list[_Run] = []
+    for _ in range(_MAX_ATTEMPTS):
+        runs += side_by_side(profiles.sparkSession, fit, range(len(runs), len(runs) + starts))
+        best = min(runs, key=lambda run: (-len(run.used_clusters), run.cost))
+        if len(best.used_clusters) == possible:
+            break
+    cluster_id = F.array_position(F.lit(best.used_clusters), F.col("prediction")).cast("int") - 1
+    return best.model.transform(vectors).select("country", cluster_id.alias("cluster_id"))
 
 
 def _profile_vectors(profiles: DataFrame) -> DataFrame:
@@ -87,16 +102,13 @@ def _profile_vectors(profiles: DataFrame) -> DataFrame:
     indexer = StringIndexer(inputCol="category", outputCol="index", stringOrderType="alphabetAsc")
     indexer = indexer.fit(profiles)
     entry = F.struct(F.col("index").cast("int").alias("index"), "share")
-    entries = F.col("entries")
+    features = _sparse_vector(len(indexer.labels), F.col("entries.index"), F.col("entries.share"))
     return (
         indexer.transform(profiles)
         .groupBy("country")
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         .sortWithinPartitions("country")
-        .select(
-            "country",
-            _sparse_vector(len(indexer.labels), entries["index"], entries["share"]).alias("features"),
-        )
+        .withColumn("features", features)
     )
 
 

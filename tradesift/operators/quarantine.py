@@ -1,8 +1,7 @@
 """Sorting lines into records and a quarantine in a single pass.
 
 Both kinds of row go into one table that is partitioned by ``area``, so the input is parsed once and
-the two areas are published together or not at all. Each area leaves the other's columns null,
-which takes no room in Parquet.
+the two areas are published together or not at all.
 """
 
 from pyspark.sql import DataFrame
@@ -67,12 +66,11 @@ def quarantine_of(routed: DataFrame) -> DataFrame:
 
 
 def _route(rows: DataFrame) -> DataFrame:
+    """Records give up their line, and rejects their year, which may name a partition."""
     is_record = F.col("status") == EMITTED
-    return rows.select(
-        "line_id",
-        "file_name",
-        F.when(is_record, RECORDS).otherwise(QUARANTINE).alias(AREA),
-        "status",
-        F.when(~is_record, F.col("line")).alias("line"),
-        *[F.when(is_record, F.col(name)).alias(name) for name in FIELDS],
-    )
+    routing = {
+        AREA: F.when(is_record, RECORDS).otherwise(QUARANTINE),
+        "line": F.when(~is_record, F.col("line")),
+        "year": F.when(is_record, F.col("year")),
+    }
+    return rows.withColumns(routing).select("line_id", "file_name", AREA, "status", "line", *FIELDS)

@@ -6,9 +6,6 @@ flows, units and categories occur in undamaged lines. A line is repaired only if
 higher than all others. Nothing is guessed: a price that ran into its weight stays in quarantine.
 """
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,7 +62,7 @@ def _damaged_lines(classified: DataFrame) -> DataFrame:
     overfull = (F.col("status") == EMITTED) & (n_fields > WIDTH)
     return (
         classified.where(F.col("status").isin(*REJECTED) | overfull)
-        .withColumn("starts_sound", once(overfull & _is_record(F.col("fields"))))
+        .withColumn("starts_sound", once(overfull & _is_record(F.slice("fields", 1, WIDTH))))
         .where(~F.col("starts_sound") | (n_fields >= 2 * WIDTH - 1))
         .select("line_id", "file_name", "status", "line")
     )
@@ -168,7 +165,7 @@ def _with_a_merge(mend: str) -> Column:
             merged = _splice(position, count, F.array(F.array_join(pieces, " ")))
             return _reading(mend, F.slice(merged, 1, WIDTH))
 
-        return F.transform(F.sequence(F.lit(2), F.size("fields") - WIDTH + 1), merge)
+        return F.transform(F.sequence(F.lit(1), F.size("fields") - WIDTH + 1), merge)
 
     return F.flatten(F.transform(F.lit(list(range(WIDTH))), merges_at))
 
@@ -189,19 +186,24 @@ def _has_year(fields: Column) -> Column:
     return F.coalesce(is_valid_year(parse_integer(F.get(fields, _YEAR))), F.lit(False))
 
 
-def _is_record(fields: Column) -> Column:
-    """Whether the year is valid, and numbers stand where numbers belong and nowhere else."""
+def _bad_numbers(fields: Column) -> Column:
+    """How many of the fields where numbers belong hold something else."""
+
+    def is_bad(text: Column, at: Column) -> Column:
+        return (at % WIDTH).isin(_NUMBERS) & (trim(text) != "") & parse_number(text).isNull()
 
-    def is_number(at: int) -> Column:
-        return parse_number(F.get(fields, at)).isNotNull()
+    return F.size(F.filter(fields, is_bad))
 
-    checks = [(trim(F.get(fields, at)) == "") | is_number(at) for at in _NUMBERS]
-    checks += [~is_number(at) for at in _WORDS]
-    return reduce(and_, checks, _has_year(fields))
+
+def _is_record(fields: Column) -> Column:
+    """Whether ten fields have a valid year, no number in place of a word and one bad one at most."""
+    words = F.array(*[F.get(fields, at) for at in _WORDS])
+    has_stray_number = F.exists(words, lambda word: parse_number(word).isNotNull())
+    return _has_year(fields) & ~has_stray_number & (_bad_numbers(fields) <= 1)
 
 
 def _best_readings(readings: DataFrame, known: Lookup) -> DataFrame:
-    """The reading of each line that alone has the most known values."""
+    """The reading of each line that alone has the most known values and sound numbers."""
     values = readings.select("*", F.posexplode("fields").alias("at", "value"))
     values = values.withColumn("position", F.col("at") % WIDTH)
     values = values.where(F.col("position").isin(_YEAR, *_RECURRING))
@@ -210,7 +212,8 @@ def _best_readings(readings: DataFrame, known: Lookup) -> DataFrame:
     scored = (
         known.join(values, "left")
         .groupBy(*readings.columns)
-        .agg(F.count_if(is_known).alias("score"), F.bool_or(is_known & at_seam).alias("vouched"))
+        .agg(F.count_if(is_known).alias("known"), F.bool_or(is_known & at_seam).alias("vouched"))
     )
-    as_good = F.count("*").over(Window.partitionBy("line_id").orderBy(F.desc("score")))
+    faults = _bad_numbers(F.col("fields")) - F.col("known")
+    as_good = F.count("*").over(Window.partitionBy("line_id").orderBy(faults))
     return scored.withColumn("as_good", as_good).where((F.col("as_good") == 1) & F.col("vouched"))
