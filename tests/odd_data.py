@@ -1,4 +1,4 @@
-"""A data folder full of odd values. All of it is made up, and corrupted on purpose, for the tests."""
+"""A data folder full of odd values, all made up and corrupted on purpose for the tests."""
 
 import math
 import random
@@ -58,7 +58,8 @@ def _record(draw: random.Random) -> dict:
             record[name] = draw.choice(_ODD_YEARS if is_odd else _USUAL[name])
         else:
             usual = draw.choice(_USUAL[name])
-            variants = [None, usual.upper(), f" {usual}\t", f"{usual}\xa0", usual[1:], f"a\r\n{usual}"]
+            padded = [f" {usual}\t", f"{usual}\xa0", f"a\r\n{usual}"]
+            variants = [None, usual.upper(), usual[1:], *padded]
             record[name] = draw.choice(draw.choice([_ODD_TEXT, variants])) if is_odd else usual
     return record
 
@@ -105,7 +106,8 @@ def _line(draw: random.Random) -> str:
 
 def _lines(draw: random.Random, count: int) -> list[dict]:
     """Ids are spread over the whole 64-bit range, and rows are not stored in their order."""
-    ids = {draw.choice([0, 2**22, -(2**44), 2**62]) + draw.randint(-3000, 3000) for _ in range(count)}
+    centres = [0, 2**22, -(2**44), 2**62]
+    ids = {draw.choice(centres) + draw.randint(-3000, 3000) for _ in range(count)}
     return [
         {
             "line_id": line_id,

@@ -31,7 +31,8 @@ def test_a_missing_input_or_argument_changes_nothing(spark, tmp_path, output):
 
 
 def test_options_reach_the_job(spark, raw_text, capsys):
-    assert main(["price_extremes", raw_text, "--spellings", "chile", "x", "--year", "1899"], spark) == 0
+    options = ["--spellings", "chile", "x", "--year", "1899"]
+    assert main(["price_extremes", raw_text, *options], spark) == 0
     assert "Eel" in capsys.readouterr().out
 
 

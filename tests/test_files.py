@@ -18,7 +18,7 @@ from tests.support import (
 )
 from tradesift.plans import files
 from tradesift.session import session_settings
-from tradesift.sources import text
+from tradesift.sources import inputs, text
 from tradesift.sources.inputs import read_lines
 from tradesift.sources.versions import current_path
 
@@ -52,6 +52,17 @@ def test_single_files_patterns_and_compressed_files_are_read(spark, tmp_path):
     assert lines_at("*.csv*") == {"one", "two", "three"}
 
 
+def test_a_large_unsplittable_file_is_dealt_out_over_the_cores(spark, tmp_path, monkeypatch):
+    path = tmp_path / "one piece 100%.gz"
+    path.write_bytes(gzip.compress("\n".join(RAW * 10).encode()))
+    lines = read_lines(spark, str(path))
+    assert inputs.spread(lines) is lines
+
+    monkeypatch.setattr(inputs, "SPREAD_BYTES", 10)
+    assert inputs.spread(lines).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert rows_of(inputs.spread(lines)) == rows_of(lines)
+
+
 def test_a_failed_audit_is_a_row_unless_it_is_strict(spark, raw_text):
     assert rows_of(files.audit_width(spark, raw_text)) == [(17, 5, False)]
     with pytest.raises(files.AuditError, match="5 of 17"):

@@ -41,7 +41,8 @@ def number_by_hand(text):
 
 def integer_by_hand(text):
     text = text.strip(PADDING)
-    return int(text) if re.fullmatch("[+-]?[0-9]+", text) and -(2**31) <= int(text) < 2**31 else None
+    is_integer = re.fullmatch("[+-]?[0-9]+", text)
+    return int(text) if is_integer and -(2**31) <= int(text) < 2**31 else None
 
 
 @in_batches
@@ -88,7 +89,8 @@ def test_a_header_is_known_by_the_text_before_the_first_semicolon(spark):
 
 def test_numbers_switch_to_an_exponent_outside_the_plain_range(spark):
     written = ["100.0", "-1.0", "0.0", "0.001", "4.5E-4", "9999999.5", "1.0E7", "2.0E23"]
-    assert evaluate(spark, format_number, [*map(float, written), None], "double") == [*written, None]
+    numbers = [*map(float, written), None]
+    assert evaluate(spark, format_number, numbers, "double") == [*written, None]
 
 
 @in_batches

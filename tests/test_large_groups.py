@@ -124,7 +124,8 @@ def test_resent_files_equal_a_comparison_of_all_pairs(spark, percent):
         files[f"file {at}"] = ["header", *map(str, range(start, start + draw.randint(1, 40)))]
     content = {name: set(lines) - {""} for name, lines in files.items()}
 
-    shares = [(a, b, len(content[a]), len(content[a] & content[b])) for a, b in permutations(files, 2)]
+    pairs = permutations(files, 2)
+    shares = [(a, b, len(content[a]), len(content[a] & content[b])) for a, b in pairs]
     expected = [row for row in shares if 100 * row[3] >= percent * row[2] > 0]
     found = find_resent_files(frame(spark, delivered(files), "trade_lines"), percent / 100)
     assert_same_rows(found.collect(), expected)

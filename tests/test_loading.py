@@ -52,7 +52,7 @@ def test_migration_quarantines_every_other_line(spark, tmp_path, output):
     assert rows_of(table.select(*FIELDS)) == [(None, 2016, *[None] * 8)]
     quarantine = quarantine_of(spark.read.parquet(output)).collect()
     assert {row.line: row.status for row in quarantine} == damaged
-    assert {(row.file_name, row.line_id) for row in quarantine} == {("old.txt", n) for n in range(4)}
+    assert sorted(row[:2] for row in quarantine) == [(n, "old.txt") for n in range(4)]
 
 
 def test_a_reload_touches_one_year_and_can_be_repeated(spark, tmp_path, output, monkeypatch):

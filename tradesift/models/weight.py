@@ -8,12 +8,18 @@ shrunk towards zero where few records back them.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradesift.models.holdout import TEST, fold_of, with_usage
 from tradesift.operators.cleaning import tidy
-from tradesift.operators.filters import drop_subtotals, is_valid_year, require, require_positive
+from tradesift.operators.filters import (
+    drop_subtotals,
+    filter_valid_year,
+    is_valid_year,
+    require,
+    require_positive,
+)
 from tradesift.operators.lookup import Lookup
 from tradesift.operators.quantiles import exact_quantiles
 from tradesift.schema import FIELDS
@@ -27,15 +33,17 @@ _ANY_CODE = ""
 
 _MAX_RESIDUAL = 1.0
 _MAX_YEARS_FROM_MEAN = 15.0
-_COUNTRY_PRIOR_RECORDS = 10
-_TREND_PRIOR_SQUARED_YEARS = 500
+
+# The evidence at which a term gets half its size: records, and summed squares of years.
+_COUNTRY_PRIOR = 10
+_TREND_PRIOR = 500
 
 # The exponential of anything within this distance of 0 is a finite, positive double.
 _MAX_LOG = 700.0
 
 
 def weight_examples(records: DataFrame) -> DataFrame:
-    """The details with a positive price, their ``weight`` if it is positive, and their ``usage``."""
+    """The details with a positive price, their ``weight`` if positive, and their ``usage``."""
     priced = require_positive(drop_subtotals(tidy(records, "record_id", *FIELDS)), "price")
     weight = F.when(F.col("weight") > 0, F.col("weight")).alias("weight")
     inputs = ["record_id", "commodity_code", "country", "year", "price"]
@@ -44,7 +52,7 @@ def weight_examples(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class WeightModel:
-    """The three tables of the model. They grow with the codes and countries, so they stay tables."""
+    """The three terms. They grow with the codes and countries, so they stay tables."""
 
     medians: Lookup
     countries: Lookup
@@ -59,26 +67,33 @@ class WeightModel:
             (F.col("price") / F.col("weight")).alias("unit_value"),
         )
         medians = exact_quantiles(unit_values, ["commodity_code"], "unit_value", {"median": 0.5})
-        medians = Lookup(medians.select(code, F.log("median").alias("level")), ["commodity_code"])
+        level = _clip(F.coalesce(F.log("median"), F.lit(-_MAX_LOG)), _MAX_LOG)
+        medians = Lookup(medians.select(code, level.alias("level")), ["commodity_code"])
 
         rest = F.log("price") - F.log("weight") - F.col("level")
         residuals = medians.join(train).withColumn("residual", _clip(rest, _MAX_RESIDUAL))
-        markup = F.sum(residual) / (F.count("*") + _COUNTRY_PRIOR_RECORDS)
+        markup = F.sum(residual) / (F.count("*") + _COUNTRY_PRIOR)
         countries = require(residuals, "country").groupBy("country").agg(markup.alias("markup"))
         countries = Lookup(countries, ["country"])
 
-        dated = countries.join(residuals, "left").where(is_valid_year(F.col("year")))
-        mean_years = dated.groupBy(code).agg(F.avg("year").alias("mean_year"))
-        years, rest = _years_from_mean(), residual - F.coalesce("markup", F.lit(0.0))
-        slope = F.sum(years * rest) / (F.sum(years * years) + _TREND_PRIOR_SQUARED_YEARS)
-        trends = Lookup(mean_years, ["commodity_code"]).join(dated)
-        trends = trends.groupBy(code, "mean_year").agg(slope.alias("slope"))
+        rest = residual - F.coalesce("markup", F.lit(0.0))
+        n, years, of_code = F.col("n"), _years_from_mean(), Window.partitionBy(code)
+        mean_year = F.sum(n * F.col("year")).over(of_code) / F.sum(n).over(of_code)
+        slope = F.sum(years * F.col("rest")) / (F.sum(n * years * years) + _TREND_PRIOR)
+        trends = (
+            filter_valid_year(countries.join(residuals, "left"))
+            .groupBy(code, "year")
+            .agg(F.count("*").alias("n"), F.sum(rest).alias("rest"))
+            .withColumn("mean_year", mean_year)
+            .groupBy(code, "mean_year")
+            .agg(slope.alias("slope"))
+        )
         return cls(medians, countries, Lookup(trends, ["commodity_code"]))
 
     def predict(self, records: DataFrame) -> DataFrame:
-        """Add ``predicted_weight`` and ``baseline_weight`` to tidied records with a positive price."""
+        """Add ``predicted_weight`` and ``baseline_weight`` to tidied, positively priced records."""
         overall = self.medians.table.where(F.col("commodity_code") == _ANY_CODE).first()
-        baseline = F.log("price") - F.coalesce("level", F.lit(overall and overall.level), F.lit(0.0))
+        baseline = F.log("price") - F.coalesce("level", F.lit(overall.level if overall else 0.0))
         trend = F.when(is_valid_year(F.col("year")), F.col("slope") * _years_from_mean())
         predicted = baseline - F.coalesce("markup", F.lit(0.0)) - F.coalesce(trend, F.lit(0.0))
         joined = records

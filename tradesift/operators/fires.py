@@ -41,8 +41,8 @@ def parse_fires(
     is_fire = F.col("is_fire")
     rows = split_plain(lines, ",").withColumn("is_fire", once(_is_fire()))
     if counters is not None:
-        rejected = F.count_if(~is_fire & (F.col("line") != ""))
-        rows = rows.observe(counters, F.count_if(is_fire).alias("loaded"), rejected.alias("rejected"))
+        rejected = F.count_if(~is_fire & (F.col("line") != "")).alias("rejected")
+        rows = rows.observe(counters, F.count_if(is_fire).alias("loaded"), rejected)
     typed = type_fields(rows.where(is_fire), columns, FIRE_TYPES, decimal_comma=False)
     lowered = {name: F.lower(name) for name in columns if FIRE_TYPES[name] == "string"}
     return typed.withColumns(lowered).select("line_id", *columns)

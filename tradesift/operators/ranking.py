@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradesift.operators.filters import require
 from tradesift.operators.lookup import Lookup
 
 # A 64-bit id is cut into three digits, so that no window holds more than 2**22 rows.
@@ -18,9 +19,12 @@ def with_total_before(
 
     A window over a whole group would run in one task. ``blocks`` are columns, coarsest first, that
     cut a group into consecutive runs. Only the rows of one block share a window, and the totals of
-    the blocks are placed in the same way, one level up. ``order`` must be unique within a group.
+    the blocks are placed in the same way, one level up. ``order`` must be unique within a group,
+    and rows without a key are dropped.
     """
     scope = [*keys, *blocks]
+    # The join below implies this filter. Stating it here lets all levels share one shuffle.
+    frame = require(frame, *scope)
     so_far = Window.partitionBy(*scope).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     placed = frame.withColumn("before", F.sum(weight).over(so_far) - F.col(weight))
     if not blocks:

@@ -95,7 +95,8 @@ def _split_again(damaged: DataFrame) -> DataFrame:
         for delimiter in OTHER_DELIMITERS
     ]
     has_lone_quote = count_fields(line, '"') % 2 == 0
-    choices.append(F.when(has_lone_quote, split("unclosed_quote", plain_fields(replace(line, '"')))))
+    without_quotes = plain_fields(replace(line, '"'))
+    choices.append(F.when(has_lone_quote, split("unclosed_quote", without_quotes)))
     chosen = F.coalesce(*choices, split(None, quoted_fields(line)))
     return damaged.select("line_id", F.inline(F.array(chosen))).withColumn(
         "fields", F.transform("fields", trim)
@@ -196,7 +197,7 @@ def _bad_numbers(fields: Column) -> Column:
 
 
 def _is_record(fields: Column) -> Column:
-    """Whether ten fields have a valid year, no number in place of a word and one bad one at most."""
+    """Whether ten fields have a valid year, no number for a word and at most one bad number."""
     words = F.array(*[F.get(fields, at) for at in _WORDS])
     has_stray_number = F.exists(words, lambda word: parse_number(word).isNotNull())
     return _has_year(fields) & ~has_stray_number & (_bad_numbers(fields) <= 1)

@@ -9,6 +9,7 @@ any order.
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tradesift.operators.filters import require
 from tradesift.operators.ranking import top_rows
 from tradesift.schema import FIELDS
 
@@ -35,21 +36,21 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
 def merge_revisions(
     state: DataFrame, revisions: DataFrame, changes: Observation | None = None
 ) -> DataFrame:
-    """The merged table after the revisions. Both sides of the join have one row per record.
+    """The merged table after the revisions: the rows that none beats, and those that beat a row.
 
-    ``changes`` receives the numbers of records ``inserted``, ``updated`` and ``removed``.
+    Both sides of the joins have one row per record, and while the revisions are few enough for
+    Spark to broadcast, the records are not shuffled. ``changes`` receives the numbers of records
+    ``inserted``, ``updated`` and ``removed``.
     """
-    details = F.struct(*STATE_COLUMNS[1:])
-    old = state.select("record_id", details.alias("old"))
-    new = latest_revisions(revisions).select("record_id", details.alias("new"))
-    applies = F.col("new").isNotNull() & (
-        F.col("old.revision_id").isNull() | (_age("new") > _age("old"))
-    )
-    paired = old.join(new, "record_id", "full").withColumn("applies", applies)
+    latest = latest_revisions(revisions).select(*STATE_COLUMNS)
+    same_record = F.col("record_id") == F.col("other_record_id")
+    kept = state.join(_stamps(latest), same_record & _beats("other_", ""), "anti")
+    # Only a revised row can beat a revision; the others matter just for the counts.
+    rivals = require(state, "revision_id") if changes is None else state
+    applied = latest.join(_stamps(rivals), same_record, "left").where(_beats("", "other_"))
     if changes is not None:
-        paired = paired.observe(changes, *_change_counts())
-    winner = F.when(F.col("applies"), F.col("new")).otherwise(F.col("old"))
-    return paired.select("record_id", winner.alias("winner")).select("record_id", "winner.*")
+        applied = applied.observe(changes, *_change_counts())
+    return kept.unionByName(applied.select(*STATE_COLUMNS))
 
 
 def alive(state: DataFrame) -> DataFrame:
@@ -57,15 +58,22 @@ def alive(state: DataFrame) -> DataFrame:
     return state.where(~F.col("withdrawn")).select("record_id", *FIELDS, "revision_id")
 
 
-def _age(side: str) -> Column:
-    return F.struct(f"{side}.revised_at", f"{side}.revision_id")
+def _stamps(table: DataFrame) -> DataFrame:
+    """What tells the versions of a record apart, under names that don't clash in a join."""
+    names = ("record_id", "revised_at", "revision_id", "withdrawn")
+    return table.select([F.col(name).alias(f"other_{name}") for name in names])
+
+
+def _beats(winner: str, loser: str) -> Column:
+    """Whether the version whose columns have the first prefix beats the one with the second."""
+    ages = [F.struct(f"{side}revised_at", f"{side}revision_id") for side in (winner, loser)]
+    return F.col(f"{loser}revision_id").isNull() | (ages[0] > ages[1])
 
 
 def _change_counts() -> list[Column]:
-    was_alive = F.coalesce(~F.col("old.withdrawn"), F.lit(False))
-    applies, withdraws = F.col("applies"), F.col("new.withdrawn")
+    was_alive, withdraws = F.col("other_withdrawn").eqNullSafe(False), F.col("withdrawn")
     return [
-        F.count_if(applies & ~was_alive & ~withdraws).alias("inserted"),
-        F.count_if(applies & was_alive & ~withdraws).alias("updated"),
-        F.count_if(applies & was_alive & withdraws).alias("removed"),
+        F.count_if(~was_alive & ~withdraws).alias("inserted"),
+        F.count_if(was_alive & ~withdraws).alias("updated"),
+        F.count_if(was_alive & withdraws).alias("removed"),
     ]

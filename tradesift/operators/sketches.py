@@ -18,7 +18,7 @@ _MERGE_LOTS = 256
 
 
 def approx_price_quantiles(records: DataFrame, rank_error: float = 0.0005) -> DataFrame:
-    """Per year and flow, prices whose places are within ``rank_error`` * n of the true quantiles."""
+    """Per year and flow, prices that lie within ``rank_error`` * n places of the quantiles."""
     quantiles = F.percentile_approx("price", list(PRICE_QUANTILES.values()), int(1 / rank_error))
     named = [F.col("quantiles")[at].alias(name) for at, name in enumerate(PRICE_QUANTILES)]
     return (

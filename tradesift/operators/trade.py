@@ -23,7 +23,7 @@ def amount_range_by_unit(records: DataFrame) -> DataFrame:
 
 
 def trade_balance(records: DataFrame) -> DataFrame:
-    """Exports, imports and their difference per country and year, without re-exports and -imports."""
+    """Exports, imports and their difference per country and year. Other flows don't count."""
 
     def total(flow: str) -> Column:
         return F.sum(F.when(is_one_of(F.col("flow"), flow), F.col("price")).otherwise(0.0))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradesift.operators import line_checks, record_checks, resent
 from tradesift.schema import HOME_SPELLINGS
-from tradesift.sources.inputs import read_lines, read_records
+from tradesift.sources.inputs import read_lines, read_records, spread
 
 
 def find_resent_files(spark: SparkSession, source: str, *, min_share: float = 0.9) -> DataFrame:
@@ -16,7 +16,7 @@ def find_resent_files(spark: SparkSession, source: str, *, min_share: float = 0.
 
 def profile_fields(spark: SparkSession, source: str) -> DataFrame:
     """Count the blank, invalid and distinct values of each raw field, and find the longest."""
-    return line_checks.profile_fields(read_lines(spark, source))
+    return line_checks.profile_fields(spread(read_lines(spark, source)))
 
 
 def compare_parsers(spark: SparkSession, source: str) -> DataFrame:

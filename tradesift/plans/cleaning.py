@@ -15,7 +15,7 @@ from tradesift.operators.repair import repair_lines
 from tradesift.plans.files import enforce_audit
 from tradesift.sources.figures import report_figures
 from tradesift.sources.folders import child, publish, require_absent, size_in_bytes
-from tradesift.sources.inputs import read_lines
+from tradesift.sources.inputs import read_lines, spread
 from tradesift.sources.scratch import checkpoint, scratch_path
 from tradesift.sources.tables import create_table
 from tradesift.sources.text import files_for, in_few_files, read_text, write_text
@@ -25,7 +25,8 @@ from tradesift.sources.versions import new_version
 def write_cleaned_text(lines: DataFrame, path: str) -> dict[str, int]:
     """Clean lines into a new text folder in one pass, and return the cleaner's counters."""
     counters = Observation()
-    write_text(clean_lines(lines.select("line"), counters=counters).select(clean_line()), path)
+    records = clean_lines(spread(lines).select("line"), counters=counters)
+    write_text(records.select(clean_line()), path)
     return counters.get
 
 
@@ -75,7 +76,7 @@ def quarantine_rejects(spark: SparkSession, source: str, output: str | None = No
     One pass writes the typed records to ``area=records`` and the rejects, by status, to
     ``area=quarantine``. Returns the quarantine.
     """
-    routed = route_raw_lines(read_lines(spark, source))
+    routed = route_raw_lines(spread(read_lines(spark, source)))
     return quarantine_of(create_table(routed, output or scratch_path(spark), [AREA, "status"]))
 
 
@@ -96,7 +97,7 @@ def gate_deliveries(
         verdicts = checkpoint(line_checks.delivery_verdicts(lines, max_rejected_share))
         verdicts.write.parquet(child(draft, "verdicts"))
         passed = Lookup(verdicts.where("passed").select("file_name"), ["file_name"])
-        clean_lines(passed.join(lines, "semi")).write.parquet(child(draft, "published"))
+        clean_lines(passed.join(spread(lines), "semi")).write.parquet(child(draft, "published"))
     return verdicts
 
 
@@ -109,4 +110,4 @@ def repair_rejected_lines(spark: SparkSession, source: str, output: str | None =
     lines = read_lines(spark, source)
     output = output or scratch_path(spark)
     require_absent(spark, output)
-    return create_table(repair_lines(lines), output, ["outcome"])
+    return create_table(repair_lines(spread(lines)), output, ["outcome"])

@@ -27,7 +27,7 @@ from tradesift.operators.quarantine import AREA, records_of, route_cleaned_lines
 from tradesift.operators.ranking import with_stored_position
 from tradesift.schema import EXPORT, FIELDS, HOME_SPELLINGS, REPORT_YEAR
 from tradesift.sources.figures import report_figures
-from tradesift.sources.inputs import read_lines, read_records
+from tradesift.sources.inputs import read_lines, read_records, spread
 from tradesift.sources.scratch import scratch_path
 from tradesift.sources.tables import (
     create_table,
@@ -45,7 +45,7 @@ _MAX_ORDERED_FILES = 100_000
 
 def ingest_plain(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Stage raw lines as ten text columns, split as the reports do and left exactly as they are."""
-    rows = filter_width(split_plain(drop_headers(read_lines(spark, source))))
+    rows = filter_width(split_plain(drop_headers(spread(read_lines(spark, source)))))
     return create_table(name_fields(rows).select("line_id", *FIELDS), output or scratch_path(spark))
 
 
@@ -54,7 +54,8 @@ def ingest_quoted(spark: SparkSession, source: str, output: str | None = None) -
 
     A semicolon inside quotes is data. ``n_fields`` shows which lines had fields to spare.
     """
-    rows = filter_width(split_quoted(drop_headers(read_lines(spark, source))), exact=False)
+    lines = drop_headers(spread(read_lines(spark, source)))
+    rows = filter_width(split_quoted(lines), exact=False)
     trimmed = [trim(F.col(name)).alias(name) for name in FIELDS]
     staged = name_fields(rows).select("line_id", *trimmed, F.size("fields").alias("n_fields"))
     return create_table(staged, output or scratch_path(spark))
@@ -66,7 +67,7 @@ def load_typed_table(spark: SparkSession, source: str, output: str | None = None
     The table replaces the output's earlier version, and the cleaner's counters are kept with it.
     They are taken after the shuffle, where a task that is run again does not count twice.
     """
-    lines = read_lines(spark, source)
+    lines = spread(read_lines(spark, source))
     cleaned = clean_fields(classify(lines)).select("line_id", "file_name", *FIELDS, "status")
     counters = Observation()
     table = accepted(observe_statuses(gather_by(cleaned, "year"), counters))

@@ -19,7 +19,8 @@ WITH split AS (
             WHEN regexp_full_match(v, '[+-]?[0-9]+') THEN TRY_CAST(v AS INTEGER)
         END) AS integers,
         list_transform(trimmed, lambda v: CASE
-            WHEN regexp_full_match(replace(v, ',', '.'), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+            WHEN regexp_full_match(replace(v, ',', '.'),
+                    '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
                 AND isfinite(TRY_CAST(replace(v, ',', '.') AS DOUBLE))
             THEN TRY_CAST(replace(v, ',', '.') AS DOUBLE)
         END) AS numbers

@@ -98,7 +98,7 @@ def ordered_result(spark: SparkSession, source: str, *, limit: int | None = None
 
 
 def write_clean(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Clean raw text into part files that replace the output's earlier version; return the lines."""
+    """Clean raw text into part files that replace the earlier version, and return the lines."""
     lines = read_lines(spark, source)
     with new_version(spark, output or scratch_path(spark)) as version:
         report_figures(spark, version.path, write_cleaned_text(lines, version.path))

@@ -5,17 +5,22 @@ under their names, or the path of the input itself: text files, a Parquet table,
 another job.
 """
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tradesift.operators.quarantine import AREA, records_of
 from tradesift.operators.revisions import alive
 from tradesift.schema import TABLE_SCHEMAS
 from tradesift.sources import record_table
-from tradesift.sources.folders import child, exists, matches
+from tradesift.sources.folders import child, exists, matches, size_in_bytes
 from tradesift.sources.tables import read_table
 from tradesift.sources.text import read_text
 from tradesift.sources.versions import current_version
 
+# A smaller piece of input is cleaned sooner than it is shuffled.
+SPREAD_BYTES = 2 * 1024**2
+
 
 def table_in(spark: SparkSession, source: str, table: str) -> str | None:
     """The path of a named table if ``source`` is a data folder that holds it."""
@@ -51,6 +56,20 @@ def read_lines(spark: SparkSession, source: str, table: str = "trade_lines") ->
     return read_text(spark, source)
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Deal lines out over all cores if they come in too few pieces, as a gzip file does.
+
+    That pays before work that costs more than a shuffle, such as cleaning. Large inputs come in
+    enough pieces and are left as they are.
+    """
+    spark = lines.sparkSession
+    cores, pieces = spark.sparkContext.defaultParallelism, lines.rdd.getNumPartitions()
+    if 2 * pieces > cores:
+        return lines
+    n_bytes = sum(size_in_bytes(spark, unquote(file)) for file in lines.inputFiles())
+    return lines.repartition(cores, "line_id") if n_bytes > pieces * SPREAD_BYTES else lines
+
+
 def read_records(spark: SparkSession, source: str) -> DataFrame:
     """Typed records, as delivered or as any of the loading and merging jobs stored them.
 

@@ -5,6 +5,8 @@ in proportion to the batch, and readers merge it in. When the layers have grown
 are folded into layer 0.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,11 +34,11 @@ def write_state(state: DataFrame, root: str, changes: Observation | None = None)
 def read_state(spark: SparkSession, root: str) -> DataFrame:
     """The merged table as of the latest finished batch, withdrawn records included."""
     version = require_table(spark, root)
-    layers = read_version(spark, version)
-    merged = layers.where(F.col(LAYER) == 0).select(*STATE_COLUMNS)
-    if set(version.partitions) <= {_MERGED}:
+    pending = {name: folder for name, folder in version.partitions.items() if name != _MERGED}
+    merged = read_version(spark, version).where(F.col(LAYER) == 0).select(*STATE_COLUMNS)
+    if not pending:
         return merged
-    return merge_revisions(merged, layers.where(F.col(LAYER) > 0))
+    return merge_revisions(merged, read_version(spark, replace(version, partitions=pending)))
 
 
 def add_revisions(revisions: DataFrame, root: str) -> None:

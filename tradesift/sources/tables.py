@@ -11,13 +11,17 @@ from tradesift.sources import folders
 from tradesift.sources.figures import report_figures
 from tradesift.sources.versions import Version, current_version, new_version
 
+_WRITE_LANES = 16
+
 
 def gather_by(frame: DataFrame, *columns: str) -> DataFrame:
     """Bring the rows of each partition value together, so that a write makes few, full files.
 
-    Unlike ``repartition``, a rebalance splits a value that holds much of the data over many tasks.
+    Each value is dealt over several lanes, and a rebalance splits any lane that is still large, so
+    a value that holds much of the data is written by many tasks.
     """
-    return frame.hint("rebalance", *columns)
+    lanes = frame.withColumn("lane", F.spark_partition_id() % _WRITE_LANES)
+    return lanes.hint("rebalance", *columns, "lane").drop("lane")
 
 
 def create_table(

@@ -1,5 +1,9 @@
 """Streams that add to or revise stored tables."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +22,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_SALTS = 1024
-
 
 def stream_clean_transactions(
     spark: SparkSession, source: str, output: str | None = None, *, pace: Pace = Pace()
@@ -41,19 +44,15 @@ def stream_drop_resent_lines(
 ) -> DataFrame:
     """Pass on each distinct non-empty line once, however much later its copies are sent.
 
-    The state holds a 128-bit fingerprint of every line seen. Copies are first thinned out under a
-    salt, so that a line which makes up much of a delivery does not all go to one task.
+    The state holds a 128-bit fingerprint of every line seen. Returns all lines passed on so far.
     """
+    lines = stream_lines(spark, source, pace).select("line", "line_id", "file_name")
     high, low = fingerprint("line")
-    salt = F.pmod(F.xxhash64("file_name", "line_id"), F.lit(_SALTS))
     first_seen = (
-        stream_lines(spark, source, pace)
-        .where(F.col("line") != "")
-        .select("line", "line_id", "file_name")
-        .withColumns({"high": high, "low": low, "salt": salt})
-        .dropDuplicates(["high", "low", "salt"])
+        _thin_out_copies(lines.where(F.col("line") != ""))
+        .withColumns({"high": high, "low": low})
         .dropDuplicates(["high", "low"])
-        .select("line", "line_id", "file_name")
+        .drop("high", "low")
     )
     with session_settings(spark, _STATE_ON_DISK):
         return append(first_seen, output or scratch_path(spark), pace)
@@ -76,5 +75,20 @@ def stream_apply_revisions(
     output = output or scratch_path(spark)
     if current_version(spark, output) is None:
         write_state(unrevised(read_records(spark, source)), output)
-    run(changes.writeStream.foreachBatch(lambda batch, _: add_revisions(batch, output)), output, pace)
+    writer = changes.writeStream.foreachBatch(lambda batch, _: add_revisions(batch, output))
+    run(writer, output, pace)
     return alive(read_state(spark, output))
+
+
+def _thin_out_copies(lines: DataFrame) -> DataFrame:
+    """Keep one copy of each line in every Arrow batch of a task.
+
+    On a stream, Spark drops duplicates only after the shuffle, so a line that makes up much of a
+    delivery would otherwise go to one task with all its copies.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch["line"].unique(), value_set=batch["line"]))
+
+    return lines.mapInArrow(first_copies, lines.schema)
