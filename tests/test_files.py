@@ -52,6 +52,13 @@ def test_single_files_patterns_and_compressed_files_are_read(spark, tmp_path):
     assert lines_at("*.csv*") == {"one", "two", "three"}
 
 
+def test_files_of_the_same_name_in_different_folders_stay_apart(spark, tmp_path):
+    for day in ("day=1", "day=2"):
+        text_folder(tmp_path / day, {"delivery.csv": ["only line"]})
+    for source in (str(tmp_path), f"{tmp_path}/*"):
+        assert [row.line_number for row in files.scan_lines(spark, source).collect()] == [1, 1]
+
+
 def test_a_large_unsplittable_file_is_dealt_out_over_the_cores(spark, tmp_path, monkeypatch):
     path = tmp_path / "one piece 100%.gz"
     path.write_bytes(gzip.compress("\n".join(RAW * 10).encode()))
@@ -59,7 +66,8 @@ def test_a_large_unsplittable_file_is_dealt_out_over_the_cores(spark, tmp_path,
     assert inputs.spread(lines) is lines
 
     monkeypatch.setattr(inputs, "SPREAD_BYTES", 10)
-    assert inputs.spread(lines).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    cores = spark.sparkContext.defaultParallelism
+    assert inputs.spread(lines).rdd.getNumPartitions() == min(cores, 16)
     assert rows_of(inputs.spread(lines)) == rows_of(lines)
 
 

@@ -35,6 +35,12 @@ def test_a_merge_counts_its_changes_and_a_second_one_makes_none(spark, source, o
     assert read_figures(spark, output) == {"inserted": 0, "updated": 0, "removed": 0}
 
 
+def test_a_merge_without_revisions_counts_zeros(spark, tmp_path, output):
+    source = data_folder(tmp_path / "data", trade_records=RECORDS)
+    assert revisions.upsert_revisions(spark, source, output).count() == len(RECORDS)
+    assert read_figures(spark, output) == {"inserted": 0, "updated": 0, "removed": 0}
+
+
 def test_a_stopped_merge_keeps_the_table_and_an_older_revision_revives_nothing(
     spark, source, tmp_path, output, monkeypatch
 ):

@@ -31,9 +31,12 @@ def replace(text: Column, old: str, new: str = "") -> Column:
 
 
 def is_one_of(text: Column, words: str | Iterable[str]) -> Column:
-    """Whether the text equals the word, or one of the words, ignoring case."""
-    words = [words] if isinstance(words, str) else words
-    return F.lower(text).isin([word.lower() for word in words])
+    """Whether the text equals the word, or one of the words, ignoring case.
+
+    Lower-casing is slow outside ASCII and never shortens text, so longer text is spared it.
+    """
+    lowered = [word.lower() for word in ([words] if isinstance(words, str) else words)]
+    return (F.length(text) <= max(map(len, lowered), default=0)) & F.lower(text).isin(lowered)
 
 
 def fingerprint(*values: Column | str) -> tuple[Column, Column]:

@@ -38,14 +38,22 @@ def repair_lines(lines: DataFrame) -> DataFrame:
     Damaged are the lines that the cleaner rejects, and those that it accepts by cutting off
     fields that matter, as when two records are glued together. ``status`` is the cleaner's verdict:
     where it is ``EMITTED``, the row supersedes what the cleaner made of the line. ``repair`` names
-    what was mended, and ``part`` numbers the records of one line.
+    what was mended, and ``part`` numbers the records of one line. Copies of a line are worked on
+    once.
     """
     classified = classify(lines)
-    damaged = stage(_damaged_lines(classified))
-    best = _best_readings(stage(_readings(damaged)), _known_values(classified))
-    records = best.select("line_id", "repair", F.posexplode(_records()).alias("part", "fields"))
+    damaged = stage(_damaged_lines(classified).withColumn("digest", F.sha2("line", 256)))
+    readings = _readings(damaged.select("digest", "line").distinct())
+    best = _best_readings(readings, _known_values(classified))
+    mended = best.select("digest", "repair", F.array_join("fields", "\n").alias("fields"))
+    records = (
+        Lookup(mended, ["digest"])
+        .join(damaged, "left")
+        .withColumn("fields", F.split("fields", "\n", -1))
+        .select(*damaged.columns, "repair", F.posexplode_outer(_records()).alias("part", "fields"))
+    )
     outcome = F.when(F.col("repair").isNull(), QUARANTINED).otherwise(REPAIRED)
-    return damaged.join(clean_fields(type_fields(records, ["year"])), "line_id", "left").select(
+    return clean_fields(type_fields(records, ["year"])).select(
         "line_id",
         "file_name",
         "status",
@@ -98,7 +106,7 @@ def _split_again(damaged: DataFrame) -> DataFrame:
     without_quotes = plain_fields(replace(line, '"'))
     choices.append(F.when(has_lone_quote, split("unclosed_quote", without_quotes)))
     chosen = F.coalesce(*choices, split(None, quoted_fields(line)))
-    return damaged.select("line_id", F.inline(F.array(chosen))).withColumn(
+    return damaged.select("digest", F.inline(F.array(chosen))).withColumn(
         "fields", F.transform("fields", trim)
     )
 
@@ -122,9 +130,9 @@ def _readings(damaged: DataFrame) -> DataFrame:
     repair = F.concat_ws("+", "repair", "mend", F.when(n_fields > WIDTH, "glued_records"))
     return (
         _split_again(damaged)
-        .select("line_id", "repair", F.inline(options))
+        .select("digest", "repair", F.inline(options))
         .where(is_sound)
-        .groupBy("line_id", "fields")
+        .groupBy("digest", "fields")
         .agg(F.min(repair).alias("repair"), F.min("seam").alias("seam"))
     )
 
@@ -216,5 +224,5 @@ def _best_readings(readings: DataFrame, known: Lookup) -> DataFrame:
         .agg(F.count_if(is_known).alias("known"), F.bool_or(is_known & at_seam).alias("vouched"))
     )
     faults = _bad_numbers(F.col("fields")) - F.col("known")
-    as_good = F.count("*").over(Window.partitionBy("line_id").orderBy(faults))
+    as_good = F.count("*").over(Window.partitionBy("digest").orderBy(faults))
     return scored.withColumn("as_good", as_good).where((F.col("as_good") == 1) & F.col("vouched"))

@@ -9,7 +9,7 @@ from tradesift.operators.cleaning import details_with, tidy
 from tradesift.operators.filters import drop_subtotals, require_positive
 from tradesift.sources.figures import report_figures
 from tradesift.sources.folders import publish, require_absent
-from tradesift.sources.inputs import read_records
+from tradesift.sources.inputs import read_records, spread
 from tradesift.sources.scratch import checkpoint, scratch_path
 from tradesift.sources.tables import create_table
 
@@ -45,7 +45,7 @@ def impute_missing_weight(spark: SparkSession, source: str, output: str | None =
     """
     records = read_records(spark, source)
     with publish(spark, output or scratch_path(spark)) as draft:
-        examples = weight.weight_examples(records)
+        examples = weight.weight_examples(spread(records, "record_id"))
         model = weight.WeightModel.fit(examples.where(examples.usage == TRAIN))
         scored = model.predict(examples)
         model.save(draft)

@@ -11,8 +11,9 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Recording where each column expression was written costs more than building the expression.
 _SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording where each column expression was written costs more than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",

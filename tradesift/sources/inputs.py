@@ -19,7 +19,10 @@ from tradesift.sources.text import read_text
 from tradesift.sources.versions import current_version
 
 # A smaller piece of input is cleaned sooner than it is shuffled.
-SPREAD_BYTES = 2 * 1024**2
+SPREAD_BYTES = 1024**2
+
+# Beyond this many tasks per piece, reading the piece takes longer than the work on it.
+_MAX_SPREAD = 16
 
 
 def table_in(spark: SparkSession, source: str, table: str) -> str | None:
@@ -56,18 +59,20 @@ def read_lines(spark: SparkSession, source: str, table: str = "trade_lines") ->
     return read_text(spark, source)
 
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Deal lines out over all cores if they come in too few pieces, as a gzip file does.
+def spread(rows: DataFrame, key: str = "line_id") -> DataFrame:
+    """Deal an input out over all cores by a unique key if it is in too few pieces, as gzip is.
 
     That pays before work that costs more than a shuffle, such as cleaning. Large inputs come in
     enough pieces and are left as they are.
     """
-    spark = lines.sparkSession
-    cores, pieces = spark.sparkContext.defaultParallelism, lines.rdd.getNumPartitions()
+    spark = rows.sparkSession
+    cores, pieces = spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
     if 2 * pieces > cores:
-        return lines
-    n_bytes = sum(size_in_bytes(spark, unquote(file)) for file in lines.inputFiles())
-    return lines.repartition(cores, "line_id") if n_bytes > pieces * SPREAD_BYTES else lines
+        return rows
+    n_bytes = sum(size_in_bytes(spark, unquote(file)) for file in rows.inputFiles())
+    if n_bytes <= pieces * SPREAD_BYTES:
+        return rows
+    return rows.repartition(min(cores, pieces * _MAX_SPREAD), key)
 
 
 def read_records(spark: SparkSession, source: str) -> DataFrame:

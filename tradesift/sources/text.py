@@ -10,6 +10,7 @@ from tradesift.sources.versions import current_path, new_version
 # Text up to this size is merged into a single file unless a number of files is asked for.
 MERGED_FILE_BYTES = 2 * 1024**3
 
+_WILDCARDS = frozenset("*?[{")
 _BYTE_ORDER_MARK = "\ufeff"
 _ROWS_PER_TASK = 2**33
 
@@ -17,12 +18,15 @@ _ROWS_PER_TASK = 2**33
 def read_text(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of a file, folder or pattern: ``line_id``, ``file_name`` and ``line``.
 
-    ``line_id`` is unique and rises in reading order within a file, with gaps. Compressed files
-    are unpacked, and of a versioned output the current version is read.
+    ``line_id`` is unique and rises in reading order within a file, with gaps. Where the files may
+    lie in different folders, ``file_name`` is the whole path. Compressed files are unpacked, and of
+    a versioned output the current version is read.
     """
-    return spark.read.text(current_path(spark, path)).select(
+    text = spark.read.text(current_path(spark, path))
+    in_one_folder = text.columns == ["value"] and _WILDCARDS.isdisjoint(path)
+    return text.select(
         F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata")["file_name" if in_one_folder else "file_path"].alias("file_name"),
         F.col("value").alias("line"),
     )
 
