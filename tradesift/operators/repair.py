@@ -187,7 +187,7 @@ def _splice(position: Column, count: Column, values: Column) -> Column:
 
 def _records() -> Column:
     """``fields`` cut into records of ten."""
-    starts = F.sequence(F.lit(1), F.size("fields"), F.lit(WIDTH))
+    starts = F.sequence(F.lit(1), F.array_size("fields"), F.lit(WIDTH))
     return F.transform(starts, lambda start: F.slice("fields", start, WIDTH))
 
 
