@@ -57,7 +57,7 @@ def test_a_lookup_too_large_to_broadcast_joins_like_any_other(spark, how):
 
 def test_a_frequent_key_stays_spread_without_a_full_broadcast(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    facts = spark.range(0, 9000, 1, 8).select(key.alias("id"))
+    facts = spark.range(0, 9000, 1, 8).select(key.cast("int").alias("id"))
     with session_settings(spark, NO_BROADCASTS):
         joined = Lookup(spark.range(9000), ["id"], hot_keys=5).join(facts)
         sizes = Counter(row[0] for row in joined.select(F.spark_partition_id()).collect())

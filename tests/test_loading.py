@@ -36,6 +36,15 @@ def test_a_second_load_replaces_the_table(spark, raw_text, output):
     assert ("Chile", 2016, 0, 70, -70) in rows_of(analytics.trade_balance(spark, output))
 
 
+def test_jobs_over_records_take_raw_text_and_loaded_tables_alike(spark, tmp_path, output):
+    source = text_folder(tmp_path / "in", {"twice.csv": RAW * 2})
+    loading.load_typed_table(spark, source, output)
+    from_text = loading.drop_repeated_records(spark, source)
+
+    assert [row.n_copies for row in from_text.collect()] == [2] * COUNTERS["EMITTED"]
+    assert rows_of(loading.drop_repeated_records(spark, output)) == rows_of(from_text)
+
+
 def test_cleaning_and_migrating_equals_loading(spark, small_data, output):
     cleaning.clean_transactions(spark, small_data, output)
     migrated = loading.migrate_archive(spark, output)

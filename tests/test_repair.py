@@ -1,11 +1,13 @@
 """Repairing lines. The lines here are made up, and damaged on purpose, for the tests."""
 
 import random
+from collections import Counter
 
 import pytest
 
 from tests.support import data_folder, delivered
 from tradesift.plans.cleaning import repair_rejected_lines
+from tradesift.plans.loading import load_with_repairs
 from tradesift.schema import FIELDS
 
 HORSES = "Brazil;2016;010111;Horses, live;Export;100;10;Items;4;01_live"
@@ -72,6 +74,16 @@ def test_undamaged_lines_are_left_to_the_cleaner(spark, outcome, tmp_path):
     assert repair(spark, tmp_path, []) == []
 
 
+def test_a_load_with_repairs_has_each_record_once(spark, tmp_path):
+    lines = delivered({"delivery.csv": [*UNDAMAGED, *MENDED, *HOPELESS]})
+    table = load_with_repairs(spark, data_folder(tmp_path, trade_lines=lines)).collect()
+
+    expected = [(None, record) for record in (RECORD, OTHER, RECORD, RECORD)]
+    expected += [(name, record) for name, records in MENDED.values() for record in records]
+    assert Counter((row.repair, record_of(row)) for row in table) == Counter(expected)
+    assert len({(row.line_id, row.part) for row in table}) == len(table)
+
+
 def test_random_damage_is_mostly_undone_and_never_made_worse(spark, tmp_path):
     draw = random.Random(2)
     originals, damaged = [], []

@@ -7,9 +7,10 @@ from urllib.parse import urlparse
 import pytest
 
 from tests.support import Stopped, data_folder, frame, rows_of
-from tradesift.sources.inputs import read_records
+from tradesift.sources.inputs import read_lines, read_records
 from tradesift.sources.scratch import SHARED_FOLDER_SETTING, shared_folder, stage
 from tradesift.sources.tables import read_table, replace_partition, replace_table, write_into
+from tradesift.sources.text import write_text
 from tradesift.sources.versions import current_path, new_version, superseded_folders
 
 SCHEMA = "name string, year int"
@@ -33,6 +34,14 @@ def test_an_unfinished_version_is_never_seen(spark, output):
     assert rows_of(read_table(spark, output)) == [("old", 1)]
 
 
+def test_an_unfinished_first_version_is_not_taken_for_empty_text(spark, output):
+    with new_version(spark, output) as version:
+        write_text(frame(spark, [("a",)], "line string"), version.path)
+        with pytest.raises(FileNotFoundError, match="no run has finished"):
+            read_lines(spark, output)
+    assert read_lines(spark, output).count() == 1
+
+
 def test_the_second_of_two_writers_fails(spark, output):
     with pytest.raises(FileExistsError), new_version(spark, output) as slower:
         write_into(slower, frame(spark, [("slower", 1)], SCHEMA))

@@ -15,6 +15,10 @@ from tradesift.operators.lookup import Lookup
 from tradesift.session import side_by_side
 from tradesift.sources.scratch import checkpoint
 
+# k-means sends its centres to every task. To keep them small, more categories than this are hashed
+# together while clusters are chosen. The means and distances that are reported stay exact.
+MAX_DIMENSIONS = 2**17
+
 _MAX_ATTEMPTS = 5
 
 
@@ -76,9 +80,10 @@ def _label_countries(profiles: DataFrame, clusters: int, starts: int) -> DataFra
     A run can end with an empty cluster. Such runs lose to the others, and if all end so although
     there are enough distinct profiles, more are started.
     """
-    if profiles.isEmpty():
+    n_categories = profiles.select("category").distinct().count()
+    if n_categories == 0:
         return profiles.select("country", F.lit(0).alias("cluster_id"))
-    vectors = checkpoint(_profile_vectors(profiles))
+    vectors = checkpoint(_profile_vectors(profiles, n_categories))
     possible = vectors.select("entries").distinct().limit(clusters).count()
 
     def fit(seed: int) -> _Run:
@@ -97,16 +102,20 @@ def _label_countries(profiles: DataFrame, clusters: int, starts: int) -> DataFra
     return best.model.transform(vectors).select("country", cluster_id.alias("cluster_id"))
 
 
-def _profile_vectors(profiles: DataFrame) -> DataFrame:
+def _profile_vectors(profiles: DataFrame, n_categories: int) -> DataFrame:
     """One sparse vector of ``features`` per country, with an entry per category that it exports."""
-    indexer = StringIndexer(inputCol="category", outputCol="index", stringOrderType="alphabetAsc")
-    indexer = indexer.fit(profiles)
-    entry = F.struct(F.col("index").cast("int").alias("index"), "share")
-    features = _sparse_vector(len(indexer.labels), F.col("entries.index"), F.col("entries.share"))
+    if n_categories <= MAX_DIMENSIONS:
+        indexer = StringIndexer(inputCol="category", outputCol="index").fit(profiles)
+        indexed = indexer.transform(profiles)
+    else:
+        indexed = profiles.withColumn("index", F.pmod(F.hash("category"), F.lit(MAX_DIMENSIONS)))
+    size = min(n_categories, MAX_DIMENSIONS)
+    features = _sparse_vector(size, F.col("entries.index"), F.col("entries.share"))
     return (
-        indexer.transform(profiles)
+        indexed.groupBy("country", F.col("index").cast("int").alias("index"))
+        .agg(F.sum("share").alias("share"))
         .groupBy("country")
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .agg(F.sort_array(F.collect_list(F.struct("index", "share"))).alias("entries"))
         .sortWithinPartitions("country")
         .withColumn("features", features)
     )

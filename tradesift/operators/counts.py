@@ -12,23 +12,28 @@ CUBE_KEYS = ("year", "category", "flow")
 GRAND_TOTAL = "total"
 
 
-def count_by_country(records: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Records per country: under its usual name if the alias list has the spelling, else as is.
+def usual_names(aliases: DataFrame) -> DataFrame:
+    """One ``usual`` name for each lower-cased ``spelling`` of a hand-kept alias list.
 
-    A spelling that is listed for several countries goes to the first in byte order, so that no
-    record counts twice. The list is joined to the counts of the spellings, not to the records.
+    A spelling that is listed for several countries goes to the first in byte order.
     """
     pairs = aliases.select(
         F.lower(trim_to_null(F.col("spelling"))).alias("spelling"),
         trim_to_null(F.col("country")).alias("usual"),
     )
-    usual_names = (
-        require(pairs, "spelling", "usual").groupBy("spelling").agg(F.min("usual").alias("usual"))
-    )
+    complete = require(pairs, "spelling", "usual")
+    return complete.groupBy("spelling").agg(F.min("usual").alias("usual"))
+
+
+def count_by_country(records: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Records per country: under its usual name if the alias list has the spelling, else as is.
+
+    The list is joined to the counts of the spellings, not to the records.
+    """
     return (
         count_by(tidy(records, "country"), "country")
         .withColumn("spelling", F.lower("country"))
-        .join(usual_names, "spelling", "left")
+        .join(usual_names(aliases), "spelling", "left")
         .groupBy(
             F.coalesce("usual", "country").alias("country"),
             F.col("usual").isNotNull().alias("listed"),

@@ -7,6 +7,7 @@ from tradesift.functions.text import fingerprint
 from tradesift.operators.aggregates import count_by, most_frequent
 from tradesift.operators.cleaning import tidy
 from tradesift.operators.components import link_by_tag, with_component
+from tradesift.operators.counts import usual_names
 from tradesift.operators.filters import require, require_code
 from tradesift.operators.lookup import Lookup
 from tradesift.sources.scratch import checkpoint
@@ -28,6 +29,29 @@ def country_spelling_groups(records: DataFrame) -> DataFrame:
     )
 
 
+def propose_aliases(records: DataFrame, aliases: DataFrame) -> DataFrame:
+    """A ``country`` for each spelling that the alias list lacks but typos connect to one it has.
+
+    The commonest listed spelling of the group decides. ``ambiguous`` warns that the group holds
+    listed spellings of several countries, as Iran and Iraq would be.
+    """
+    spellings = country_spelling_groups(records).join(usual_names(aliases), "spelling", "left")
+    spellings = checkpoint(spellings)
+    proposals = (
+        require(spellings, "usual")
+        .groupBy("usual_spelling")
+        .agg(
+            most_frequent("usual", "n").alias("country"),
+            (F.min("usual") != F.max("usual")).alias("ambiguous"),
+        )
+    )
+    return (
+        Lookup(proposals, ["usual_spelling"])
+        .join(spellings.where(F.col("usual").isNull()))
+        .select("spelling", "country", "n", "ambiguous")
+    )
+
+
 def commodity_families(records: DataFrame) -> DataFrame:
     """Each commodity code with the family of codes that shared descriptions connect it to."""
     code = "commodity_code"

@@ -40,7 +40,8 @@ class Lookup:
         if self._is_small:
             return facts.join(F.broadcast(self.table), self.keys, how)
 
-        key_hash = F.xxhash64(*self.keys)
+        types = dict(self.table.dtypes)
+        key_hash = F.xxhash64(*[F.col(key).try_cast(types[key]) for key in self.keys])
         counts = facts.groupBy(key_hash.alias("hot_hash")).count()
         hot = checkpoint(counts.orderBy(F.desc("count")).limit(self._hot_keys).select("hot_hash"))
 

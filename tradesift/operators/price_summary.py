@@ -5,7 +5,7 @@ That needs no new scan of the records: those that no revision names never change
 one *part* per group, and only the others remain parts of their own.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradesift.operators.aggregates import value_range
@@ -62,11 +62,44 @@ def apply_batch(
     current = (
         parts.where(F.col("record_id").isNull())
         .unionByName(revisable.join(latest, "record_id", "anti"))
-        .unionByName(_parts(require(latest.where(~F.col("withdrawn")), *GROUP, "price")))
+        .unionByName(_revised_parts(latest))
     )
     return touched.join(summary, "anti").unionByName(summarise(touched.join(current, "semi")))
 
 
+def revision_impact(records: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Count and total of the priced records before and after the revisions, where they strike.
+
+    There is one row for each country and year that a revised record left, entered or stayed in.
+    """
+    loaded = loaded_parts(records, revisions).withColumns(
+        {"was": F.lit(True), "is": F.col("record_id").isNull()}
+    )
+    revised = _revised_parts(latest_revisions(revisions)).withColumns(
+        {"was": F.lit(False), "is": F.lit(True)}
+    )
+
+    def total(measure: str, counts: str) -> Column:
+        return F.sum(F.when(F.col(counts), F.col(measure)).otherwise(0))
+
+    return (
+        loaded.unionByName(revised)
+        .groupBy(*GROUP)
+        .agg(
+            F.count_if(~F.col("is")).alias("n_superseded"),
+            total("n", "was").alias("n_before"),
+            total("n", "is").alias("n_after"),
+            total("total_price", "was").alias("total_before"),
+            total("total_price", "is").alias("total_after"),
+        )
+        .where((F.col("n_superseded") > 0) | (F.col("n_after") > F.col("n_before")))
+    )
+
+
+def _revised_parts(latest: DataFrame) -> DataFrame:
+    return _parts(require(latest.where(~F.col("withdrawn")), *GROUP, "price"))
+
+
 def _parts(priced: DataFrame) -> DataFrame:
     return priced.groupBy("record_id", *GROUP).agg(
         F.count("*").alias("n"), F.sum("price").alias("total_price"), *value_range("price")

@@ -22,11 +22,12 @@ def drop_repeated_records(records: DataFrame) -> DataFrame:
 
     This aggregate sorts by its key. A hash in front of the key settles most comparisons at once.
     """
+    load_order = [name for name in ("loaded_at", "record_id") if name in records.columns]
     return (
-        tidy(records, "record_id", "loaded_at", *FIELDS)
+        tidy(records, *load_order, *FIELDS)
         .groupBy(F.xxhash64(*FIELDS), *FIELDS)
         .agg(
-            F.min(F.struct("loaded_at", "record_id"))["record_id"].alias("record_id"),
+            F.min(F.struct(*load_order))["record_id"].alias("record_id"),
             F.count("*").alias("n_copies"),
         )
         .select("record_id", *FIELDS, "n_copies")

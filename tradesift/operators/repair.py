@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tradesift.functions.fields import count_fields, once, plain_fields, quoted_fields
 from tradesift.functions.numbers import parse_integer, parse_number
 from tradesift.functions.text import replace, trim
-from tradesift.operators.cleaning import EMITTED, REJECTED, classify, clean_fields
+from tradesift.operators.cleaning import EMITTED, REJECTED, classify, clean_fields, clean_lines
 from tradesift.operators.filters import is_valid_year
 from tradesift.operators.ingest import type_fields
 from tradesift.operators.lookup import Lookup
@@ -65,6 +65,18 @@ def repair_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def clean_and_repair(lines: DataFrame) -> DataFrame:
+    """All records of raw lines: those of the cleaner, and the repaired ones in place of theirs."""
+    repaired = repair_lines(lines).where(F.col("outcome") == REPAIRED)
+    superseded = repaired.where((F.col("status") == EMITTED) & (F.col("part") == 1))
+    cleaned = Lookup(superseded.select("line_id"), ["line_id"]).join(clean_lines(lines), "anti")
+    return (
+        cleaned.withColumn("part", F.lit(1))
+        .unionByName(repaired, allowMissingColumns=True)
+        .select("line_id", "part", "file_name", "repair", *FIELDS)
+    )
+
+
 def _damaged_lines(classified: DataFrame) -> DataFrame:
     n_fields = F.size("fields")
     overfull = (F.col("status") == EMITTED) & (n_fields > WIDTH)

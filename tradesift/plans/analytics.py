@@ -73,10 +73,16 @@ def export_market_shares(spark: SparkSession, source: str) -> DataFrame:
 
 
 def country_spelling_groups(spark: SparkSession, source: str) -> DataFrame:
-    """Group country spellings that are typos of each other, as proposals for the alias list."""
+    """Group the country spellings that are typos or variants of each other."""
     return linking.country_spelling_groups(read_records(spark, source))
 
 
+def propose_aliases(spark: SparkSession, source: str, *, aliases: str | None = None) -> DataFrame:
+    """Propose new rows for the alias list: the spellings it lacks that are typos of listed ones."""
+    alias_list = read_named(spark, aliases or source, "country_aliases")
+    return linking.propose_aliases(read_records(spark, source), alias_list)
+
+
 def commodity_families(spark: SparkSession, source: str) -> DataFrame:
     """Link the codes of goods that were renumbered or reworded, so that series can be followed."""
     return linking.commodity_families(read_records(spark, source))

@@ -25,6 +25,7 @@ from tradesift.operators.ingest import (
 )
 from tradesift.operators.quarantine import AREA, records_of, route_cleaned_lines
 from tradesift.operators.ranking import with_stored_position
+from tradesift.operators.repair import clean_and_repair
 from tradesift.schema import EXPORT, FIELDS, HOME_SPELLINGS, REPORT_YEAR
 from tradesift.sources.figures import report_figures
 from tradesift.sources.inputs import read_lines, read_records, spread
@@ -78,6 +79,17 @@ def load_typed_table(spark: SparkSession, source: str, output: str | None = None
     return read_table(spark, output)
 
 
+def load_with_repairs(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Load a typed table as ``load_typed_table`` does, but with the damaged lines repaired.
+
+    ``repair`` names what was mended in a record's line, and ``part`` tells glued records apart.
+    """
+    records = clean_and_repair(spread(read_lines(spark, source)))
+    output = output or scratch_path(spark)
+    replace_table(gather_by(records, "year"), output, "year")
+    return read_table(spark, output)
+
+
 def migrate_archive(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Load the cleaned text of earlier runs into a typed table, with nulls for its fill values.
 
@@ -90,18 +102,23 @@ def migrate_archive(spark: SparkSession, source: str, output: str | None = None)
 
 
 def reload_one_year(
-    spark: SparkSession, source: str, output: str | None = None, *, year: int = REPORT_YEAR
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    year: int = REPORT_YEAR,
+    records: str | None = None,
 ) -> DataFrame:
     """Replace one year of a stored table by freshly cleaned lines, even if there are none.
 
-    ``output`` is the table. If it does not exist yet, it starts as the records of the data folder.
-    The files of the other years are not touched, and a stopped reload changes nothing. Returns the
-    rows, priced rows and total price of each year afterwards.
+    ``output`` is the table. If it does not exist yet, it starts as ``records``, by default those of
+    ``source``. The files of the other years are not touched, and a stopped reload changes nothing.
+    Returns the rows, priced rows and total price of each year afterwards.
     """
     fresh = clean_lines(read_lines(spark, source).select("line_id", "file_name", "line"))
     output = output or scratch_path(spark)
     if current_version(spark, output) is None:
-        replace_table(gather_by(read_records(spark, source), "year"), output, "year")
+        replace_table(gather_by(read_records(spark, records or source), "year"), output, "year")
     replace_partition(gather_by(filter_year(fresh, year)), output, "year", year)
     prices = tidy(read_table(spark, output), "year", "price")
     return prices.groupBy("year").agg(

@@ -70,3 +70,9 @@ def refresh_price_summary(
         )
         replace_table(summary, output, notes={"batches": applied})
     return read_table(spark, output)
+
+
+def revision_impact(spark: SparkSession, source: str, *, revisions: str | None = None) -> DataFrame:
+    """A dry run of the revisions: how they move the count and value per country and year."""
+    log = price_summary.price_revisions(read_named(spark, revisions or source, "trade_revisions"))
+    return price_summary.revision_impact(read_records(spark, source), log)

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording where each column expression was written costs more than building the expression.
@@ -24,9 +25,16 @@ _SETTINGS = {
 def build_session(
     name: str = "tradesift", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session. Master, memory and shuffle partitions are left to ``spark-submit``."""
+    """Start a session. Master and memory are left to ``spark-submit``.
+
+    Unless told otherwise, a local session shuffles into as many partitions as it has cores.
+    """
     builder = SparkSession.builder.appName(name)
-    return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, context.defaultParallelism)
+    return spark
 
 
 @contextmanager

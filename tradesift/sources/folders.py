@@ -39,6 +39,24 @@ def last_name_in(spark: SparkSession, folder: str) -> str | None:
     return in_order[len(in_order) - 1].getPath().getName() if in_order else None
 
 
+def any_data_file(spark: SparkSession, path: str) -> str | None:
+    """The name of some file that Spark would read at a path or pattern, without a full listing."""
+    file_system, located = _locate(spark, path)
+
+    def names_below(status: JavaObject) -> Iterator[str]:
+        if status.isFile():
+            yield status.getPath().getName()
+            return
+        entries = file_system.listStatusIterator(status.getPath())
+        while entries.hasNext():
+            entry = entries.next()
+            if not entry.getPath().getName().startswith(("_", ".")):
+                yield from names_below(entry)
+
+    matched = file_system.globStatus(located) or []
+    return next((name for status in matched for name in names_below(status)), None)
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder."""
     file_system, located = _locate(spark, path)

@@ -9,11 +9,12 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradesift.operators.cleaning import clean_lines
 from tradesift.operators.quarantine import AREA, records_of
 from tradesift.operators.revisions import alive
 from tradesift.schema import TABLE_SCHEMAS
 from tradesift.sources import record_table
-from tradesift.sources.folders import child, exists, matches, size_in_bytes
+from tradesift.sources.folders import any_data_file, child, exists, matches, size_in_bytes
 from tradesift.sources.tables import read_table
 from tradesift.sources.text import read_text
 from tradesift.sources.versions import current_version
@@ -35,9 +36,14 @@ def table_in(spark: SparkSession, source: str, table: str) -> str | None:
     return None
 
 
-def is_parquet(spark: SparkSession, source: str) -> bool:
-    """Whether a path is named like a Parquet table or is a folder of Parquet files."""
-    return source.rstrip("/").endswith(".parquet") or matches(spark, child(source, "*.parquet"))
+def holds_text(spark: SparkSession, source: str, table: str) -> bool:
+    """Whether ``source`` is text files, and neither a data folder with the table nor a table."""
+    if table_in(spark, source, table) or source.rstrip("/").endswith(".parquet"):
+        return False
+    version = current_version(spark, source)
+    if version:
+        return version.schema is None
+    return not (any_data_file(spark, source) or "").endswith(".parquet")
 
 
 def read_named(spark: SparkSession, source: str, table: str) -> DataFrame:
@@ -54,9 +60,9 @@ def read_named(spark: SparkSession, source: str, table: str) -> DataFrame:
 
 def read_lines(spark: SparkSession, source: str, table: str = "trade_lines") -> DataFrame:
     """Lines with their origin, from a stored table of lines or from text files."""
-    if table_in(spark, source, table) or is_parquet(spark, source):
-        return read_named(spark, source, table)
-    return read_text(spark, source)
+    if holds_text(spark, source, table):
+        return read_text(spark, source)
+    return read_named(spark, source, table)
 
 
 def spread(rows: DataFrame, key: str = "line_id") -> DataFrame:
@@ -78,9 +84,12 @@ def spread(rows: DataFrame, key: str = "line_id") -> DataFrame:
 def read_records(spark: SparkSession, source: str) -> DataFrame:
     """Typed records, as delivered or as any of the loading and merging jobs stored them.
 
-    A record that was loaded from text goes by the id of its line.
+    Text is cleaned on the way, and a record that comes from text goes by the id of its line.
     """
-    records = read_named(spark, source, "trade_records")
+    if holds_text(spark, source, "trade_records"):
+        records = clean_lines(read_text(spark, source))
+    else:
+        records = read_named(spark, source, "trade_records")
     if record_table.LAYER in records.columns:
         return alive(record_table.read_state(spark, source))
     if AREA in records.columns:

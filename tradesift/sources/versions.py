@@ -50,7 +50,11 @@ def current_version(spark: SparkSession, root: str) -> Version | None:
 def current_path(spark: SparkSession, root: str) -> str:
     """The folder of the latest version, or ``root`` itself if that is a plain file or folder."""
     version = current_version(spark, root)
-    return version.path if version else root
+    if version:
+        return version.path
+    if folders.matches(spark, folders.child(root, f"{_folder_prefix(1)}-*")):
+        raise FileNotFoundError(f"no run has finished writing {root}")
+    return root
 
 
 @contextmanager
@@ -58,7 +62,7 @@ def new_version(spark: SparkSession, root: str) -> Iterator[Version]:
     """Yield a version to write into, which becomes the current one when the block succeeds."""
     earlier = current_version(spark, root)
     number = earlier.number + 1 if earlier else 1
-    with folders.draft_in(spark, root, f"{_DATA_PREFIX}-{number:06d}") as path:
+    with folders.draft_in(spark, root, _folder_prefix(number)) as path:
         version = Version(root, number, path.rpartition("/")[2])
         yield version
     entry = {key: value for key, value in asdict(version).items() if key != "root"}
@@ -80,3 +84,7 @@ def superseded_folders(spark: SparkSession, root: str) -> list[str]:
         and name not in in_use
         and int(name.split("-")[1]) <= version.number
     ]
+
+
+def _folder_prefix(number: int) -> str:
+    return f"{_DATA_PREFIX}-{number:06d}"

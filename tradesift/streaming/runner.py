@@ -12,10 +12,13 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from tradesift.schema import TABLE_SCHEMAS
 from tradesift.sources.folders import child
-from tradesift.sources.inputs import is_parquet, table_in
+from tradesift.sources.inputs import holds_text, table_in
 from tradesift.sources.tables import read_table, replace_table
 from tradesift.sources.versions import current_version
 
+# A result has one row per group, which is too little for a file per partition of the state.
+_RESULT_FILES = 4
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -42,7 +45,7 @@ def stream_lines(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
 
     Lines of text files have no ``line_id`` and count as sent when their file was last changed.
     """
-    if table_in(spark, source, "trade_lines") or is_parquet(spark, source):
+    if not holds_text(spark, source, "trade_lines"):
         return stream_table(spark, source, "trade_lines", pace)
     changed = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
     return (
@@ -76,7 +79,7 @@ def keep_current(aggregate: DataFrame, output: str, pace: Pace) -> DataFrame:
     spark = aggregate.sparkSession
 
     def store(result: DataFrame, batch_id: int) -> None:
-        replace_table(result, output, notes={"batch_id": batch_id})
+        replace_table(result.repartition(_RESULT_FILES), output, notes={"batch_id": batch_id})
 
     run(aggregate.writeStream.outputMode("complete").foreachBatch(store), output, pace)
     if current_version(spark, output) is None:
