@@ -56,12 +56,3 @@ def is_header(
     if unquote:
         field = replace(field, '"')
     return F.coalesce(is_one_of(trim(field), word), F.lit(False))
-
-
-def once(value: Column) -> Column:
-    """Have a costly column computed once per row, however many later filters look at it.
-
-    The optimizer copies a column's expression into each filter on that column, but not when the
-    column comes from a generator.
-    """
-    return F.explode(F.array(value))

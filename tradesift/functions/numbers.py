@@ -39,11 +39,12 @@ def parse_number(text: Column, decimal_comma: bool = True) -> Column:
 def _worth_casting(text: Column, barred: str) -> Column:
     """Screen text before a cast, at a fraction of the cost of a regular expression.
 
-    Blanks and words are held back because a cast that fails is slow. ``barred`` holds the
-    characters of what a cast would wrongly take: ``1d``, ``0x1p3``, or DEL as padding.
+    A cast that fails is slow, so text is held back if it is blank or starts with a letter, a quote
+    or the like. ``barred`` holds the characters of what a cast would wrongly take: ``1d``,
+    ``0x1p3``, or DEL as padding.
     """
     unpadded = F.ltrim(text)
-    promising = (unpadded > "") & (unpadded < "A")
+    promising = (unpadded > "") & (unpadded < ":") & ~unpadded.between("!", "+")
     for character in barred:
         promising &= ~text.contains(character)
     return promising

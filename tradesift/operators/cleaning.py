@@ -5,11 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tradesift.functions.fields import is_header, once
+from tradesift.functions.fields import is_header
 from tradesift.functions.numbers import finite_or_null, format_number, parse_number
 from tradesift.functions.text import replace, trim_to_null
 from tradesift.operators.filters import drop_subtotals, is_valid_year, require
-from tradesift.operators.ingest import name_fields, split_plain, split_quoted, type_fields
+from tradesift.operators.ingest import (
+    compute_once,
+    name_fields,
+    split_plain,
+    split_quoted,
+    type_fields,
+)
 from tradesift.schema import (
     FIELD_TYPES,
     FIELDS,
@@ -37,13 +43,13 @@ def classify(lines: DataFrame, exact: bool = False) -> DataFrame:
     """
     line, n_fields = F.col("line"), F.size("fields")
     status = (
-        F.when(line == "", None)
-        .when(is_header(line), SKIPPED_HEADER)
+        F.when(is_header(line), SKIPPED_HEADER)
+        .when(line == "", None)
         .when(n_fields != WIDTH if exact else n_fields < WIDTH, PARSE_ERROR)
         .when(is_valid_year(F.col("year")), EMITTED)
         .otherwise(BAD_YEAR)
     )
-    return type_fields(split_quoted(lines), ["year"]).withColumn("status", once(status))
+    return compute_once(type_fields(split_quoted(lines), ["year"]), status=status)
 
 
 def observe_statuses(classified: DataFrame, counters: Observation) -> DataFrame:

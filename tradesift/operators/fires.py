@@ -3,11 +3,10 @@
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tradesift.functions.fields import once
 from tradesift.functions.text import trim
 from tradesift.operators.aggregates import value_range
 from tradesift.operators.filters import require
-from tradesift.operators.ingest import split_plain, type_fields
+from tradesift.operators.ingest import compute_once, split_plain, type_fields
 
 FIRE_TYPES = {
     "x": "int",
@@ -39,7 +38,7 @@ def parse_fires(
     """
     columns = columns or tuple(FIRE_TYPES)
     is_fire = F.col("is_fire")
-    rows = split_plain(lines, ",").withColumn("is_fire", once(_is_fire()))
+    rows = compute_once(split_plain(lines, ","), is_fire=_is_fire())
     if counters is not None:
         rejected = F.count_if(~is_fire & (F.col("line") != "")).alias("rejected")
         rows = rows.observe(counters, F.count_if(is_fire).alias("loaded"), rejected)

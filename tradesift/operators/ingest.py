@@ -8,13 +8,23 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradesift.functions.fields import is_header, once, plain_fields, quoted_fields
+from tradesift.functions.fields import is_header, plain_fields, quoted_fields
 from tradesift.functions.numbers import parse_integer, parse_number
 from tradesift.functions.text import trim_to_null
 from tradesift.operators.filters import require
 from tradesift.schema import FIELD_TYPES, FIELDS, HEADER_WORD, SEPARATOR, WIDTH
 
 
+def compute_once(frame: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns so that each is computed once per row, however many filters use it.
+
+    The optimizer copies a column's expression into each filter on that column, but not when the
+    column comes out of a generator.
+    """
+    passed_through = {name: F.explode(F.array(name)) for name in columns}
+    return frame.withColumns(columns).withColumns(passed_through)
+
+
 def drop_headers(
     lines: DataFrame,
     position: int = 0,
@@ -23,17 +33,18 @@ def drop_headers(
     separator: str = SEPARATOR,
 ) -> DataFrame:
     """Drop header lines wherever they stand, known by the word in one of their fields."""
-    return lines.where(~is_header(F.col("line"), position, word, unquote, separator))
+    header = is_header(F.col("line"), position, word, unquote, separator)
+    return compute_once(lines, header=header).where(~F.col("header")).drop("header")
 
 
 def split_plain(lines: DataFrame, separator: str = SEPARATOR) -> DataFrame:
     """Add ``fields``: the line split at every separator."""
-    return lines.withColumn("fields", once(plain_fields(F.col("line"), separator)))
+    return compute_once(lines, fields=plain_fields(F.col("line"), separator))
 
 
 def split_quoted(lines: DataFrame, separator: str = SEPARATOR) -> DataFrame:
     """Add ``fields``: the line split at the separators outside quotes, without the quotes."""
-    return lines.withColumn("fields", once(quoted_fields(F.col("line"), separator)))
+    return compute_once(lines, fields=quoted_fields(F.col("line"), separator))
 
 
 def filter_width(rows: DataFrame, width: int = WIDTH, exact: bool = True) -> DataFrame:

@@ -6,13 +6,13 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradesift.functions.fields import count_fields, once, plain_field, plain_fields
+from tradesift.functions.fields import count_fields, plain_fields
 from tradesift.functions.numbers import parse_integer, parse_number
 from tradesift.functions.text import is_one_of, trim
 from tradesift.operators.aggregates import count_by
 from tradesift.operators.cleaning import EMITTED, REJECTED, classify
 from tradesift.operators.filters import is_valid_year, require
-from tradesift.operators.ingest import drop_headers, filter_width, split_plain
+from tradesift.operators.ingest import compute_once, drop_headers, filter_width, split_plain
 from tradesift.operators.ranking import number_lines, top_rows
 from tradesift.operators.reports import report_fields, report_rows
 from tradesift.schema import FIELDS, HOME_SPELLINGS, NUMBER_FIELDS, NUMBER_FILL, WIDTH
@@ -106,13 +106,14 @@ def profile_fields(lines: DataFrame) -> DataFrame:
 def compare_parsers(lines: DataFrame) -> DataFrame:
     """The lines that only the cleaner or only the yearly count takes, with the year as it reads."""
     line = F.col("line")
-    report_year = F.when(count_fields(line) == WIDTH, parse_integer(F.col("plain_year")))
+    plain = F.when(line.contains('"'), plain_fields(line)).otherwise(F.col("fields"))
+    year = F.get("plain", FIELDS.index("year"))
+    report_year = F.when(F.size("plain") == WIDTH, parse_integer(year))
     by_cleaner = F.col("status").eqNullSafe(EMITTED)
-    plain_year = F.when(line.contains('"'), plain_field(line, 1)).otherwise(F.get("fields", 1))
     return (
         classify(lines)
-        .withColumn("plain_year", once(plain_year))
-        .withColumn("report_year", report_year)
+        .transform(compute_once, plain=plain)
+        .transform(compute_once, report_year=report_year)
         .where(by_cleaner != F.col("report_year").isNotNull())
         .select(
             "line_id",

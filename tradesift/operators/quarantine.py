@@ -7,7 +7,6 @@ the two areas are published together or not at all.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradesift.functions.fields import once
 from tradesift.functions.text import trim
 from tradesift.operators.cleaning import (
     BAD_YEAR,
@@ -18,7 +17,7 @@ from tradesift.operators.cleaning import (
     clean_fields,
 )
 from tradesift.operators.filters import is_valid_year
-from tradesift.operators.ingest import split_plain, type_fields
+from tradesift.operators.ingest import compute_once, split_plain, type_fields
 from tradesift.schema import FIELDS, NUMBER_FIELDS, NUMBER_FILL, TEXT_FIELDS, TEXT_FILL, WIDTH
 
 AREA = "area"
@@ -52,7 +51,7 @@ def route_cleaned_lines(lines: DataFrame) -> DataFrame:
     for name in NUMBER_FIELDS:
         written = trim(F.get("fields", FIELDS.index(name)))
         unfilled[name] = F.when(written != str(NUMBER_FILL), F.col(name))
-    return _route(typed.withColumn("status", once(status)).withColumns(unfilled))
+    return _route(compute_once(typed, status=status).withColumns(unfilled))
 
 
 def records_of(routed: DataFrame) -> DataFrame:

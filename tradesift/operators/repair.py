@@ -9,12 +9,12 @@ higher than all others. Nothing is guessed: a price that ran into its weight sta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradesift.functions.fields import count_fields, once, plain_fields, quoted_fields
+from tradesift.functions.fields import count_fields, plain_fields, quoted_fields
 from tradesift.functions.numbers import parse_integer, parse_number
 from tradesift.functions.text import replace, trim
 from tradesift.operators.cleaning import EMITTED, REJECTED, classify, clean_fields, clean_lines
 from tradesift.operators.filters import is_valid_year
-from tradesift.operators.ingest import type_fields
+from tradesift.operators.ingest import compute_once, type_fields
 from tradesift.operators.lookup import Lookup
 from tradesift.schema import FIELDS, NUMBER_FIELDS, WIDTH
 from tradesift.sources.scratch import stage
@@ -82,7 +82,7 @@ def _damaged_lines(classified: DataFrame) -> DataFrame:
     overfull = (F.col("status") == EMITTED) & (n_fields > WIDTH)
     return (
         classified.where(F.col("status").isin(*REJECTED) | overfull)
-        .withColumn("starts_sound", once(overfull & _is_record(F.slice("fields", 1, WIDTH))))
+        .transform(compute_once, starts_sound=overfull & _is_record(F.slice("fields", 1, WIDTH)))
         .where(~F.col("starts_sound") | (n_fields >= 2 * WIDTH - 1))
         .select("line_id", "file_name", "status", "line")
     )

@@ -10,11 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradesift.functions.fields import once, plain_field
+from tradesift.functions.fields import plain_field
 from tradesift.functions.text import is_one_of, trim
 from tradesift.operators.aggregates import count_by, extreme_rows, mean_by, range_by
-from tradesift.operators.filters import filter_flow, filter_year, require
-from tradesift.operators.ingest import filter_width, split_plain, type_fields
+from tradesift.operators.filters import filter_country, filter_flow, filter_year, require
+from tradesift.operators.ingest import compute_once, filter_width, split_plain, type_fields
 from tradesift.schema import EXPORT, HOME_LABEL, HOME_SPELLINGS, REPORT_YEAR
 
 # The only header that the amount report knows; any other fails for lack of a year.
@@ -26,7 +26,7 @@ def report_fields(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     rows = type_fields(rows, columns)
     for name in {"flow", "category"}.intersection(columns):
         rows = rows.withColumn(name, F.when(~is_one_of(F.col(name), name), F.col(name)))
-    return rows.withColumns({name: once(F.col(name)) for name in columns})
+    return compute_once(rows, **{name: F.col(name) for name in columns})
 
 
 def report_rows(lines: DataFrame, columns: Sequence[str], exact: bool = True) -> DataFrame:
@@ -36,7 +36,8 @@ def report_rows(lines: DataFrame, columns: Sequence[str], exact: bool = True) ->
 
 def lines_of_country(lines: DataFrame, spellings: Sequence[str] = HOME_SPELLINGS) -> DataFrame:
     """Keep one country's lines by their first field, so that the others are never split."""
-    return lines.where(is_one_of(trim(plain_field(F.col("line"), 0)), spellings))
+    named = compute_once(lines, country=trim(plain_field(F.col("line"), 0)))
+    return filter_country(named, spellings).drop("country")
 
 
 def count_for_country(

@@ -9,7 +9,7 @@ from tradesift.operators.cleaning import details_with, tidy
 from tradesift.operators.filters import drop_subtotals, require_positive
 from tradesift.sources.figures import report_figures
 from tradesift.sources.folders import publish, require_absent
-from tradesift.sources.inputs import read_records, spread
+from tradesift.sources.inputs import read_records
 from tradesift.sources.scratch import checkpoint, scratch_path
 from tradesift.sources.tables import create_table
 
@@ -43,9 +43,9 @@ def impute_missing_weight(spark: SparkSession, source: str, output: str | None =
     A fifth of the weighed records is held out. The model is saved in the output, with its error on
     those records and that of a baseline.
     """
-    records = read_records(spark, source)
+    records = read_records(spark, source, spread_out=True)
     with publish(spark, output or scratch_path(spark)) as draft:
-        examples = weight.weight_examples(spread(records, "record_id"))
+        examples = weight.weight_examples(records)
         model = weight.WeightModel.fit(examples.where(examples.usage == TRAIN))
         scored = model.predict(examples)
         model.save(draft)

@@ -8,7 +8,7 @@ from tradesift.operators.filters import filter_valid_year
 from tradesift.operators.ranking import number_lines
 from tradesift.schema import WIDTH
 from tradesift.sources.figures import log_figures
-from tradesift.sources.inputs import read_lines, read_records, spread
+from tradesift.sources.inputs import read_lines, read_records
 from tradesift.sources.scratch import checkpoint, scratch_path
 from tradesift.sources.text import in_few_files, replace_text
 
@@ -72,6 +72,6 @@ def export_clean_text(spark: SparkSession, source: str, output: str | None = Non
 
     The text replaces the output's earlier version. Returns the lines as read back.
     """
-    records = spread(read_records(spark, source), "record_id")
+    records = read_records(spark, source, spread_out=True)
     lines = make_writable(filter_valid_year(records)).select(clean_line())
     return replace_text(lines, output or scratch_path(spark)).select("line")

@@ -66,7 +66,7 @@ def read_lines(spark: SparkSession, source: str, table: str = "trade_lines") ->
 
 
 def spread(rows: DataFrame, key: str = "line_id") -> DataFrame:
-    """Deal an input out over all cores by a unique key if it is in too few pieces, as gzip is.
+    """Deal a scan out over all cores by a unique key if it is in too few pieces, as gzip is.
 
     That pays before work that costs more than a shuffle, such as cleaning. Large inputs come in
     enough pieces and are left as they are.
@@ -81,10 +81,11 @@ def spread(rows: DataFrame, key: str = "line_id") -> DataFrame:
     return rows.repartition(min(cores, pieces * _MAX_SPREAD), key)
 
 
-def read_records(spark: SparkSession, source: str) -> DataFrame:
+def read_records(spark: SparkSession, source: str, spread_out: bool = False) -> DataFrame:
     """Typed records, as delivered or as any of the loading and merging jobs stored them.
 
     Text is cleaned on the way, and a record that comes from text goes by the id of its line.
+    ``spread_out`` applies ``spread`` to a plain table.
     """
     if holds_text(spark, source, "trade_records"):
         records = clean_lines(read_text(spark, source))
@@ -96,4 +97,4 @@ def read_records(spark: SparkSession, source: str) -> DataFrame:
         records = records_of(records)
     if "record_id" not in records.columns:
         records = records.withColumnRenamed("line_id", "record_id")
-    return records
+    return spread(records, "record_id") if spread_out else records
