@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import permutations
+from os.path import commonprefix
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,8 +41,8 @@ def quantile_by_hand(values, quantile):
 
 
 def one_edit_apart(left, right):
-    while left and right and left[0] == right[0]:
-        left, right = left[1:], right[1:]
+    shared = len(commonprefix([left, right]))
+    left, right = left[shared:], right[shared:]
     return left[1:] == right[1:] or left[1:] == right or left == right[1:]
 
 
@@ -103,6 +104,11 @@ def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark):
 def test_spelling_groups_equal_a_comparison_of_all_pairs(spark):
     draw = random.Random(11)
     names = ["".join(draw.choices("abcdé𝐳", k=draw.randint(1, 7))) for _ in range(300)]
+    for length in (127, 128, 129, 256, 5000):
+        for at in {0, 126, 127, 128, length - 1} & set(range(length)):
+            name = "".join(draw.choices("abcdé𝐳", k=length))
+            head, tail = name[:at], name[at + 1 :]
+            names += [name, head + draw.choice(["", "x", f"x{name[at]}"]) + tail, f"{head}yy{tail}"]
     counts = Counter(names)
     table = frame(spark, records(*[{"country": name.upper()} for name in names]), "trade_records")
 

@@ -12,6 +12,8 @@ from tradesift.operators.filters import require, require_code
 from tradesift.operators.lookup import Lookup
 from tradesift.sources.scratch import checkpoint
 
+_STRETCH = 128
+
 
 def country_spelling_groups(records: DataFrame) -> DataFrame:
     """Each lower-cased country spelling with the commonest one that typos connect it to.
@@ -20,10 +22,11 @@ def country_spelling_groups(records: DataFrame) -> DataFrame:
     into the other.
     """
     lowered = tidy(records, "country").select(F.lower("country").alias("spelling"))
-    spellings = checkpoint(count_by(lowered, "spelling"))
-    edges = link_by_tag(_one_gap_patterns(spellings), "spelling", ["high", "low"])
+    counts = count_by(lowered, "spelling")
+    spellings = checkpoint(counts.withColumn("id", F.monotonically_increasing_id()))
+    edges = link_by_tag(_one_gap_patterns(spellings), "id", ["high", "low"])
     return _describe_components(
-        with_component(spellings, "spelling", edges),
+        with_component(spellings, "id", edges).drop("id"),
         most_frequent("spelling", "n").alias("usual_spelling"),
         F.sum("n").alias("group_n"),
     )
@@ -74,16 +77,23 @@ def _one_gap_patterns(spellings: DataFrame) -> DataFrame:
     """Fingerprints of each way to write a spelling as head, at most one character, and tail.
 
     Two spellings are one edit apart exactly if they share such a pattern, so they never have to
-    be compared in pairs.
+    be compared in pairs. The cuts are taken a stretch at a time, and what lies around a stretch is
+    hashed once for all of them, which keeps a very long spelling cheap.
     """
-    spelling, cut, gap = F.col("spelling"), F.col("cut"), F.col("gap")
-    head, tail = F.left(spelling, cut), F.substr(spelling, cut + gap + 1)
-    high, low = fingerprint("cut", "rest")
+    spelling, gap, start = F.col("spelling"), F.col("gap"), F.col("start")
+    stretch, cut = F.col("stretch"), F.col("cut")
+    starts = F.sequence(F.lit(0), F.length(spelling) - gap, F.lit(_STRETCH))
+    around = fingerprint(F.left(spelling, start), F.substr(spelling, start + _STRETCH + gap + 1))
+    last_cut = F.least(F.length(stretch) - gap, F.lit(_STRETCH - 1))
+    high, low = fingerprint("around", "cut", "rest")
     return (
-        spellings.select(spelling, F.explode(F.lit([0, 1])).alias("gap"))
-        .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(spelling) - gap)))
-        .withColumn("rest", F.concat(head, tail))
-        .select(spelling, high.alias("high"), low.alias("low"))
+        spellings.withColumn("gap", F.explode(F.lit([0, 1])))
+        .withColumn("start", F.explode(starts))
+        .withColumn("around", F.array(*around))
+        .withColumn("stretch", F.substr(spelling, start + 1, _STRETCH + gap))
+        .withColumn("cut", F.explode(F.sequence(F.lit(0), last_cut)))
+        .withColumn("rest", F.concat(F.left(stretch, cut), F.substr(stretch, cut + gap + 1)))
+        .select("id", high.alias("high"), low.alias("low"))
     )
 
 
