@@ -6,6 +6,7 @@ import pytest
 
 from tradesift.operators.cleaning import clean_line, clean_lines
 from tradesift.operators.fires import parse_fires
+from tradesift.operators.ingest import project_required, split_plain
 from tradesift.operators.quarantine import route_cleaned_lines, route_raw_lines
 from tradesift.operators.revisions import latest_revisions
 from tradesift.plans import analytics, checks, files, loading, reports, steps
@@ -61,6 +62,7 @@ def test_a_report_is_one_scan_and_one_shuffle_of_partial_results(spark, small_da
     [
         ("trade_lines", clean_lines),
         ("trade_lines", route_raw_lines),
+        ("trade_lines", lambda lines: project_required(split_plain(lines), ["price", "amount"])),
         ("archive_lines", route_cleaned_lines),
         ("fire_lines", parse_fires),
     ],

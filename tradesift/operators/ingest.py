@@ -15,14 +15,14 @@ from tradesift.operators.filters import require
 from tradesift.schema import FIELD_TYPES, FIELDS, HEADER_WORD, SEPARATOR, WIDTH
 
 
-def compute_once(frame: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that each is computed once per row, however many filters use it.
+def compute_once(frame: DataFrame, *existing: str, **added: Column) -> DataFrame:
+    """Have costly columns computed once per row, however many later filters use them.
 
     The optimizer copies a column's expression into each filter on that column, but not when the
     column comes out of a generator.
     """
-    passed_through = {name: F.explode(F.array(name)) for name in columns}
-    return frame.withColumns(columns).withColumns(passed_through)
+    passed_through = {name: F.explode(F.array(name)) for name in (*existing, *added)}
+    return frame.withColumns(added).withColumns(passed_through)
 
 
 def drop_headers(
@@ -83,4 +83,4 @@ def type_fields(
 
 def project_required(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Type the fields that a job needs and drop the rows that lack one; the rest may be dirty."""
-    return require(type_fields(rows, columns), *columns).drop("fields")
+    return require(compute_once(type_fields(rows, columns), *columns), *columns).drop("fields")

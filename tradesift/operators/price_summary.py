@@ -53,10 +53,10 @@ def apply_batch(
     the batch. Nothing is added to or taken from stored figures, so applying it twice is harmless.
     """
     revisable = require(parts, "record_id")
-    places = revisable.select("record_id", *GROUP).union(
-        revisions_so_far.select("record_id", *GROUP)
-    )
-    touched = Lookup(places.join(batch, "record_id", "semi").select(*GROUP).distinct(), GROUP)
+    place = ["record_id", *GROUP]
+    places = revisable.select(place).union(revisions_so_far.select(place).distinct())
+    of_batch = places.join(batch.select("record_id").distinct(), "record_id")
+    touched = Lookup(of_batch.select(*GROUP).distinct(), GROUP)
 
     latest = latest_revisions(revisions_so_far)
     current = (

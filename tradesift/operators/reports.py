@@ -24,9 +24,9 @@ _AMOUNT_REPORT_HEADER = "Country;"
 def report_fields(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Type plain fields. A flow or category that is its own header word counts as missing."""
     rows = type_fields(rows, columns)
-    for name in {"flow", "category"}.intersection(columns):
+    for name in sorted({"flow", "category"}.intersection(columns)):
         rows = rows.withColumn(name, F.when(~is_one_of(F.col(name), name), F.col(name)))
-    return compute_once(rows, **{name: F.col(name) for name in columns})
+    return compute_once(rows, *columns)
 
 
 def report_rows(lines: DataFrame, columns: Sequence[str], exact: bool = True) -> DataFrame:

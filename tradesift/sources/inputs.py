@@ -10,9 +10,10 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from tradesift.operators.cleaning import clean_lines
+from tradesift.operators.ingest import compute_once
 from tradesift.operators.quarantine import AREA, records_of
 from tradesift.operators.revisions import alive
-from tradesift.schema import TABLE_SCHEMAS
+from tradesift.schema import FIELDS, TABLE_SCHEMAS
 from tradesift.sources import record_table
 from tradesift.sources.folders import any_data_file, child, exists, matches, size_in_bytes
 from tradesift.sources.tables import read_table
@@ -88,7 +89,7 @@ def read_records(spark: SparkSession, source: str, spread_out: bool = False) ->
     ``spread_out`` applies ``spread`` to a plain table.
     """
     if holds_text(spark, source, "trade_records"):
-        records = clean_lines(read_text(spark, source))
+        records = compute_once(clean_lines(read_text(spark, source)), *FIELDS)
     else:
         records = read_named(spark, source, "trade_records")
     if record_table.LAYER in records.columns:

@@ -4,6 +4,7 @@ A stream keeps its progress in ``_progress`` below its output. Starting a job ag
 output goes on where it stopped, and every sink here can take a batch a second time unharmed.
 """
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,9 +35,9 @@ class Pace:
 
 def stream_table(spark: SparkSession, source: str, table: str, pace: Pace) -> DataFrame:
     """Follow a table of a data folder, or a folder that Parquet files of that table arrive in."""
-    folder, slash, name = (table_in(spark, source, table) or source).rstrip("/").rpartition("/")
-    # A stream refuses the path of a single file, but not a pattern that matches it.
-    pattern = f"{folder}{slash}{{{name}}}"
+    path = (table_in(spark, source, table) or source).rstrip("/")
+    # A stream refuses the path of a single file, but not a pattern that matches only that file.
+    pattern = re.sub(r"\.parquet$", "[.]parquet", path)
     return _reader(spark, pace).schema(TABLE_SCHEMAS[table]).parquet(pattern)
 
 
