@@ -67,7 +67,7 @@ def test_merging_replaces_the_earlier_run(spark, tmp_path, output):
 
 def test_merged_text_that_fails_the_audit_is_not_published(spark, raw_text, output, monkeypatch):
     cleaning.clean_merge_audit(spark, raw_text, output)
-    monkeypatch.setattr(cleaning, "clean_line", lambda: F.col("country").alias("line"))
+    monkeypatch.setattr(cleaning, "record_as_line", lambda: F.col("country").alias("line"))
     with pytest.raises(AuditError, match="10 of 10 lines"):
         cleaning.clean_merge_audit(spark, raw_text, output)
     assert written_lines(current_path(spark, output)) == CLEANED

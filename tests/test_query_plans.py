@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tradesift.operators.cleaning import clean_line, clean_lines
+from tradesift.operators.cleaning import clean_lines, record_as_line
 from tradesift.operators.fires import parse_fires
 from tradesift.operators.ingest import project_required, split_plain
 from tradesift.operators.quarantine import route_cleaned_lines, route_raw_lines
@@ -27,7 +27,7 @@ def plan_of(capsys):
 
 
 def test_the_cleaner_splits_each_line_once_and_never_shuffles(spark, small_data, plan_of):
-    plan = plan_of(clean_lines(read_lines(spark, small_data)).select(clean_line()))
+    plan = plan_of(clean_lines(read_lines(spark, small_data)).select(record_as_line()))
     assert plan.count("regexp_replace") == 1
     assert "Exchange" not in plan and "Python" not in plan
     assert "ReadSchema: struct<line:string>" in plan

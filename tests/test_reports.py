@@ -86,11 +86,17 @@ def test_a_new_run_writes_only_the_missing_reports(spark, raw_text, output, monk
     assert written_lines(f"{output}/count_by_year") == ["2015\t2", "2016\t8"]
 
 
+def test_a_run_over_other_input_does_not_reuse_the_cleaned_text(spark, raw_text, tmp_path, output):
+    workflows.clean_then_report(spark, raw_text, output)
+    with pytest.raises(FileExistsError, match="other arguments"):
+        workflows.clean_then_report(spark, text_folder(tmp_path / "next", {"a.csv": []}), output)
+
+
 def test_no_report_runs_after_a_failed_audit(spark, raw_text, output):
     text_folder(Path(output) / "cleaned", {"part-0.txt": [CLEANED[0], "cut;short"]})
     with pytest.raises(AuditError):
         workflows.clean_then_report(spark, raw_text, output)
-    assert [path.name for path in Path(output).iterdir()] == ["cleaned"]
+    assert [path.name for path in Path(output).iterdir() if path.is_dir()] == ["cleaned"]
 
 
 def test_reports_from_records_leave_missing_values_out(spark, tmp_path, output):

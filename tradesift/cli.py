@@ -21,10 +21,10 @@ from tradesift.streaming.runner import Pace
 
 log = logging.getLogger(__name__)
 
-# Exit codes. A wrong command line ends with 2.
-OUTPUT_EXISTS = 1
+# Exit codes. A wrong command line ends with 2 and any other failure with 1.
 INPUT_MISSING = 3
 AUDIT_FAILED = 4
+OUTPUT_EXISTS = 5
 
 _SHOWN_ROWS = 50
 

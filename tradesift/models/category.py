@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from tradesift.functions.text import fingerprint
 from tradesift.models.holdout import TEST, fold_of, with_usage
 from tradesift.operators.aggregates import most_frequent
-from tradesift.operators.cleaning import tidy
 from tradesift.operators.filters import drop_subtotals, require
 from tradesift.operators.lookup import Lookup
+from tradesift.operators.tidying import tidy
 from tradesift.sources.scratch import checkpoint
 
 PREDICT = "predict"

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tradesift.operators.cleaning import details_with
 from tradesift.operators.filters import filter_flow
 from tradesift.operators.lookup import Lookup
+from tradesift.operators.tidying import details_with
 from tradesift.session import side_by_side
 from tradesift.sources.scratch import checkpoint
 
@@ -87,7 +87,7 @@ def _label_countries(profiles: DataFrame, clusters: int, starts: int) -> DataFra
     possible = vectors.select("entries").distinct().limit(clusters).count()
 
     def fit(seed: int) -> _Run:
-        k_means = KMeans(k=clusters, seed=seed, initSteps=3, maxIter=200, tol=0.0, solver="row")
+        k_means = KMeans(k=clusters, seed=seed, initSteps=3, maxIter=200, tol=1e-9, solver="row")
         model = k_means.fit(vectors)
         used = [at for at, size in enumerate(model.summary.clusterSizes) if size]
         return _Run(model, used, model.summary.trainingCost)

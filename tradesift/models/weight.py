@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradesift.models.holdout import TEST, fold_of, with_usage
-from tradesift.operators.cleaning import tidy
 from tradesift.operators.filters import (
     drop_subtotals,
     filter_valid_year,
@@ -22,6 +21,7 @@ from tradesift.operators.filters import (
 )
 from tradesift.operators.lookup import Lookup
 from tradesift.operators.quantiles import exact_quantiles
+from tradesift.operators.tidying import tidy
 from tradesift.schema import FIELDS
 from tradesift.sources.folders import child
 from tradesift.sources.scratch import stage

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tradesift.functions.fields import is_header
 from tradesift.functions.numbers import finite_or_null, format_number, parse_number
 from tradesift.functions.text import replace, trim_to_null
-from tradesift.operators.filters import drop_subtotals, is_valid_year, require
+from tradesift.operators.filters import is_valid_year
 from tradesift.operators.ingest import (
     compute_once,
     name_fields,
@@ -17,8 +17,8 @@ from tradesift.operators.ingest import (
     type_fields,
 )
 from tradesift.schema import (
-    FIELD_TYPES,
     FIELDS,
+    FIELD_TYPES,
     NUMBER_FIELDS,
     NUMBER_FILL,
     SEPARATOR,
@@ -108,25 +108,6 @@ def clean_lines(
     return clean_fields(accepted(classified), fill).select(*origin, *FIELDS)
 
 
-def tidy(records: DataFrame, *columns: str) -> DataFrame:
-    """Select columns of typed records, with text trimmed and blanks, NaN and infinities null."""
-
-    def tidied(name: str) -> Column:
-        if name in TEXT_FIELDS:
-            return trim_to_null(F.col(name)).alias(name)
-        if name in NUMBER_FIELDS:
-            return finite_or_null(F.col(name)).alias(name)
-        return F.col(name)
-
-    return records.select([tidied(name) for name in columns or records.columns])
-
-
-def details_with(records: DataFrame, *columns: str) -> DataFrame:
-    """The tidied columns of the detail records that have a value in each of them."""
-    details = drop_subtotals(tidy(records, *dict.fromkeys([*columns, "commodity_code"])))
-    return require(details, *columns).select(*columns)
-
-
 def make_writable(records: DataFrame) -> DataFrame:
     """Clean records that came typed, whose text may also hold quotes and line breaks."""
 
@@ -140,7 +121,7 @@ def make_writable(records: DataFrame) -> DataFrame:
     )
 
 
-def clean_line() -> Column:
+def record_as_line() -> Column:
     """A cleaned record as a line of text, with the fill values in place of nulls."""
 
     def written(name: str) -> Column:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tradesift.functions.text import trim_to_null
 from tradesift.operators.aggregates import count_by
-from tradesift.operators.cleaning import tidy
 from tradesift.operators.filters import require
+from tradesift.operators.tidying import tidy
 
 CUBE_KEYS = ("year", "category", "flow")
 GRAND_TOTAL = "total"

@@ -12,7 +12,7 @@ from tradesift.functions.fields import is_header, plain_fields, quoted_fields
 from tradesift.functions.numbers import parse_integer, parse_number
 from tradesift.functions.text import trim_to_null
 from tradesift.operators.filters import require
-from tradesift.schema import FIELD_TYPES, FIELDS, HEADER_WORD, SEPARATOR, WIDTH
+from tradesift.schema import FIELDS, FIELD_TYPES, HEADER_WORD, SEPARATOR, WIDTH
 
 
 def compute_once(frame: DataFrame, *existing: str, **added: Column) -> DataFrame:

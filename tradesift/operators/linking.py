@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tradesift.functions.text import fingerprint
 from tradesift.operators.aggregates import count_by, most_frequent
-from tradesift.operators.cleaning import tidy
 from tradesift.operators.components import link_by_tag, with_component
 from tradesift.operators.counts import usual_names
 from tradesift.operators.filters import require, require_code
 from tradesift.operators.lookup import Lookup
+from tradesift.operators.tidying import tidy
 from tradesift.sources.scratch import checkpoint
 
 _STRETCH = 128

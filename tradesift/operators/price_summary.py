@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradesift.operators.aggregates import value_range
-from tradesift.operators.cleaning import tidy
 from tradesift.operators.filters import require
 from tradesift.operators.lookup import Lookup
 from tradesift.operators.revisions import latest_revisions
+from tradesift.operators.tidying import tidy
 
 GROUP = ["country", "year"]
 

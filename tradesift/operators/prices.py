@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradesift.operators.aggregates import extreme_rows, mean_by
-from tradesift.operators.cleaning import details_with, tidy
 from tradesift.operators.filters import (
     drop_subtotals,
     filter_country,
@@ -16,6 +15,7 @@ from tradesift.operators.filters import (
 )
 from tradesift.operators.lookup import Lookup
 from tradesift.operators.quantiles import exact_quantiles
+from tradesift.operators.tidying import details_with, tidy
 from tradesift.schema import FIELDS, HOME_SPELLINGS
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}

@@ -61,7 +61,7 @@ def top_rows(
 def with_stored_position(stored: DataFrame) -> DataFrame:
     """Add ``row_position``: the place of each row of a Parquet folder, its files in name order.
 
-    Parquet knows the place of a row in its file, so only the sizes of the files are added up.
+    Parquet knows the place of a row in its file, so the one window here holds a row per file.
     """
     rows = stored.select("*", "_metadata.file_name", "_metadata.row_index")
     sizes = rows.groupBy("file_name").agg(F.count("*").alias("n"))

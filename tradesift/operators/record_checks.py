@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradesift.operators.aggregates import most_frequent, value_range
-from tradesift.operators.cleaning import tidy
 from tradesift.operators.filters import (
     filter_valid_year,
     is_valid_year,
@@ -14,6 +13,7 @@ from tradesift.operators.filters import (
 )
 from tradesift.operators.lookup import Lookup
 from tradesift.operators.quantiles import exact_quantiles
+from tradesift.operators.tidying import tidy
 from tradesift.schema import FIELDS, NUMBER_FIELDS, SUBTOTAL_CODE
 
 

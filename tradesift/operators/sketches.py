@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradesift.operators.cleaning import details_with
+from tradesift.operators.tidying import details_with
 
 ALL_YEARS = "all"
 PRICE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}

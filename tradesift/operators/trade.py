@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tradesift.functions.text import is_one_of
 from tradesift.operators.aggregates import value_range
-from tradesift.operators.cleaning import details_with
 from tradesift.operators.filters import filter_flow, require_positive
 from tradesift.operators.lookup import Lookup
 from tradesift.operators.ranking import top_rows
+from tradesift.operators.tidying import details_with
 from tradesift.schema import EXPORT, IMPORT
 from tradesift.sources.scratch import checkpoint
 

@@ -8,17 +8,17 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tradesift.operators import line_checks
-from tradesift.operators.cleaning import STATUSES, clean_line, clean_lines, parse_clean_lines
+from tradesift.operators.cleaning import STATUSES, clean_lines, parse_clean_lines, record_as_line
 from tradesift.operators.lookup import Lookup
 from tradesift.operators.quarantine import AREA, quarantine_of, route_raw_lines
 from tradesift.operators.repair import repair_lines
 from tradesift.plans.files import enforce_audit
 from tradesift.sources.figures import report_figures
-from tradesift.sources.folders import child, publish, require_absent, size_in_bytes
+from tradesift.sources.folders import child, publish, require_absent
 from tradesift.sources.inputs import read_lines, spread
 from tradesift.sources.scratch import checkpoint, scratch_path
 from tradesift.sources.tables import create_table
-from tradesift.sources.text import files_for, in_few_files, read_text, write_text
+from tradesift.sources.text import in_few_files, read_text, write_text
 from tradesift.sources.versions import new_version
 
 
@@ -26,7 +26,7 @@ def write_cleaned_text(lines: DataFrame, path: str) -> dict[str, int]:
     """Clean lines into a new text folder in one pass, and return the cleaner's counters."""
     counters = Observation()
     records = clean_lines(spread(lines).select("line"), counters=counters)
-    write_text(records.select(clean_line()), path)
+    write_text(records.select(record_as_line()), path)
     return counters.get
 
 
@@ -55,9 +55,8 @@ def clean_merge_audit(
     lines = read_lines(spark, source)
     parts = scratch_path(spark)
     counters = write_cleaned_text(lines, parts)
-    files = files or files_for(size_in_bytes(spark, parts))
     with new_version(spark, output or scratch_path(spark)) as merged:
-        write_text(in_few_files(read_text(spark, parts), files), merged.path)
+        write_text(in_few_files(read_text(spark, parts), parts, files), merged.path)
         report_figures(spark, merged.path, counters)
         audit = checkpoint(line_checks.audit_width(read_text(spark, merged.path)))
         enforce_audit(audit)

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tradesift.models import category, clusters, weight
 from tradesift.models.holdout import TRAIN
 from tradesift.operators import sketches
-from tradesift.operators.cleaning import details_with, tidy
 from tradesift.operators.filters import drop_subtotals, require_positive
+from tradesift.operators.tidying import details_with, tidy
 from tradesift.sources.figures import report_figures
 from tradesift.sources.folders import publish, require_absent
 from tradesift.sources.inputs import read_records

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tradesift.operators import line_checks
-from tradesift.operators.cleaning import clean_line, make_writable
+from tradesift.operators.cleaning import make_writable, record_as_line
 from tradesift.operators.filters import filter_valid_year
 from tradesift.operators.ranking import number_lines
 from tradesift.schema import WIDTH
 from tradesift.sources.figures import log_figures
-from tradesift.sources.inputs import read_lines, read_records
+from tradesift.sources.inputs import read_lines, read_records, table_in
 from tradesift.sources.scratch import checkpoint, scratch_path
 from tradesift.sources.text import in_few_files, replace_text
+from tradesift.sources.versions import current_path
 
 
 class AuditError(Exception):
@@ -63,7 +64,8 @@ def compact_files(
     By default that is one file, or one for every 2 GiB. The merged text replaces the output's
     earlier version, and the source files are only read. Returns the lines as read back.
     """
-    merged = in_few_files(read_lines(spark, source, "archive_lines"), files)
+    stored_at = table_in(spark, source, "archive_lines") or current_path(spark, source)
+    merged = in_few_files(read_lines(spark, source, "archive_lines"), stored_at, files)
     return replace_text(merged, output or scratch_path(spark)).select("line")
 
 
@@ -73,5 +75,5 @@ def export_clean_text(spark: SparkSession, source: str, output: str | None = Non
     The text replaces the output's earlier version. Returns the lines as read back.
     """
     records = read_records(spark, source, spread_out=True)
-    lines = make_writable(filter_valid_year(records)).select(clean_line())
+    lines = make_writable(filter_valid_year(records)).select(record_as_line())
     return replace_text(lines, output or scratch_path(spark)).select("line")

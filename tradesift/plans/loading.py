@@ -13,7 +13,6 @@ from tradesift.operators.cleaning import (
     clean_fields,
     clean_lines,
     observe_statuses,
-    tidy,
 )
 from tradesift.operators.filters import filter_country, filter_flow, filter_year, require
 from tradesift.operators.ingest import (
@@ -26,6 +25,7 @@ from tradesift.operators.ingest import (
 from tradesift.operators.quarantine import AREA, records_of, route_cleaned_lines
 from tradesift.operators.ranking import with_stored_position
 from tradesift.operators.repair import clean_and_repair
+from tradesift.operators.tidying import tidy
 from tradesift.schema import EXPORT, FIELDS, HOME_SPELLINGS, REPORT_YEAR
 from tradesift.sources.figures import report_figures
 from tradesift.sources.inputs import read_lines, read_records, spread

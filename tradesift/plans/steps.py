@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradesift.operators import cleaning, filters, ingest, reports
 from tradesift.operators.aggregates import ordered
+from tradesift.operators.tidying import tidy
 from tradesift.plans.cleaning import write_cleaned_text
 from tradesift.plans.files import compact_files
 from tradesift.schema import (
@@ -120,4 +121,4 @@ def _staged(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _tidied(spark: SparkSession, source: str) -> DataFrame:
-    return cleaning.tidy(read_records(spark, source), "record_id", *FIELDS)
+    return tidy(read_records(spark, source), "record_id", *FIELDS)

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradesift.operators import line_checks, reports
 from tradesift.operators.aggregates import extreme_rows
-from tradesift.operators.cleaning import clean_line, make_writable, tidy
+from tradesift.operators.cleaning import make_writable, record_as_line
 from tradesift.operators.filters import filter_country, filter_year
 from tradesift.operators.report_set import reports_from_summary, stack_reports, summarise
+from tradesift.operators.tidying import tidy
 from tradesift.plans.cleaning import clean_transactions
 from tradesift.plans.files import enforce_audit
 from tradesift.schema import EXPORT, FIELDS, HOME_LABEL, HOME_SPELLINGS, REPORT_YEAR
 from tradesift.session import side_by_side
-from tradesift.sources.folders import child, exists, publish
-from tradesift.sources.inputs import read_lines, read_records
+from tradesift.sources.folders import child, exists, publish, read_json, write_json
+from tradesift.sources.inputs import read_lines, read_records, require_input
 from tradesift.sources.layouts import read_reports, standard_layouts, write_report
 from tradesift.sources.scratch import checkpoint, scratch_path
 from tradesift.sources.text import read_text
@@ -35,10 +36,13 @@ def clean_then_report(
     """Clean raw text, audit the cleaned text and write all eight reports from it.
 
     The reports take the fill values for ordinary values. None is written if the audit fails. Each
-    folder below the output appears only when complete, and a new run over the same output writes
+    folder below the output appears only when complete, and a new run with the same arguments writes
     just those that are missing. Returns the rows of all reports.
     """
+    require_input(spark, source)
     output = output or scratch_path(spark)
+    options = {"spellings": list(spellings), "flow": flow, "year": year, "label": label}
+    _claim_output(spark, output, {"source": source, **options})
     cleaned_path = child(output, "cleaned")
     if not exists(spark, cleaned_path):
         clean_transactions(spark, source, cleaned_path)
@@ -89,7 +93,7 @@ def all_reports_from_table(
     """
     records = tidy(read_records(spark, source), *FIELDS)
     of_year = make_writable(filter_year(filter_country(records, spellings), year))
-    extremes = extreme_rows(of_year.select(clean_line(), "price"), [], "price", ["line"])
+    extremes = extreme_rows(of_year.select(record_as_line(), "price"), [], "price", ["line"])
     with publish(spark, output or scratch_path(spark)) as draft:
         summary, extremes = side_by_side(spark, checkpoint, [summarise(records), extremes])
         results = reports_from_summary(summary, extremes, spellings, flow, label)
@@ -97,6 +101,16 @@ def all_reports_from_table(
     return stack_reports(results)
 
 
+def _claim_output(spark: SparkSession, output: str, arguments: dict) -> None:
+    """Note what an output is made from, so that a run over other input cannot complete it."""
+    note = child(output, "_arguments.json")
+    if not exists(spark, note):
+        with publish(spark, note) as draft:
+            write_json(spark, draft, arguments)
+    elif read_json(spark, note) != arguments:
+        raise FileExistsError(f"output was begun with other arguments: {output}")
+
+
 def _reports_of_whole_lines(
     lines: DataFrame, spellings: Sequence[str], flow: str, year: int, label: str
 ) -> dict[str, DataFrame]:

@@ -58,9 +58,10 @@ def any_data_file(spark: SparkSession, path: str) -> str | None:
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files below a folder."""
+    """The size of a file, or of all files below a folder or matching a pattern."""
     file_system, located = _locate(spark, path)
-    return file_system.getContentSummary(located).getLength()
+    matched = file_system.globStatus(located) or []
+    return sum(file_system.getContentSummary(status.getPath()).getLength() for status in matched)
 
 
 def read_json(spark: SparkSession, path: str) -> dict:

@@ -27,13 +27,18 @@ SPREAD_BYTES = 1024**2
 _MAX_SPREAD = 16
 
 
+def require_input(spark: SparkSession, source: str) -> None:
+    """Refuse to go on if nothing is at a path or matches a pattern."""
+    if not matches(spark, source):
+        raise FileNotFoundError(f"input does not exist: {source}")
+
+
 def table_in(spark: SparkSession, source: str, table: str) -> str | None:
     """The path of a named table if ``source`` is a data folder that holds it."""
     path = child(source, f"{table}.parquet")
     if exists(spark, path):
         return path
-    if not exists(spark, source) and not matches(spark, source):
-        raise FileNotFoundError(f"input does not exist: {source}")
+    require_input(spark, source)
     return None
 
 

@@ -34,6 +34,8 @@ def write_state(state: DataFrame, root: str, changes: Observation | None = None)
 def read_state(spark: SparkSession, root: str) -> DataFrame:
     """The merged table as of the latest finished batch, withdrawn records included."""
     version = require_table(spark, root)
+    if not all(name.startswith(f"{LAYER}=") for name in version.partitions):
+        raise ValueError(f"{root} does not take revisions; use it as the source of a new table")
     pending = {name: folder for name, folder in version.partitions.items() if name != _MERGED}
     merged = read_version(spark, version).where(F.col(LAYER) == 0).select(*STATE_COLUMNS)
     if not pending:

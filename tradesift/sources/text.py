@@ -5,9 +5,10 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradesift.sources.folders import size_in_bytes
 from tradesift.sources.versions import current_path, new_version
 
-# Text up to this size is merged into a single file unless a number of files is asked for.
+# Input up to this size is merged into a single file unless a number of files is asked for.
 MERGED_FILE_BYTES = 2 * 1024**3
 
 _WILDCARDS = frozenset("*?[{")
@@ -52,13 +53,12 @@ def replace_text(lines: DataFrame, root: str) -> DataFrame:
     return read_text(lines.sparkSession, version.path)
 
 
-def files_for(n_bytes: int) -> int:
-    """The default number of merged files: one, unless that is too much for one task to write."""
-    return max(1, math.ceil(n_bytes / MERGED_FILE_BYTES))
+def in_few_files(lines: DataFrame, stored_at: str, files: int | None = None) -> DataFrame:
+    """Regroup the lines stored at a path into at most ``files`` partitions, without a shuffle.
 
-
-def in_few_files(lines: DataFrame, files: int | None = None) -> DataFrame:
-    """Regroup lines into at most ``files`` partitions without a shuffle; by default, by size."""
+    The default is one, unless what is stored is too much for one task to write.
+    """
     if files is None:
-        files = files_for(lines.agg(F.sum(F.octet_length("line") + 1)).first()[0] or 0)
+        n_bytes = size_in_bytes(lines.sparkSession, stored_at)
+        files = max(1, math.ceil(n_bytes / MERGED_FILE_BYTES))
     return lines.select("line").coalesce(files)
