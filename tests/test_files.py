@@ -60,9 +60,9 @@ def test_files_of_the_same_name_in_different_folders_stay_apart(spark, tmp_path)
 
 
 def test_a_large_unsplittable_file_is_dealt_out_over_the_cores(spark, tmp_path, monkeypatch):
-    path = tmp_path / "one piece 100%.gz"
+    path = tmp_path / "one [piece 100%.gz"
     path.write_bytes(gzip.compress("\n".join(RAW * 10).encode()))
-    lines = read_lines(spark, str(path))
+    lines = read_lines(spark, str(tmp_path))
     assert inputs.spread(lines) is lines
 
     monkeypatch.setattr(inputs, "SPREAD_BYTES", 10)

@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from tests.support import Stopped, data_folder, frame, rows_of
+from tests.support import Stopped, data_folder, frame, records, rows_of
 from tradesift.sources.inputs import read_lines, read_records
 from tradesift.sources.scratch import SHARED_FOLDER_SETTING, shared_folder, stage
 from tradesift.sources.tables import read_table, replace_partition, replace_table, write_into
@@ -74,6 +74,11 @@ def test_a_data_folder_without_the_table_is_not_taken_for_the_table(spark, tmp_p
         read_records(spark, folder)
 
 
+def test_a_pattern_that_also_matches_marker_files_is_still_a_table(spark, output):
+    frame(spark, records({}), "trade_records").write.parquet(output)
+    assert read_records(spark, f"{output}/*").count() == 1
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     files = stage(spark.range(3)).inputFiles()
     assert files and all(urlparse(shared_folder(spark)).path in file for file in files)

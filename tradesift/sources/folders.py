@@ -8,6 +8,9 @@ from contextlib import contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Spark passes over files and folders whose names begin like this.
+_HIDDEN = ("_", ".")
+
 
 def child(folder: str, *names: str) -> str:
     """A path below ``folder``."""
@@ -50,16 +53,19 @@ def any_data_file(spark: SparkSession, path: str) -> str | None:
         entries = file_system.listStatusIterator(status.getPath())
         while entries.hasNext():
             entry = entries.next()
-            if not entry.getPath().getName().startswith(("_", ".")):
+            if not entry.getPath().getName().startswith(_HIDDEN):
                 yield from names_below(entry)
 
     matched = file_system.globStatus(located) or []
-    return next((name for status in matched for name in names_below(status)), None)
+    names = (name for status in matched for name in names_below(status))
+    return next((name for name in names if not name.startswith(_HIDDEN)), None)
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder or matching a pattern."""
     file_system, located = _locate(spark, path)
+    if file_system.exists(located):
+        return file_system.getContentSummary(located).getLength()
     matched = file_system.globStatus(located) or []
     return sum(file_system.getContentSummary(status.getPath()).getLength() for status in matched)
 
