@@ -52,15 +52,17 @@ def test_a_lookup_too_large_to_broadcast_joins_like_any_other(spark, how):
     facts = frame(spark, enumerate(keys), "id bigint, key string")
     table = frame(spark, [(key, len(key)) for key in ["hot", "1", "22", "x"]], "key string, n int")
     with session_settings(spark, NO_BROADCASTS):
-        joined = rows_of(Lookup(table, ["key"], hot_keys=2).join(facts, how))
+        joined = rows_of(Lookup(table, ["key"]).join(facts, how))
     assert joined == rows_of(facts.join(table, "key", how))
 
 
-def test_a_frequent_key_stays_spread_without_a_full_broadcast(spark):
+@pytest.mark.parametrize("frequency", [None, "n"])
+def test_a_frequent_key_stays_spread_without_a_full_broadcast(spark, frequency):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    facts = spark.range(0, 9000, 1, 8).select(key.cast("int").alias("id"))
-    with session_settings(spark, NO_BROADCASTS):
-        joined = Lookup(spark.range(9000), ["id"], hot_keys=5).join(facts)
+    facts = spark.range(0, 9000, 1, 32).select(key.cast("int").alias("id"))
+    table = spark.range(9000).withColumn("n", F.when(F.col("id") == 0, 3000).otherwise(1))
+    with session_settings(spark, {**NO_BROADCASTS, "spark.sql.shuffle.partitions": "32"}):
+        joined = Lookup(table, ["id"], frequency).join(facts)
         sizes = Counter(row[0] for row in joined.select(F.spark_partition_id()).collect())
     assert sizes.total() == 9000
     assert max(sizes.values()) < 1000

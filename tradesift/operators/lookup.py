@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tradesift.session import shuffle_partitions
 from tradesift.sources.scratch import checkpoint
 
 BROADCAST_SETTING = "spark.tradesift.broadcastBytes"
@@ -13,6 +14,9 @@ BROADCAST_BYTES = 64 * 1024**2
 # Beyond this many of the most frequent keys, no key can hold 1/HOT_KEYS of the rows.
 HOT_KEYS = 10_000
 
+# A key gets one lane for each this many of its rows.
+LANE_ROWS = 256
+
 _BYTES_PER_VALUE = 16
 
 
@@ -20,12 +24,11 @@ class Lookup:
     """A table of one row per key, computed once and measured, ready to be joined to others.
 
     Tables of medians, limits or labels grow with the data, so they are broadcast only while their
-    measured size is within ``spark.tradesift.broadcastBytes``. Beyond that only the rows of the
-    most frequent keys are broadcast and the rest is shuffled. Either way the rows of a frequent
-    key stay spread over the tasks that read them.
+    measured size is within ``spark.tradesift.broadcastBytes``. Beyond that they go through
+    ``salted_join``. Either way the rows of a frequent key stay spread over many tasks.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], hot_keys: int = HOT_KEYS):
+    def __init__(self, table: DataFrame, keys: Sequence[str], frequency: str | None = None):
         size = Observation()
         measures = F.count("*").alias("rows"), F.sum(_row_bytes(table)).alias("bytes")
         self.table = checkpoint(table.observe(size, *measures))
@@ -33,24 +36,54 @@ class Lookup:
         self.n_rows = size.get["rows"]
         limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
         self._is_small = (size.get["bytes"] or 0) <= limit
-        self._hot_keys = hot_keys
+        self._frequency = frequency
 
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``facts`` to this table by its keys: ``inner``, ``left``, ``semi`` or ``anti``."""
         if self._is_small:
             return facts.join(F.broadcast(self.table), self.keys, how)
-
-        types = dict(self.table.dtypes)
-        key_hash = F.xxhash64(*[F.col(key).try_cast(types[key]) for key in self.keys])
-        counts = facts.groupBy(key_hash.alias("hot_hash")).count()
-        hot = checkpoint(counts.orderBy(F.desc("count")).limit(self._hot_keys).select("hot_hash"))
-
-        def part(frame: DataFrame, side: str) -> DataFrame:
-            return frame.join(F.broadcast(hot), key_hash == F.col("hot_hash"), side)
-
-        frequent = part(facts, "semi").join(F.broadcast(part(self.table, "semi")), self.keys, how)
-        rare = part(facts, "anti").join(part(self.table, "anti").hint("merge"), self.keys, how)
-        return frequent.unionByName(rare)
+        return salted_join(facts, self.table, self.keys, how, self._frequency)
+
+
+def salted_join(
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    frequency: str | None = None,
+    spread_by: str | None = None,
+) -> DataFrame:
+    """One shuffle join in which the facts of a frequent key are dealt over several lanes.
+
+    ``table`` has one row per key, which is repeated for each lane, and should be stored.
+    ``frequency`` names its column that tells about how many facts a key has; without one, the keys
+    of the facts are counted first. A fact's lane follows from ``spread_by``, or else from the task
+    that reads it. Only the lane counts of at most ``HOT_KEYS`` keys are broadcast.
+    """
+    types = dict(table.dtypes)
+    key_hash = F.xxhash64(*[F.col(key).try_cast(types[key]) for key in keys])
+    counted, n_facts = (table, F.col(frequency)) if frequency else (facts, F.lit(1))
+    if frequency:
+        counted = counted.where(n_facts > LANE_ROWS)
+    n_lanes = F.least(F.ceil(F.col("n") / LANE_ROWS), F.lit(shuffle_partitions(facts.sparkSession)))
+    hot = checkpoint(
+        counted.groupBy(key_hash.alias("hot_hash"))
+        .agg(F.sum(n_facts).alias("n"))
+        .where(F.col("n") > LANE_ROWS)
+        .orderBy(F.desc("n"))
+        .limit(HOT_KEYS)
+        .select("hot_hash", n_lanes.alias("hot_lanes"))
+    )
+
+    def with_lane(frame: DataFrame, lane: Column) -> DataFrame:
+        marked = frame.join(F.broadcast(hot), key_hash == F.col("hot_hash"), "left")
+        return marked.withColumn("hot_lane", lane).drop(*hot.columns)
+
+    lanes = F.coalesce("hot_lanes", F.lit(1)).cast("int")
+    draw = F.hash(spread_by) if spread_by else F.spark_partition_id()
+    repeated = with_lane(table, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    dealt = with_lane(facts, F.pmod(draw, lanes))
+    return dealt.join(repeated, [*keys, "hot_lane"], how).drop("hot_lane")
 
 
 def _row_bytes(table: DataFrame) -> Column:

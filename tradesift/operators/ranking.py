@@ -13,7 +13,11 @@ _ID_SHIFTS = (44, 22)
 
 
 def with_total_before(
-    frame: DataFrame, keys: Sequence[str], blocks: Sequence[str], order: str, weight: str
+    frame: DataFrame,
+    keys: Sequence[str],
+    blocks: Sequence[str],
+    order: str | list[str],
+    weight: str,
 ) -> DataFrame:
     """Add ``before``: the summed ``weight`` of the group's rows that come earlier in ``order``.
 

@@ -141,6 +141,17 @@ def temporary_folder_in(spark: SparkSession, folder: str) -> str:
     return path
 
 
+@contextmanager
+def working_folder_in(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Yield a new folder in ``folder``, and remove it when the block ends."""
+    path = temporary_folder_in(spark, folder)
+    try:
+        yield path
+    finally:
+        file_system, located = _locate(spark, path)
+        file_system.delete(located, True)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     located = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

@@ -1,22 +1,31 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradesift.sources.folders import child, temporary_folder_in
+from tradesift.session import session_settings
+from tradesift.sources.folders import child, temporary_folder_in, working_folder_in
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once a result is stored, nothing needs the shuffle files that led to it.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tradesift-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -33,8 +42,21 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stage(frame: DataFrame) -> DataFrame:
+def stage(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute a frame now into a Parquet table, which is compact and tells Spark its true size."""
-    path = scratch_path(frame.sparkSession)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return _store(frame, scratch_path(frame.sparkSession), compression)
+
+
+@contextmanager
+def staged(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like ``stage`` for a table that only a block needs. Its space is freed when that ends."""
+    spark = frame.sparkSession
+    with working_folder_in(spark, shared_folder(spark)) as folder:
+        yield _store(frame, child(folder, "data"))
+
+
+def _store(frame: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    spark = frame.sparkSession
+    with session_settings(spark, _FREE_SHUFFLES):
+        frame.write.parquet(path, compression=compression)
+    return spark.read.schema(frame.schema).parquet(path)
