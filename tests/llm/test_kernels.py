@@ -122,8 +122,8 @@ def test_ftrl_takes_the_published_first_step_and_zeroes_weak_features():
 def test_the_encoder_gives_the_ids_of_the_tokenizer(name, by_word):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], f"{name}.json"))
     encoder, memory, draw = Encoder.of(tokenizer), {}, random.Random(2)
-    assert (encoder.is_solid is not None) == by_word
-    parts = [*" \n\t\r\x1c\x85\xa0  　.,!'sé7ß語😀", "the", "'ll", "<|endoftext|>", "  "]
+    assert encoder.by_word == by_word
+    parts = [*" \n\t\r\x1c\x85\xa0  　.,!&'sé7ßж×語😀", "the", "'ll", "<|endoftext|>", "  "]
     for _ in range(20):
         texts = ["".join(draw.choices(parts, k=draw.randint(0, 40))) for _ in range(50)]
         ids, counts = encoder.encode([text.encode() for text in texts], tokenizer, memory)

@@ -1,8 +1,16 @@
-"""Token ids for many texts at once, with each distinct word put to the tokenizer only once."""
+"""Token ids for many texts at once, with each distinct word put to the tokenizer only once.
 
-import os
+The byte-level pre-tokenizer always cuts where white space begins, after a lone line break, and
+between a letter and a punctuation mark. If nothing else in a tokenizer looks across those cuts, the
+ids of a text are those of its words, one after another. Other tokenizers see their texts whole.
+"""
+
+import re
+import string
 import sys
 from array import array
+from codecs import charmap_decode
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,27 +22,42 @@ from tradesift.llm.kernels.arrays import binary_column, bounds_of, spans
 _REMEMBERED_WORDS = 600_000
 _REMEMBERED_BYTES = 32
 
-_WORDS_PER_CALL = 2**12
-_SPACES = b" \n"
-_STOPS = b".,;:!?"
+# Punctuation, except for the brackets and joiners that special tokens are made of.
+_MARKS = "".join(mark for mark in string.punctuation if mark not in "<>[]|_")
+
+# The Latin, Greek and Cyrillic letters, on which all versions of Unicode in use agree.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
+
+# What the pre-tokenizer would leave in one piece, so that it can go straight to the model.
+_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
+
+# Byte-level vocabularies write the bytes that are not printable as the characters from U+0100 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLING = "".join(
+    chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)
+)
 
 
 @dataclass(frozen=True)
 class Encoder:
-    """How texts are put to one tokenizer.
+    """How texts are put to one tokenizer. ``dtype`` is the narrowest type that holds every id.
 
-    ``dtype`` is the narrowest type that holds every id. ``is_solid`` tells which pairs of bytes
-    cannot be the end of white space. It is None for a tokenizer that has to see texts whole.
+    The two tables tell by its last two bytes whether a character may be white space, and whether it
+    is sure to be a letter.
     """
 
     dtype: np.dtype
-    is_solid: np.ndarray | None
+    by_word: bool
+    ends_space: np.ndarray
+    ends_letter: np.ndarray
 
     @classmethod
     def of(cls, tokenizer: Tokenizer, largest_other_id: int = 0) -> "Encoder":
         """The encoder that gives exactly this tokenizer's ids."""
         dtype = np.min_scalar_type(max(*tokenizer.get_vocab().values(), largest_other_id))
-        return cls(dtype, _solid_pairs() if _works_word_by_word(tokenizer) else None)
+        characters = np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1")
+        spaces = characters[np.char.isspace(characters)]
+        return cls(dtype, _works_word_by_word(tokenizer), _endings(spaces), _endings(_LETTERS))
 
     def encode(
         self, texts: list[bytes], tokenizer: Tokenizer, memory: dict[bytes, bytes]
@@ -49,47 +72,47 @@ class Encoder:
         words = binary_column(data, cuts).dictionary_encode()
         encoded = self._look_up(words.dictionary.to_numpy(False).tolist(), tokenizer, memory)
 
-        kinds = words.indices.to_numpy()
+        kinds = words.indices.to_numpy().astype(np.int64)
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // self.dtype.itemsize
-        places = spans(bounds_of(lengths)[kinds], lengths[kinds])
-        ids = np.frombuffer(b"".join(encoded), self.dtype).take(places)
-        return ids, np.diff(bounds_of(lengths[kinds])[np.searchsorted(cuts, text_bounds)])
+        counts = lengths.take(kinds)
+        ids = np.frombuffer(b"".join(encoded), self.dtype)
+        ids = ids.take(spans(bounds_of(lengths).take(kinds), counts))
+        return ids, np.diff(bounds_of(counts)[np.searchsorted(cuts, text_bounds)])
 
     def _cuts(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
         """The places at which the tokenizer is sure to start a new token."""
         is_cut = np.zeros(len(data) + 1, bool)
-        if self.is_solid is not None:
-            spaces, stops = (_places_of(marks, data[2:]) + 2 for marks in (_SPACES, _STOPS))
-            is_cut[spaces] = self.is_solid[data[spaces - 2], data[spaces - 1]]
-            before = data[stops - 1] | 0x20
-            is_cut[stops] = (before >= ord("a")) & (before <= ord("z"))
+        if self.by_word:
+            inner = data[2:-1]
+            spaces = np.flatnonzero((inner == ord(" ")) | (inner == ord("\n"))) + 2
+            spaces = spaces[~self.ends_space[data[spaces - 2], data[spaces - 1]]]
+            breaks = spaces[data[spaces] == ord("\n")]
+            marks = np.flatnonzero(_endings(_MARKS)[0].take(inner)) + 2
+            is_cut[spaces] = True
+            is_cut[marks] = self.ends_letter[data[marks - 2], data[marks - 1]]
+            is_cut[breaks + 1] = self.ends_letter[data[breaks], data[breaks + 1]]
         is_cut[text_bounds] = True
         return np.flatnonzero(is_cut)
 
     def _look_up(
         self, words: list[bytes], tokenizer: Tokenizer, memory: dict[bytes, bytes]
     ) -> list[bytes]:
-        # A task has one core, so the tokenizer is kept from starting threads of its own.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoded = list(map(memory.get, words))
-        missing = [at for at, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            batch = missing[first : first + _WORDS_PER_CALL]
-            spelt = [words[at].decode(errors="replace") for at in batch]
-            encodings = tokenizer.encode_batch_fast(spelt, add_special_tokens=False)
-            for at, encoding in zip(batch, encodings):
-                encoded[at] = array(self.dtype.char, encoding.ids).tobytes()
-                if len(memory) < _REMEMBERED_WORDS and len(words[at]) <= _REMEMBERED_BYTES:
-                    memory[words[at]] = encoded[at]
+        tokenize, code = tokenizer.model.tokenize, self.dtype.char
+        for at in [at for at, ids in enumerate(encoded) if ids is None]:
+            word = words[at]
+            spelt = word.decode(errors="replace")
+            if self.by_word and _PLAIN_WORD.fullmatch(spelt):
+                ids = [each.id for each in tokenize(charmap_decode(word, None, _BYTE_SPELLING)[0])]
+            else:
+                ids = tokenizer.encode(spelt, add_special_tokens=False).ids
+            encoded[at] = array(code, ids).tobytes()
+            if len(memory) < _REMEMBERED_WORDS and len(word) <= _REMEMBERED_BYTES:
+                memory[word] = encoded[at]
         return encoded
 
 
 def _works_word_by_word(tokenizer: Tokenizer) -> bool:
-    """Whether the ids of a text are those of its words, one after another.
-
-    The byte-level pre-tokenizer always cuts where white space begins, and between a letter and a
-    punctuation mark. Nothing else in the tokenizer may look across those cuts.
-    """
     splitter = tokenizer.pre_tokenizer
     return (
         isinstance(splitter, pre_tokenizers.ByteLevel)
@@ -97,20 +120,19 @@ def _works_word_by_word(tokenizer: Tokenizer) -> bool:
         and not splitter.add_prefix_space
         and tokenizer.normalizer is None
         and not any(
-            added.lstrip or added.rstrip or set(added.content.encode()) & set(_SPACES + _STOPS)
+            added.lstrip
+            or added.rstrip
+            or added.content.isalpha()
+            or set(added.content) & set(f" \n{_MARKS}")
             for added in tokenizer.get_added_tokens_decoder().values()
         )
     )
 
 
-def _solid_pairs() -> np.ndarray:
-    characters = np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1")
-    is_solid = np.ones((256, 256), bool)
-    for space in characters[np.char.isspace(characters)]:
-        *lead, last = space.encode()
-        is_solid[lead[-1] if lead else slice(None), last] = False
-    return is_solid
-
-
-def _places_of(marks: bytes, data: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.logical_or.reduce([data == mark for mark in marks]))
+def _endings(characters: Iterable[str]) -> np.ndarray:
+    """By the last two bytes of some UTF-8 text, whether it may end in one of the characters."""
+    table = np.zeros((256, 256), bool)
+    for character in characters:
+        *lead, last = character.encode()
+        table[lead[-1] if lead else slice(None), last] = True
+    return table

@@ -140,8 +140,9 @@ def _curve_keys(ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
     The weights are whole numbers and the directions are signs, so the sums are exact and a key
     does not depend on which documents are worked on together.
     """
-    features = (scramble(ids.astype(np.uint64)) >> np.uint64(32)).view(np.int64) % _HASHED_FEATURES
-    places = owners_of(counts) * _HASHED_FEATURES + features
+    hashes = scramble(np.arange(int(ids.max()) + 1, dtype=np.uint64)) >> np.uint64(32)
+    places = (hashes.view(np.int64) % _HASHED_FEATURES).take(ids)
+    places += np.repeat(np.arange(len(counts)) * _HASHED_FEATURES, counts)
     frequencies = np.bincount(places, minlength=len(counts) * _HASHED_FEATURES)
     vectors = np.frexp(frequencies)[1].reshape(-1, _HASHED_FEATURES).astype(np.float64)
 
