@@ -3,7 +3,6 @@
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import StringIndexer
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,13 +10,13 @@ from pyspark.sql.types import StructField, StructType
 
 from tradesift.operators.filters import filter_flow
 from tradesift.operators.lookup import Lookup
+from tradesift.operators.ranking import with_total_before
 from tradesift.operators.tidying import details_with
 from tradesift.session import side_by_side
 from tradesift.sources.scratch import checkpoint
 
-# k-means sends its centres to every task. To keep them small, more categories than this are hashed
-# together while clusters are chosen. The means and distances that are reported stay exact.
-MAX_DIMENSIONS = 2**17
+# Categories are numbered block by block, so that no task has to see them all.
+_CATEGORY_BLOCKS = 4096
 
 _MAX_ATTEMPTS = 5
 
@@ -104,16 +103,14 @@ def _label_countries(profiles: DataFrame, clusters: int, starts: int) -> DataFra
 
 def _profile_vectors(profiles: DataFrame, n_categories: int) -> DataFrame:
     """One sparse vector of ``features`` per country, with an entry per category that it exports."""
-    if n_categories <= MAX_DIMENSIONS:
-        indexer = StringIndexer(inputCol="category", outputCol="index").fit(profiles)
-        indexed = indexer.transform(profiles)
-    else:
-        indexed = profiles.withColumn("index", F.pmod(F.hash("category"), F.lit(MAX_DIMENSIONS)))
-    size = min(n_categories, MAX_DIMENSIONS)
-    features = _sparse_vector(size, F.col("entries.index"), F.col("entries.share"))
+    block = F.pmod(F.hash("category"), F.lit(_CATEGORY_BLOCKS))
+    categories = profiles.groupBy("category").count().withColumns({"block": block, "one": F.lit(1)})
+    numbered = with_total_before(categories, [], ["block"], "category", "one")
+    indexes = numbered.select("category", "count", F.col("before").cast("int").alias("index"))
+    features = _sparse_vector(n_categories, F.col("entries.index"), F.col("entries.share"))
     return (
-        indexed.groupBy("country", F.col("index").cast("int").alias("index"))
-        .agg(F.sum("share").alias("share"))
+        Lookup(indexes, ["category"], frequency="count")
+        .join(profiles)
         .groupBy("country")
         .agg(F.sort_array(F.collect_list(F.struct("index", "share"))).alias("entries"))
         .sortWithinPartitions("country")

@@ -52,11 +52,10 @@ def weight_examples(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class WeightModel:
-    """The three terms. They grow with the codes and countries, so they stay tables."""
+    """The terms of each code and each country. They grow with the data, so they stay tables."""
 
-    medians: Lookup
+    codes: Lookup
     countries: Lookup
-    trends: Lookup
 
     @classmethod
     def fit(cls, train: DataFrame) -> "WeightModel":
@@ -68,13 +67,13 @@ class WeightModel:
         )
         medians = exact_quantiles(unit_values, ["commodity_code"], "unit_value", {"median": 0.5})
         level = _clip(F.coalesce(F.log("median"), F.lit(-_MAX_LOG)), _MAX_LOG)
-        medians = Lookup(medians.select(code, level.alias("level")), ["commodity_code"])
+        medians = _by_code(medians.select(code, level.alias("level"), F.col("n").alias("of_code")))
 
         rest = F.log("price") - F.log("weight") - F.col("level")
         residuals = medians.join(train).withColumn("residual", _clip(rest, _MAX_RESIDUAL))
         markup = F.sum(residual) / (F.count("*") + _COUNTRY_PRIOR)
-        countries = require(residuals, "country").groupBy("country").agg(markup.alias("markup"))
-        countries = Lookup(countries, ["country"])
+        terms = markup.alias("markup"), F.count("*").alias("of_country")
+        countries = _by_country(require(residuals, "country").groupBy("country").agg(*terms))
 
         rest = residual - F.coalesce("markup", F.lit(0.0))
         n, years, of_code = F.col("n"), _years_from_mean(), Window.partitionBy(code)
@@ -88,17 +87,15 @@ class WeightModel:
             .groupBy(code, "mean_year")
             .agg(slope.alias("slope"))
         )
-        return cls(medians, countries, Lookup(trends, ["commodity_code"]))
+        return cls(_by_code(medians.table.join(trends, "commodity_code", "left")), countries)
 
     def predict(self, records: DataFrame) -> DataFrame:
         """Add ``predicted_weight`` and ``baseline_weight`` to tidied, positively priced records."""
-        overall = self.medians.table.where(F.col("commodity_code") == _ANY_CODE).first()
+        overall = self.codes.table.where(F.col("commodity_code") == _ANY_CODE).first()
         baseline = F.log("price") - F.coalesce("level", F.lit(overall.level if overall else 0.0))
         trend = F.when(is_valid_year(F.col("year")), F.col("slope") * _years_from_mean())
         predicted = baseline - F.coalesce("markup", F.lit(0.0)) - F.coalesce(trend, F.lit(0.0))
-        joined = records
-        for term in (self.medians, self.countries, self.trends):
-            joined = term.join(joined, "left")
+        joined = self.countries.join(self.codes.join(records, "left"), "left")
         return joined.select(
             *records.columns,
             F.exp(_clip(predicted, _MAX_LOG)).alias("predicted_weight"),
@@ -107,17 +104,15 @@ class WeightModel:
 
     def save(self, path: str) -> None:
         """Write the model's tables below a new folder."""
-        self.medians.table.write.parquet(child(path, "medians"))
+        self.codes.table.write.parquet(child(path, "codes"))
         self.countries.table.write.parquet(child(path, "countries"))
-        self.trends.table.write.parquet(child(path, "trends"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "WeightModel":
         """Read a model that ``save`` wrote."""
         return cls(
-            Lookup(spark.read.parquet(child(path, "medians")), ["commodity_code"]),
-            Lookup(spark.read.parquet(child(path, "countries")), ["country"]),
-            Lookup(spark.read.parquet(child(path, "trends")), ["commodity_code"]),
+            _by_code(spark.read.parquet(child(path, "codes"))),
+            _by_country(spark.read.parquet(child(path, "countries"))),
         )
 
 
@@ -135,6 +130,14 @@ def held_out_errors() -> list[Column]:
     ]
 
 
+def _by_code(terms: DataFrame) -> Lookup:
+    return Lookup(terms, ["commodity_code"], frequency="of_code")
+
+
+def _by_country(terms: DataFrame) -> Lookup:
+    return Lookup(terms, ["country"], frequency="of_country")
+
+
 def _years_from_mean() -> Column:
     """Clipped, so that a stray year such as 1900 neither tilts a trend nor is extrapolated to."""
     return _clip(F.col("year") - F.col("mean_year"), _MAX_YEARS_FROM_MEAN)

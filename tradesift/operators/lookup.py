@@ -82,14 +82,15 @@ def salted_join(
     lanes = F.coalesce("hot_lanes", F.lit(1)).cast("int")
     draw = F.hash(spread_by) if spread_by else F.spark_partition_id()
     repeated = with_lane(table, F.explode(F.sequence(F.lit(0), lanes - 1)))
-    dealt = with_lane(facts, F.pmod(draw, lanes))
+    matches_nothing = F.greatest(F.lit(False), *map(F.isnull, keys))
+    dealt = with_lane(facts, F.when(matches_nothing, draw).otherwise(F.pmod(draw, lanes)))
     return dealt.join(repeated, [*keys, "hot_lane"], how).drop("hot_lane")
 
 
 def _row_bytes(table: DataFrame) -> Column:
-    """About the size of a row of flat columns."""
+    """About the size of a row. A nested value is measured by its text."""
     n_bytes = F.lit(_BYTES_PER_VALUE * len(table.columns)).cast("bigint")
     for name, kind in table.dtypes:
-        if kind in ("string", "binary"):
-            n_bytes += F.coalesce(F.octet_length(name), F.lit(0))
+        if kind.startswith(("string", "binary", "array", "map", "struct")):
+            n_bytes += F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0))
     return n_bytes

@@ -10,7 +10,7 @@ from tradesift.operators.tidying import details_with, tidy
 from tradesift.sources.figures import report_figures
 from tradesift.sources.folders import publish, require_absent
 from tradesift.sources.inputs import read_records
-from tradesift.sources.scratch import checkpoint, scratch_path
+from tradesift.sources.scratch import checkpoint, scratch_path, stage
 from tradesift.sources.tables import create_table
 
 
@@ -47,7 +47,7 @@ def impute_missing_weight(spark: SparkSession, source: str, output: str | None =
     with publish(spark, output or scratch_path(spark)) as draft:
         examples = weight.weight_examples(records)
         model = weight.WeightModel.fit(examples.where(examples.usage == TRAIN))
-        scored = model.predict(examples)
+        scored = stage(model.predict(examples))
         model.save(draft)
         report_figures(spark, draft, scored.agg(*weight.held_out_errors()).first().asDict())
     return scored.select("record_id", "weight", "usage", "predicted_weight")
