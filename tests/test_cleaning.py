@@ -57,8 +57,8 @@ def test_a_stopped_run_leaves_no_output_and_can_be_repeated(spark, raw_text, out
 
 def test_merging_replaces_the_earlier_run(spark, tmp_path, output):
     source = text_folder(tmp_path / "many", {f"{at}.csv": [line] for at, line in enumerate(RAW)})
-    for files, most in [(3, 3), (None, 1)]:
-        audit = cleaning.clean_merge_audit(spark, source, output, files=files)
+    for options, most in [({"files": 3}, 3), ({}, 1)]:
+        audit = cleaning.clean_merge_audit(spark, source, output, **options)
         merged = current_path(spark, output)
         assert rows_of(audit) == [(1, 2, 3, 10, 10, 0, True)]
         assert 1 <= len(part_files(merged)) <= most

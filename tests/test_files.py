@@ -16,11 +16,11 @@ from tests.support import (
     text_folder,
     written_lines,
 )
-from tradesift.plans import files
+from tradesift.plans import cleaning, files
 from tradesift.session import session_settings
-from tradesift.sources import inputs, text
+from tradesift.sources import inputs
 from tradesift.sources.inputs import read_lines
-from tradesift.sources.versions import current_path
+from tradesift.sources.versions import current_path, superseded_folders
 
 
 def test_malformed_lines_are_numbered_from_one(spark, raw_text):
@@ -80,8 +80,8 @@ def test_a_failed_audit_is_a_row_unless_it_is_strict(spark, raw_text):
 def test_compaction_keeps_every_line_and_the_source(spark, tmp_path, output):
     source = text_folder(tmp_path / "in", {f"{at}.txt": RAW for at in range(40)})
     before = snapshot(source)
-    for count, expected in [(4, 4), (None, 1)]:
-        files.compact_files(spark, source, output, files=count)
+    for options, expected in [({"files": 4}, 4), ({}, 1)]:
+        files.compact_files(spark, source, output, **options)
         merged = current_path(spark, output)
         assert len(part_files(merged)) == expected
         assert sorted(written_lines(merged)) == sorted(RAW * 40)
@@ -89,11 +89,33 @@ def test_compaction_keeps_every_line_and_the_source(spark, tmp_path, output):
     assert snapshot(source) == before
 
 
-def test_text_too_large_for_one_task_is_merged_into_several(spark, tmp_path, output, monkeypatch):
-    monkeypatch.setattr(text, "MERGED_FILE_BYTES", 2000)
-    source = text_folder(tmp_path / "in", {f"{at}.txt": ["x" * 99] for at in range(40)})
-    files.compact_files(spark, source, output)
-    assert len(part_files(current_path(spark, output))) == 2
+def test_subfolders_are_read_and_file_names_come_back_unchanged(spark, tmp_path):
+    names = ["100%.csv", "a b.csv", "c+d%2B.csv", "é.csv"]
+    source = text_folder(tmp_path / "in é+%", {"top.csv": [RAW[2]]})
+    text_folder(Path(source) / "2017 01", dict.fromkeys(names, [RAW[2]]))
+
+    def names_at(path):
+        return sorted(row.file_name for row in files.scan_lines(spark, path).collect())
+
+    assert names_at(source) == [*[f"2017 01/{name}" for name in names], "top.csv"]
+    assert names_at(f"{source}/2017 01/a b.csv") == ["a b.csv"]
+    assert names_at(f"file://{source}/*/a*") == ["2017 01/a b.csv"]
+    assert cleaning.clean_merge_audit(spark, source).first().n_lines == 5
+
+
+def test_a_plain_read_of_one_path_gives_the_latest_run_only(spark, tmp_path, output):
+    for at, lines in enumerate([["a", "b"], ["c"], [], ["d", "d"]]):
+        files.compact_files(spark, text_folder(tmp_path / str(at), {"x.txt": lines}), output)
+        assert [row.value for row in spark.read.text(f"{output}/current").collect()] == lines
+        assert len(superseded_folders(spark, output)) == at
+
+
+def test_a_foreign_folder_named_current_is_left_alone(spark, raw_text, output):
+    text_folder(Path(output) / "current", {"notes.txt": ["not ours"]})
+    before = snapshot(output)
+    with pytest.raises(FileExistsError):
+        files.compact_files(spark, raw_text, output)
+    assert snapshot(output) == before
 
 
 def test_a_line_that_begins_with_a_byte_order_mark_survives(spark, tmp_path):

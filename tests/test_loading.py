@@ -20,8 +20,10 @@ from tests.support import (
 from tradesift.operators.quarantine import quarantine_of
 from tradesift.plans import analytics, cleaning, loading
 from tradesift.schema import FIELDS
+from tradesift.session import session_settings
 from tradesift.sources import folders
 from tradesift.sources.figures import read_figures
+from tradesift.sources.inputs import read_records
 from tradesift.sources.tables import read_table
 from tradesift.sources.versions import current_path
 
@@ -117,3 +119,18 @@ def test_an_extract_takes_its_filters_as_parameters(spark, tmp_path, output):
     source = data_folder(tmp_path / "data", trade_records=rows)
     loading.extract_country_flow_year(spark, source, output, **options)
     assert rows_of(spark.read.parquet(output).select("record_id", "country")) == [(1, " PERU\t")]
+
+
+def test_ids_of_records_from_text_do_not_depend_on_how_files_are_split(spark, tmp_path):
+    source = text_folder(tmp_path / "in", {"b.csv": RAW * 9, "a.csv": RAW * 5})
+    whole = rows_of(loading.load_typed_table(spark, source))
+    pieces = {"spark.sql.files.maxPartitionBytes": "900", "spark.sql.files.openCostInBytes": "1"}
+    with session_settings(spark, pieces):
+        assert rows_of(loading.load_typed_table(spark, source)) == whole
+
+
+def test_every_record_has_an_id_of_its_own_after_a_reload(spark, raw_text, tmp_path, output):
+    loading.load_typed_table(spark, raw_text, output)
+    loading.reload_one_year(spark, text_folder(tmp_path / "new", {"a.csv": [RAW[2]] * 30}), output)
+    ids = [row.record_id for row in read_records(spark, output).collect()]
+    assert len(set(ids) - {None}) == len(ids) == 32

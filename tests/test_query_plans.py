@@ -3,15 +3,19 @@
 import re
 
 import pytest
+from pyspark.sql import Observation
 
+from tradesift.models.weight import WeightModel, weight_examples
 from tradesift.operators.cleaning import clean_lines, record_as_line
 from tradesift.operators.fires import parse_fires
 from tradesift.operators.ingest import project_required, split_plain
+from tradesift.operators.lookup import BROADCAST_SETTING
 from tradesift.operators.quarantine import route_cleaned_lines, route_raw_lines
-from tradesift.operators.revisions import latest_revisions
+from tradesift.operators.repair import undamaged_records
+from tradesift.operators.revisions import latest_revisions, merge_revisions, unrevised
 from tradesift.plans import analytics, checks, files, loading, reports, steps
 from tradesift.session import session_settings
-from tradesift.sources.inputs import read_lines, read_named
+from tradesift.sources.inputs import read_lines, read_named, read_records
 
 # The JVM does not compile larger methods, which makes a stage several times slower.
 LARGEST_COMPILED_METHOD = 8000
@@ -84,3 +88,28 @@ def test_first_rows_are_chosen_before_the_shuffle(spark, small_data, plan_of):
     revisions = read_named(spark, small_data, "trade_revisions")
     for result in (files.preview_files(spark, small_data), latest_revisions(revisions)):
         assert re.search("Exchange.*WindowGroupLimit.*Partial", plan_of(result), re.DOTALL)
+
+
+def test_lines_of_text_files_are_numbered_without_a_shuffle(spark, raw_text, plan_of):
+    for job in (files.list_malformed, files.scan_lines):
+        assert "Exchange" not in plan_of(job(spark, raw_text)).replace("BroadcastExchange", "")
+
+
+def test_undamaged_lines_are_loaded_without_a_join(spark, small_data, plan_of):
+    plan = plan_of(undamaged_records(read_lines(spark, small_data)))
+    assert "Join" not in plan and "Exchange" not in plan
+
+
+def test_a_merge_is_one_join(spark, small_data, plan_of):
+    revisions = read_named(spark, small_data, "trade_revisions")
+    state = unrevised(read_records(spark, small_data))
+    plan = plan_of(merge_revisions(state, revisions, Observation()))
+    assert (plan.count("Join"), plan.count("FileScan")) == (1, 2)
+
+
+def test_a_model_too_large_to_broadcast_reads_the_records_once(spark, small_data, output, plan_of):
+    examples = weight_examples(read_records(spark, small_data))
+    WeightModel.fit(examples.where("usage = 'train'")).save(output)
+    with session_settings(spark, {BROADCAST_SETTING: "0"}):
+        plan = plan_of(WeightModel.load(spark, output).predict(examples))
+    assert "hot_lane" in plan and plan.count("FileScan") == 1

@@ -7,13 +7,15 @@ import pytest
 
 from tests.support import data_folder, delivered
 from tradesift.plans.cleaning import repair_rejected_lines
-from tradesift.plans.loading import load_with_repairs
+from tradesift.plans.loading import QUARANTINE_FOLDER, load_with_repairs
 from tradesift.schema import FIELDS
+from tradesift.sources.versions import current_path
 
 HORSES = "Brazil;2016;010111;Horses, live;Export;100;10;Items;4;01_live"
 TROUT = "Chile;2015;030120;Trout;Import;40;;Kg;8;01_live_fish"
 RECORD = ("Brazil", 2016, "010111", "Horses, live", "Export", 100, 10, "Items", 4, "01_live")
 OTHER = ("Chile", 2015, "030120", "Trout", "Import", 40, None, "Kg", 8, "01_live_fish")
+LONG = "9_" + "long " * 400 + "category"
 
 MENDED = {
     HORSES.replace(";", "\t"): ("other_delimiter", [RECORD]),
@@ -27,8 +29,15 @@ MENDED = {
     HORSES + TROUT: ("glued_records", [RECORD, OTHER]),
     TROUT + HORSES: ("glued_records", [OTHER, RECORD]),
     f"{HORSES};{TROUT};{HORSES}": ("glued_records", [RECORD, OTHER, RECORD]),
-    f'"{HORSES};checked': ("unclosed_quote+stray_separator", [RECORD]),
+    f'"{HORSES};checked': ("unclosed_quote+surplus_field", [RECORD]),
+    f"{HORSES};": ("surplus_field", [RECORD]),
+    f"{HORSES};checked": ("surplus_field", [RECORD]),
+    HORSES.replace(";01_live", LONG): ("lost_separator", [(*RECORD[:-1], LONG)]),
+    HORSES + TROUT + HORSES: ("glued_records", [RECORD, OTHER, RECORD]),
+    TROUT * 11: ("glued_records", [OTHER] * 11),
+    HORSES + TROUT[:20]: ("glued_records", [RECORD]),
 }
+PARTLY_MENDED = HORSES + TROUT[:20]
 HOPELESS = [
     HORSES.replace("100;10", "10010"),
     HORSES.replace("2016", "1899"),
@@ -39,12 +48,14 @@ HOPELESS = [
     ";" * 25,
     "   ",
 ]
-UNDAMAGED = [HORSES, TROUT, f"{HORSES};", f"{HORSES};checked", "Country;Year", ""]
+UNDAMAGED = [HORSES, TROUT, HORSES.replace("01_live", LONG), "Country;Year", ""]
+LINES = [*UNDAMAGED, *MENDED, *HOPELESS]
 
 
 def repair(spark, folder, lines):
-    source = data_folder(folder, trade_lines=delivered({"delivery.csv": lines}))
-    return repair_rejected_lines(spark, source).orderBy("line_id", "part").collect()
+    source = data_folder(folder, trade_lines=delivered({"delivery.csv": lines}, first_id=0))
+    result = repair_rejected_lines(spark, source, f"{folder}/output")
+    return result.orderBy("line_id", "part").collect()
 
 
 def record_of(row):
@@ -52,36 +63,48 @@ def record_of(row):
 
 
 @pytest.fixture(scope="module")
-def outcome(spark, tmp_path_factory):
-    return repair(spark, tmp_path_factory.mktemp("damaged"), [*UNDAMAGED, *MENDED, *HOPELESS])
+def folder(tmp_path_factory):
+    return tmp_path_factory.mktemp("damaged")
 
 
-@pytest.mark.parametrize("line", MENDED)
+@pytest.fixture(scope="module")
+def outcome(spark, folder):
+    return repair(spark, folder, LINES)
+
+
+@pytest.mark.parametrize("line", MENDED, ids=range(len(MENDED)))
 def test_a_damaged_line_gives_back_its_records(outcome, line):
-    name, expected = MENDED[line]
-    found = [(row.repair, row.part, record_of(row)) for row in outcome if row.line == line]
-    assert found == [(name, part, record) for part, record in enumerate(expected, start=1)]
+    found = [(row.part, record_of(row)) for row in outcome if LINES[row.line_id] == line]
+    assert found == list(enumerate(MENDED[line][1], start=1))
 
 
 @pytest.mark.parametrize("line", HOPELESS)
 def test_what_would_take_a_guess_stays_in_quarantine(outcome, line):
-    found = [(row.outcome, row.country) for row in outcome if row.line == line]
-    assert found == [("quarantined", None)]
+    found = [(row.part, record_of(row)) for row in outcome if LINES[row.line_id] == line]
+    assert found == [(0, (None,) * 10)]
 
 
 def test_undamaged_lines_are_left_to_the_cleaner(spark, outcome, tmp_path):
-    assert {row.line for row in outcome} == {*MENDED, *HOPELESS}
+    assert {LINES[row.line_id] for row in outcome} == {*MENDED, *HOPELESS}
     assert repair(spark, tmp_path, []) == []
 
 
-def test_a_load_with_repairs_has_each_record_once(spark, tmp_path):
-    lines = delivered({"delivery.csv": [*UNDAMAGED, *MENDED, *HOPELESS]})
-    table = load_with_repairs(spark, data_folder(tmp_path, trade_lines=lines)).collect()
+def test_every_line_that_is_not_recovered_in_full_is_written_to_quarantine(spark, outcome, folder):
+    kept = spark.read.parquet(f"{folder}/output/area=quarantine").collect()
+    assert sorted(row.line for row in kept) == sorted([PARTLY_MENDED, *HOPELESS])
+
+
+def test_a_load_with_repairs_has_each_record_once_and_keeps_the_rest(spark, tmp_path, output):
+    source = data_folder(tmp_path / "data", trade_lines=delivered({"delivery.csv": LINES}))
+    table = load_with_repairs(spark, source, output).collect()
 
-    expected = [(None, record) for record in (RECORD, OTHER, RECORD, RECORD)]
+    expected = [(None, record) for record in (RECORD, OTHER, (*RECORD[:-1], LONG))]
     expected += [(name, record) for name, records in MENDED.values() for record in records]
     assert Counter((row.repair, record_of(row)) for row in table) == Counter(expected)
     assert len({(row.line_id, row.part) for row in table}) == len(table)
+    assert len({row.record_id for row in table} - {None}) == len(table)
+    kept = spark.read.parquet(f"{current_path(spark, output)}/{QUARANTINE_FOLDER}").collect()
+    assert sorted(row.line for row in kept) == sorted([PARTLY_MENDED, *HOPELESS])
 
 
 def test_random_damage_is_mostly_undone_and_never_made_worse(spark, tmp_path):
@@ -97,6 +120,6 @@ def test_random_damage_is_mostly_undone_and_never_made_worse(spark, tmp_path):
         damaged.append(";".join(fields))
 
     rows = repair(spark, tmp_path, [*damaged, HORSES, TROUT])
-    repaired = {row.line_id - 1: record_of(row) for row in rows if row.outcome == "repaired"}
+    repaired = {row.line_id: record_of(row) for row in rows if row.part}
     assert repaired == {at: originals[at] for at in repaired}
     assert len(repaired) > 0.85 * len(damaged)

@@ -92,6 +92,13 @@ def test_a_run_over_other_input_does_not_reuse_the_cleaned_text(spark, raw_text,
         workflows.clean_then_report(spark, text_folder(tmp_path / "next", {"a.csv": []}), output)
 
 
+def test_a_rerun_is_refused_once_more_input_has_arrived(spark, raw_text, output):
+    workflows.clean_then_report(spark, raw_text, output)
+    text_folder(Path(raw_text) / "later", {"more.csv": CLEANED})
+    with pytest.raises(FileExistsError, match="input files"):
+        workflows.clean_then_report(spark, raw_text, output)
+
+
 def test_no_report_runs_after_a_failed_audit(spark, raw_text, output):
     text_folder(Path(output) / "cleaned", {"part-0.txt": [CLEANED[0], "cut;short"]})
     with pytest.raises(AuditError):

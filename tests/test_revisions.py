@@ -1,5 +1,8 @@
 """Merging revisions into stored tables, across stops and repeated runs."""
 
+from datetime import datetime
+from pathlib import Path
+
 import pytest
 
 from tests.support import Stopped, assert_matches_sql, data_folder, records, revision, rows_of, stop
@@ -8,7 +11,7 @@ from tradesift.plans import revisions
 from tradesift.sources import folders
 from tradesift.sources.figures import read_figures
 from tradesift.sources.inputs import read_records
-from tradesift.sources.tables import read_table, replace_table
+from tradesift.sources.tables import read_table
 from tradesift.sources.versions import current_version
 
 RECORDS = records({"price": 1.0}, {"price": 2.0}, {"price": 9.0}, {"country": "Peru"}, {"year": 1})
@@ -56,13 +59,15 @@ def test_a_stopped_merge_keeps_the_table_and_an_older_revision_revives_nothing(
 
 
 def test_a_stopped_refresh_goes_on_with_the_unfinished_month(spark, source, output, monkeypatch):
-    def replace_until_may(summary, root, notes):
-        if "2017-05" in notes["batches"]:
+    store = revisions._store_summary
+
+    def store_until_may(summary, latest, root, batches):
+        if "2017-05" in batches:
             raise Stopped
-        replace_table(summary, root, notes=notes)
+        store(summary, latest, root, batches)
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(revisions, "replace_table", replace_until_may)
+        patch.setattr(revisions, "_store_summary", store_until_may)
         revisions.refresh_price_summary(spark, source, output)
     assert rows_of(read_table(spark, output).where("year = 2016")) == [
         ("Brazil", 2016, 2, 1.5, 1, 2),
@@ -86,12 +91,54 @@ def test_a_month_that_gained_revisions_is_applied_again(spark, source, tmp_path,
 
 def test_a_batch_renews_only_its_groups_however_often_it_is_applied(spark, source):
     log = price_summary.price_revisions(spark.read.parquet(f"{source}/trade_revisions.parquet"))
-    parts = price_summary.loaded_parts(read_records(spark, source), log)
+    prices = price_summary.loaded_prices(read_records(spark, source))
     april = log.where("month = '2017-04'")
-    marked = price_summary.summarise(parts).replace({1: -1, 3: -1}, subset="n")
+    marked = price_summary.summarise(prices).replace({1: -1, 3: -1}, subset="n")
 
-    once = price_summary.apply_batch(marked, parts, april, april)
-    twice = price_summary.apply_batch(once, parts, april, april)
+    once, latest = price_summary.apply_batch(marked, prices, log.limit(0), april)
+    twice, _ = price_summary.apply_batch(once, prices, latest, april)
     expected = [("Brazil", 1, -1), ("Brazil", 2016, 2), ("Chile", 2016, 1), ("Peru", 2016, -1)]
     assert [row[:3] for row in rows_of(once)] == expected
     assert rows_of(twice) == rows_of(once)
+
+
+def test_a_later_refresh_reads_neither_the_records_nor_earlier_revisions(
+    spark, source, tmp_path, output
+):
+    revisions.refresh_price_summary(spark, source, output)
+    late = data_folder(tmp_path / "late", trade_revisions=LATE)
+    Path(late, "trade_records.parquet").unlink()
+    grown = data_folder(tmp_path / "grown", trade_records=RECORDS, trade_revisions=REVISIONS + LATE)
+    summary = revisions.refresh_price_summary(spark, late, output)
+    assert_matches_sql(summary, grown, "refresh_price_summary")
+
+
+def test_the_impact_of_revisions_worked_by_hand(spark, source):
+    assert rows_of(revisions.revision_impact(spark, source)) == [
+        ("Brazil", 2016, 1, 3, 3, 12, 8),
+        ("Cuba", 2016, 0, 0, 1, 0, 100),
+        ("Peru", 2016, 1, 1, 0, 100, 0),
+    ]
+
+
+def test_the_history_has_every_version_and_gives_back_any_moment(spark, tmp_path, output):
+    changes = [*REVISIONS, *LATE, revision(8, 3, 4, country="Fiji")]
+    source = data_folder(tmp_path / "data", trade_records=RECORDS, trade_revisions=changes)
+    history = revisions.record_history(spark, source, output)
+    april, may, june = (datetime(2017, month, 1) for month in (4, 5, 6))
+    assert [row[:7] for row in rows_of(history.where("record_id > 2"))] == [
+        (3, 1, None, False, None, april, "Brazil"),
+        (3, 2, 1, False, april, april, "Chile"),
+        (3, 3, 8, False, april, june, "Fiji"),
+        (3, 4, 3, False, june, None, "Cuba"),
+        (4, 1, None, False, None, april, "Peru"),
+        (4, 2, 6, False, april, may, "Peru"),
+        (4, 3, 2, True, may, None, None),
+        (5, 1, None, False, None, None, "Brazil"),
+        (77, 1, 4, False, june, None, "Brazil"),
+        (88, 1, 5, True, june, None, None),
+    ]
+    so_far = [change for change in changes if change["revised_at"] <= may]
+    then = data_folder(tmp_path / "then", trade_records=RECORDS, trade_revisions=so_far)
+    in_may = revisions.records_as_of(spark, output, moment="2017-04-30 21:00-03:00")
+    assert rows_of(in_may) == rows_of(revisions.upsert_revisions(spark, then))

@@ -21,6 +21,7 @@ from tests.support import (
 from tradesift.catalog import all_jobs
 from tradesift.operators.quarantine import quarantine_of
 from tradesift.operators.revisions import unrevised
+from tradesift.plans.checks import find_resent_files
 from tradesift.session import session_settings
 from tradesift.sources import record_table
 from tradesift.sources.inputs import read_records
@@ -137,3 +138,24 @@ def test_copies_within_a_text_file_are_held_back(spark, tmp_path):
 def test_nothing_to_pass_on_gives_an_empty_table(spark, tmp_path):
     assert tables.stream_drop_resent_lines(spark, data_folder(tmp_path / "data")).isEmpty()
     assert tables.stream_clean_transactions(spark, text_folder(tmp_path / "inbox", {})).isEmpty()
+
+
+def test_lines_made_to_share_a_fast_hash_stay_distinct(spark, tmp_path):
+    # These two records are made up so that their XXH64 values are equal under any seed.
+    shape = "Brazil;2016;01011100;Lot%s horses, live, pure-bredOOOO%s;Export;100;10;Items;4;01_live"
+    lines = [shape % ("EM+a}gjN", "sGoZ"), shape % ("YOtA!<7O", "-W/C")]
+    inbox = text_folder(tmp_path / "inbox", {"a.csv": lines[:1], "b.csv": lines[1:]})
+    assert tables.stream_drop_resent_lines(spark, inbox).count() == 2
+    assert find_resent_files(spark, inbox).isEmpty()
+
+
+def test_streamed_text_in_subfolders_gets_ids_and_no_stored_fill_values(spark, tmp_path, output):
+    priced, unpriced = (f"Chile;2016;01;Eel;Export;{price};1;Kg;1;fish" for price in ("100", ""))
+    inbox = text_folder(tmp_path / "inbox", {"a.csv": ["", priced]})
+    tables.stream_clean_transactions(spark, inbox, output)
+    text_folder(tmp_path / "inbox" / "2017-01", {"a b.csv": [unpriced, priced]})
+    cleaned = tables.stream_clean_transactions(spark, inbox, output)
+
+    assert rows_of(cleaned.select("line_id", "price")) == [(1, 100), (2, -1), (3, 100)]
+    stored = read_records(spark, output).select("record_id", "file_name", "price")
+    assert rows_of(stored)[1] == (2, "2017-01/a b.csv", None)

@@ -16,7 +16,7 @@ from tradesift.plans.files import AuditError
 from tradesift.session import build_session
 from tradesift.sources.folders import require_absent
 from tradesift.sources.tables import create_table
-from tradesift.sources.versions import current_path
+from tradesift.sources.versions import current_path, superseded_folders
 from tradesift.streaming.runner import Pace
 
 log = logging.getLogger(__name__)
@@ -100,3 +100,5 @@ def _run(spark: SparkSession, job: Job, options: dict) -> None:
         require_absent(spark, output)
         create_table(job(spark, **options), output)
     log.info("wrote %s", current_path(spark, output))
+    for folder in superseded_folders(spark, output):
+        log.info("no longer needed: %s", folder)

@@ -53,7 +53,9 @@ def _worth_casting(text: Column, barred: str) -> Column:
 def format_number(number: Column) -> Column:
     """Write a double with the fewest digits that read back equal: ``100.0``, ``4.5E-4``.
 
-    A cast to string won't do: on Java 17 it writes 2.0E23 as 1.9999999999999998E23.
+    A cast to string won't do: on Java 17 it writes 2.0E23 as 1.9999999999999998E23. It is right,
+    and faster, for whole numbers that need no exponent.
     """
     shortest = F.java_method(F.lit(_DOUBLE_WRITER), F.lit("toString"), number, F.lit(True))
-    return F.when(number.isNotNull(), shortest)
+    is_plain = (F.abs(number) < 1e7) & (F.rint(number) == number)
+    return F.when(is_plain, number.cast("string")).when(number.isNotNull(), shortest)

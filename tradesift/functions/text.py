@@ -39,6 +39,6 @@ def is_one_of(text: Column, words: str | Iterable[str]) -> Column:
     return (F.length(text) <= max(map(len, lowered), default=0)) & F.lower(text).isin(lowered)
 
 
-def fingerprint(*values: Column | str) -> tuple[Column, Column]:
-    """Two differently seeded 64-bit hashes, which together stand in for long values in shuffles."""
-    return F.xxhash64(F.lit(1), *values), F.xxhash64(F.lit(2), *values)
+def digest(text: Column | str) -> Column:
+    """The SHA-256 of a text, which stands in for it in shuffles and state and cannot be forged."""
+    return F.unhex(F.sha2(text, 256))

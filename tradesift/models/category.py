@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradesift.functions.text import fingerprint
+from tradesift.functions.text import digest
 from tradesift.models.holdout import TEST, fold_of, with_usage
 from tradesift.operators.aggregates import most_frequent
 from tradesift.operators.filters import drop_subtotals, require
@@ -76,16 +76,15 @@ class CategoryModel:
 
         ``baseline_category`` is the guess of the first word alone, null if that word is new.
         """
-        high, low = fingerprint("commodity")
-        keyed = descriptions.withColumns({"high": high, "low": low})
+        keyed = descriptions.withColumn("digest", digest("commodity"))
         most_trusted = F.min(F.struct(-F.col("trust"), "place", "guess"))["guess"]
         by_first_word = F.max(F.when(F.col("place") == _FIRST_WORD, F.col("guess")))
         guesses = (
-            self.rules.join(_words(keyed, "high", "low"))
-            .groupBy("high", "low")
+            self.rules.join(_words(keyed, "digest"))
+            .groupBy("digest")
             .agg(most_trusted.alias("predicted_category"), by_first_word.alias("baseline_category"))
         )
-        return keyed.join(guesses, ["high", "low"], "left").drop("high", "low")
+        return keyed.join(guesses, "digest", "left").drop("digest")
 
     def save(self, path: str) -> None:
         """Write the rules to a new folder."""

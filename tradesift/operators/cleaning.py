@@ -108,6 +108,11 @@ def clean_lines(
     return clean_fields(accepted(classified), fill).select(*origin, *FIELDS)
 
 
+def fill_missing(records: DataFrame) -> DataFrame:
+    """Put the fill values in place of the nulls of cleaned records."""
+    return records.fillna(TEXT_FILL, TEXT_FIELDS).fillna(NUMBER_FILL, NUMBER_FIELDS)
+
+
 def make_writable(records: DataFrame) -> DataFrame:
     """Clean records that came typed, whose text may also hold quotes and line breaks."""
 

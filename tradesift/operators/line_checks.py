@@ -31,13 +31,11 @@ def audit_width(lines: DataFrame, width: int = WIDTH) -> DataFrame:
 
 
 def list_malformed(lines: DataFrame, width: int = WIDTH) -> DataFrame:
-    """File, line number and number of fields of each line of another width. No text is shuffled."""
-    widths = lines.select("file_name", "line_id", count_fields(F.col("line")).alias("n_fields"))
-    return (
-        number_lines(widths)
-        .where(F.col("n_fields") != width)
-        .select("file_name", "line_number", "n_fields")
-    )
+    """File, line number and number of fields of each line of another width."""
+    widths = lines.withColumn("n_fields", count_fields(F.col("line")))
+    bad = widths.where(F.col("n_fields") != width)
+    numbered = bad if "line_number" in lines.columns else number_lines(lines, bad)
+    return numbered.select("file_name", "line_number", "n_fields")
 
 
 def preview_files(lines: DataFrame, limit: int = 5) -> DataFrame:

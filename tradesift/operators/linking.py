@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradesift.functions.text import fingerprint
+from tradesift.functions.text import digest
 from tradesift.operators.aggregates import count_by, most_frequent
 from tradesift.operators.components import link_by_tag, with_component
 from tradesift.operators.counts import usual_names
@@ -24,7 +24,7 @@ def country_spelling_groups(records: DataFrame) -> DataFrame:
     lowered = tidy(records, "country").select(F.lower("country").alias("spelling"))
     counts = count_by(lowered, "spelling")
     spellings = checkpoint(counts.withColumn("id", F.monotonically_increasing_id()))
-    edges = link_by_tag(_one_gap_patterns(spellings), "id", ["high", "low"])
+    edges = link_by_tag(_one_gap_patterns(spellings), "id", ["pattern"])
     return _describe_components(
         with_component(spellings, "id", edges).drop("id"),
         most_frequent("spelling", "n").alias("usual_spelling"),
@@ -58,14 +58,12 @@ def propose_aliases(records: DataFrame, aliases: DataFrame) -> DataFrame:
 def commodity_families(records: DataFrame) -> DataFrame:
     """Each commodity code with the family of codes that shared descriptions connect it to."""
     code = "commodity_code"
-    high, low = fingerprint("commodity")
     described = checkpoint(
         require_code(tidy(records, code, "commodity"))
         .distinct()
-        .withColumn("commodity", F.lower("commodity"))
-        .select(code, F.when(F.col("commodity").isNotNull(), high).alias("high"), low.alias("low"))
+        .select(code, digest(F.lower("commodity")).alias("description"))
     )
-    edges = link_by_tag(require(described, "high"), code, ["high", "low"])
+    edges = link_by_tag(require(described, "description"), code, ["description"])
     return _describe_components(
         with_component(described.select(code).distinct(), code, edges),
         F.min(code).alias("family_code"),
@@ -74,7 +72,7 @@ def commodity_families(records: DataFrame) -> DataFrame:
 
 
 def _one_gap_patterns(spellings: DataFrame) -> DataFrame:
-    """Fingerprints of each way to write a spelling as head, at most one character, and tail.
+    """Digests of each way to write a spelling as head, at most one character, and tail.
 
     Two spellings are one edit apart exactly if they share such a pattern, so they never have to
     be compared in pairs. The cuts are taken a stretch at a time, and what lies around a stretch is
@@ -83,17 +81,16 @@ def _one_gap_patterns(spellings: DataFrame) -> DataFrame:
     spelling, gap, start = F.col("spelling"), F.col("gap"), F.col("start")
     stretch, cut = F.col("stretch"), F.col("cut")
     starts = F.sequence(F.lit(0), F.length(spelling) - gap, F.lit(_STRETCH))
-    around = fingerprint(F.left(spelling, start), F.substr(spelling, start + _STRETCH + gap + 1))
+    around = F.left(spelling, start), F.substr(spelling, start + _STRETCH + gap + 1)
     last_cut = F.least(F.length(stretch) - gap, F.lit(_STRETCH - 1))
-    high, low = fingerprint("around", "cut", "rest")
     return (
         spellings.withColumn("gap", F.explode(F.lit([0, 1])))
         .withColumn("start", F.explode(starts))
-        .withColumn("around", F.array(*around))
+        .withColumn("around", F.concat(*[F.sha2(side, 256) for side in around]))
         .withColumn("stretch", F.substr(spelling, start + 1, _STRETCH + gap))
         .withColumn("cut", F.explode(F.sequence(F.lit(0), last_cut)))
         .withColumn("rest", F.concat(F.left(stretch, cut), F.substr(stretch, cut + gap + 1)))
-        .select("id", high.alias("high"), low.alias("low"))
+        .select("id", digest(F.concat_ws(":", "around", "cut", "rest")).alias("pattern"))
     )
 
 

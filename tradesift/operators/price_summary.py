@@ -1,8 +1,9 @@
 """Counts, means and price ranges per country and year, kept current under revisions.
 
-A minimum cannot be taken back, so a group that a revision touches has to be put together again.
-That needs no new scan of the records: those that no revision names never change and are folded into
-one *part* per group, and only the others remain parts of their own.
+A minimum cannot be taken back, so a group that a revision touches has to be put together again from
+its prices. The prices of the records as loaded are therefore kept once, on *shelves* by year and in
+id order, beside the latest revision of each record. A batch looks up only its own ids, and reads
+only the shelves of the groups that it touches.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,10 +12,14 @@ from pyspark.sql import functions as F
 from tradesift.operators.aggregates import value_range
 from tradesift.operators.filters import require
 from tradesift.operators.lookup import Lookup
-from tradesift.operators.revisions import latest_revisions
+from tradesift.operators.revisions import latest_revisions, newer_revisions
 from tradesift.operators.tidying import tidy
+from tradesift.sources.scratch import stage
 
 GROUP = ["country", "year"]
+SHELF = "shelf"
+
+_SHELVES = 64
 
 
 def price_revisions(revisions: DataFrame) -> DataFrame:
@@ -23,48 +28,44 @@ def price_revisions(revisions: DataFrame) -> DataFrame:
     return needed.withColumn("month", F.date_format(F.to_date("revised_at"), "yyyy-MM"))
 
 
-def loaded_parts(records: DataFrame, revisions: DataFrame) -> DataFrame:
-    """The parts of the records as loaded. ``record_id`` is null in those that never change."""
+def loaded_prices(records: DataFrame) -> DataFrame:
+    """The id, group, price and shelf of each record that counts."""
     priced = require(tidy(records, "record_id", *GROUP, "price"), *GROUP, "price")
-    named = revisions.select("record_id").distinct().withColumn("is_named", F.lit(True))
-    return _parts(
-        priced.join(named, "record_id", "left").withColumn(
-            "record_id", F.when(F.col("is_named"), F.col("record_id"))
-        )
-    )
+    return priced.withColumn(SHELF, _shelf())
 
 
-def summarise(parts: DataFrame) -> DataFrame:
+def summarise(prices: DataFrame) -> DataFrame:
     """One row per country and year: ``n``, ``avg_price``, ``min_price`` and ``max_price``."""
-    return parts.groupBy(*GROUP).agg(
-        F.sum("n").alias("n"),
-        (F.sum("total_price") / F.sum("n")).alias("avg_price"),
-        F.min("min_price").alias("min_price"),
-        F.max("max_price").alias("max_price"),
+    return prices.groupBy(*GROUP).agg(
+        F.count("*").alias("n"), F.avg("price").alias("avg_price"), *value_range("price")
     )
 
 
 def apply_batch(
-    summary: DataFrame, parts: DataFrame, batch: DataFrame, revisions_so_far: DataFrame
-) -> DataFrame:
-    """The summary after a batch: the groups it touches are made anew and the rest is kept.
+    summary: DataFrame, prices: DataFrame, latest: DataFrame, batch: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The summary and the latest revision of each record after a batch of revisions.
 
-    A batch touches every group that one of its records is or was in. ``revisions_so_far`` includes
-    the batch. Nothing is added to or taken from stored figures, so applying it twice is harmless.
+    Only revisions that beat the ``latest`` known ones count, so applying a batch twice changes
+    nothing. The groups that their records leave or enter are made anew, and the others are kept.
     """
-    revisable = require(parts, "record_id")
-    place = ["record_id", *GROUP]
-    places = revisable.select(place).union(revisions_so_far.select(place).distinct())
-    of_batch = places.join(batch.select("record_id").distinct(), "record_id")
-    touched = Lookup(of_batch.select(*GROUP).distinct(), GROUP)
-
-    latest = latest_revisions(revisions_so_far)
-    current = (
-        parts.where(F.col("record_id").isNull())
-        .unionByName(revisable.join(latest, "record_id", "anti"))
-        .unionByName(_revised_parts(latest))
+    winners = Lookup(newer_revisions(batch, latest), ["record_id"])
+    if winners.n_rows == 0:
+        return summary, latest
+    in_reach = F.col("record_id").between(
+        *winners.table.agg(F.min("record_id"), F.max("record_id")).first()
+    )
+    earlier = prices.unionByName(latest, allowMissingColumns=True).where(in_reach)
+    left = winners.join(earlier.select("record_id", *GROUP), "semi")
+    touched = Lookup(left.select(GROUP).union(winners.table.select(GROUP)).distinct(), GROUP)
+    shelves = touched.table.agg(F.collect_set(_shelf())).first()[0]
+
+    latest = stage(winners.join(latest, "anti").unionByName(winners.table))
+    loaded = touched.join(prices.where(F.col(SHELF).isin(shelves)), "semi")
+    current = loaded.join(latest, "record_id", "anti").unionByName(
+        touched.join(_priced(latest), "semi"), allowMissingColumns=True
     )
-    return touched.join(summary, "anti").unionByName(summarise(touched.join(current, "semi")))
+    return touched.join(summary, "anti").unionByName(summarise(current)), latest
 
 
 def revision_impact(records: DataFrame, revisions: DataFrame) -> DataFrame:
@@ -72,35 +73,32 @@ def revision_impact(records: DataFrame, revisions: DataFrame) -> DataFrame:
 
     There is one row for each country and year that a revised record left, entered or stayed in.
     """
-    loaded = loaded_parts(records, revisions).withColumns(
-        {"was": F.lit(True), "is": F.col("record_id").isNull()}
-    )
-    revised = _revised_parts(latest_revisions(revisions)).withColumns(
-        {"was": F.lit(False), "is": F.lit(True)}
-    )
+    latest = latest_revisions(revisions)
+    named = latest.select("record_id", "withdrawn")
+    loaded = loaded_prices(records).join(named, "record_id", "left")
+    loaded = loaded.withColumns({"was": F.lit(True), "is": F.isnull("withdrawn")})
+    revised = _priced(latest).withColumns({"was": F.lit(False), "is": F.lit(True)})
 
-    def total(measure: str, counts: str) -> Column:
-        return F.sum(F.when(F.col(counts), F.col(measure)).otherwise(0))
+    def total(counts: str) -> Column:
+        return F.sum(F.when(F.col(counts), F.col("price")).otherwise(0))
 
     return (
-        loaded.unionByName(revised)
+        loaded.unionByName(revised, allowMissingColumns=True)
         .groupBy(*GROUP)
         .agg(
             F.count_if(~F.col("is")).alias("n_superseded"),
-            total("n", "was").alias("n_before"),
-            total("n", "is").alias("n_after"),
-            total("total_price", "was").alias("total_before"),
-            total("total_price", "is").alias("total_after"),
+            F.count_if("was").alias("n_before"),
+            F.count_if("is").alias("n_after"),
+            total("was").alias("total_before"),
+            total("is").alias("total_after"),
         )
         .where((F.col("n_superseded") > 0) | (F.col("n_after") > F.col("n_before")))
     )
 
 
-def _revised_parts(latest: DataFrame) -> DataFrame:
-    return _parts(require(latest.where(~F.col("withdrawn")), *GROUP, "price"))
+def _priced(latest: DataFrame) -> DataFrame:
+    return require(latest.where(~F.col("withdrawn")), *GROUP, "price")
 
 
-def _parts(priced: DataFrame) -> DataFrame:
-    return priced.groupBy("record_id", *GROUP).agg(
-        F.count("*").alias("n"), F.sum("price").alias("total_price"), *value_range("price")
-    )
+def _shelf() -> Column:
+    return F.pmod("year", F.lit(_SHELVES))

@@ -28,10 +28,10 @@ QUARANTINE = "quarantine"
 BAD_NUMBER = "BAD_NUMBER"
 
 
-def route_raw_lines(lines: DataFrame, fill: bool = False) -> DataFrame:
+def route_raw_lines(lines: DataFrame) -> DataFrame:
     """Clean raw lines and keep the rejected ones. Headers and empty lines are neither."""
     classified = classify(lines).where(F.col("status").isin(EMITTED, *REJECTED))
-    return _route(clean_fields(classified, fill))
+    return _route(clean_fields(classified))
 
 
 def route_cleaned_lines(lines: DataFrame) -> DataFrame:

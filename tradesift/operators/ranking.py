@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from tradesift.operators.filters import require
 from tradesift.operators.lookup import Lookup
 
-# A 64-bit id is cut into three digits, so that no window holds more than 2**22 rows.
+# A 64-bit id is cut into digits, so that no window holds more than 2**22 rows.
 _ID_SHIFTS = (44, 22)
 
+# Line ids are gathered into words of 64, whose bits tell which ids exist.
+_WORD_SHIFT = 6
+
 
 def with_total_before(
     frame: DataFrame,
@@ -42,12 +45,34 @@ def with_total_before(
     )
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Add ``line_number``: the place of each line in its file, from 1 and without gaps."""
-    blocks = {f"block_{shift}": F.shiftright("line_id", shift) for shift in _ID_SHIFTS}
-    blocked = lines.withColumns({**blocks, "one": F.lit(1)})
-    placed = with_total_before(blocked, ["file_name"], list(blocks), "line_id", "one")
-    return placed.select(*lines.columns, (F.col("before") + 1).alias("line_number"))
+def number_lines(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Add to some of the lines their ``line_number``: the place in the file among all, from 1.
+
+    Only the wanted lines are shuffled. Of the others, one bit each is.
+    """
+    word, bit = F.shiftright("line_id", _WORD_SHIFT), F.expr("shiftleft(1L, int(line_id & 63))")
+    words = lines.groupBy("file_name", word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    blocks = {f"block_{shift}": F.shiftright("word", shift - _WORD_SHIFT) for shift in _ID_SHIFTS}
+    words = words.withColumns({**blocks, "n": F.bit_count("bits")})
+    placed = with_total_before(words, ["file_name"], list(blocks), "word", "n")
+    up_to_here = F.bit_count(F.expr("shiftleft(bits, 63 - int(line_id & 63))"))
+    return (
+        wanted.withColumn("word", word)
+        .join(placed, ["file_name", "word"])
+        .select(*wanted.columns, (F.col("before") + up_to_here).alias("line_number"))
+    )
+
+
+def with_new_ids(records: DataFrame, taken: DataFrame, order: list[str]) -> DataFrame:
+    """Add ``record_id``, counting on from the greatest id in the one column of ``taken``.
+
+    ``order`` is unique and begins with a 64-bit id. The records are read twice.
+    """
+    last_taken = taken.agg(F.max(taken.columns[0])).first()[0] or 0
+    blocks = {f"block_{shift}": F.shiftright(order[0], shift) for shift in _ID_SHIFTS}
+    blocked = records.withColumns({**blocks, "one": F.lit(1)})
+    placed = with_total_before(blocked, [], list(blocks), order, "one")
+    return placed.select((F.col("before") + 1 + last_taken).alias("record_id"), *records.columns)
 
 
 def top_rows(

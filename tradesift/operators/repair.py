@@ -1,240 +1,258 @@
 """Recovering records from damaged lines.
 
-Every way in which a line could have been damaged gives a *reading* of it. Readings that lack the
-shape of a record are dropped, and the others are scored by how many of their countries, codes,
-flows, units and categories occur in undamaged lines. A line is repaired only if one reading scores
-higher than all others. Nothing is guessed: a price that ran into its weight stays in quarantine.
+Every way in which a line could have been damaged gives a *reading* of it. A reading is plausible if
+its year is valid and its country, flow, unit and category all occur in undamaged lines. A line is
+repaired only if one plausible reading is better than all others. Nothing is guessed: a price that
+ran into its weight stays in quarantine.
+
+A field that lost its separator is cut after a year or where a known value could end, so the work
+follows the number of different lengths that known values have, and no field is too long.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradesift.functions.fields import count_fields, plain_fields, quoted_fields
-from tradesift.functions.numbers import parse_integer, parse_number
-from tradesift.functions.text import replace, trim
-from tradesift.operators.cleaning import EMITTED, REJECTED, classify, clean_fields, clean_lines
-from tradesift.operators.filters import is_valid_year
+from tradesift.functions.text import digest, replace, trim
+from tradesift.operators.cleaning import EMITTED, REJECTED, classify, clean_fields
+from tradesift.operators.filters import filter_valid_year
 from tradesift.operators.ingest import compute_once, type_fields
-from tradesift.operators.lookup import Lookup
-from tradesift.schema import FIELDS, NUMBER_FIELDS, WIDTH
+from tradesift.operators.lookup import Lookup, salted_join
+from tradesift.operators.quarantine import AREA, QUARANTINE, RECORDS
+from tradesift.schema import FIELDS, NUMBER_FIELDS, SEPARATOR, WIDTH
 from tradesift.sources.scratch import stage
 
-REPAIRED = "repaired"
-QUARANTINED = "quarantined"
-OTHER_DELIMITERS = ("\t", "|", ",")
+OTHER_DELIMITERS = ("|", ",")
 
-_YEAR = FIELDS.index("year")
-_NUMBERS = [FIELDS.index(name) for name in NUMBER_FIELDS]
+_COUNTRY, _YEAR, _CODE, _COMMODITY, _CATEGORY = map(
+    FIELDS.index, ("country", "year", "commodity_code", "commodity", "category")
+)
 _WORDS = [FIELDS.index(name) for name in ("country", "flow", "unit", "category")]
-_RECURRING = [*_WORDS, FIELDS.index("commodity_code")]
+_RECURRING = [*_WORDS, _CODE]
+_LEADING_YEAR = r"^\+?0*\d{4}"
 
-# A cut needs a year or a known value on one side, so it lies this near to an end of its field.
-_LONGEST_KNOWN_VALUE = 128
+# Readings rank by the faults they undo. Whole glued records beat all, and some of them beat none.
+_ALL_GLUED, _SOME_GLUED = 0, 10
 
 
 def repair_lines(lines: DataFrame) -> DataFrame:
-    """One row per recovered record, and one per damaged line that stays in quarantine.
+    """The records of damaged lines and the lines that stay in quarantine, told apart by ``area``.
 
-    Damaged are the lines that the cleaner rejects, and those that it accepts by cutting off
-    fields that matter, as when two records are glued together. ``status`` is the cleaner's verdict:
-    where it is ``EMITTED``, the row supersedes what the cleaner made of the line. ``repair`` names
-    what was mended, and ``part`` numbers the records of one line. Copies of a line are worked on
-    once.
+    Damaged are the lines that the cleaner rejects or cuts short; ``status`` is its verdict. A
+    record has the ``repair`` that was made and is numbered by ``part``, from 1. A quarantined
+    ``line`` has part 0 if nothing of it was recovered, and none if it also holds whole records that
+    were. Copies of a line are worked on once.
     """
     classified = classify(lines)
-    damaged = stage(_damaged_lines(classified).withColumn("digest", F.sha2("line", 256)))
-    readings = _readings(damaged.select("digest", "line").distinct())
-    best = _best_readings(readings, _known_values(classified))
-    mended = best.select("digest", "repair", F.array_join("fields", "\n").alias("fields"))
-    records = (
-        Lookup(mended, ["digest"])
-        .join(damaged, "left")
-        .withColumn("fields", F.split("fields", "\n", -1))
-        .select(*damaged.columns, "repair", F.posexplode_outer(_records()).alias("part", "fields"))
-    )
-    outcome = F.when(F.col("repair").isNull(), QUARANTINED).otherwise(REPAIRED)
-    return clean_fields(type_fields(records, ["year"])).select(
-        "line_id",
-        "file_name",
-        "status",
-        outcome.alias("outcome"),
-        "repair",
-        (F.col("part") + 1).alias("part"),
-        *FIELDS,
-        "line",
+    origin = ["line_id", "file_name", "status"]
+    damaged = classified.where(F.col("status").isin(EMITTED, *REJECTED) & ~_is_sound())
+    damaged = stage(damaged.select(*origin, "line", digest("line").alias("digest")))
+    distinct = damaged.groupBy("digest", "line").agg(F.count("*").alias("copies"))
+    mended = stage(_best_readings(stage(_splittings(distinct)), _KnownValues(classified)))
+
+    joined = salted_join(damaged, mended, ["digest"], "left", "copies", "line_id")
+    records = joined.select(*origin, F.lit(RECORDS).alias(AREA), F.inline("records"))
+    quarantine = joined.where(~F.col("is_whole").eqNullSafe(True)).select(
+        *origin, F.lit(QUARANTINE).alias(AREA), F.when(F.isnull("records"), 0).alias("part"), "line"
     )
+    return records.unionByName(quarantine, allowMissingColumns=True)
 
 
-def clean_and_repair(lines: DataFrame) -> DataFrame:
-    """All records of raw lines: those of the cleaner, and the repaired ones in place of theirs."""
-    repaired = repair_lines(lines).where(F.col("outcome") == REPAIRED)
-    superseded = repaired.where((F.col("status") == EMITTED) & (F.col("part") == 1))
-    cleaned = Lookup(superseded.select("line_id"), ["line_id"]).join(clean_lines(lines), "anti")
-    return (
-        cleaned.withColumn("part", F.lit(1))
-        .unionByName(repaired, allowMissingColumns=True)
-        .select("line_id", "part", "file_name", "repair", *FIELDS)
-    )
+def undamaged_records(lines: DataFrame) -> DataFrame:
+    """The records of exactly those lines that ``repair_lines`` leaves alone."""
+    sound = classify(lines).where(_is_sound())
+    return clean_fields(sound).select("line_id", "file_name", *FIELDS)
 
 
-def _damaged_lines(classified: DataFrame) -> DataFrame:
-    n_fields = F.size("fields")
-    overfull = (F.col("status") == EMITTED) & (n_fields > WIDTH)
-    return (
-        classified.where(F.col("status").isin(*REJECTED) | overfull)
-        .transform(compute_once, starts_sound=overfull & _is_record(F.slice("fields", 1, WIDTH)))
-        .where(~F.col("starts_sound") | (n_fields >= 2 * WIDTH - 1))
-        .select("line_id", "file_name", "status", "line")
-    )
+def _is_sound() -> Column:
+    return (F.col("status") == EMITTED) & (F.size("fields") == WIDTH)
 
 
-def _known_values(classified: DataFrame) -> Lookup:
-    """The values that the recurring fields have in undamaged lines."""
-    sound = classified.where((F.col("status") == EMITTED) & (F.size("fields") == WIDTH))
-    pairs = [
-        F.struct(F.lit(at).alias("position"), trim(F.get("fields", at)).alias("value"))
-        for at in _RECURRING
-    ]
-    values = sound.select(F.inline(F.array(*pairs))).distinct()
-    values = values.where(F.length("value").between(1, _LONGEST_KNOWN_VALUE))
-    return Lookup(values.withColumn("is_known", F.lit(True)), ["position", "value"])
+class _KnownValues:
+    """The values, blank ones too, that the recurring fields have in undamaged lines."""
 
+    def __init__(self, classified: DataFrame):
+        values = F.array(*[F.get("fields", at) for at in _RECURRING])
+        counts = (
+            classified.where(_is_sound())
+            .select(F.posexplode(values).alias("kind", "value"))
+            .groupBy("kind", self._cleaned(F.col("value")).alias("value"))
+            .agg(F.count("*").alias("uses"))
+        )
+        self._values = Lookup(counts, ["kind", "value"], frequency="uses")
+        lengths = F.to_json(F.collect_set(F.length("value")))
+        self._lengths = dict(self._values.table.groupBy("kind").agg(lengths).collect())
 
-def _split_again(damaged: DataFrame) -> DataFrame:
-    """The trimmed fields of each line by the delimiter it seems to use, a lone quote ignored."""
-    line = F.col("line")
+    def lengths(self, position: int) -> Column:
+        """The lengths that the values of a field have."""
+        return F.from_json(F.lit(self._lengths.get(_RECURRING.index(position), "[]")), "array<int>")
 
-    def split(repair: str | None, fields: Column) -> Column:
-        return F.struct(F.lit(repair).cast("string").alias("repair"), fields.alias("fields"))
+    def join(self, rows: DataFrame, position: int, value: Column, how: str = "semi") -> DataFrame:
+        """Join by whether a value is known in a field. A left join adds its ``uses``."""
+        key = {"kind": F.lit(_RECURRING.index(position)), "value": self._cleaned(value)}
+        return self._values.join(rows.withColumns(key), how).drop(*key)
 
-    choices = [
-        F.when(
-            count_fields(line, delimiter) >= F.greatest(count_fields(line) + 1, F.lit(WIDTH - 1)),
-            split("other_delimiter", quoted_fields(line, delimiter)),
-        )
-        for delimiter in OTHER_DELIMITERS
-    ]
-    has_lone_quote = count_fields(line, '"') % 2 == 0
-    without_quotes = plain_fields(replace(line, '"'))
-    choices.append(F.when(has_lone_quote, split("unclosed_quote", without_quotes)))
-    chosen = F.coalesce(*choices, split(None, quoted_fields(line)))
-    return damaged.select("digest", F.inline(F.array(chosen))).withColumn(
-        "fields", F.transform("fields", trim)
-    )
+    @staticmethod
+    def _cleaned(value: Column) -> Column:
+        return replace(trim(value), SEPARATOR, " ")
 
 
-def _readings(damaged: DataFrame) -> DataFrame:
-    """The distinct readings of each line that consist of whole, well-shaped records.
+def _splittings(lines: DataFrame) -> DataFrame:
+    """The ``fields`` of each line as the cleaner sees them, and by each likely ``resplit``."""
+    line = F.col("line")
 
-    ``seam`` is the position of the field after which a separator was put in, if one was.
-    """
-    n_fields = F.size("fields")
-    options = (
-        F.when(n_fields % WIDTH == 0, F.array(_reading(None, F.col("fields"))))
-        .when(n_fields == WIDTH - 1, _with_a_cut("lost_separator", range(WIDTH - 1)))
-        .when(n_fields == 2 * WIDTH - 1, _with_a_cut(None, [WIDTH - 1]))
-        .when(n_fields.between(WIDTH, 2 * WIDTH), _with_a_merge("stray_separator"))
+    def way(name: str | None, fields: Column, applies: Column) -> Column:
+        named = F.struct(F.lit(name).cast("string").alias("resplit"), fields.alias("fields"))
+        return F.when(applies, named)
+
+    def uses(delimiter: str) -> Column:
+        return count_fields(line, delimiter) >= WIDTH - 1
+
+    ways = F.array(
+        way(None, quoted_fields(line), F.lit(True)),
+        way("unclosed_quote", plain_fields(replace(line, '"')), count_fields(line, '"') % 2 == 0),
+        way("other_delimiter", quoted_fields(replace(line, "\t", SEPARATOR)), line.contains("\t")),
+        *[way("other_delimiter", quoted_fields(line, d), uses(d)) for d in OTHER_DELIMITERS],
     )
-    only_split_again = F.col("mend").isNull() & (n_fields == WIDTH)
-    is_sound = F.when(only_split_again, _has_year(F.col("fields"))).otherwise(
-        F.forall(_records(), _is_record)
+    return lines.select("digest", "copies", F.inline(ways)).where(F.size("fields") >= WIDTH - 1)
+
+
+def _best_readings(splittings: DataFrame, known: _KnownValues) -> DataFrame:
+    """For each line that has a best reading, its ``records`` and whether those are all it holds."""
+    readings = _single_records(splittings, known).unionByName(_glued_records(splittings, known))
+    readings = filter_valid_year(type_fields(compute_once(readings, "fields"), ["year"]))
+    for position in _WORDS:
+        readings = known.join(readings, position, F.get("fields", position))
+    readings = known.join(readings, _CODE, F.get("fields", _CODE), "left")
+
+    # Among readings of one rank, the best has the fewest blank words, new codes and bad numbers.
+    is_glued, of_reading = F.col("n_parts") > 1, Window.partitionBy("digest", "resplit", "n_parts")
+    doubts = [F.isnull(FIELDS[at]) for at in _WORDS] + [F.isnull("uses") | F.isnull(FIELDS[_CODE])]
+    doubts += [F.isnull(n) & (trim(F.get("raw", FIELDS.index(n))) != "") for n in NUMBER_FIELDS]
+    is_whole = ~is_glued | (F.count("*").over(of_reading) == F.col("n_parts"))
+    rank = F.when(~is_glued, F.col("rank")).when(is_whole, _ALL_GLUED).otherwise(_SOME_GLUED)
+    demerit = F.struct(
+        (rank + F.nvl2("resplit", F.lit(2), F.lit(0))).alias("rank"),
+        F.when(is_glued, 0).otherwise(sum(doubt.cast("int") for doubt in doubts)).alias("doubts"),
     )
-    repair = F.concat_ws("+", "repair", "mend", F.when(n_fields > WIDTH, "glued_records"))
+    part = F.when(is_glued, F.row_number().over(of_reading.orderBy("part"))).otherwise(1)
+    how = F.struct(demerit.alias("demerit"), F.concat_ws("+", "resplit", "mend").alias("repair"))
+    by_merit = Window.partitionBy("digest").orderBy("how.demerit")
+    record = F.struct("part", "how.repair", *FIELDS)
     return (
-        _split_again(damaged)
-        .select("digest", "repair", F.inline(options))
-        .where(is_sound)
-        .groupBy("digest", "fields")
-        .agg(F.min(repair).alias("repair"), F.min("seam").alias("seam"))
+        clean_fields(readings.withColumn("raw", F.col("fields")))
+        .repartition("digest")
+        .withColumns({"how": how, "is_whole": is_whole, "part": part})
+        .groupBy("digest", "copies", "n_parts", "part", "is_whole", *FIELDS)
+        .agg(F.min("how").alias("how"))
+        .withColumn("as_good", F.count_if(F.col("part") == 1).over(by_merit))
+        .where(F.col("as_good") == 1)
+        .groupBy("digest", "copies", "is_whole")
+        .agg(F.collect_list(record).alias("records"))
     )
 
 
-def _reading(mend: str | None, fields: Column, seam: Column | None = None) -> Column:
-    return F.struct(
-        F.lit(mend).cast("string").alias("mend"),
-        fields.alias("fields"),
-        F.lit(seam).cast("int").alias("seam"),
-    )
-
+def _single_records(splittings: DataFrame, known: _KnownValues) -> DataFrame:
+    """The readings of each line as one record."""
+    n_fields = F.size("fields")
 
-def _with_a_cut(mend: str | None, positions: range | list[int]) -> Column:
-    """The readings in which the field at one of the positions is cut in two."""
+    def reading(mend: str | None, fields: Column, rank: int = 1) -> Column:
+        name = F.lit(mend).cast("string").alias("mend")
+        return F.struct(name, F.lit(rank).alias("rank"), fields.alias("fields"))
 
-    def cuts_of(position: Column) -> Column:
-        text = F.get("fields", position)
-        length = F.length(text)
-        near_an_end = F.filter(
-            F.sequence(F.lit(0), length),
-            lambda cut: F.least(cut, length - cut) <= _LONGEST_KNOWN_VALUE,
+    def with_cut(position: int) -> Column:
+        text = trim(F.get("fields", position))
+        return F.transform(
+            _cuts(text, position, known),
+            lambda cut: reading("lost_separator", _splice(position, 1, _halves(text, cut))),
         )
 
-        def cut_at(cut: Column) -> Column:
-            halves = F.array(F.trim(F.left(text, cut)), F.trim(F.substr(text, cut + 1)))
-            return _reading(mend, _splice(position, F.lit(1), halves), position)
-
-        return F.transform(near_an_end, cut_at)
-
-    return F.flatten(F.transform(F.lit(list(positions)), cuts_of))
+    blanks = F.filter(F.lit(list(range(1, WIDTH))), lambda at: trim(F.get("fields", at)) == "")
+    undoubled = F.transform(
+        blanks, lambda at: reading("stray_separator", _splice(at, 1, F.array()))
+    )
+    shortened = reading("surplus_field", F.slice("fields", 1, WIDTH))
+    n_joined = n_fields - WIDTH + 1
+    commodity = F.array(F.array_join(F.slice("fields", _COMMODITY + 1, n_joined), SEPARATOR))
+    rejoined = reading("stray_separator", _splice(_COMMODITY, n_joined, commodity), rank=2)
+    options = (
+        F.when(n_fields == WIDTH - 1, F.concat(*map(with_cut, range(WIDTH - 1))))
+        .when(n_fields == WIDTH, F.array(reading(None, F.col("fields"), rank=0)))
+        .when(n_fields == WIDTH + 1, F.concat(undoubled, F.array(shortened, rejoined)))
+        .otherwise(F.array(rejoined))
+    )
+    readings = splittings.select("digest", "copies", "resplit", F.inline(options))
+    return readings.withColumns({"part": F.lit(0), "n_parts": F.lit(1)})
 
 
-def _with_a_merge(mend: str) -> Column:
-    """The readings in which neighbouring fields are joined, and what is then left over dropped."""
+def _glued_records(splittings: DataFrame, known: _KnownValues) -> DataFrame:
+    """A row for each ``part`` of the reading of a line as ``n_parts`` records.
 
-    def merges_at(position: Column) -> Column:
-        def merge(count: Column) -> Column:
-            pieces = F.array_remove(F.slice("fields", position + 1, count), "")
-            merged = _splice(position, count, F.array(F.array_join(pieces, " ")))
-            return _reading(mend, F.slice(merged, 1, WIDTH))
+    Without a separator between them, two records share a *seam*: a field that holds the category of
+    one and the country of the next. Each seam is settled by itself.
+    """
+    n_fields, part, step = F.size("fields"), F.col("part"), F.col("step")
+    steps = F.array_compact(F.array(F.lit(WIDTH - 1), F.when(n_fields % WIDTH == 0, WIDTH)))
+    starts = F.sequence(F.lit(1), n_fields - 1, step)
+    records = F.transform(starts, lambda start: F.slice("fields", start, WIDTH))
+    parts = (
+        splittings.where(n_fields > WIDTH)
+        .withColumn("step", F.explode(steps))
+        .select("*", F.size(starts).alias("n_parts"), F.posexplode(records).alias("part", "own"))
+        .where(F.size("own") == WIDTH)
+    )
+    is_seam = {
+        _COUNTRY: (step < WIDTH) & (part > 0),
+        _CATEGORY: (step < WIDTH) & (part < F.col("n_parts") - 1),
+    }
+    texts = parts.where(is_seam[_CATEGORY]).select(trim(F.get("own", _CATEGORY)).alias("seam"))
+    seams = _settle_seams(texts, known)
+    for position, half in ((_CATEGORY, 0), (_COUNTRY, 1)):
+        text = F.get("own", position)
+        parts = seams.join(parts.withColumn("seam", F.when(is_seam[position], trim(text))), "left")
+        settled = F.when(is_seam[position], F.get("halves", half)).otherwise(text)
+        parts = parts.withColumn(FIELDS[position], settled).drop(*seams.table.columns)
+    fields = F.concat(F.array("country"), F.slice("own", 2, WIDTH - 2), F.array("category"))
+    return parts.select(
+        "digest", "copies", "resplit", "part", "n_parts", fields.alias("fields")
+    ).withColumns({"mend": F.lit("glued_records"), "rank": F.lit(_ALL_GLUED)})
+
+
+def _settle_seams(texts: DataFrame, known: _KnownValues) -> Lookup:
+    """The ``halves`` of each ``seam`` that is a known category and country in exactly one way."""
+    seam, halves = F.col("seam"), F.col("halves")
+    cuts = F.filter(known.lengths(_CATEGORY), lambda cut: cut <= F.length(seam))
+    choices = F.array_distinct(F.transform(cuts, lambda cut: _halves(seam, cut)))
+    tried = texts.groupBy("seam").count().withColumn("halves", F.explode(choices))
+    fitting = known.join(known.join(tried, _CATEGORY, halves[0]), _COUNTRY, halves[1])
+    only = F.when(F.count("*") == 1, F.min(halves)).alias("halves")
+    return Lookup(fitting.groupBy("seam", "count").agg(only), ["seam"], frequency="count")
+
+
+def _cuts(text: Column, position: int, known: _KnownValues) -> Column:
+    """Where the text of a field and of the one after it could part.
+
+    Where no word or year decides, both ends are tried, so that a line which allows both is not
+    repaired.
+    """
+    length = F.length(text)
+    if position == _YEAR:
+        cuts = F.array(F.length(F.regexp_extract(text, _LEADING_YEAR, 0)))
+    elif position in _WORDS:
+        cuts = known.lengths(position)
+    elif position + 1 in _WORDS:
+        cuts = F.transform(known.lengths(position + 1), lambda own: length - own)
+    else:
+        ends = F.array(F.lit(0), length)
+        cuts = F.array_union(ends, known.lengths(_CODE)) if position == _CODE else ends
+    return F.filter(cuts, lambda cut: cut.between(0, length))
 
-        return F.transform(F.sequence(F.lit(1), F.size("fields") - WIDTH + 1), merge)
 
-    return F.flatten(F.transform(F.lit(list(range(WIDTH))), merges_at))
+def _halves(text: Column, cut: Column) -> Column:
+    return F.array(trim(F.left(text, cut)), trim(F.substr(text, cut + 1)))
 
 
-def _splice(position: Column, count: Column, values: Column) -> Column:
+def _splice(position: Column | int, count: Column | int, values: Column) -> Column:
     """``fields`` with ``count`` of them, from ``position`` on, replaced by ``values``."""
     after = F.slice("fields", position + count + 1, F.size("fields"))
     return F.concat(F.slice("fields", 1, position), values, after)
-
-
-def _records() -> Column:
-    """``fields`` cut into records of ten."""
-    starts = F.sequence(F.lit(1), F.array_size("fields"), F.lit(WIDTH))
-    return F.transform(starts, lambda start: F.slice("fields", start, WIDTH))
-
-
-def _has_year(fields: Column) -> Column:
-    return F.coalesce(is_valid_year(parse_integer(F.get(fields, _YEAR))), F.lit(False))
-
-
-def _bad_numbers(fields: Column) -> Column:
-    """How many of the fields where numbers belong hold something else."""
-
-    def is_bad(text: Column, at: Column) -> Column:
-        return (at % WIDTH).isin(_NUMBERS) & (trim(text) != "") & parse_number(text).isNull()
-
-    return F.size(F.filter(fields, is_bad))
-
-
-def _is_record(fields: Column) -> Column:
-    """Whether ten fields have a valid year, no number for a word and at most one bad number."""
-    words = F.array(*[F.get(fields, at) for at in _WORDS])
-    has_stray_number = F.exists(words, lambda word: parse_number(word).isNotNull())
-    return _has_year(fields) & ~has_stray_number & (_bad_numbers(fields) <= 1)
-
-
-def _best_readings(readings: DataFrame, known: Lookup) -> DataFrame:
-    """The reading of each line that alone has the most known values and sound numbers."""
-    values = readings.select("*", F.posexplode("fields").alias("at", "value"))
-    values = values.withColumn("position", F.col("at") % WIDTH)
-    values = values.where(F.col("position").isin(_YEAR, *_RECURRING))
-    is_known = F.col("is_known").isNotNull() | (F.col("position") == _YEAR)
-    at_seam = F.col("seam").isNull() | (F.col("at") - F.col("seam")).between(0, 1)
-    scored = (
-        known.join(values, "left")
-        .groupBy(*readings.columns)
-        .agg(F.count_if(is_known).alias("known"), F.bool_or(is_known & at_seam).alias("vouched"))
-    )
-    faults = _bad_numbers(F.col("fields")) - F.col("known")
-    as_good = F.count("*").over(Window.partitionBy("digest").orderBy(faults))
-    return scored.withColumn("as_good", as_good).where((F.col("as_good") == 1) & F.col("vouched"))

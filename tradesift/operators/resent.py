@@ -12,10 +12,14 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradesift.functions.text import fingerprint
+from tradesift.functions.text import digest
+from tradesift.operators.lookup import salted_join
 from tradesift.operators.ranking import with_total_before
 from tradesift.sources.scratch import stage
 
+# A file name's digest is added up in parts of this many hexadecimal digits.
+_PART_DIGITS = 16
+
 
 def find_resent_files(lines: DataFrame, min_share: float = 0.9) -> DataFrame:
     """Pairs of files where ``other_file`` has at least a share of the distinct lines of the first.
@@ -55,29 +59,18 @@ def find_resent_files(lines: DataFrame, min_share: float = 0.9) -> DataFrame:
 def _bundles(lines: DataFrame) -> DataFrame:
     """One row per file and bundle: its ``n_lines``, and a ``band`` that rises with its files.
 
-    Lines and sets of files go by 128-bit fingerprints. A set's fingerprint is the exclusive or of
-    those of its files, so no list of files is ever gathered.
+    Lines go by their SHA-256. A set of files goes by the sums of the parts of its names' digests,
+    so no list of files is ever gathered.
     """
-    line_high, line_low = fingerprint("line")
-    file_high, file_low = fingerprint("file_name")
-    content = (
-        lines.where(F.col("line") != "")
-        .select(line_high.alias("high"), line_low.alias("low"), "file_name")
-        .distinct()
-    )
-    spread = content.groupBy("high", "low").agg(
-        F.count("*").alias("n_files"),
-        F.bit_xor(file_high).alias("files_high"),
-        F.bit_xor(file_low).alias("files_low"),
-    )
-    one_line_of_each = spread.groupBy("n_files", "files_high", "files_low").agg(
-        F.count("*").alias("n_lines"),
-        F.min("high").alias("high"),
-        F.min_by("low", "high").alias("low"),
-    )
-    return content.join(one_line_of_each, ["high", "low"]).select(
-        "file_name",
-        F.struct("high", "low").alias("bundle"),
-        "n_lines",
-        F.floor(F.log2("n_files")).alias("band"),
+    content = lines.where(F.col("line") != "").select(digest("line").alias("bundle"), "file_name")
+    content = stage(content.distinct())
+    name = F.sha2("file_name", 256)
+    parts = [F.conv(name.substr(at, _PART_DIGITS), 16, 10) for at in range(1, 65, _PART_DIGITS)]
+    files = F.array(*[F.sum(part.cast("decimal(28)")) for part in parts])
+    spread = content.groupBy("bundle").agg(F.count("*").alias("n_files"), files.alias("files"))
+    one_line_of_each = spread.groupBy("n_files", "files").agg(
+        F.count("*").alias("n_lines"), F.min("bundle").alias("bundle")
     )
+    bundles = salted_join(content, stage(one_line_of_each), ["bundle"], frequency="n_files")
+    band = F.floor(F.log2("n_files")).alias("band")
+    return bundles.select("file_name", "bundle", "n_lines", band)

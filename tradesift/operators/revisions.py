@@ -17,9 +17,12 @@ STATE_COLUMNS = ("record_id", *FIELDS, "revision_id", "revised_at", "withdrawn")
 
 
 def unrevised(records: DataFrame) -> DataFrame:
-    """Records as they were loaded, in the shape of a merged table."""
+    """Records as they were loaded, in the shape of a merged table. Each must have an id."""
+    refusal = "records without a record_id cannot take revisions"
+    if "record_id" not in records.columns:
+        raise ValueError(refusal)
     return records.select(
-        "record_id",
+        F.coalesce("record_id", F.raise_error(F.lit(refusal))).alias("record_id"),
         *FIELDS,
         F.lit(None).cast("bigint").alias("revision_id"),
         F.lit(None).cast("timestamp_ntz").alias("revised_at"),
@@ -33,24 +36,39 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
     return top_rows(revisions, ["record_id"], newest_first, 1, "place").drop("place")
 
 
-def merge_revisions(
-    state: DataFrame, revisions: DataFrame, changes: Observation | None = None
-) -> DataFrame:
-    """The merged table after the revisions: the rows that none beats, and those that beat a row.
+def newer_revisions(revisions: DataFrame, state: DataFrame) -> DataFrame:
+    """The latest revision of each record, unless the record's row in ``state`` is as new."""
+    rivals = _stamps(require(state, "revision_id"))
+    same_record = F.col("record_id") == F.col("other_record_id")
+    return latest_revisions(revisions).join(rivals, same_record & ~_beats("", "other_"), "anti")
+
+
+def merge_revisions(state: DataFrame, revisions: DataFrame, changes: Observation) -> DataFrame:
+    """The merged table after the revisions, by one join whose sides have a row per record.
+
+    ``changes`` receives the numbers of records ``inserted``, ``updated`` and ``removed``.
+    """
+    others = state.select([F.col(name).alias(f"other_{name}") for name in STATE_COLUMNS])
+    applies = F.col("revision_id").isNotNull() & _beats("", "other_")
+    chosen = [F.when(applies, F.col(n)).otherwise(F.col(f"other_{n}")) for n in STATE_COLUMNS]
+    return (
+        latest_revisions(revisions)
+        .join(others, F.col("record_id") == F.col("other_record_id"), "full")
+        .observe(changes, *_change_counts(applies))
+        .select(chosen)
+        .toDF(*STATE_COLUMNS)
+    )
+
+
+def overlay_revisions(state: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The same rows as ``merge_revisions``, for reading a table that has a few revisions pending.
 
-    Both sides of the joins have one row per record, and while the revisions are few enough for
-    Spark to broadcast, the records are not shuffled. ``changes`` receives the numbers of records
-    ``inserted``, ``updated`` and ``removed``.
+    While Spark can broadcast those, the records are not shuffled, and filters reach their files.
     """
-    latest = latest_revisions(revisions).select(*STATE_COLUMNS)
     same_record = F.col("record_id") == F.col("other_record_id")
-    kept = state.join(_stamps(latest), same_record & _beats("other_", ""), "anti")
-    # Only a revised row can beat a revision; the others matter just for the counts.
-    rivals = require(state, "revision_id") if changes is None else state
-    applied = latest.join(_stamps(rivals), same_record, "left").where(_beats("", "other_"))
-    if changes is not None:
-        applied = applied.observe(changes, *_change_counts())
-    return kept.unionByName(applied.select(*STATE_COLUMNS))
+    stamps = _stamps(latest_revisions(revisions))
+    kept = state.join(stamps, same_record & _beats("other_", ""), "anti")
+    return kept.unionByName(newer_revisions(revisions, state).select(*STATE_COLUMNS))
 
 
 def alive(state: DataFrame) -> DataFrame:
@@ -70,10 +88,10 @@ def _beats(winner: str, loser: str) -> Column:
     return F.col(f"{loser}revision_id").isNull() | (ages[0] > ages[1])
 
 
-def _change_counts() -> list[Column]:
+def _change_counts(applies: Column) -> list[Column]:
     was_alive, withdraws = F.col("other_withdrawn").eqNullSafe(False), F.col("withdrawn")
     return [
-        F.count_if(~was_alive & ~withdraws).alias("inserted"),
-        F.count_if(was_alive & ~withdraws).alias("updated"),
-        F.count_if(was_alive & withdraws).alias("removed"),
+        F.count_if(applies & ~was_alive & ~withdraws).alias("inserted"),
+        F.count_if(applies & was_alive & ~withdraws).alias("updated"),
+        F.count_if(applies & was_alive & withdraws).alias("removed"),
     ]

@@ -9,17 +9,19 @@ from pyspark.sql import functions as F
 
 from tradesift.operators import line_checks
 from tradesift.operators.cleaning import STATUSES, clean_lines, parse_clean_lines, record_as_line
+from tradesift.operators.curation import FATE, curate
 from tradesift.operators.lookup import Lookup
 from tradesift.operators.quarantine import AREA, quarantine_of, route_raw_lines
 from tradesift.operators.repair import repair_lines
 from tradesift.plans.files import enforce_audit
+from tradesift.schema import FIELDS
 from tradesift.sources.figures import report_figures
 from tradesift.sources.folders import child, publish, require_absent
-from tradesift.sources.inputs import read_lines, spread
+from tradesift.sources.inputs import read_identified_lines, read_lines, read_named, spread
 from tradesift.sources.scratch import checkpoint, scratch_path
 from tradesift.sources.tables import create_table
 from tradesift.sources.text import in_few_files, read_text, write_text
-from tradesift.sources.versions import new_version
+from tradesift.sources.versions import new_text_version
 
 
 def write_cleaned_text(lines: DataFrame, path: str) -> dict[str, int]:
@@ -44,19 +46,19 @@ def clean_transactions(spark: SparkSession, source: str, output: str | None = No
 
 
 def clean_merge_audit(
-    spark: SparkSession, source: str, output: str | None = None, *, files: int | None = None
+    spark: SparkSession, source: str, output: str | None = None, *, files: int = 1
 ) -> DataFrame:
     """Clean raw text, merge it into few files and make sure that every line has ten fields.
 
-    The merged text becomes the current version of the output only if it passes the audit;
-    otherwise the run fails and the earlier version stays. By default it is one file, or one for
-    every 2 GiB. Returns one row with the cleaner's counters and the counts of the audit.
+    The merged text replaces that in the output's folder ``current`` only if it passes the audit;
+    otherwise the run fails and the earlier text stays. Each file is written by one task, so ask for
+    more with large inputs. Returns one row with the cleaner's counters and the counts of the audit.
     """
     lines = read_lines(spark, source)
     parts = scratch_path(spark)
     counters = write_cleaned_text(lines, parts)
-    with new_version(spark, output or scratch_path(spark)) as merged:
-        write_text(in_few_files(read_text(spark, parts), parts, files), merged.path)
+    with new_text_version(spark, output or scratch_path(spark)) as merged:
+        write_text(in_few_files(read_text(spark, parts), files), merged.path)
         report_figures(spark, merged.path, counters)
         audit = checkpoint(line_checks.audit_width(read_text(spark, merged.path)))
         enforce_audit(audit)
@@ -75,7 +77,7 @@ def quarantine_rejects(spark: SparkSession, source: str, output: str | None = No
     One pass writes the typed records to ``area=records`` and the rejects, by status, to
     ``area=quarantine``. Returns the quarantine.
     """
-    routed = route_raw_lines(spread(read_lines(spark, source)))
+    routed = route_raw_lines(spread(read_identified_lines(spark, source)))
     return quarantine_of(create_table(routed, output or scratch_path(spark), [AREA, "status"]))
 
 
@@ -91,7 +93,7 @@ def gate_deliveries(
     Writes ``verdicts`` and ``published`` below the output, together or not at all, and returns the
     verdicts.
     """
-    lines = read_lines(spark, source).select("line_id", "file_name", "line")
+    lines = read_identified_lines(spark, source).select("line_id", "file_name", "line")
     with publish(spark, output or scratch_path(spark)) as draft:
         verdicts = checkpoint(line_checks.delivery_verdicts(lines, max_rejected_share))
         verdicts.write.parquet(child(draft, "verdicts"))
@@ -103,10 +105,34 @@ def gate_deliveries(
 def repair_rejected_lines(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Recover the records of damaged lines where that takes no guessing, and quarantine the rest.
 
-    Mends stray and lost separators, unclosed quotes, glued records and other delimiters. Writes
-    and returns one row per recovered record and per quarantined line, told apart by ``outcome``.
+    Mends stray and lost separators, surplus fields, unclosed quotes, glued records and other
+    delimiters. The records go to ``area=records``, and every line that was not recovered in full to
+    ``area=quarantine``. Returns the records, numbered by ``part`` within their line, and a row with
+    part 0 for each line that gave none.
     """
-    lines = read_lines(spark, source)
+    lines = read_identified_lines(spark, source)
+    output = output or scratch_path(spark)
+    require_absent(spark, output)
+    table = create_table(repair_lines(spread(lines)), output, [AREA])
+    return table.dropna(subset="part").select("line_id", "part", "file_name", "status", *FIELDS)
+
+
+def curate_deliveries(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    aliases: str | None = None,
+    max_rejected_share: float = 0.05,
+) -> DataFrame:
+    """Turn raw deliveries into one record per country, year, code and flow; account for all lines.
+
+    The output has a folder for each fate of a line. ``fate=published`` is the table for analyses,
+    and ``fate=subtotal`` holds the subtotals. ``aliases`` is the alias list, by default that of
+    ``source``. Among text files, the last by name counts as sent last.
+    """
+    lines = read_identified_lines(spark, source)
+    names = read_named(spark, aliases or source, "country_aliases")
     output = output or scratch_path(spark)
     require_absent(spark, output)
-    return create_table(repair_lines(spread(lines)), output, ["outcome"])
+    return create_table(curate(spread(lines), names, max_rejected_share), output, [FATE])

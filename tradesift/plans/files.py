@@ -8,10 +8,9 @@ from tradesift.operators.filters import filter_valid_year
 from tradesift.operators.ranking import number_lines
 from tradesift.schema import WIDTH
 from tradesift.sources.figures import log_figures
-from tradesift.sources.inputs import read_lines, read_records, table_in
+from tradesift.sources.inputs import holds_text, read_lines, read_records
 from tradesift.sources.scratch import checkpoint, scratch_path
-from tradesift.sources.text import in_few_files, replace_text
-from tradesift.sources.versions import current_path
+from tradesift.sources.text import in_few_files, read_numbered_text, replace_text
 
 
 class AuditError(Exception):
@@ -28,8 +27,9 @@ def enforce_audit(audit: DataFrame) -> None:
 
 def scan_lines(spark: SparkSession, source: str) -> DataFrame:
     """Every delivered line with its file and its line number in that file."""
-    lines = read_lines(spark, source).select("file_name", "line_id", "line")
-    return number_lines(lines).select("file_name", "line_number", "line")
+    lines = _delivered_lines(spark, source)
+    numbered = lines if "line_number" in lines.columns else number_lines(lines, lines)
+    return numbered.select("file_name", "line_number", "line")
 
 
 def audit_width(
@@ -48,7 +48,7 @@ def audit_width(
 
 def list_malformed(spark: SparkSession, source: str, *, width: int = WIDTH) -> DataFrame:
     """List the file and line number of every raw line that lacks exactly ten fields."""
-    return line_checks.list_malformed(read_lines(spark, source), width)
+    return line_checks.list_malformed(_delivered_lines(spark, source), width)
 
 
 def preview_files(spark: SparkSession, source: str, *, limit: int = 5) -> DataFrame:
@@ -57,23 +57,29 @@ def preview_files(spark: SparkSession, source: str, *, limit: int = 5) -> DataFr
 
 
 def compact_files(
-    spark: SparkSession, source: str, output: str | None = None, *, files: int | None = None
+    spark: SparkSession, source: str, output: str | None = None, *, files: int = 1
 ) -> DataFrame:
     """Merge a folder of many small text files into few, keeping every line as it is.
 
-    By default that is one file, or one for every 2 GiB. The merged text replaces the output's
-    earlier version, and the source files are only read. Returns the lines as read back.
+    Each file is written by one task, so ask for more with large inputs. The merged text replaces
+    that in the output's folder ``current``, and the source files are only read. Returns the lines
+    as read back.
     """
-    stored_at = table_in(spark, source, "archive_lines") or current_path(spark, source)
-    merged = in_few_files(read_lines(spark, source, "archive_lines"), stored_at, files)
+    merged = in_few_files(read_lines(spark, source, "archive_lines"), files)
     return replace_text(merged, output or scratch_path(spark)).select("line")
 
 
 def export_clean_text(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write typed records of plausible years as cleaned text, for tools that expect that format.
 
-    The text replaces the output's earlier version. Returns the lines as read back.
+    The text replaces that in the output's folder ``current``. Returns the lines as read back.
     """
     records = read_records(spark, source, spread_out=True)
     lines = make_writable(filter_valid_year(records)).select(record_as_line())
     return replace_text(lines, output or scratch_path(spark)).select("line")
+
+
+def _delivered_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Raw lines. Those of text files come with their ``line_number``, which takes no shuffle."""
+    read = read_numbered_text if holds_text(spark, source, "trade_lines") else read_lines
+    return read(spark, source)

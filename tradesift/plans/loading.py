@@ -22,14 +22,15 @@ from tradesift.operators.ingest import (
     split_plain,
     split_quoted,
 )
-from tradesift.operators.quarantine import AREA, records_of, route_cleaned_lines
-from tradesift.operators.ranking import with_stored_position
-from tradesift.operators.repair import clean_and_repair
+from tradesift.operators.quarantine import AREA, quarantine_of, records_of, route_cleaned_lines
+from tradesift.operators.ranking import with_new_ids, with_stored_position
+from tradesift.operators.repair import repair_lines, undamaged_records
 from tradesift.operators.tidying import tidy
 from tradesift.schema import EXPORT, FIELDS, HOME_SPELLINGS, REPORT_YEAR
 from tradesift.sources.figures import report_figures
-from tradesift.sources.inputs import read_lines, read_records, spread
-from tradesift.sources.scratch import scratch_path
+from tradesift.sources.folders import child
+from tradesift.sources.inputs import read_identified_lines, read_records, spread, with_record_id
+from tradesift.sources.scratch import scratch_path, stage
 from tradesift.sources.tables import (
     create_table,
     gather_by,
@@ -40,13 +41,15 @@ from tradesift.sources.tables import (
 )
 from tradesift.sources.versions import current_version, new_version
 
+QUARANTINE_FOLDER = "_quarantine"
+
 # Spark numbers its files with five digits; beyond that, name order is no longer task order.
 _MAX_ORDERED_FILES = 100_000
 
 
 def ingest_plain(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Stage raw lines as ten text columns, split as the reports do and left exactly as they are."""
-    rows = filter_width(split_plain(drop_headers(spread(read_lines(spark, source)))))
+    rows = filter_width(split_plain(drop_headers(spread(read_identified_lines(spark, source)))))
     return create_table(name_fields(rows).select("line_id", *FIELDS), output or scratch_path(spark))
 
 
@@ -55,7 +58,7 @@ def ingest_quoted(spark: SparkSession, source: str, output: str | None = None) -
 
     A semicolon inside quotes is data. ``n_fields`` shows which lines had fields to spare.
     """
-    lines = drop_headers(spread(read_lines(spark, source)))
+    lines = drop_headers(spread(read_identified_lines(spark, source)))
     rows = filter_width(split_quoted(lines), exact=False)
     trimmed = [trim(F.col(name)).alias(name) for name in FIELDS]
     staged = name_fields(rows).select("line_id", *trimmed, F.size("fields").alias("n_fields"))
@@ -68,7 +71,7 @@ def load_typed_table(spark: SparkSession, source: str, output: str | None = None
     The table replaces the output's earlier version, and the cleaner's counters are kept with it.
     They are taken after the shuffle, where a task that is run again does not count twice.
     """
-    lines = spread(read_lines(spark, source))
+    lines = spread(read_identified_lines(spark, source))
     cleaned = clean_fields(classify(lines)).select("line_id", "file_name", *FIELDS, "status")
     counters = Observation()
     table = accepted(observe_statuses(gather_by(cleaned, "year"), counters))
@@ -82,11 +85,24 @@ def load_typed_table(spark: SparkSession, source: str, output: str | None = None
 def load_with_repairs(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Load a typed table as ``load_typed_table`` does, but with the damaged lines repaired.
 
-    ``repair`` names what was mended in a record's line, and ``part`` tells glued records apart.
+    ``repair`` names what was mended in a record's line, and ``part`` tells glued records apart. The
+    first record of a line has the line's id, and the others get new ones. Lines that were not
+    recovered in full are kept in the folder ``_quarantine`` of the new version.
     """
-    records = clean_and_repair(spread(read_lines(spark, source)))
+    lines = read_identified_lines(spark, source)
+    damaged = stage(repair_lines(spread(lines)))
+    firsts = (
+        undamaged_records(spread(lines))
+        .withColumn("part", F.lit(1))
+        .unionByName(damaged.where(F.col("part") == 1), allowMissingColumns=True)
+        .withColumn("record_id", F.col("line_id"))
+    )
+    others = with_new_ids(damaged.where("part > 1"), lines.select("line_id"), ["line_id", "part"])
+    columns = ["record_id", "line_id", "part", "file_name", "repair", *FIELDS]
     output = output or scratch_path(spark)
-    replace_table(gather_by(records, "year"), output, "year")
+    with new_version(spark, output) as version:
+        write_into(version, gather_by(firsts.unionByName(others).select(columns), "year"), "year")
+        quarantine_of(damaged).write.parquet(child(version.path, QUARANTINE_FOLDER))
     return read_table(spark, output)
 
 
@@ -96,7 +112,8 @@ def migrate_archive(spark: SparkSession, source: str, output: str | None = None)
     One pass writes the records, by year, to ``area=records`` and every other line, with its origin
     and the reason, to ``area=quarantine``.
     """
-    routed = gather_by(route_cleaned_lines(read_lines(spark, source, "archive_lines")), "year")
+    lines = read_identified_lines(spark, source, "archive_lines")
+    routed = gather_by(route_cleaned_lines(lines), "year")
     table = create_table(routed, output or scratch_path(spark), [AREA, "year"])
     return records_of(table).drop("file_name")
 
@@ -113,13 +130,17 @@ def reload_one_year(
 
     ``output`` is the table. If it does not exist yet, it starts as ``records``, by default those of
     ``source``. The files of the other years are not touched, and a stopped reload changes nothing.
-    Returns the rows, priced rows and total price of each year afterwards.
+    The new records get ids above those of the other years. Returns the rows, priced rows and total
+    price of each year afterwards.
     """
-    fresh = clean_lines(read_lines(spark, source).select("line_id", "file_name", "line"))
+    lines = read_identified_lines(spark, source).select("line_id", "file_name", "line")
     output = output or scratch_path(spark)
     if current_version(spark, output) is None:
         replace_table(gather_by(read_records(spark, records or source), "year"), output, "year")
-    replace_partition(gather_by(filter_year(fresh, year)), output, "year", year)
+    others = with_record_id(read_table(spark, output)).where(~F.col("year").eqNullSafe(year))
+    fresh = stage(filter_year(clean_lines(lines), year))
+    fresh = with_new_ids(fresh, others.select("record_id"), ["line_id"])
+    replace_partition(gather_by(fresh), output, "year", year)
     prices = tidy(read_table(spark, output), "year", "price")
     return prices.groupBy("year").agg(
         F.count("*").alias("n"),

@@ -4,16 +4,24 @@
 ``revisions`` gives the path of the other table.
 """
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tradesift.operators import price_summary
+from tradesift.operators import history, price_summary
+from tradesift.operators.price_summary import SHELF
 from tradesift.operators.revisions import alive, merge_revisions, unrevised
+from tradesift.sources.folders import child, exists, require_absent
 from tradesift.sources.inputs import read_named, read_records
 from tradesift.sources.record_table import read_state, write_state
-from tradesift.sources.scratch import scratch_path, stage
-from tradesift.sources.tables import read_table, replace_table
-from tradesift.sources.versions import current_version
+from tradesift.sources.scratch import scratch_path
+from tradesift.sources.tables import create_table, gather_by, read_table, write_into
+from tradesift.sources.versions import current_path, current_version, new_version
+
+# What is kept with a price summary: the prices as loaded, and in each version the latest revisions.
+_PRICES = "_prices"
+_LATEST = "_latest"
 
 
 def upsert_revisions(
@@ -41,38 +49,68 @@ def refresh_price_summary(
 ) -> DataFrame:
     """Keep counts, means and price ranges per country and year current, a month at a time.
 
-    The first run stores a summary of the records as loaded. Each calendar month of revisions then
-    renews only the groups it touches. The summary is stored together with the batches that it
-    includes, so a later run goes on with the first month that is unfinished or has gained
-    revisions. ``revisions`` must hold all revisions since the records were loaded.
+    The first run stores a summary of the records as loaded, and their prices; no later run reads
+    the records. Each calendar month of revisions then renews only the groups it touches. The
+    summary is stored together with the batches that it includes, so a later run goes on with the
+    first month that is unfinished or has changed. It may be given all revisions or only the new
+    ones.
     """
-    records = read_records(spark, source)
-    log = read_named(spark, revisions or source, "trade_revisions")
-    log = stage(price_summary.price_revisions(log).distinct())
+    log = price_summary.price_revisions(read_named(spark, revisions or source, "trade_revisions"))
     output = output or scratch_path(spark)
-    stored = current_version(spark, output)
-    applied = stored.notes["batches"] if stored else {}
-    batches = dict(log.groupBy("month").agg(F.bit_xor(F.xxhash64("revision_id"))).collect())
-    pending = sorted(month for month in batches if applied.get(month) != batches[month])
-    if stored and not pending:
-        return read_table(spark, output)
-
-    parts = stage(price_summary.loaded_parts(records, log))
-    if not stored:
-        replace_table(price_summary.summarise(parts), output, notes={"batches": applied})
-    for month in pending:
-        applied = {**applied, month: batches[month]}
-        summary = price_summary.apply_batch(
-            read_table(spark, output),
-            parts,
-            batch=log.where(F.col("month") == month),
-            revisions_so_far=log.where(F.col("month").isin(*applied)),
-        )
-        replace_table(summary, output, notes={"batches": applied})
+    prices = _stored_prices(spark, source, child(output, _PRICES))
+    if current_version(spark, output) is None:
+        _store_summary(price_summary.summarise(prices), log.limit(0), output, {})
+    applied = current_version(spark, output).notes["batches"]
+    stamp = F.sum(F.xxhash64("revision_id").cast("decimal(28)")).cast("string")
+    for month, batch_stamp in sorted(log.groupBy("month").agg(stamp).collect()):
+        if applied.get(month) != batch_stamp:
+            applied[month] = batch_stamp
+            version = current_path(spark, output)
+            stored = spark.read.schema(log.schema).parquet(child(version, _LATEST))
+            summary, latest = price_summary.apply_batch(
+                read_table(spark, output), prices, stored, log.where(F.col("month") == month)
+            )
+            _store_summary(summary, latest, output, applied)
     return read_table(spark, output)
 
 
+def record_history(
+    spark: SparkSession, source: str, output: str | None = None, *, revisions: str | None = None
+) -> DataFrame:
+    """Store every version of every record with the period in which it held."""
+    changes = read_named(spark, revisions or source, "trade_revisions")
+    output = output or scratch_path(spark)
+    require_absent(spark, output)
+    return create_table(history.record_versions(read_records(spark, source), changes), output)
+
+
+def records_as_of(spark: SparkSession, source: str, *, moment: str) -> DataFrame:
+    """From a table of ``record_history``, the records as they were at a moment.
+
+    ``moment`` is written like ``2017-05-01 12:00`` and means UTC unless it names an offset.
+    """
+    then = datetime.fromisoformat(moment)
+    if then.tzinfo:
+        then = then.astimezone(timezone.utc).replace(tzinfo=None)
+    return history.as_of(read_named(spark, source, "record_history"), then)
+
+
 def revision_impact(spark: SparkSession, source: str, *, revisions: str | None = None) -> DataFrame:
     """A dry run of the revisions: how they move the count and value per country and year."""
     log = price_summary.price_revisions(read_named(spark, revisions or source, "trade_revisions"))
     return price_summary.revision_impact(read_records(spark, source), log)
+
+
+def _stored_prices(spark: SparkSession, source: str, path: str) -> DataFrame:
+    if not exists(spark, path):
+        prices = gather_by(price_summary.loaded_prices(read_records(spark, source)), SHELF)
+        create_table(prices.sortWithinPartitions(SHELF, "record_id"), path, [SHELF])
+    schema = f"record_id bigint, country string, year int, price double, {SHELF} int"
+    return spark.read.schema(schema).parquet(path)
+
+
+def _store_summary(summary: DataFrame, latest: DataFrame, root: str, batches: dict) -> None:
+    with new_version(summary.sparkSession, root) as version:
+        write_into(version, gather_by(summary))
+        latest.write.parquet(child(version.path, _LATEST))
+        version.notes = {"batches": batches}

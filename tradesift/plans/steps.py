@@ -27,7 +27,7 @@ from tradesift.sources.figures import report_figures
 from tradesift.sources.inputs import read_lines, read_records
 from tradesift.sources.scratch import scratch_path
 from tradesift.sources.text import read_text
-from tradesift.sources.versions import new_version
+from tradesift.sources.versions import new_text_version
 
 
 def filter_width(
@@ -99,15 +99,16 @@ def ordered_result(spark: SparkSession, source: str, *, limit: int | None = None
 
 
 def write_clean(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Clean raw text into part files that replace the earlier version, and return the lines."""
+    """Clean raw text into part files in the output's folder ``current``, and return the lines."""
     lines = read_lines(spark, source)
-    with new_version(spark, output or scratch_path(spark)) as version:
+    output = output or scratch_path(spark)
+    with new_text_version(spark, output) as version:
         report_figures(spark, version.path, write_cleaned_text(lines, version.path))
-    return read_text(spark, version.path).select("line")
+    return read_text(spark, output).select("line")
 
 
 def compact_parts(
-    spark: SparkSession, source: str, output: str | None = None, *, files: int | None = None
+    spark: SparkSession, source: str, output: str | None = None, *, files: int = 1
 ) -> DataFrame:
     """Clean raw text and merge the cleaner's part files, without an audit; return the lines."""
     parts = scratch_path(spark)

@@ -15,7 +15,7 @@ from tradesift.plans.files import enforce_audit
 from tradesift.schema import EXPORT, FIELDS, HOME_LABEL, HOME_SPELLINGS, REPORT_YEAR
 from tradesift.session import side_by_side
 from tradesift.sources.folders import child, exists, publish, read_json, write_json
-from tradesift.sources.inputs import read_lines, read_records, require_input
+from tradesift.sources.inputs import input_stamp, read_lines, read_records
 from tradesift.sources.layouts import read_reports, standard_layouts, write_report
 from tradesift.sources.scratch import checkpoint, scratch_path
 from tradesift.sources.text import read_text
@@ -36,13 +36,14 @@ def clean_then_report(
     """Clean raw text, audit the cleaned text and write all eight reports from it.
 
     The reports take the fill values for ordinary values. None is written if the audit fails. Each
-    folder below the output appears only when complete, and a new run with the same arguments writes
-    just those that are missing. Returns the rows of all reports.
+    folder below the output appears only when complete, and a new run writes just those that are
+    missing. It is refused if the arguments or the input files have changed since. Returns the rows
+    of all reports.
     """
-    require_input(spark, source)
+    stamp = input_stamp(spark, source)
     output = output or scratch_path(spark)
     options = {"spellings": list(spellings), "flow": flow, "year": year, "label": label}
-    _claim_output(spark, output, {"source": source, **options})
+    _claim_output(spark, output, {"source": source, "input": stamp, **options})
     cleaned_path = child(output, "cleaned")
     if not exists(spark, cleaned_path):
         clean_transactions(spark, source, cleaned_path)
@@ -108,7 +109,7 @@ def _claim_output(spark: SparkSession, output: str, arguments: dict) -> None:
         with publish(spark, note) as draft:
             write_json(spark, draft, arguments)
     elif read_json(spark, note) != arguments:
-        raise FileExistsError(f"output was begun with other arguments: {output}")
+        raise FileExistsError(f"output was begun with other arguments or input files: {output}")
 
 
 def _reports_of_whole_lines(

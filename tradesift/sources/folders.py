@@ -29,6 +29,15 @@ def matches(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(located))
 
 
+def folder_uri(spark: SparkSession, path: str) -> str:
+    """How the encoded addresses of the files at a path begin, up to and with the last slash."""
+    file_system, located = _locate(spark, path)
+    folder = file_system.makeQualified(located)
+    if file_system.getFileStatus(folder).isFile():
+        folder = folder.getParent()
+    return child(_locate(spark, folder.toString())[1].toUri().toString(), "")
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of the entries of a folder, in order."""
     file_system, located = _locate(spark, folder)

@@ -8,6 +8,7 @@ another job.
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradesift.operators.cleaning import clean_lines
 from tradesift.operators.ingest import compute_once
@@ -17,8 +18,8 @@ from tradesift.schema import FIELDS, TABLE_SCHEMAS
 from tradesift.sources import record_table
 from tradesift.sources.folders import any_data_file, child, exists, matches, size_in_bytes
 from tradesift.sources.tables import read_table
-from tradesift.sources.text import read_text
-from tradesift.sources.versions import current_version
+from tradesift.sources.text import read_numbered_text, read_text
+from tradesift.sources.versions import current_path, current_version
 
 # A smaller piece of input is cleaned sooner than it is shuffled.
 SPREAD_BYTES = 1024**2
@@ -71,6 +72,24 @@ def read_lines(spark: SparkSession, source: str, table: str = "trade_lines") ->
     return read_named(spark, source, table)
 
 
+def read_identified_lines(
+    spark: SparkSession, source: str, table: str = "trade_lines"
+) -> DataFrame:
+    """Like ``read_lines``, with ids that are the same in every run. Text takes one more scan."""
+    if holds_text(spark, source, table):
+        return read_numbered_text(spark, source).drop("line_number")
+    return read_named(spark, source, table)
+
+
+def input_stamp(spark: SparkSession, source: str, table: str = "trade_lines") -> str:
+    """A text that changes with the names, sizes or times of an input's files. None is opened."""
+    path = table_in(spark, source, table) or current_path(spark, source)
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    own = F.sha2(F.concat_ws(" ", "path", "length", F.unix_millis("modificationTime")), 256)
+    total = F.sum(F.conv(own.substr(1, 16), 16, 10).cast("decimal(28)"))
+    return str(files.agg(total).first()[0])
+
+
 def spread(rows: DataFrame, key: str = "line_id") -> DataFrame:
     """Deal a scan out over all cores by a unique key if it is in too few pieces, as gzip is.
 
@@ -90,17 +109,23 @@ def spread(rows: DataFrame, key: str = "line_id") -> DataFrame:
 def read_records(spark: SparkSession, source: str, spread_out: bool = False) -> DataFrame:
     """Typed records, as delivered or as any of the loading and merging jobs stored them.
 
-    Text is cleaned on the way, and a record that comes from text goes by the id of its line.
+    Text is cleaned on the way. A record that has no id of its own goes by that of its line.
     ``spread_out`` applies ``spread`` to a plain table.
     """
     if holds_text(spark, source, "trade_records"):
-        records = compute_once(clean_lines(read_text(spark, source)), *FIELDS)
+        records = compute_once(clean_lines(read_identified_lines(spark, source)), *FIELDS)
     else:
         records = read_named(spark, source, "trade_records")
     if record_table.LAYER in records.columns:
         return alive(record_table.read_state(spark, source))
     if AREA in records.columns:
         records = records_of(records)
-    if "record_id" not in records.columns:
-        records = records.withColumnRenamed("line_id", "record_id")
+    records = with_record_id(records)
     return spread(records, "record_id") if spread_out else records
+
+
+def with_record_id(records: DataFrame) -> DataFrame:
+    """Let the records that have no ``record_id`` go by their ``line_id``."""
+    if {"record_id", "line_id"} <= set(records.columns):
+        return records.withColumn("record_id", F.coalesce("record_id", "line_id"))
+    return records.withColumnRenamed("line_id", "record_id")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradesift.functions.numbers import format_number
+from tradesift.functions.text import replace
 from tradesift.schema import MAX_LABEL, MIN_LABEL
 from tradesift.sources.folders import publish, require_absent
 from tradesift.sources.scratch import checkpoint
@@ -64,9 +65,13 @@ def standard_layouts() -> dict[str, Layout]:
 
 
 def write_report(result: DataFrame, layout: Layout, path: str) -> None:
-    """Write a report to a folder that must not exist. Its files, by name, are in key order."""
+    """Write a report to a folder that must not exist. Its files, by name, are in key order.
+
+    A line break in a key becomes a space, so that each row stays one line.
+    """
+    line = replace(replace(layout.line, "\r", " "), "\n", " ")
     with publish(result.sparkSession, path) as draft:
-        write_text(result.orderBy(*layout.order).select(layout.line.alias("line")), draft)
+        write_text(result.orderBy(*layout.order).select(line.alias("line")), draft)
 
 
 def deliver(result: DataFrame, layout: Layout, output: str | None) -> DataFrame:

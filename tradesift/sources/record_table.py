@@ -10,7 +10,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tradesift.operators.revisions import STATE_COLUMNS, latest_revisions, merge_revisions
+from tradesift.operators.revisions import STATE_COLUMNS, latest_revisions, overlay_revisions
 from tradesift.sources.figures import report_figures
 from tradesift.sources.folders import child, size_in_bytes
 from tradesift.sources.tables import read_version, replace_partition, require_table, write_into
@@ -40,7 +40,7 @@ def read_state(spark: SparkSession, root: str) -> DataFrame:
     merged = read_version(spark, version).where(F.col(LAYER) == 0).select(*STATE_COLUMNS)
     if not pending:
         return merged
-    return merge_revisions(merged, read_version(spark, replace(version, partitions=pending)))
+    return overlay_revisions(merged, read_version(spark, replace(version, partitions=pending)))
 
 
 def add_revisions(revisions: DataFrame, root: str) -> None:

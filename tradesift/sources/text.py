@@ -1,34 +1,72 @@
 """Text files as rows of lines, and back."""
 
-import math
+from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradesift.sources.folders import size_in_bytes
-from tradesift.sources.versions import current_path, new_version
-
-# Input up to this size is merged into a single file unless a number of files is asked for.
-MERGED_FILE_BYTES = 2 * 1024**3
+from tradesift.functions.text import replace
+from tradesift.operators.lookup import Lookup
+from tradesift.operators.ranking import with_total_before
+from tradesift.sources.folders import folder_uri
+from tradesift.sources.versions import current_path, new_text_version
 
 _WILDCARDS = frozenset("*?[{")
 _BYTE_ORDER_MARK = "\ufeff"
 _ROWS_PER_TASK = 2**33
+_SPLIT = ["file_name", "split_start", "split_length"]
 
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of a file, folder or pattern: ``line_id``, ``file_name`` and ``line``.
 
-    ``line_id`` is unique and rises in reading order within a file, with gaps. Where the files may
-    lie in different folders, ``file_name`` is the whole path. Compressed files are unpacked, and of
-    a versioned output the current version is read.
+    Subfolders are read too, and ``file_name`` is a file's path below the source. Compressed files
+    are unpacked, and of a versioned output the current version is read. ``line_id`` is unique and
+    rises within a file, but depends on how the files are split; ids that are to be stored come from
+    ``read_numbered_text``.
     """
-    text = spark.read.text(current_path(spark, path))
-    in_one_folder = text.columns == ["value"] and _WILDCARDS.isdisjoint(path)
-    return text.select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata")["file_name" if in_one_folder else "file_path"].alias("file_name"),
+    lines = _read_splits(spark, path)
+    return lines.select(F.monotonically_increasing_id().alias("line_id"), "file_name", "line")
+
+
+def read_numbered_text(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_text``, with the ids and line numbers of ``number_split_lines``."""
+    return number_split_lines(_read_splits(spark, path))
+
+
+def split_lines(spark: SparkSession, path: str) -> list[Column]:
+    """What to select from a scan or stream of text at a path: each line with its file and split."""
+    root = folder_uri(spark, "/".join(takewhile(_WILDCARDS.isdisjoint, path.split("/"))) or ".")
+    encoded = F.substr("_metadata.file_path", F.lit(len(root) + 1))
+    decoded = F.url_decode(replace(encoded, "+", "%2B"))
+    return [
+        F.when(encoded.contains("%"), decoded).otherwise(encoded).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("_metadata.file_block_length").alias("split_length"),
         F.col("value").alias("line"),
+    ]
+
+
+def number_split_lines(lines: DataFrame, first_id: int = 0) -> DataFrame:
+    """Add ``line_number``, from 1 in each file, and ``line_id``, which runs on through the files.
+
+    Neither depends on how the files are split. The lines of each split are counted in a scan of
+    their own and are never shuffled; the windows here hold one row per split.
+    """
+    lines = lines.withColumn("row", F.monotonically_increasing_id())
+    splits = lines.groupBy(*_SPLIT).agg(F.count("*").alias("n"), F.min("row").alias("first_row"))
+    splits = with_total_before(splits, ["file_name"], [], "split_start", "n")
+    splits = with_total_before(splits.withColumnRenamed("before", "in_file"), [], [], _SPLIT, "n")
+    unknown = F.raise_error(F.lit("the files were split differently when their lines were counted"))
+    place = F.col("row") - F.coalesce("first_row", unknown)
+    return (
+        Lookup(splits, _SPLIT, frequency="n")
+        .join(lines, "left")
+        .select(
+            (first_id + F.col("before") + place).alias("line_id"),
+            *[name for name in lines.columns if name not in ("row", *_SPLIT[1:])],
+            (F.col("in_file") + place + 1).alias("line_number"),
+        )
     )
 
 
@@ -47,18 +85,17 @@ def write_text(lines: DataFrame, path: str) -> None:
 
 
 def replace_text(lines: DataFrame, root: str) -> DataFrame:
-    """Make the lines the current content of a versioned output, and return them as read back."""
-    with new_version(lines.sparkSession, root) as version:
+    """Make the lines the content of ``root/current``, and return them as read back."""
+    with new_text_version(lines.sparkSession, root) as version:
         write_text(lines, version.path)
-    return read_text(lines.sparkSession, version.path)
-
+    return read_text(lines.sparkSession, root)
 
-def in_few_files(lines: DataFrame, stored_at: str, files: int | None = None) -> DataFrame:
-    """Regroup the lines stored at a path into at most ``files`` partitions, without a shuffle.
 
-    The default is one, unless what is stored is too much for one task to write.
-    """
-    if files is None:
-        n_bytes = size_in_bytes(lines.sparkSession, stored_at)
-        files = max(1, math.ceil(n_bytes / MERGED_FILE_BYTES))
+def in_few_files(lines: DataFrame, files: int = 1) -> DataFrame:
+    """Regroup lines into at most ``files`` partitions, without a shuffle."""
     return lines.select("line").coalesce(files)
+
+
+def _read_splits(spark: SparkSession, path: str) -> DataFrame:
+    path = current_path(spark, path)
+    return spark.read.text(path, recursiveFileLookup=True).select(split_lines(spark, path))

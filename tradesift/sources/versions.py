@@ -4,6 +4,8 @@ Spark's overwrite mode deletes the old files first, so a stopped run loses the d
 can find the folder half empty. Here each run writes to a subfolder of its own and then adds one
 small numbered file to ``_versions``. Readers follow the highest number, and nothing that an
 earlier run wrote is ever changed or removed. An output has one writer at a time.
+
+Text is also meant for tools that know nothing of this, so its latest folder is named ``current``.
 """
 
 from collections.abc import Iterator
@@ -14,7 +16,10 @@ from pyspark.sql import SparkSession
 
 from tradesift.sources import folders
 
+CURRENT = "current"
+
 _LOG = "_versions"
+_OWN_NAME = "_version.json"
 _DATA_PREFIX = "version"
 
 
@@ -51,7 +56,7 @@ def current_path(spark: SparkSession, root: str) -> str:
     """The folder of the latest version, or ``root`` itself if that is a plain file or folder."""
     version = current_version(spark, root)
     if version:
-        return version.path
+        return version.path if folders.exists(spark, version.path) else folders.child(root, CURRENT)
     if folders.matches(spark, folders.child(root, f"{_folder_prefix(1)}-*")):
         raise FileNotFoundError(f"no run has finished writing {root}")
     return root
@@ -71,6 +76,25 @@ def new_version(spark: SparkSession, root: str) -> Iterator[Version]:
         folders.rename_new(spark, draft, folders.child(root, _LOG, f"{number:012d}.json"))
 
 
+@contextmanager
+def new_text_version(spark: SparkSession, root: str) -> Iterator[Version]:
+    """Like ``new_version``, but the finished folder then takes the name ``current``.
+
+    The folder that had that name gets its own back. If something else has it, the run is refused.
+    """
+    current = folders.child(root, CURRENT)
+    is_taken = folders.exists(spark, folders.child(current, _OWN_NAME))
+    if not is_taken:
+        folders.require_absent(spark, current)
+    with new_version(spark, root) as version:
+        yield version
+        folders.write_json(spark, folders.child(version.path, _OWN_NAME), {"name": version.folder})
+    if is_taken:
+        earlier = folders.read_json(spark, folders.child(current, _OWN_NAME))["name"]
+        folders.rename_new(spark, current, folders.child(root, earlier))
+    folders.rename_new(spark, version.path, current)
+
+
 def superseded_folders(spark: SparkSession, root: str) -> list[str]:
     """The folders of earlier versions that the current one does not use, for a retention job."""
     version = current_version(spark, root)

@@ -5,16 +5,19 @@ output goes on where it stopped, and every sink here can take a batch a second t
 """
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from tradesift.schema import TABLE_SCHEMAS
-from tradesift.sources.folders import child
+from tradesift.sources.figures import read_figures, report_figures
+from tradesift.sources.folders import child, exists, publish
 from tradesift.sources.inputs import holds_text, table_in
 from tradesift.sources.tables import read_table, replace_table
+from tradesift.sources.text import number_split_lines, split_lines
 from tradesift.sources.versions import current_version
 
 # A result has one row per group, which is too little for a file per partition of the state.
@@ -44,20 +47,17 @@ def stream_table(spark: SparkSession, source: str, table: str, pace: Pace) -> Da
 def stream_lines(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
     """Follow a table of raw lines, or a folder that text files arrive in.
 
-    Lines of text files have no ``line_id`` and count as sent when their file was last changed.
+    Subfolders are followed too. Lines of text files count as sent when their file was last changed.
+    They have no ``line_id`` until ``append_by_batch`` numbers them.
     """
     if not holds_text(spark, source, "trade_lines"):
         return stream_table(spark, source, "trade_lines", pace)
     changed = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    sent_at = F.convert_timezone(None, F.lit("UTC"), changed).alias("sent_at")
     return (
         _reader(spark, pace)
-        .text(source)
-        .select(
-            F.lit(None).cast("bigint").alias("line_id"),
-            F.col("_metadata.file_name").alias("file_name"),
-            F.convert_timezone(None, F.lit("UTC"), changed).alias("sent_at"),
-            F.col("value").alias("line"),
-        )
+        .text(source, recursiveFileLookup=True)
+        .select(*split_lines(spark, source), sent_at)
     )
 
 
@@ -88,13 +88,41 @@ def keep_current(aggregate: DataFrame, output: str, pace: Pace) -> DataFrame:
     return read_table(spark, output)
 
 
-def append(rows: DataFrame, output: str, pace: Pace, *partition_by: str) -> DataFrame:
+def append(rows: DataFrame, output: str, pace: Pace) -> DataFrame:
     """Append a stream to a Parquet table, each row exactly once, and return the whole table."""
     writer = rows.writeStream.format("parquet").option("path", output)
-    run(writer.partitionBy(*partition_by), output, pace)
+    run(writer, output, pace)
     return rows.sparkSession.read.schema(rows.schema).parquet(output)
 
 
+def append_by_batch(
+    lines: DataFrame, step: Callable[[DataFrame], DataFrame], output: str, pace: Pace, area: str
+) -> DataFrame:
+    """Store what ``step`` makes of each batch of lines in a folder of its own; return all of them.
+
+    A folder appears only when complete and is never written again. Lines without an id are
+    numbered on from those of the batch before.
+    """
+    spark = lines.sparkSession
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        earlier, folder = (child(output, f"batch={at}") for at in (batch_id - 1, batch_id))
+        if exists(spark, folder):
+            return
+        n_earlier = read_figures(spark, earlier)["lines_so_far"] if batch_id else 0
+        if "line_id" not in batch.columns:
+            batch = number_split_lines(batch, n_earlier)
+        size = Observation()
+        rows = step(batch.observe(size, F.count("*").alias("n")))
+        with publish(spark, folder) as draft:
+            rows.write.parquet(draft, partitionBy=area)
+            report_figures(spark, draft, {"lines_so_far": n_earlier + size.get["n"]})
+
+    run(lines.writeStream.foreachBatch(store), output, pace)
+    schema = step(lines.withColumn("line_id", F.lit(None).cast("bigint"))).schema
+    return spark.read.schema(schema).parquet(output)
+
+
 def _reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
     # By default Spark passes over a file that is a week older than the newest it has seen.
     return spark.readStream.options(maxFilesPerTrigger=pace.batch_files, maxFileAge="36500d")

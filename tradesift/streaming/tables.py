@@ -7,7 +7,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradesift.functions.text import fingerprint
+from tradesift.functions.text import digest
+from tradesift.operators.cleaning import fill_missing
 from tradesift.operators.quarantine import AREA, records_of, route_raw_lines
 from tradesift.operators.revisions import alive, unrevised
 from tradesift.session import session_settings
@@ -15,7 +16,14 @@ from tradesift.sources.inputs import read_records
 from tradesift.sources.record_table import add_revisions, read_state, write_state
 from tradesift.sources.scratch import scratch_path
 from tradesift.sources.versions import current_version
-from tradesift.streaming.runner import Pace, append, run, stream_lines, stream_table
+from tradesift.streaming.runner import (
+    Pace,
+    append,
+    append_by_batch,
+    run,
+    stream_lines,
+    stream_table,
+)
 
 # State that grows with the data belongs on the executors' disks, not in their heaps.
 _STATE_ON_DISK = {
@@ -31,12 +39,13 @@ def stream_clean_transactions(
 ) -> DataFrame:
     """Clean raw lines as they arrive, each exactly once, and return all records so far.
 
-    Records, with their missing values filled, are appended to ``area=records`` and rejected lines
-    to ``area=quarantine``. Both parts of a batch become visible together.
+    Each batch adds its records in ``area=records`` and its rejected lines in ``area=quarantine``,
+    which become visible together. Missing values are filled in the result but stored as nulls, so
+    that a later job cannot take a fill value for data.
     """
-    routed = route_raw_lines(stream_lines(spark, source, pace), fill=True)
-    table = append(routed, output or scratch_path(spark), pace, AREA)
-    return records_of(table).drop("file_name")
+    lines = stream_lines(spark, source, pace)
+    table = append_by_batch(lines, route_raw_lines, output or scratch_path(spark), pace, AREA)
+    return fill_missing(records_of(table).drop("file_name"))
 
 
 def stream_drop_resent_lines(
@@ -44,16 +53,14 @@ def stream_drop_resent_lines(
 ) -> DataFrame:
     """Pass on each distinct non-empty line once, however much later its copies are sent.
 
-    The state holds a 128-bit fingerprint of every line seen. Returns all lines passed on so far.
+    The state holds the SHA-256 of every line seen. Returns all lines passed on so far; those from
+    text files have no ``line_id``.
     """
-    lines = stream_lines(spark, source, pace).select("line", "line_id", "file_name")
-    high, low = fingerprint("line")
-    first_seen = (
-        _thin_out_copies(lines.where(F.col("line") != ""))
-        .withColumns({"high": high, "low": low})
-        .dropDuplicates(["high", "low"])
-        .drop("high", "low")
-    )
+    lines = stream_lines(spark, source, pace)
+    line_id = F.col("line_id") if "line_id" in lines.columns else F.lit(None).cast("bigint")
+    content = lines.where(F.col("line") != "").select("line", line_id.alias("line_id"), "file_name")
+    keyed = _thin_out_copies(content).withColumn("digest", digest("line"))
+    first_seen = keyed.dropDuplicates(["digest"]).drop("digest")
     with session_settings(spark, _STATE_ON_DISK):
         return append(first_seen, output or scratch_path(spark), pace)
 
