@@ -11,7 +11,7 @@ otherwise. It is *leftmost-smaller* if it is smaller and follows a larger one.
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tradesift.llm.kernels.arrays import bounds_of, runs, spans
+from tradesift.llm.kernels.arrays import bounds_of, runs
 
 # A sweep takes this many suffixes one by one where fewer than _MIN_BLOCK are ready at once.
 _SINGLE_STEPS = 128
@@ -22,17 +22,30 @@ _MAX_BLOCK = 2**16
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """The starts of all suffixes of an array of small non-negative integers, in sorted order."""
     if len(text) < 2:
-        return np.arange(len(text), dtype=np.int32)
+        return np.arange(len(text))
     is_smaller = _classify(text)
+    follows_smaller = np.append(False, is_smaller)
     is_leftmost = np.append(False, is_smaller[1:] & ~is_smaller[:-1])
     leftmost = np.flatnonzero(is_leftmost)
+    upwards, downwards = _Sweep(text, ~is_smaller), _Sweep(text.max() - text, is_smaller)
 
-    roughly = _induce(text, is_smaller, leftmost[np.argsort(text[leftmost], kind="stable")])
-    in_order = roughly[is_leftmost.take(roughly)]
+    def induce(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        larger = upwards.induce(seeds, from_end=True)
+        seeds = larger.compress(follows_smaller.take(larger))
+        return larger, downwards.induce(seeds[::-1].copy())[::-1].copy()
+
+    _, roughly = induce(leftmost.take(text.take(leftmost).argsort(kind="stable")))
+    in_order = roughly.compress(is_leftmost.take(roughly))
     names = _name_substrings(text, leftmost, in_order)
     if len(names) and names.max() < len(names) - 1:
         in_order = leftmost.take(suffix_array(names))
-    return _induce(text, is_smaller, in_order)
+
+    n_smaller = np.zeros_like(upwards.n_free)
+    n_smaller[text.min() :] = downwards.n_free[::-1]
+    holds_smaller = _second_halves(upwards.n_free, n_smaller)
+    order = np.empty(len(text), np.int64)
+    order[~holds_smaller], order[holds_smaller] = induce(in_order)
+    return order
 
 
 def permuted_lcp(text: np.ndarray, order: np.ndarray) -> np.ndarray:
@@ -45,8 +58,10 @@ def permuted_lcp(text: np.ndarray, order: np.ndarray) -> np.ndarray:
     positions = np.arange(n)
     previous = np.empty(n, np.int64)
     previous[order] = np.append(n, order[:-1])[:n]
-    follows = np.append(-1, text)
-    hard = np.flatnonzero((follows[:-1] != follows.take(previous)) | (previous == n))
+    follows = np.append(text[:1], text)
+    is_hard = (follows[:n] != follows.take(previous)) | (previous == 0) | (previous == n)
+    is_hard[:1] = True
+    hard = np.flatnonzero(is_hard)
     partners = previous[hard]
     ends = np.zeros(n, np.int64)
     ends[hard] = hard + _shared_lengths(text, hard, partners, n - np.maximum(hard, partners))
@@ -55,9 +70,11 @@ def permuted_lcp(text: np.ndarray, order: np.ndarray) -> np.ndarray:
 
 def _classify(text: np.ndarray) -> np.ndarray:
     """Which suffixes are smaller. Within a run of one symbol, all are alike."""
-    starts, counts = runs(text)
-    symbols = text.take(starts)
-    return np.repeat(np.append(symbols[:-1] < symbols[1:], False), counts)
+    is_smaller = np.append(text[:-1] < text[1:], False)
+    tied = np.flatnonzero(text[:-1] == text[1:])
+    firsts, counts = runs(tied - np.arange(len(tied)))
+    is_smaller[tied] = np.repeat(is_smaller[tied[firsts] + counts], counts)
+    return is_smaller
 
 
 def _name_substrings(text: np.ndarray, leftmost: np.ndarray, in_order: np.ndarray) -> np.ndarray:
@@ -76,72 +93,64 @@ def _name_substrings(text: np.ndarray, leftmost: np.ndarray, in_order: np.ndarra
     return names
 
 
-def _induce(text: np.ndarray, is_smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """Order all suffixes from the leftmost-smaller ones: the larger upwards, then the smaller."""
-    top = text.max()
-    larger = _sweep(text, ~is_smaller, np.append(len(text), seeds), seeds)
-    after_smaller = larger[np.append(False, is_smaller).take(larger)][::-1]
-    smaller = _sweep(top - text, is_smaller, after_smaller, after_smaller)[::-1]
-
-    sizes = [np.bincount(text.take(kind), minlength=int(top) + 1) for kind in (larger, smaller)]
-    holds_smaller = _second_halves(*sizes)
-    order = np.empty(len(text), np.int32)
-    order[~holds_smaller], order[holds_smaller] = larger, smaller
-    return order
+class _Sweep:
+    """A scan over the buckets of all symbols that puts the ``wanted`` suffixes in order.
 
-
-def _sweep(
-    text: np.ndarray, wanted: np.ndarray, known: np.ndarray, seeds: np.ndarray
-) -> np.ndarray:
-    """The ``wanted`` suffixes in the order in which one scan over the buckets induces them.
-
-    Each symbol's bucket holds free slots and then its ``seeds``. ``known`` is the seeds, after any
-    suffix that is scanned before all buckets. A scanned suffix puts the one before it into the next
-    free slot of that one's bucket. All suffixes up to the first free slot are scanned at once,
+    A bucket holds free slots and then its seeds. A scanned suffix puts the one before it into the
+    next free slot of that one's bucket. All suffixes up to the first free slot are scanned at once,
     since none of them waits for another.
     """
-    n_symbols, n_first = int(text.max()) + 1, len(known) - len(seeds)
-    n_free = np.bincount(text[wanted], minlength=n_symbols)
-    n_seeds = np.bincount(text.take(seeds), minlength=n_symbols)
-    is_known = np.append(np.ones(n_first, bool), _second_halves(n_free, n_seeds))
-    queue = np.full(len(is_known), -1, np.int64)
-    queue[is_known] = known
-    heads = bounds_of(n_free + n_seeds) + n_first
-    buckets = np.full(len(text) + 1, n_symbols, np.min_scalar_type(n_symbols))
-    np.copyto(buckets[1:], text, casting="unsafe", where=wanted)
-
-    at, n_ready = 0, 0
-    while at < len(queue):
-        block = queue[at : at + min(4 * n_ready + 4 * _MIN_BLOCK, _MAX_BLOCK)]
-        gap = block.argmin()
-        n_ready = gap if block[gap] < 0 else len(block)
-        if n_ready < _MIN_BLOCK:
-            at = _scan_singly(queue.data, heads.data, buckets.data, at, n_symbols)
-            continue
-        targets = buckets.take(block[:n_ready])
-        moving = np.flatnonzero(targets < n_symbols)
+
+    def __init__(self, text: np.ndarray, wanted: np.ndarray):
+        self.text = text
+        self.n_symbols = int(text.max()) + 1
+        nowhere = np.min_scalar_type(self.n_symbols).type(self.n_symbols)
+        self.targets = np.append(nowhere, np.maximum(text, ~wanted * nowhere))
+        self.n_free = np.bincount(self.targets)[:-1]
+
+    def induce(self, seeds: np.ndarray, from_end: bool = False) -> np.ndarray:
+        """The wanted suffixes in order. With ``from_end``, the empty suffix is scanned first."""
+        n_seeds = np.bincount(self.text.take(seeds), minlength=self.n_symbols)
+        is_seed = np.append(np.ones(int(from_end), bool), _second_halves(self.n_free, n_seeds))
+        queue = np.full(len(is_seed), -1, np.int64)
+        queue[is_seed] = np.append(len(self.text), seeds) if from_end else seeds
+        heads = bounds_of(self.n_free + n_seeds) + from_end
+
+        at, n_ready = 0, 0
+        while at < len(queue):
+            block = queue[at : at + min(4 * n_ready + 4 * _MIN_BLOCK, _MAX_BLOCK)]
+            gap = int(block.argmin())
+            n_ready = gap if block[gap] < 0 else len(block)
+            if n_ready < _MIN_BLOCK:
+                at = self._scan_singly(queue.data, heads.data, at)
+            else:
+                self._scan_block(queue, heads, block[:n_ready])
+                at += n_ready
+        return queue[~is_seed]
+
+    def _scan_block(self, queue: np.ndarray, heads: np.ndarray, block: np.ndarray) -> None:
+        targets = self.targets.take(block)
+        [moving] = (targets < self.n_symbols).nonzero()
         moving = moving.take(targets.take(moving).argsort(kind="stable"))
         targets = targets.take(moving)
-        firsts, counts = runs(targets)
-        filled = targets.take(firsts)
-        queue[spans(heads[filled], counts)] = block.take(moving) - 1
-        heads[filled] += counts
-        at += n_ready
-    return queue[~is_known]
-
-
-def _scan_singly(
-    queue: memoryview, heads: memoryview, buckets: memoryview, at: int, n_symbols: int
-) -> int:
-    """Go on with a sweep where each suffix waits for the last, as in a run of one symbol."""
-    end = min(at + _SINGLE_STEPS, len(queue))
-    for slot in range(at, end):
-        suffix = queue[slot]
-        bucket = buckets[suffix]
-        if bucket < n_symbols:
-            queue[heads[bucket]] = suffix - 1
-            heads[bucket] += 1
-    return end
+        is_edge = np.ones(len(moving) + 1, bool)
+        np.not_equal(targets[1:], targets[:-1], out=is_edge[1:-1])
+        [edges] = is_edge.nonzero()
+        firsts, ends = edges[:-1], edges[1:]
+        filled = targets.take(firsts).astype(np.int64)
+        shifts = heads.take(filled) - firsts
+        queue[shifts.repeat(ends - firsts) + np.arange(len(moving))] = block.take(moving) - 1
+        heads[filled] = shifts + ends
+
+    def _scan_singly(self, queue: memoryview, heads: memoryview, at: int) -> int:
+        """Go on where each suffix waits for the last, as in a run of one symbol."""
+        end, targets = min(at + _SINGLE_STEPS, len(queue)), self.targets.data
+        for suffix in queue[at:end]:
+            target = targets[suffix]
+            if target < self.n_symbols:
+                queue[heads[target]] = suffix - 1
+                heads[target] += 1
+        return end
 
 
 def _second_halves(n_first: np.ndarray, n_second: np.ndarray) -> np.ndarray:

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradesift.llm.frames import identified
-from tradesift.llm.kernels.arrays import binary_values, flat, owners_of, runs, spans
+from tradesift.llm.kernels.arrays import binary_values, bounds_of, flat, owners_of, runs, spans
 from tradesift.llm.kernels.minimizers import anchored_runs
 from tradesift.llm.kernels.suffix_array import permuted_lcp, suffix_array
 from tradesift.llm.tasks import Batches, Columns, grouped_by, map_batches, whole_groups
@@ -193,36 +193,54 @@ def _cut_stretches(pieces: pa.RecordBatch, min_bytes: int) -> Columns:
 
 
 def _search_shard(stretches: pa.RecordBatch, min_bytes: int) -> Iterator[Columns]:
-    """The spans that repeat in a shard, and the firsts of strings that other shards hold too."""
-    stretches = stretches.sort_by([("doc_id", "ascending"), ("variant", "ascending")])
-    data, bounds = binary_values(stretches["bytes"], np.uint8)
-    lengths = np.diff(bounds)
-    _, per_document = runs(stretches["doc_id"].to_numpy(), stretches["variant"].to_numpy())
-    ages = spans((owners_of(per_document) << 32) + stretches["start"].to_numpy(), lengths)
-    is_string = spans(-lengths, lengths) <= -min_bytes
-    is_dealt = np.repeat(stretches["is_dealt"].to_numpy(False), lengths)
+    """The spans that repeat in a shard, and the firsts of strings that other shards hold too.
 
-    # Suffixes that run on into the next stretch may stand among equal strings, but do no harm.
-    order = suffix_array(data)
-    kinds = np.cumsum(permuted_lcp(data, order).take(order) < min_bytes)
-    kinds, order = (each[is_string.take(order)] for each in (kinds, order))
-    firsts, counts = runs(kinds)
-    ages = ages.take(order)
-    is_later = ages > np.repeat(np.minimum.reduceat(ages, firsts), counts)
-    open_ended = np.flatnonzero(~is_later & is_dealt.take(order))
-    open_ended = open_ended[runs(kinds[open_ended])[0]]
-
-    for chosen, with_bytes in ((order[is_later], False), (order[open_ended], True)):
-        is_chosen = np.zeros(len(data), bool)
-        is_chosen[chosen] = True
-        starts, counts = runs(is_chosen, owners_of(lengths))
+    The shard's text holds equal stretches only once. A string's *age* orders it in the corpus.
+    """
+    stretches = stretches.sort_by([(key, "ascending") for key in ("doc_id", "variant", "start")])
+    _, per_document = runs(stretches["doc_id"].to_numpy(), stretches["variant"].to_numpy())
+    ages = (owners_of(per_document) << 32) + stretches["start"].to_numpy()
+    spelt = stretches["bytes"].dictionary_encode()
+    (data, bounds), spellings = binary_values(spelt.dictionary, np.uint8), spelt.indices.to_numpy()
+    first_ages = ages[np.unique(spellings, return_index=True)[1]]
+    earliest = _earliest_equal(data, np.diff(bounds), first_ages, min_bytes)
+
+    # The strings of all stretches in a row, with a blank after each stretch.
+    widths = stretches["n_bytes"].to_numpy() - min_bytes + 2
+    edges, places = bounds_of(widths), spans(bounds[spellings], widths)
+    ages, earliest = spans(ages, widths), earliest.take(places, mode="clip")
+    is_later, is_open = ages > earliest, np.repeat(stretches["is_dealt"].to_numpy(False), widths)
+    is_later[edges[1:] - 1] = is_open[edges[1:] - 1] = False
+    firsts = np.flatnonzero(is_open & ~is_later)
+    # The repeats of a row are equally old. One of them stands for all in the next round.
+    is_open = np.zeros_like(is_open)
+    is_open[firsts[np.unique(ages[firsts], return_index=True)[1]]] = True
+
+    for is_chosen, with_bytes in ((is_later, False), (is_open, True)):
+        starts, counts = runs(is_chosen)
         starts, sizes = starts[is_chosen[starts]], counts[is_chosen[starts]] + min_bytes - 1
-        owners = np.searchsorted(bounds, starts, "right") - 1
-        origin = _origin(stretches, owners, starts - bounds[owners])
-        content = _excerpts(data, starts, sizes) if with_bytes else pa.nulls(len(starts))
+        owners = np.searchsorted(edges, starts, "right") - 1
+        origin = _origin(stretches, owners, starts - edges[owners])
+        content = _excerpts(data, places[starts], sizes) if with_bytes else pa.nulls(len(starts))
         yield {**origin, "end": origin["start"] + sizes, "bytes": content}
 
 
+def _earliest_equal(
+    data: np.ndarray, lengths: np.ndarray, first_ages: np.ndarray, min_bytes: int
+) -> np.ndarray:
+    """For the string at each position of a shard's text, the age of the earliest that equals it.
+
+    Suffixes that run on into the next stretch may stand among equal strings, but have no age.
+    """
+    is_string = spans(-lengths, lengths) <= -min_bytes
+    ages = np.where(is_string, spans(first_ages, lengths), np.iinfo(np.int64).max)
+    order = suffix_array(data)
+    firsts = np.flatnonzero(permuted_lcp(data, order).take(order) < min_bytes)
+    least = np.minimum.reduceat(ages.take(order), firsts)
+    ages[order] = np.repeat(least, np.diff(firsts, append=len(data)))
+    return ages
+
+
 def _origin(pieces: pa.RecordBatch, rows: np.ndarray, offsets: np.ndarray) -> Columns:
     """The documents of some pieces, and where in those the given offsets lie."""
     return {
