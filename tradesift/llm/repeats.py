@@ -35,6 +35,7 @@ from tradesift.sources.scratch import stage, staged
 
 # A piece of a document. ``variant`` tells different texts with the same id apart.
 _PIECE = "doc_id bigint, variant bigint, start bigint"
+_STRETCH = f"{_PIECE}, home bigint, is_dealt boolean, n_bytes int, bytes binary"
 _CUT = "spans array<struct<start: bigint, end: bigint>>, kept binary"
 
 _ANCHORS_PER_HOME = 64
@@ -125,9 +126,6 @@ def _search_round(
 ) -> DataFrame:
     """The spans that repeat and, with their ``bytes``, those that have to be searched again."""
     pieces = pieces.withColumn("piece", F.xxhash64("doc_id", "variant", "start"))
-    # About every (min_bytes - gram) / 2 + 1 bytes, the strings of a text change their anchor.
-    home_bytes = _ANCHORS_PER_HOME * ((min_bytes - gram) // 2 + 1)
-    place = F.shiftright("piece", 1) + F.floor(F.col("start") / home_bytes)
 
     def cut(batches: Batches) -> Iterator[Columns]:
         return (_cut_stretches(rows, min_bytes) for rows in batches)
@@ -136,6 +134,20 @@ def _search_round(
         for shard, _ in whole_groups(batches, ["home"], shard_bytes, "n_bytes"):
             yield from _search_shard(shard, min_bytes)
 
+    routed = pieces.join(_routes(pieces, min_bytes, gram, max_copies), "piece")
+    stretches = grouped_by(map_batches(routed, cut, _STRETCH), ["home"])
+    return stage(map_batches(stretches, search, f"{_PIECE}, end bigint, bytes binary"))
+
+
+def _routes(pieces: DataFrame, min_bytes: int, gram: int, max_copies: int) -> DataFrame:
+    """For each piece, its runs of strings whose anchor occurs again, with their homes."""
+    # About every (min_bytes - gram) / 2 + 1 bytes, the strings of a text change their anchor.
+    home_bytes = _ANCHORS_PER_HOME * ((min_bytes - gram) // 2 + 1)
+    place = F.shiftright("piece", 1) + F.floor(F.col("start") / home_bytes)
+    # Powers of two, so that anchors with nearly the same number of copies are dealt alike.
+    n_homes = F.pow(2, F.ceil(F.log2(F.ceil(F.col("copies") / max_copies)))).cast("bigint")
+    home = F.xxhash64("home", F.pmod(F.xxhash64(place), n_homes))
+    route = F.struct("start", "strings", home.alias("home"), (n_homes > 1).alias("is_dealt"))
     with (
         staged(_anchors(pieces, min_bytes, gram)) as anchors,
         staged(
@@ -144,19 +156,11 @@ def _search_round(
             .where(F.col("copies") > 1)
         ) as repeated,
     ):
-        # Powers of two, so that anchors with nearly the same number of copies are dealt alike.
-        n_homes = F.pow(2, F.ceil(F.log2(F.ceil(F.col("copies") / max_copies)))).cast("bigint")
-        home = F.xxhash64("home", F.pmod(F.xxhash64(place), n_homes))
-        route = F.struct("start", "strings", home.alias("home"), (n_homes > 1).alias("is_dealt"))
-        routes = (
+        return stage(
             salted_join(anchors, repeated, ["anchor"], frequency="copies", spread_by="piece")
             .groupBy("piece")
             .agg(F.sort_array(F.collect_set(route)).alias("routes"))
         )
-        schema = f"{_PIECE}, home bigint, is_dealt boolean, n_bytes int, bytes binary"
-        stretches = map_batches(pieces.join(routes, "piece"), cut, schema)
-        schema = f"{_PIECE}, end bigint, bytes binary"
-        return stage(map_batches(grouped_by(stretches, ["home"]), search, schema))
 
 
 def _anchors(pieces: DataFrame, min_bytes: int, gram: int) -> DataFrame:
