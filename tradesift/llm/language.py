@@ -18,7 +18,7 @@ from tradesift.llm.frames import sample_per_class
 from tradesift.llm.kernels.arrays import bounds_of, nested, owners_of, runs, scramble, spans
 from tradesift.llm.kernels.viterbi import best_labels
 from tradesift.llm.kernels.words import N_SCRIPTS, Alphabet, Words, split_words, unicode_alphabet
-from tradesift.llm.tasks import Batches, Columns, map_batches, map_texts, text_chunks
+from tradesift.llm.tasks import CHUNK_BYTES, Batches, Columns, map_batches, map_texts, text_chunks
 
 UNDETERMINED = "und"
 
@@ -35,8 +35,7 @@ _SMOOTHING = 0.01
 _MAX_WORD_EVIDENCE = 6.0
 
 # Bytes of text times languages that are worked on at once.
-_WORK_AT_ONCE = 2**25
-_MAX_CHUNK_BYTES = 2**21
+_WORK_AT_ONCE = 2**24
 
 
 @dataclass(frozen=True)
@@ -96,7 +95,7 @@ class LanguageModel:
         the score.
         """
         labeller = _Labeller(**vars(self), alphabet=unicode_alphabet(), penalty=switch_penalty)
-        chunk_bytes = min(_MAX_CHUNK_BYTES, _WORK_AT_ONCE // (len(self.languages) + 1))
+        chunk_bytes = min(CHUNK_BYTES, _WORK_AT_ONCE // (len(self.languages) + 1))
         return map_texts(text, labeller.label_texts, _RESULT, chunk_bytes)
 
 

@@ -45,7 +45,7 @@ def remove_repeats(
     documents: DataFrame,
     min_bytes: int = 100,
     anchor_bytes: int = 32,
-    shard_bytes: int = 2**20,
+    shard_bytes: int = 2**19,
     max_copies: int = 256,
 ) -> DataFrame:
     """``doc_id``, ``n_bytes``, the removed ``spans`` and the ``kept`` bytes of each document.
@@ -72,7 +72,7 @@ def without_repeats(
     documents: DataFrame,
     min_bytes: int = 100,
     anchor_bytes: int = 32,
-    shard_bytes: int = 2**20,
+    shard_bytes: int = 2**19,
     max_copies: int = 256,
 ) -> DataFrame:
     """The documents, all columns, with their ``text`` cut as ``remove_repeats`` says.
@@ -256,7 +256,7 @@ def _origin(pieces: pa.RecordBatch, rows: np.ndarray, offsets: np.ndarray) -> Co
 
 def _excerpts(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
     bounds = zip(starts.tolist(), (starts + lengths).tolist())
-    return pa.array([data.data[start:end] for start, end in bounds], pa.binary())
+    return pa.array([data[start:end].tobytes() for start, end in bounds], pa.binary())
 
 
 def _cut_out(whole_characters: bool) -> Column:

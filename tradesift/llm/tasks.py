@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
@@ -22,17 +22,22 @@ CHUNK_BYTES = 2**20
 # What a text counts for besides its bytes, which bounds the rows of a chunk of short texts.
 _ROW_BYTES = 512
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * 2**20
+
 
 def map_batches(
     frame: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields columns by name, which are cast to the schema."""
+    _bound_batches(frame.sparkSession)
     struct = DataType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
     def run(batches: Batches) -> Batches:
         for columns in function(batch for batch in batches if len(batch)):
             yield from pa.table(columns).select(struct.names).cast(arrow_schema).to_batches()
+        pa.default_memory_pool().release_unused()
 
     return frame.mapInArrow(run, struct)
 
@@ -44,6 +49,7 @@ def map_texts(
     chunk_bytes: int = CHUNK_BYTES,
 ) -> Column:
     """A column with one value per text, from a function of UTF-8 texts. Null is an empty text."""
+    _bound_batches(SparkSession.active())
     result_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(result_type)
 
@@ -93,3 +99,12 @@ def whole_groups(
 def grouped_by(frame: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
     """Shuffle and sort rows as ``whole_groups`` needs them."""
     return frame.repartition(*keys).sortWithinPartitions(*keys, *order)
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Unless the session has its own limit, keep Arrow batches small.
+
+    A batch is held several times over, all outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
