@@ -10,8 +10,9 @@ measures" (2011). Every vector keeps a short list of the nearest ones found so f
    low, fresh trees are mixed in. The rounds end when it is high and they find next to nothing new.
 4. The list entries at or above the threshold are the links.
 
-A vector with more links than the longest list holds is *crowded*. The links among the crowded
-vectors of a component are counted exactly, tile by tile, and are never stored as pairs.
+A vector is *crowded* if it has more links than the longest list holds, or is linked with one that
+has. The links among the crowded vectors of a component are counted exactly, tile by tile, and are
+never stored as pairs.
 """
 
 import logging
@@ -100,10 +101,13 @@ def near_duplicate_vectors(
     lists = NeighbourLists(threshold, descent.neighbours, descent.max_neighbours)
     graph, recall = _descend(nodes, lists, descent)
 
-    linked = nodes.join(graph.where(F.col("n_links") > 0), "id")
-    linked = stage(linked.withColumn("is_crowded", F.col("n_links") >= lists.max_size))
+    linked = stage(nodes.join(graph.where(F.col("n_links") > 0), "id"))
     links = stage(_links(linked, threshold))
-    members = stage(linked.join(smallest_reachable(links).withColumnRenamed("node", "id"), "id"))
+    members = stage(
+        linked.join(smallest_reachable(links).withColumnRenamed("node", "id"), "id")
+        .join(_crowded(linked, links, lists), "id", "left")
+        .fillna({"is_crowded": False})
+    )
     found = stage(
         nodes.join(members.select("id", "smallest"), "id", "left")
         .join(_count_links(members, links, threshold), "id", "left")
@@ -262,6 +266,13 @@ def _links(linked: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def _crowded(linked: DataFrame, links: DataFrame, lists: NeighbourLists) -> DataFrame:
+    """The ids at both ends of the links of the vectors whose lists are full of them."""
+    full = linked.where(F.col("n_links") >= lists.max_size).select(F.col("id").alias("other"))
+    ends = links.join(full, "other", "semi").select(F.explode(F.array("node", "other")).alias("id"))
+    return ends.distinct().withColumn("is_crowded", F.lit(True))
+
+
 def _count_links(members: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
     """``n_others`` for each linked ``id``: the copies of all other vectors it is linked with."""
     ends = members.select("id", "copies", "is_crowded")
