@@ -3,12 +3,13 @@
 import math
 import random
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import stored_rows, table
 from tests.support import assert_same_rows
-from tradesift.llm.jobs import best_inner_products
+from tradesift.llm.jobs import BEST_INNER_PRODUCTS_SQL, best_inner_products
 from tradesift.llm.search import quantize, top_k_search
 
 VECTORS = "vec_id bigint, vector array<bigint>"
@@ -29,7 +30,11 @@ def test_the_job_equals_scoring_every_pair(spark, medium_data):
     rows = stored_rows(medium_data, "embeddings")
     vectors = {row["vec_id"]: [math.floor(256 * x) for x in row["embedding"]] for row in rows}
     expected = search_by_hand(vectors, [key for key in vectors if key % 50 == 0], 5)
-    assert_same_rows(best_inner_products(spark, medium_data).collect(), expected)
+    found = best_inner_products(spark, medium_data).collect()
+    assert_same_rows(found, expected)
+    connection = duckdb.connect()
+    connection.read_parquet(f"{medium_data}/embeddings.parquet").create_view("embeddings")
+    assert_same_rows(found, connection.execute(BEST_INNER_PRODUCTS_SQL).fetchall())
 
 
 @pytest.mark.parametrize("n_slices, block_queries", [(1, 100), (3, 25), (7, 100)])

@@ -20,6 +20,24 @@ from tradesift.sources.inputs import spread
 # What a stored document takes besides its text: its id.
 _ID_BYTES = 8
 
+# What ``best_inner_products`` returns for vectors of one length, as DuckDB SQL for cross-checks.
+BEST_INNER_PRODUCTS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT q.vec_id AS query_id, v.vec_id, list_inner_product(q.vector, v.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors v ON q.vec_id <> v.vec_id
+    WHERE q.vec_id % 50 = 0
+)
+SELECT query_id,
+    (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+    vec_id, score
+FROM scores
+QUALIFY rank <= 5
+"""
+
 
 def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint, in hexadecimal, and the first document of its group."""
