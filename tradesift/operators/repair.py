@@ -156,7 +156,7 @@ def _single_records(splittings: DataFrame, known: _KnownValues) -> DataFrame:
     """The readings of each line as one record."""
     n_fields = F.size("fields")
 
-    def reading(mend: str | None, fields: Column, rank: int = 1) -> Column:
+    def reading(mend: str | None, fields: Column, rank: Column | int = 1) -> Column:
         name = F.lit(mend).cast("string").alias("mend")
         return F.struct(name, F.lit(rank).alias("rank"), fields.alias("fields"))
 
@@ -167,10 +167,12 @@ def _single_records(splittings: DataFrame, known: _KnownValues) -> DataFrame:
             lambda cut: reading("lost_separator", _splice(position, 1, _halves(text, cut))),
         )
 
+    def without_blank(at: Column) -> Column:
+        rank = F.when(F.get("fields", at) == "", 1).otherwise(3)
+        return reading("stray_separator", _splice(at, 1, F.array()), rank)
+
     blanks = F.filter(F.lit(list(range(1, WIDTH))), lambda at: trim(F.get("fields", at)) == "")
-    undoubled = F.transform(
-        blanks, lambda at: reading("stray_separator", _splice(at, 1, F.array()))
-    )
+    undoubled = F.transform(blanks, without_blank)
     shortened = reading("surplus_field", F.slice("fields", 1, WIDTH))
     n_joined = n_fields - WIDTH + 1
     commodity = F.array(F.array_join(F.slice("fields", _COMMODITY + 1, n_joined), SEPARATOR))
