@@ -10,7 +10,7 @@ over the tasks, and a row's score is the sum of its entries in the m lists.
    without such an entry cannot reach the cutoff.
 3. For the rows with an entry, the missing entries are looked up, and the k best are ranked.
 
-The searched rows are scanned where they lie and never shuffled.
+Once surplus copies are dropped, the searched rows are scanned where they lie.
 """
 
 from collections.abc import Iterator
