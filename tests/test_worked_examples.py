@@ -4,9 +4,10 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import data_folder, delivered, records, rows_of
+from tests.support import data_folder, delivered, records, rows_of, written_lines
 from tradesift.catalog import all_jobs
 from tradesift.plans.cleaning import curate_deliveries
+from tradesift.plans.workflows import all_reports_from_table
 from tradesift.sources.inputs import read_records
 
 LINES = [
@@ -59,6 +60,22 @@ EXPECTED = {
     "reconcile_report_totals": ("n_year n_category n_country n_priced agree", [(2, 2, 1, 1, True)]),
     "stream_price_extremes": ("year extreme price", [(2016, "max", 1.5), (2016, "min", 1.5)]),
     "stream_amount_range": ("year country max_amount", [(1899, "Peru", 1), (2016, "Brazil", 2e7)]),
+    "stream_avg_price_by_year": ("*", [(2016, 1, 1.5, 1, 1.5)]),
+    "profile_fields": (
+        "field_name n_values n_invalid n_distinct max_length",
+        [
+            ("amount", 3, 1, 3, 6),
+            ("category", 3, 0, 3, 8),
+            ("commodity", 3, 0, 3, 5),
+            ("commodity_code", 3, 0, 3, 4),
+            ("country", 3, 0, 3, 9),
+            ("flow", 3, 0, 2, 6),
+            ("price", 3, 1, 3, 5),
+            ("unit", 3, 0, 2, 4),
+            ("weight", 3, 2, 3, 6),
+            ("year", 3, 2, 3, 4),
+        ],
+    ),
     "filter_country": ("record_id", [(1,), (2,), (3,)]),
     "filter_flow": ("record_id", [(1,), (3,)]),
     "filter_year": ("record_id", [(1,), (3,)]),
@@ -67,6 +84,49 @@ EXPECTED = {
 }
 ALIASES = [("brasil", "Brazil"), ("brazil", "Brazil")]
 
+ARCHIVE = [f"Peru;2016;01;Eel;Export;{price};1.0;Kg;1.0;fish" for price in ("-1", "-1.0", "8.0")]
+TRADES = records(
+    {"price": 10.0, "year": 2015},
+    {"price": 10.0, "amount": -1.0, "unit": "ITEMS"},
+    {"price": 30.0, "commodity_code": "02", "commodity": "HORSES", "category": "meat"},
+    {"price": 40.0, "country": "Peru", "commodity_code": "03", "commodity": "Eel", "unit": None},
+    {"price": 999.0, "commodity_code": "TOTAL"},
+    {"price": None, "commodity": "Ponies"},
+)
+EXPECTED_ANALYSES = {
+    "preview_files": ("line_number", [(1,), (2,), (3,), (4,), (5,)]),
+    "fill_value_bias": ("*", [("Peru", 2016, 6, 2, 2, 3.5)]),
+    "conflicting_records": ("*", [("Brazil", 2016, "010111", "Export", 2, 2, 10, 10)]),
+    "commodity_catalog": (
+        "commodity n_wordings first_year n_records",
+        [("Eel", 1, 2016, 1), ("HORSES", 1, 2016, 1), ("Horses", 2, 2015, 3)],
+    ),
+    "commodity_families": ("*", [("010111", "010111", 2), ("02", "010111", 2), ("03", "03", 1)]),
+    "count_cube": ("n", [(1,)] * 8 + [(4,)] * 2 + [(5,)] * 4 + [(6,)] * 2),
+    "avg_price_all_countries": (
+        "country year avg_price growth",
+        [("Brazil", 2015, 10, None), ("Brazil", 2016, 20, 2), ("Peru", 2016, 40, None)],
+    ),
+    "median_price_by_year": ("*", [(2015, 1, 10, 10, 10), (2016, 2, 15, 20, 25)]),
+    "price_extremes_all_countries": (
+        "extreme record_id",
+        [("max", 1), ("max", 3), ("max", 4), ("min", 1), ("min", 2), ("min", 4)],
+    ),
+    "amount_range_by_unit": (
+        "*",
+        [(2015, "Brazil", "items", 1, 4, 4, 4), (2016, "Brazil", "items", 3, -1, 4, 7)],
+    ),
+    "export_market_shares": (
+        "year category country market_share specialisation",
+        [
+            (2015, "01_live", "Brazil", 1, 1),
+            (2016, "01_live", "Brazil", 0.2, 0.4),
+            (2016, "01_live", "Peru", 0.8, 1.6),
+            (2016, "meat", "Brazil", 1, 2),
+        ],
+    ),
+}
+
 
 @pytest.fixture(scope="module")
 def source(tmp_path_factory):
@@ -84,6 +144,19 @@ def test_a_job_gives_the_rows_worked_out_by_hand(spark, source, name):
     assert rows_of(all_jobs()[name](spark, source).select(columns.split())) == rows
 
 
+@pytest.mark.parametrize("name", EXPECTED_ANALYSES)
+def test_an_analysis_gives_the_rows_worked_out_by_hand(spark, tmp_path, name):
+    data = data_folder(tmp_path, trade_records=TRADES, archive_lines=delivered({"a": ARCHIVE * 2}))
+    columns, rows = EXPECTED_ANALYSES[name]
+    assert rows_of(all_jobs()[name](spark, data).select(columns.split())) == rows
+
+
+def test_a_line_break_in_a_key_does_not_split_a_report_line(spark, tmp_path, output):
+    data = data_folder(tmp_path / "data", trade_records=records({"category": "live\r\nfish"}))
+    all_reports_from_table(spark, data, output)
+    assert written_lines(f"{output}/count_by_category") == ["live  fish\t1"]
+
+
 def test_curation_accounts_for_every_line(spark, tmp_path, output):
     good = {
         "Brasil;2016;01;Eel;EXPORT;5;;Kg;1;fish": ("published", 1),
