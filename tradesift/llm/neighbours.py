@@ -11,7 +11,7 @@ measures" (2011). Every vector keeps a short list of the nearest ones found so f
 4. The list entries at or above the threshold are the links.
 
 A vector is *crowded* if it has more links than the longest list holds, or is linked with one that
-has. The links among the crowded vectors of a component are counted exactly, tile by tile, and are
+has. The links among the crowded vectors of a component are counted exactly, by ``crowds``, and are
 never stored as pairs.
 """
 
@@ -25,11 +25,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tradesift.llm.crowds import count_in_crowds
 from tradesift.llm.frames import is_sound_vector, one_row_per_id, smallest_reachable, with_position
-from tradesift.llm.kernels.arrays import bounds_of, nested
+from tradesift.llm.kernels.arrays import nested
 from tradesift.llm.kernels.neighbour_lists import NeighbourLists, unit_vectors
 from tradesift.llm.tasks import Batches, Columns, grouped_by, map_batches, whole_groups
-from tradesift.operators.lookup import Lookup, salted_join
+from tradesift.operators.lookup import salted_join
 from tradesift.operators.ranking import top_rows
 from tradesift.sources.scratch import stage
 
@@ -44,7 +45,6 @@ _TIE_BITS = 16
 # The lists have settled when a round finds at most this many links per list that can still grow.
 _SETTLED = 0.001
 
-_STRIP_ROWS = 512
 _ROWS_AT_ONCE = 2**13
 _AUDITED_AT_ONCE = 512
 
@@ -282,29 +282,7 @@ def _count_links(members: DataFrame, links: DataFrame, threshold: float) -> Data
         .where(~(F.col("is_crowded") & F.col("other_is_crowded")))
         .select("id", "n")
     )
-    crowded = members.where("is_crowded").select("id", "smallest", "copies", "vector")
-    counts = listed.unionByName(_count_crowded(crowded, threshold))
+    crowd = F.col("smallest").alias("crowd")
+    crowded = members.where("is_crowded").select("id", crowd, "copies", "vector")
+    counts = listed.unionByName(count_in_crowds(crowded, threshold))
     return counts.groupBy("id").agg(F.sum("n").alias("n_others"))
-
-
-def _count_crowded(crowded: DataFrame, threshold: float) -> DataFrame:
-    """Partial link counts among crowded vectors. A tile is one strip of them against another."""
-    n_strips = F.ceil(F.count("*") / _STRIP_ROWS).alias("strips")
-    strips = Lookup(crowded.groupBy("smallest").agg(n_strips), ["smallest"])
-    tiles = (
-        strips.join(crowded)
-        .withColumn("strip", F.pmod(F.xxhash64("id"), "strips"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("strips") - 1)))
-        .withColumns({"low": F.least("strip", "partner"), "high": F.greatest("strip", "partner")})
-    )
-    keys = ["smallest", "low", "high"]
-
-    def count(batches: Batches) -> Iterator[Columns]:
-        for rows, sizes in whole_groups(batches, keys, _ROWS_AT_ONCE):
-            for tile in map(rows.slice, bounds_of(sizes), sizes):
-                vectors, copies = unit_vectors(tile["vector"]), tile["copies"].to_numpy()
-                faces = tile["partner"].to_numpy()[:, None] == tile["strip"].to_numpy()
-                np.fill_diagonal(faces, False)
-                yield {"id": tile["id"], "n": (faces & (vectors @ vectors.T >= threshold)) @ copies}
-
-    return map_batches(grouped_by(tiles, keys), count, "id bigint, n bigint")
