@@ -4,6 +4,7 @@ import math
 import random
 
 import duckdb
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,6 +49,23 @@ def test_ties_copies_and_negative_scores(spark, n_slices, block_queries):
     assert_same_rows(found.collect(), search_by_hand(vectors, range(-14, 300, 7), 4))
 
 
+@pytest.mark.parametrize("scale", [1, 2**10, 2**22], ids=["floats", "doubles", "integers"])
+def test_a_crowd_of_near_copies_over_many_tiles(spark, scale):
+    draw = np.random.default_rng(scale)
+    vectors = draw.integers(-100, 100, (3000, 8))
+    vectors[::3] = vectors[0] + vectors[::3] // 30
+    vectors = vectors * scale + draw.integers(0, 2, vectors.shape)
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, scores.min() - 1)
+    expected = [
+        (query, rank, key, int(scores[query, key]))
+        for query, keys in enumerate(np.argsort(-scores, kind="stable")[:, :5].tolist())
+        for rank, key in enumerate(keys, 1)
+    ]
+    rows = table(spark, enumerate(vectors.tolist()), VECTORS)
+    assert sorted(map(tuple, top_k_search(rows, rows).collect())) == expected
+
+
 def test_odd_rows_and_scores_beyond_the_precision_of_doubles(spark):
     vectors = {1: [2**30 + 1, 3], 2: [2**30 + 1, 1], 3: [2**30 + 1, 2]}
     unusable = [(4, None), (5, [1, None]), (6, [2**40, 0]), (None, [9, 9])]

@@ -7,8 +7,9 @@ over the tasks, and a row's score is the sum of its entries in the m lists.
 1. The tasks nominate the heads of their lists. The k-th best score among the nominees is a safe
    cutoff. Partial scores can be negative, so nominees are scored in full for this.
 2. The cutoff is broadcast, and the lists give up the entries that reach an m-th of it. A row
-   without such an entry cannot reach the cutoff.
-3. For the rows with an entry, the missing entries are looked up, and the k best are ranked.
+   without such an entry cannot reach the cutoff. Nor can one whose score in some list is so low
+   that the heads of the other lists do not make up for it.
+3. For the rows that remain, the missing entries are looked up, and the k best are ranked.
 
 Once surplus copies are dropped, the searched rows are scanned where they lie.
 """
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from tradesift.llm.frames import is_sound_vector, one_row_per_id, with_position
 from tradesift.llm.kernels.arrays import flat, matrix, nested, owners_of
 from tradesift.llm.tasks import Batches, Columns, map_batches
+from tradesift.operators.ingest import compute_once
 from tradesift.operators.ranking import top_rows
 from tradesift.sources.scratch import scratch_path, stage, staged
 
@@ -35,9 +37,12 @@ _ENTRIES = (
 )
 _RESULT = "query_id bigint, rank int, vec_id bigint, score bigint"
 
-# Scores of vectors within this squared length fit 64 bits, and smaller sums are exact as doubles.
+# Scores of vectors within this squared length fit 64 bits, and smaller sums are exact as floats.
 _MAX_SQUARED_LENGTH = 2.0**62
-_EXACT_DOUBLES = 2.0**52
+_EXACT_UP_TO = {np.float32: 2.0**23, np.float64: 2.0**52}
+
+# Far more than the relative error of a sum of doubles.
+_ROUNDING = 1e-12
 
 _NO_SCORE = np.iinfo(np.int64).min
 _SCORES_AT_ONCE = 2**21
@@ -67,7 +72,9 @@ def top_k_search(
         raise ValueError("k and block_queries must be positive, and n_slices from 1 to 63")
     spark = rows.sparkSession
     path = scratch_path(spark)
-    searched = top_rows(_usable(rows), ["vector"], ["vec_id"], k + 1, "copy").drop("copy")
+    # With the hash in front, sorting hardly ever has to compare whole vectors.
+    searched = top_rows(_usable(rows), ["hash", "vector"], ["vec_id"], k + 1, "copy")
+    searched = searched.select("vec_id", "vector")
     with staged(searched) as searched, staged(_usable(queries)) as asked:
         n_queries = asked.count()
         if n_queries == 0:
@@ -80,17 +87,19 @@ def top_k_search(
 
 
 def _usable(table: DataFrame) -> DataFrame:
-    vector = F.col("vector").cast("array<bigint>")
-    squared_length = F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    usable = table.where(squared_length < _MAX_SQUARED_LENGTH)
-    return one_row_per_id(usable, "vec_id", F.xxhash64(vector), vector.alias("vector"))
+    """``vec_id``, ``vector`` and its ``hash`` for the rows that take part."""
+    given = table.select("vec_id", F.col("vector").cast("array<bigint>"))
+    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    usable = compute_once(given, "vector").where(squares < _MAX_SQUARED_LENGTH)
+    hashed = F.xxhash64("vector")
+    return one_row_per_id(usable, "vec_id", hashed, "vector", hashed.alias("hash"))
 
 
 def _search_block(queries: pa.Table, rows: DataFrame, k: int, n_slices: int, path: str) -> None:
     """Run the three phases for one block of queries, and add their results to a table."""
     context = rows.sparkSession.sparkContext
-    ids = queries["vec_id"].to_numpy()
-    lists = _ScoreLists(context.broadcast((ids, matrix(queries["vector"]))), n_slices, k)
+    ids, vectors = queries["vec_id"].to_numpy(), matrix(queries["vector"])
+    lists = _ScoreLists(context.broadcast((ids, vectors)), _longest(vectors), n_slices, k)
 
     def ranked(scores: DataFrame) -> DataFrame:
         return top_rows(scores, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
@@ -112,46 +121,54 @@ class _ScoreLists:
     """What a task does in each phase with its part of the lists of one block of queries."""
 
     queries: Broadcast
+    longest_query: float
     n_slices: int
     k: int
 
     def heads(self, batches: Batches) -> Iterator[Columns]:
-        """Phase 1: the best k of the rows that head one of a query's lists here."""
+        """Phase 1: the best k of the rows that head one of a query's lists in some tile here."""
         query_ids, _ = self.queries.value
-        best_ids = best = np.empty((len(query_ids), 0), np.int64)
+        best = np.full((len(query_ids), self.k), _NO_SCORE)
+        best_ids = np.zeros_like(best)
         for rows in self._tiles(batches):
             ids, partial = rows["vec_id"].to_numpy(), self._partial_scores(rows)
-            depth = min(self.k + 1, len(ids))
-            heads = np.sort(np.hstack([each.argpartition(-depth)[:, -depth:] for each in partial]))
-            scores = sum(np.take_along_axis(each, heads, 1) for each in partial)
+            # Once every query has k nominees, the very head of a list is enough to improve on them.
+            heads = _heads(partial, self.k + 1 if best.min() == _NO_SCORE else 1)
+            scores = sum(np.take_along_axis(each, heads, 1).astype(np.int64) for each in partial)
             is_repeated = np.diff(heads, prepend=-1) == 0
             scores[is_repeated | (ids[heads] == query_ids[:, None])] = _NO_SCORE
 
-            best_ids, best = np.hstack([best_ids, ids[heads]]), np.hstack([best, scores])
-            kept = best.argsort()[:, -self.k :]
-            best_ids, best = (np.take_along_axis(each, kept, 1) for each in (best_ids, best))
+            improved = np.flatnonzero((scores > best[:, :1]).any(axis=1))
+            nominees = np.hstack([best_ids[improved], ids[heads[improved]]])
+            scores = np.hstack([best[improved], scores[improved]])
+            kept = scores.argsort()[:, -self.k :]
+            best_ids[improved] = np.take_along_axis(nominees, kept, 1)
+            best[improved] = np.take_along_axis(scores, kept, 1)
         found = np.nonzero(best != _NO_SCORE)
         yield {"query_id": query_ids[found[0]], "vec_id": best_ids[found], "score": best[found]}
 
     def entries(self, batches: Batches, cutoffs: np.ndarray) -> Iterator[Columns]:
-        """Phase 2: for each row, the queries for which a list reaches the uniform threshold.
+        """Phase 2: for each row, the queries for which it has an entry and may reach the cutoff.
 
-        ``reported`` has a bit for each such list, and ``known`` is the sum of their entries.
+        ``reported`` has a bit for each list that reaches the uniform threshold, and ``known`` is
+        the sum of their entries.
         """
         shares = cutoffs // self.n_slices + (cutoffs % self.n_slices > 0)
         thresholds = np.where(cutoffs == _NO_SCORE, _NO_SCORE, shares)
         for rows in self._tiles(batches):
             partial = self._partial_scores(rows)
-            reaches = partial >= thresholds[:, None]
-            at, queries = np.nonzero(reaches.any(axis=0).T)
-            reaches = reaches[:, queries, at]
-            listed, counts = np.unique(at, return_counts=True)
+            queries, at = np.divmod(np.flatnonzero(_may_reach(partial, cutoffs)), len(rows))
+            values = partial[:, queries, at].astype(np.int64)
+            reaches = values >= thresholds[queries]
+            kept = np.flatnonzero(reaches.any(axis=0))
+            kept = kept[np.argsort(at[kept])]
+            listed, counts = np.unique(at[kept], return_counts=True)
             yield {
                 "vec_id": rows["vec_id"].take(listed),
                 "vector": rows["vector"].take(listed),
-                "queries": nested(queries, counts),
-                "reported": nested((1 << np.arange(self.n_slices)) @ reaches, counts),
-                "known": nested((partial[:, queries, at] * reaches).sum(axis=0), counts),
+                "queries": nested(queries[kept], counts),
+                "reported": nested((1 << np.arange(self.n_slices)) @ reaches[:, kept], counts),
+                "known": nested((values[:, kept] * reaches[:, kept]).sum(axis=0), counts),
             }
 
     def resolve(self, batches: Batches, cutoffs: np.ndarray) -> Iterator[Columns]:
@@ -161,7 +178,8 @@ class _ScoreLists:
         for rows in self._tiles(batches):
             (asking, counts), (reported, _), (known, _) = map(flat, rows.columns[2:])
             asking, at, scores = asking.to_numpy(), owners_of(counts), known.to_numpy().copy()
-            for bit, (left, right) in enumerate(self._slices(rows)):
+            vectors = matrix(rows["vector"], queries.shape[1])
+            for bit, (left, right) in enumerate(self._slices(vectors)):
                 lacking = np.flatnonzero(reported.to_numpy() >> bit & 1 == 0)
                 for first in range(0, len(lacking), step):
                     pairs = lacking[first : first + step]
@@ -174,20 +192,42 @@ class _ScoreLists:
         step = max(1, _SCORES_AT_ONCE // (len(self.queries.value[0]) * self.n_slices))
         return (rows.slice(at, step) for rows in batches for at in range(0, len(rows), step))
 
-    def _slices(self, rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The queries and the rows, cut to each slice of the dimensions."""
+    def _slices(self, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The queries and the vectors, cut to each slice of the dimensions."""
         _, queries = self.queries.value
-        vectors = matrix(rows["vector"], queries.shape[1])
         return zip(*[np.array_split(each, self.n_slices, axis=1) for each in (queries, vectors)])
 
     def _partial_scores(self, rows: pa.RecordBatch) -> np.ndarray:
-        """The lists, indexed by slice, query and row."""
-        return np.stack([_products(left, right) for left, right in self._slices(rows)])
+        """The lists, indexed by slice, query and row, in the fastest type that is exact."""
+        _, queries = self.queries.value
+        vectors = matrix(rows["vector"], queries.shape[1])
+        greatest = self.longest_query * _longest(vectors)
+        kind = next((kind for kind, limit in _EXACT_UP_TO.items() if greatest < limit), np.int64)
+        partial = np.empty((self.n_slices, len(queries), len(vectors)), kind)
+        for scores, (left, right) in zip(partial, self._slices(vectors)):
+            np.matmul(left.astype(kind), right.astype(kind).T, out=scores)
+        return partial
+
+
+def _heads(partial: np.ndarray, depth: int) -> np.ndarray:
+    """For each query, in ascending order, the rows that are among the first of one of its lists."""
+    if depth == 1:
+        return np.sort(partial.argmax(axis=2).T)
+    depth = min(depth, partial.shape[2])
+    return np.sort(np.hstack([each.argpartition(-depth)[:, -depth:] for each in partial]))
+
+
+def _may_reach(partial: np.ndarray, cutoffs: np.ndarray) -> np.ndarray:
+    """By query and row, whether each partial score reaches the cutoff with the other lists' heads.
+
+    This spares phase 3 the crowds of similar rows, which pass the uniform threshold all together.
+    """
+    heads = partial.max(axis=2).astype(np.float64)
+    needed = cutoffs - (heads.sum(axis=0) - heads)
+    needed -= _ROUNDING * (np.abs(needed) + np.abs(heads).sum(axis=0))
+    needed = np.floor(needed).clip(-_MAX_SQUARED_LENGTH, _MAX_SQUARED_LENGTH)
+    return (partial >= needed.astype(partial.dtype)[:, :, None]).all(axis=0)
 
 
-def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """All inner products, exactly. Doubles are much faster, and are used where they are exact."""
-    as_doubles = left.astype(np.float64), right.astype(np.float64)
-    if np.prod([np.linalg.norm(each, axis=1).max() for each in as_doubles]) < _EXACT_DOUBLES:
-        return (as_doubles[0] @ as_doubles[1].T).astype(np.int64)
-    return left @ right.T
+def _longest(vectors: np.ndarray) -> float:
+    return float(np.linalg.norm(vectors.astype(np.float64), axis=1).max())
