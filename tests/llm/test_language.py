@@ -76,6 +76,13 @@ def test_without_training_rows_every_text_is_undetermined(spark):
     assert identified(spark, empty, []) == []
 
 
+def test_the_filter_does_not_empty_a_corpus_that_states_no_language(spark):
+    texts = ["kalo", "12 λόγος", None, "", "12 + 3 😀"]
+    frame = table(spark, enumerate(texts), DOCUMENTS)
+    kept = keep_identified(frame, LanguageModel.fit(frame))
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1]
+
+
 def test_a_sample_has_exactly_the_allowed_rows_of_a_large_class(spark):
     frame = table(spark, [(at, "", "rare" if at < 7 else "usual") for at in range(900)], DOCUMENTS)
     sample, classes = sample_per_class(frame, "lang", "doc_id", 40, 2)

@@ -102,7 +102,13 @@ class LanguageModel:
 def keep_identified(
     documents: DataFrame, model: LanguageModel, min_score: float = 0.3
 ) -> DataFrame:
-    """Keep the rows whose ``text`` is in a learnt language with at least that score."""
+    """Keep the rows whose ``text`` is in a learnt language with at least that score.
+
+    A model that has learnt no language cannot tell what is foreign, so with it only null and
+    letterless texts go.
+    """
+    if not model.languages:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
     found = model.identify("text")
     return documents.where((found["lang"] != UNDETERMINED) & (found["score"] >= min_score))
 
