@@ -25,6 +25,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Drop the texts that are in none of the corpus's languages, null and letterless ones too.
 
     The languages are learnt from the rows that state theirs. A row is judged by its text alone.
+    If there is no row to learn from, every text that has a letter stays.
     """
     model = LanguageModel.fit(docs.where(~is_held_out()))
     return keep_identified(spread(docs, "doc_id"), model)
