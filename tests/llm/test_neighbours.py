@@ -7,6 +7,8 @@ import numpy as np
 from tests.llm.support import smallest_connected, table
 from tests.support import assert_same_rows
 from tradesift.llm.neighbours import Descent, near_duplicate_vectors
+from tradesift.operators.lookup import BROADCAST_SETTING
+from tradesift.session import session_settings
 
 EMBEDDINGS = "vec_id bigint, embedding array<double>, label int"
 
@@ -43,6 +45,20 @@ def test_pairs_chains_copies_and_a_crowd_equal_brute_force(spark):
     assert found.links.where("cosine < 0.98").isEmpty()
 
 
+def test_a_vector_in_every_list_equals_brute_force_with_small_blocks_and_no_broadcast(spark):
+    offsets = np.random.default_rng(3).standard_normal((600, 128))
+    offsets[:, 0] = 0
+    centre = np.eye(1, 128)
+    rays = centre + 0.2 * offsets / np.linalg.norm(offsets, axis=1, keepdims=True)
+    vectors, labels = np.concatenate([rays, centre]), np.zeros(601, int)
+    expected = groups_by_hand(vectors, labels)
+    assert [row[1] for row in expected] == [1] * 600 + [600]
+    with session_settings(spark, {BROADCAST_SETTING: "0"}):
+        frame = frame_of(spark, vectors, labels)
+        found = near_duplicate_vectors(frame, descent=Descent(block_values=2**19))
+        assert_same_rows(found.groups.collect(), expected)
+
+
 def test_the_audit_sees_missed_links_and_the_rounds_find_them(spark):
     draw = np.random.default_rng(2)
     vectors = np.tile(draw.standard_normal((400, 12)), (2, 1))

@@ -23,6 +23,7 @@ from tradesift.llm.kernels.arrays import (
 )
 
 _COSINES_AT_ONCE = 2**20
+_OFFERS_AT_ONCE = 2**19
 
 
 def unit_vectors(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
@@ -41,33 +42,43 @@ class NeighbourLists:
     size: int
     max_size: int
 
-    def propose(self, members: pa.RecordBatch, sizes: np.ndarray) -> Iterator[dict]:
+    def propose(
+        self, members: pa.RecordBatch, chosen: np.ndarray, sizes: np.ndarray
+    ) -> Iterator[dict]:
         """The local join: offer each member of a group those others that beat its ``floor``.
 
-        Members have an ``id`` and a ``vector``. The groups are consecutive and have these
-        ``sizes``.
+        Members have an ``id`` and a ``vector``. The groups are consecutive runs, of these
+        ``sizes``, of the row numbers in ``chosen``.
         """
         ids, floors = members["id"].to_numpy(), members["floor"].to_numpy()
         vectors, starts = unit_vectors(members["vector"]), bounds_of(sizes)[:-1]
         for size in np.unique(sizes[sizes > 1]):
-            groups = starts[sizes == size, None] + np.arange(size)
+            groups = chosen[starts[sizes == size, None] + np.arange(size)]
             step = max(1, _COSINES_AT_ONCE // size**2)
             for at in range(0, len(groups), step):
                 rows = groups[at : at + step]
                 yield self._offers(ids[rows], floors[rows], vectors[rows])
 
+    def join_neighbourhoods(self, rows: pa.RecordBatch) -> Iterator[dict]:
+        """The local join of each row's ``members``, which are ids of the rows.
+
+        Neighbourhoods overlap, so their offers are pooled to drop the repeats.
+        """
+        ids, firsts = np.unique(rows["id"].to_numpy(), return_index=True)
+        members, sizes = flat(rows["members"])
+        held, n_held = [], 0
+        for offers in self.propose(rows, firsts[np.searchsorted(ids, members.to_numpy())], sizes):
+            held.append(pa.record_batch(offers))
+            n_held += len(offers["cosines"].values)
+            if n_held >= _OFFERS_AT_ONCE:
+                yield _pooled(held)
+                held, n_held = [], 0
+        if n_held:
+            yield _pooled(held)
+
     def merge(self, offers: pa.RecordBatch, sizes: np.ndarray) -> dict:
         """The best list for each ``id`` from all its offers, which are consecutive rows."""
-        ids = offers["id"].to_numpy()[bounds_of(sizes)[:-1]]
-        (others, counts), (cosines, _) = flat(offers["neighbours"]), flat(offers["cosines"])
-        nodes, others, cosines = (
-            np.repeat(owners_of(sizes), counts),
-            others.to_numpy(),
-            cosines.to_numpy(),
-        )
-        order = np.lexsort([others, nodes])
-        order = order[runs(nodes[order], others[order])[0]]
-        nodes, others, cosines = nodes[order], others[order], cosines[order]
+        ids, nodes, others, cosines = _distinct(offers, sizes)
         merits = self._merits(ids[nodes], others, cosines)
 
         offered = np.bincount(nodes, minlength=len(ids))
@@ -107,3 +118,21 @@ class NeighbourLists:
     def _merits(self, left: np.ndarray, right: np.ndarray, cosines: np.ndarray) -> np.ndarray:
         draws = scramble(scramble(left.view(np.uint64)) + scramble(right.view(np.uint64)))
         return np.where(cosines >= self.threshold, 2 + draws / 2.0**64, cosines)
+
+
+def _pooled(batches: list[pa.RecordBatch]) -> dict:
+    """The same offers without repeats, in one row for each ``id``."""
+    offers = pa.concat_batches(batches).sort_by("id")
+    ids, nodes, others, cosines = _distinct(offers, runs(offers["id"].to_numpy())[1])
+    counts = np.bincount(nodes, minlength=len(ids))
+    return {"id": ids, "neighbours": nested(others, counts), "cosines": nested(cosines, counts)}
+
+
+def _distinct(offers: pa.RecordBatch, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The ids of consecutive runs of offers, then the run, neighbour and cosine of each entry."""
+    ids = offers["id"].to_numpy()[bounds_of(sizes)[:-1]]
+    (others, counts), (cosines, _) = flat(offers["neighbours"]), flat(offers["cosines"])
+    nodes, others = np.repeat(owners_of(sizes), counts), others.to_numpy()
+    order = np.lexsort([others, nodes])
+    order = order[runs(nodes[order], others[order])[0]]
+    return ids, nodes[order], others[order], cosines.to_numpy()[order]

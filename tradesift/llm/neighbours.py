@@ -5,7 +5,8 @@ measures" (2011). Every vector keeps a short list of the nearest ones found so f
 
 1. The lists are seeded from the leaves of a few random-projection trees.
 2. In each round, the vectors that are neighbours of one vector, in either direction, are brought
-   together and offered to each other. A list that is full of links doubles in length.
+   together and offered to each other. A list that is full of links doubles in length. Nearby
+   neighbourhoods overlap, so they are joined in blocks, and a vector travels to each block once.
 3. Some vectors are compared with all others, to audit the recall of each round. While it is too
    low, fresh trees are mixed in. The rounds end when it is high and they find next to nothing new.
 4. The list entries at or above the threshold are the links.
@@ -30,7 +31,7 @@ from tradesift.llm.frames import is_sound_vector, one_row_per_id, smallest_reach
 from tradesift.llm.kernels.arrays import nested
 from tradesift.llm.kernels.neighbour_lists import NeighbourLists, unit_vectors
 from tradesift.llm.tasks import Batches, Columns, grouped_by, map_batches, whole_groups
-from tradesift.operators.lookup import salted_join
+from tradesift.operators.lookup import Lookup, salted_join
 from tradesift.operators.ranking import top_rows
 from tradesift.sources.scratch import stage
 
@@ -51,7 +52,10 @@ _AUDITED_AT_ONCE = 512
 
 @dataclass(frozen=True)
 class Descent:
-    """How hard the search tries. None of this changes what counts as a link."""
+    """How hard the search tries. None of this changes what counts as a link.
+
+    ``block_values`` bounds the components of all vectors that meet in one block of neighbourhoods.
+    """
 
     neighbours: int = 8
     max_neighbours: int = 64
@@ -60,6 +64,7 @@ class Descent:
     audit_rows: int = 2000
     min_recall: float = 0.99
     max_rounds: int = 12
+    block_values: int = 2**23
 
 
 @dataclass(frozen=True)
@@ -141,12 +146,15 @@ def _rows(vectors: DataFrame) -> DataFrame:
 def _descend(nodes: DataFrame, lists: NeighbourLists, descent: Descent) -> tuple[DataFrame, float]:
     """Refine the lists until they settle with enough recall, and return them with that recall."""
     truth = _true_link_counts(nodes, lists, descent.audit_rows)
-    graph, totals = _merge(_tree_offers(nodes, lists, descent, seed=0), lists)
+    places = _tree_places(nodes, descent, seed=0)
+    graph, totals = _merge(_tree_offers(nodes, places, lists, descent), lists)
+    homes = _homes(places, descent)
     falls_short = False
     for round_number in range(1, descent.max_rounds + 1):
-        offers = _local_join(_neighbourhoods(graph, nodes, lists), ["hub"], lists)
+        offers = _neighbour_offers(nodes, _neighbourhoods(graph, homes, lists), lists)
         if falls_short:
-            offers = offers.unionByName(_tree_offers(nodes, lists, descent, round_number))
+            fresh = _tree_places(nodes, descent, round_number)
+            offers = offers.unionByName(_tree_offers(nodes, fresh, lists, descent))
         n_earlier = totals["links"]
         graph, totals = _merge(offers.unionByName(graph.select(offers.columns)), lists)
         recall = _recall(graph, truth)
@@ -160,8 +168,8 @@ def _descend(nodes: DataFrame, lists: NeighbourLists, descent: Descent) -> tuple
     return graph, recall
 
 
-def _tree_offers(nodes: DataFrame, lists: NeighbourLists, descent: Descent, seed: int) -> DataFrame:
-    """Offers from random trees. Leaves are cut from the sorted paths, so all are of equal size."""
+def _tree_places(nodes: DataFrame, descent: Descent, seed: int) -> DataFrame:
+    """The ``position`` of each ``id`` among the sorted paths of its scope down each ``tree``."""
 
     def paths(vectors: pa.Array) -> pa.Array:
         rows = unit_vectors(vectors)
@@ -170,42 +178,67 @@ def _tree_offers(nodes: DataFrame, lists: NeighbourLists, descent: Descent, seed
         numbers = turns.reshape(-1, _TREE_DEPTH) @ (1 << np.arange(_TREE_DEPTH) + _TIE_BITS)
         return nested(numbers, np.full(len(rows), descent.n_trees))
 
-    routed = stage(nodes.withColumn("paths", F.arrow_udf(paths, "array<bigint>")("vector")))
-    entries = routed.select("id", "scope", "vector", F.posexplode("paths").alias("tree", "path"))
+    routes = F.arrow_udf(paths, "array<bigint>")("vector").alias("paths")
+    routed = stage(nodes.select("id", "scope", F.size("vector").alias("width"), routes))
+    entries = routed.select("id", "scope", "width", F.posexplode("paths").alias("tree", "path"))
     tie = F.pmod(F.xxhash64(F.lit(seed), "tree", "id"), F.lit(2**_TIE_BITS))
     entries = entries.withColumn("path", F.col("path") + tie)
-    leaves = with_position(entries, ["tree", "scope"], ["path", "id"]).withColumns(
-        {"leaf": F.floor(F.col("position") / descent.leaf_rows), "floor": F.lit(-np.inf)}
-    )
-    return _local_join(leaves, ["leaf", "tree", "scope"], lists)
+    return stage(with_position(entries, ["tree", "scope"], ["path", "id"]).drop("path"))
+
+
+def _tree_offers(
+    nodes: DataFrame, places: DataFrame, lists: NeighbourLists, descent: Descent
+) -> DataFrame:
+    """Offers within leaves. Those are cut from the sorted paths, so all are of equal size."""
+    keys = ["leaf", "tree", "scope"]
+
+    def propose(batches: Batches) -> Iterator[Columns]:
+        for rows, sizes in whole_groups(batches, keys, _ROWS_AT_ONCE):
+            yield from lists.propose(rows, np.arange(len(rows)), sizes)
 
+    leaf = F.floor(F.col("position") / descent.leaf_rows).alias("leaf")
+    members = places.select("id", "tree", leaf).join(nodes, "id")
+    members = members.select(*keys, "id", F.lit(-np.inf).alias("floor"), "vector")
+    return map_batches(grouped_by(members, keys, "id"), propose, _OFFERS)
 
-def _neighbourhoods(graph: DataFrame, nodes: DataFrame, lists: NeighbourLists) -> DataFrame:
-    """For each ``hub``: itself, its neighbours, and the nearest of those that have it as one."""
+
+def _homes(places: DataFrame, descent: Descent) -> DataFrame:
+    """For each ``id``, the block that is ``home`` to its neighbourhood: a run of the first tree."""
+    most_values = (2 * descent.max_neighbours + 1) * F.col("width")
+    block_rows = F.greatest(F.floor(descent.block_values / most_values), F.lit(1))
+    home = F.xxhash64("scope", F.floor(F.col("position") / block_rows))
+    return places.where(F.col("tree") == 0).select("id", home.alias("home"))
+
+
+def _neighbourhoods(graph: DataFrame, homes: DataFrame, lists: NeighbourLists) -> DataFrame:
+    """The ``members`` around each ``id``: itself, its list, and the nearest that list it."""
     entries = graph.select("id", F.inline(F.arrays_zip("neighbours", "cosines")))
-    backward = top_rows(entries, ["neighbours"], [F.desc("cosines"), "id"], lists.max_size, "place")
-    forward = graph.select("id", F.explode(F.array_append("neighbours", F.col("id"))))
-    hubs = (
-        forward.toDF("hub", "id")
-        .union(backward.select("neighbours", "id"))
-        .repartition("id")
-        .groupBy("id")
-        .agg(F.collect_set("hub").alias("hubs"))
-    )
-    return (
-        hubs.join(graph.select("id", "floor"), "id")
-        .join(nodes, "id")
-        .withColumn("hub", F.explode("hubs"))
+    backward = (
+        top_rows(entries, ["neighbours"], [F.desc("cosines"), "id"], lists.max_size, "place")
+        .groupBy("neighbours")
+        .agg(F.collect_list("id"))
+        .toDF("id", "backward")
     )
+    forward = F.array_append("neighbours", F.col("id"))
+    members = F.sort_array(F.array_union(forward, F.coalesce("backward", F.array())))
+    joined = graph.join(backward, "id", "left").join(homes, "id")
+    return stage(joined.select("id", "floor", "home", members.alias("members")))
+
 
+def _neighbour_offers(
+    nodes: DataFrame, neighbourhoods: DataFrame, lists: NeighbourLists
+) -> DataFrame:
+    """Offers within neighbourhoods. However many hold a vector, it has one row in each block."""
 
-def _local_join(members: DataFrame, keys: list[str], lists: NeighbourLists) -> DataFrame:
     def propose(batches: Batches) -> Iterator[Columns]:
-        for rows, sizes in whole_groups(batches, keys, _ROWS_AT_ONCE):
-            yield from lists.propose(rows, sizes)
+        for rows, _ in whole_groups(batches, ["block"], _ROWS_AT_ONCE):
+            yield from lists.join_neighbourhoods(rows)
 
-    needed = members.select(*keys, "id", "floor", "vector")
-    return map_batches(grouped_by(needed, keys, "id"), propose, _OFFERS)
+    visits = neighbourhoods.select("home", F.explode("members")).toDF("block", "id").distinct()
+    members = F.when(F.col("block") == F.col("home"), F.col("members")).alias("members")
+    visitors = visits.join(neighbourhoods.join(nodes, "id"), "id")
+    visitors = visitors.select("block", "id", "floor", "vector", members)
+    return map_batches(grouped_by(visitors, ["block"], "id"), propose, _OFFERS)
 
 
 def _merge(offers: DataFrame, lists: NeighbourLists) -> tuple[DataFrame, dict[str, int]]:
@@ -269,7 +302,8 @@ def _links(linked: DataFrame, threshold: float) -> DataFrame:
 def _crowded(linked: DataFrame, links: DataFrame, lists: NeighbourLists) -> DataFrame:
     """The ids at both ends of the links of the vectors whose lists are full of them."""
     full = linked.where(F.col("n_links") >= lists.max_size).select(F.col("id").alias("other"))
-    ends = links.join(full, "other", "semi").select(F.explode(F.array("node", "other")).alias("id"))
+    touching = Lookup(full, ["other"]).join(links, "semi")
+    ends = touching.select(F.explode(F.array("node", "other")).alias("id"))
     return ends.distinct().withColumn("is_crowded", F.lit(True))
 
 
@@ -277,8 +311,11 @@ def _count_links(members: DataFrame, links: DataFrame, threshold: float) -> Data
     """``n_others`` for each linked ``id``: the copies of all other vectors it is linked with."""
     ends = members.select("id", "copies", "is_crowded")
     listed = (
-        links.join(ends.toDF("other", "n", "other_is_crowded"), "other")
-        .join(ends, F.col("node") == F.col("id"))
+        Lookup(ends.toDF("other", "n", "other_is_crowded"), ["other"])
+        .join(links)
+        .groupBy(F.col("node").alias("id"), "other_is_crowded")
+        .agg(F.sum("n").alias("n"))
+        .join(ends, "id")
         .where(~(F.col("is_crowded") & F.col("other_is_crowded")))
         .select("id", "n")
     )
