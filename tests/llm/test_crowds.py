@@ -2,9 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import table
-from tradesift.llm.crowds import count_in_crowds, with_core
+from tradesift.llm.crowds import count_in_crowds, link_crowds, with_core
 
 MEMBERS = "id bigint, crowd bigint, copies bigint, vector array<double>"
 
@@ -37,6 +38,26 @@ def test_cores_rims_and_crowds_without_a_centre_equal_brute_force(spark, thresho
     assert dict(found.groupBy("id").sum("n").collect()) == expected
 
 
+@pytest.mark.parametrize("threshold", [0.98, -0.5])
+def test_links_between_the_crowds_of_a_scope_equal_brute_force(spark, threshold):
+    draw = np.random.default_rng(3)
+    centres = 1 + 0.5 * draw.standard_normal((20, 3))
+    crowds = [c + 0.1 * draw.standard_normal((draw.integers(1, 15), 3)) for c in centres]
+    crowds.append(np.array([centres[0], -centres[0]]))
+    members = members_of(spark, crowds).withColumn("scope", F.col("crowd") % 2)
+    ids, owners, copies, vectors = map(np.array, zip(*[row[:4] for row in members.collect()]))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines, apart = units @ units.T, owners - owners[:, None]
+    is_link = (cosines >= threshold) & (apart != 0) & (apart % 2 == 0)
+    pairs = sorted(np.argwhere(is_link & (apart > 0)), key=lambda pair: cosines[tuple(pair)])
+
+    counts, bridges = link_crowds(members, threshold, strip_rows=3)
+    expected = {at: n for at, n in zip(ids, is_link @ copies) if n}
+    assert dict(counts.groupBy("id").sum("n").collect()) == expected
+    closest = {tuple(owners[pair]): tuple(ids[pair]) for pair in pairs}
+    assert {(b.crowd, b.other_crowd): (b.node, b.other) for b in bridges.collect()} == closest
+
+
 def test_near_copies_are_all_core_and_so_never_compared(spark):
     vectors = 1 + 0.03 * np.random.default_rng(2).standard_normal((500, 32))
     vectors[7, :3] = 0

@@ -59,6 +59,21 @@ def test_a_vector_in_every_list_equals_brute_force_with_small_blocks_and_no_broa
         assert_same_rows(found.groups.collect(), expected)
 
 
+def test_two_crowds_that_a_single_link_joins_are_one_component(spark):
+    angles = np.repeat([0.0, 0.4], 1000)
+    angles[[500, 1500]] = 0.11, 0.29
+    noise = 0.002 * np.random.default_rng(4).standard_normal((2000, 30))
+    vectors, labels = np.column_stack([np.cos(angles), np.sin(angles), noise]), np.zeros(2000, int)
+    expected = groups_by_hand(vectors, labels)
+    assert [row[0] for row in expected if row[1] != 999] == [500, 1500]
+    found = near_duplicate_vectors(frame_of(spark, vectors, labels))
+    groups = found.groups.collect()
+    assert [row.vec_id for row in groups if row.kept] == [0]
+    assert_same_rows(groups, expected)
+    across = found.links.where("(node < 1000) != (other < 1000)").select("node", "other")
+    assert_same_rows(across.collect(), [(500, 1500), (1500, 500)])
+
+
 def test_the_audit_sees_missed_links_and_the_rounds_find_them(spark):
     draw = np.random.default_rng(2)
     vectors = np.tile(draw.standard_normal((400, 12)), (2, 1))

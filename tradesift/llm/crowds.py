@@ -3,6 +3,9 @@
 The *core* of a crowd lies within half the threshold's angle of its mean direction. By the triangle
 inequality all of it is linked, so it is only counted, and a crowd of near copies costs linear work.
 The rest, the *rim*, is compared with the whole crowd: one strip against another in each tile.
+
+Links between crowds are found in tiles too. A crowd's *radius* is the widest angle between its mean
+direction and a member. Only what the triangle inequality proves out of reach is not compared.
 """
 
 import math
@@ -10,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradesift.llm.kernels.arrays import bounds_of, nested
@@ -22,6 +25,9 @@ from tradesift.sources.scratch import stage
 # Far more than the rounding error of a cosine, so that no doubtful vector counts as core.
 _MARGIN = 1e-9
 
+# The same for angles, so that nothing doubtful counts as out of reach.
+_ANGLE_MARGIN = 1e-4
+
 _TILE = ["crowd", "low", "high"]
 _ROWS_AT_ONCE = 2**13
 
@@ -51,18 +57,49 @@ def count_in_crowds(members: DataFrame, threshold: float, strip_rows: int = 512)
     return in_core.unionByName(map_batches(tiled, compare, "id bigint, n bigint"))
 
 
+def link_crowds(
+    members: DataFrame, threshold: float, strip_rows: int = 512
+) -> tuple[DataFrame, DataFrame]:
+    """Count the links between different crowds of one ``scope``, and find bridges among them.
+
+    The members and counts are as in ``count_in_crowds``. Each two crowds with a link between them
+    get one bridge, their closest pair: ``crowd``, ``other_crowd``, ``node``, ``other``, ``cosine``.
+    """
+    link_angle = math.acos(threshold) + _ANGLE_MARGIN
+    extents = stage(_extents(members, strip_rows))
+    pairs = stage(_within_reach(extents, link_angle, strip_rows))
+    keys = ["crowd", "other_crowd", "strip", "other_strip"]
+
+    def compare(batches: Batches) -> Iterator[Columns]:
+        for rows, counts in whole_groups(batches, keys, _ROWS_AT_ONCE):
+            for tile in map(rows.slice, bounds_of(counts), counts):
+                yield from _links_across(tile, threshold)
+
+    schema = "crowd bigint, other_crowd bigint, id bigint, n bigint, other bigint, cosine double"
+    if pairs.isEmpty():
+        found = members.sparkSession.createDataFrame([], schema).limit(0)
+    else:
+        tiles = _tiles_across(members, extents, pairs, link_angle)
+        found = stage(map_batches(grouped_by(tiles, keys, "is_other", "id"), compare, schema))
+    closest = F.max(F.struct("cosine", F.col("id").alias("node"), "other")).alias("link")
+    bridges = found.dropna(subset="other").groupBy("crowd", "other_crowd").agg(closest)
+    return found.select("id", "n"), bridges.select("crowd", "other_crowd", "link.*")
+
+
 def with_core(members: DataFrame, threshold: float) -> DataFrame:
     """Add ``is_core``. Any two vectors of a ``crowd`` that have it reach the threshold."""
     least_cosine = math.sqrt((1 + threshold) / 2) + _MARGIN
+    is_core = (_cosine_to_centre() > least_cosine).alias("is_core")
+    return _centres(members).join(members).select(*members.columns, is_core)
+
+
+def _centres(members: DataFrame) -> Lookup:
+    """The ``centre`` of each ``crowd``: the sum of its directions."""
 
     def directions(vectors: pa.Array) -> pa.Array:
         rows = unit_vectors(vectors)
         return nested(rows.ravel(), np.full(len(rows), rows.shape[1]))
 
-    def is_near(vectors: pa.Array, centres: pa.Array) -> pa.Array:
-        rows = unit_vectors(vectors)
-        return pa.array((rows * unit_vectors(centres, rows.shape[1])).sum(axis=1) > least_cosine)
-
     centres = (
         members.select("crowd", F.arrow_udf(directions, "array<double>")("vector").alias("unit"))
         .select("crowd", F.posexplode("unit").alias("axis", "x"))
@@ -71,8 +108,17 @@ def with_core(members: DataFrame, threshold: float) -> DataFrame:
         .groupBy("crowd")
         .agg(F.sort_array(F.collect_list(F.struct("axis", "x")))["x"].alias("centre"))
     )
-    is_core = F.arrow_udf(is_near, "boolean")("vector", "centre").alias("is_core")
-    return Lookup(centres, ["crowd"]).join(members).select(*members.columns, is_core)
+    return Lookup(centres, ["crowd"])
+
+
+def _cosine_to_centre() -> Column:
+    """Of ``vector`` and ``centre``. A zero centre is at a right angle to all, so rules out none."""
+
+    def cosines(vectors: pa.Array, centres: pa.Array) -> pa.Array:
+        rows = unit_vectors(vectors)
+        return pa.array((rows * unit_vectors(centres, rows.shape[1])).sum(axis=1).clip(-1, 1))
+
+    return F.arrow_udf(cosines, "double")("vector", "centre")
 
 
 def _tiles(members: DataFrame) -> DataFrame:
@@ -101,3 +147,87 @@ def _count(tile: pa.RecordBatch, threshold: float) -> np.ndarray:
     cut = np.searchsorted(tile["strip"].to_numpy(), high)
     is_link = vectors[:cut] @ vectors[cut:].T >= threshold
     return np.concatenate([is_link @ copies[cut:], copies[:cut] @ is_link])
+
+
+def _extents(members: DataFrame, strip_rows: int) -> DataFrame:
+    """The ``scope``, ``centre``, ``radius`` and ``n_strips`` of each ``crowd``."""
+    centres = _centres(members)
+    radius = F.acos(F.min(_cosine_to_centre())).alias("radius")
+    n_strips = F.ceil(F.count("*") / strip_rows).alias("n_strips")
+    return centres.join(centres.join(members).groupBy("scope", "crowd").agg(radius, n_strips))
+
+
+def _within_reach(extents: DataFrame, link_angle: float, strip_rows: int) -> DataFrame:
+    """Each ``crowd`` with each ``faced`` one that it may have a link with, both ways round."""
+    keys = ["scope", "low", "high"]
+
+    def compare(batches: Batches) -> Iterator[Columns]:
+        for rows, counts in whole_groups(batches, keys, _ROWS_AT_ONCE):
+            for tile in map(rows.slice, bounds_of(counts), counts):
+                crowds, radii = tile["crowd"].to_numpy(), tile["radius"].to_numpy()
+                centres, strips = unit_vectors(tile["centre"]), tile["strip"].to_numpy()
+                low, high = (strips == tile[side][0].as_py() for side in keys[1:])
+                angles = np.arccos((centres[low] @ centres[high].T).clip(-1, 1))
+                is_near = angles <= radii[low, None] + radii[high] + link_angle
+                left, right = np.nonzero(np.triu(is_near, 1) if (low & high).any() else is_near)
+                ends = [crowds[low][left], crowds[high][right]]
+                yield {"crowd": np.concatenate(ends), "faced": np.concatenate(ends[::-1])}
+
+    sizes = extents.groupBy("scope").agg(F.ceil(F.count("*") / strip_rows).alias("n"))
+    tiles = (
+        Lookup(sizes, ["scope"])
+        .join(extents)
+        .withColumn("strip", F.pmod(F.xxhash64("crowd"), "n"))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
+        .withColumns({"low": F.least("strip", "partner"), "high": F.greatest("strip", "partner")})
+        .select(*keys, "strip", "crowd", "centre", "radius")
+    )
+    return map_batches(grouped_by(tiles, keys), compare, "crowd bigint, faced bigint")
+
+
+def _tiles_across(
+    members: DataFrame, extents: DataFrame, pairs: DataFrame, link_angle: float
+) -> DataFrame:
+    """A row for each vector and each strip of the other crowds that are within its own reach."""
+    sizes = Lookup(extents.select("crowd", "n_strips"), ["crowd"])
+    targets = extents.select(F.col("crowd").alias("faced"), "centre", "radius", "n_strips")
+    each_strip = F.explode(F.sequence(F.lit(0), F.col("n_strips") - 1))
+    strip = F.pmod(F.xxhash64("id"), "n_strips").alias("strip")
+    stripped = sizes.join(members).select("crowd", strip, "id", "copies", "vector")
+    visits = sizes.join(pairs).select("crowd", each_strip.alias("strip"), "faced")
+    own = F.struct("crowd", "strip")
+    faced = F.struct(F.col("faced").alias("crowd"), F.col("partner").alias("strip"))
+    low, high = F.least(own, faced), F.greatest(own, faced)
+    return (
+        Lookup(targets, ["faced"])
+        .join(stripped.join(visits, ["crowd", "strip"]))
+        .where(F.acos(_cosine_to_centre()) <= F.col("radius") + link_angle)
+        .withColumn("partner", each_strip)
+        .select(
+            *[low[name].alias(name) for name in ("crowd", "strip")],
+            *[high[name].alias(f"other_{name}") for name in ("crowd", "strip")],
+            (F.col("crowd") > F.col("faced")).alias("is_other"),
+            "id",
+            "copies",
+            "vector",
+        )
+    )
+
+
+def _links_across(tile: pa.RecordBatch, threshold: float) -> Iterator[Columns]:
+    """The linked rows of a tile of two crowds. One end of the closest pair names the ``other``."""
+    ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
+    vectors, cut = unit_vectors(tile["vector"]), tile["is_other"].false_count
+    cosines = vectors[:cut] @ vectors[cut:].T
+    is_link = cosines >= threshold
+    if not is_link.any():
+        return
+    counts = np.concatenate([is_link @ copies[cut:], copies[:cut] @ is_link])
+    linked = np.flatnonzero(counts)
+    node, other = np.unravel_index(cosines.argmax(), cosines.shape)
+    yield {
+        **{name: tile[name].take(linked) for name in ("crowd", "other_crowd", "id")},
+        "n": counts[linked],
+        "other": pa.array(np.full(len(linked), ids[cut + other]), mask=linked != node),
+        "cosine": pa.array(np.full(len(linked), cosines[node, other]), mask=linked != node),
+    }

@@ -12,8 +12,10 @@ measures" (2011). Every vector keeps a short list of the nearest ones found so f
 4. The list entries at or above the threshold are the links.
 
 A vector is *crowded* if it has more links than the longest list holds, or is linked with one that
-has. The links among the crowded vectors of a component are counted exactly, by ``crowds``, and are
-never stored as pairs.
+has. Full lists keep only a sample of their links, so the crowded vectors that the lists connect are
+just a *crowd*, not yet a component. All links among the crowded vectors of a label, within crowds
+and between them, are counted exactly by ``crowds`` without being stored as pairs. Crowds with a
+link between them are then joined.
 """
 
 import logging
@@ -26,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tradesift.llm.crowds import count_in_crowds
+from tradesift.llm.crowds import count_in_crowds, link_crowds
 from tradesift.llm.frames import is_sound_vector, one_row_per_id, smallest_reachable, with_position
 from tradesift.llm.kernels.arrays import nested
 from tradesift.llm.kernels.neighbour_lists import NeighbourLists, unit_vectors
@@ -112,10 +114,14 @@ def near_duplicate_vectors(
         linked.join(smallest_reachable(links).withColumnRenamed("node", "id"), "id")
         .join(_crowded(linked, links, lists), "id", "left")
         .fillna({"is_crowded": False})
+        .withColumnRenamed("smallest", "crowd")
     )
+    crowded = members.where("is_crowded").select("id", "scope", "crowd", "copies", "vector")
+    across, bridges = link_crowds(crowded, threshold)
+    among_crowded = count_in_crowds(crowded.drop("scope"), threshold).unionByName(across)
     found = stage(
-        nodes.join(members.select("id", "smallest"), "id", "left")
-        .join(_count_links(members, links, threshold), "id", "left")
+        nodes.join(_components(members, bridges), "id", "left")
+        .join(_count_links(members, links, among_crowded), "id", "left")
         .select(
             "digest",
             "copies",
@@ -130,7 +136,8 @@ def near_duplicate_vectors(
         component.alias("component_id"),
         (component == F.col("vec_id")).alias("kept"),
     )
-    return NearDuplicates(groups, links, recall)
+    forth, back = bridges.select(links.columns), bridges.select("other", "node", "cosine")
+    return NearDuplicates(groups, links.union(forth).union(back), recall)
 
 
 def _rows(vectors: DataFrame) -> DataFrame:
@@ -307,7 +314,17 @@ def _crowded(linked: DataFrame, links: DataFrame, lists: NeighbourLists) -> Data
     return ends.distinct().withColumn("is_crowded", F.lit(True))
 
 
-def _count_links(members: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
+def _components(members: DataFrame, bridges: DataFrame) -> DataFrame:
+    """The ``smallest`` id that each linked ``id`` reaches over listed links and bridges."""
+    if bridges.isEmpty():
+        return members.select("id", F.col("crowd").alias("smallest"))
+    edges = stage(bridges.select("crowd", "other_crowd").toDF("node", "other"))
+    joined = Lookup(smallest_reachable(edges).withColumnRenamed("node", "crowd"), ["crowd"])
+    smallest = F.coalesce("smallest", "crowd").alias("smallest")
+    return joined.join(members, "left").select("id", smallest)
+
+
+def _count_links(members: DataFrame, links: DataFrame, among_crowded: DataFrame) -> DataFrame:
     """``n_others`` for each linked ``id``: the copies of all other vectors it is linked with."""
     ends = members.select("id", "copies", "is_crowded")
     listed = (
@@ -319,7 +336,4 @@ def _count_links(members: DataFrame, links: DataFrame, threshold: float) -> Data
         .where(~(F.col("is_crowded") & F.col("other_is_crowded")))
         .select("id", "n")
     )
-    crowd = F.col("smallest").alias("crowd")
-    crowded = members.where("is_crowded").select("id", crowd, "copies", "vector")
-    counts = listed.unionByName(count_in_crowds(crowded, threshold))
-    return counts.groupBy("id").agg(F.sum("n").alias("n_others"))
+    return listed.unionByName(among_crowded).groupBy("id").agg(F.sum("n").alias("n_others"))
