@@ -3,9 +3,11 @@
 import math
 
 import numpy as np
+import pytest
 
 from tests.llm.support import smallest_connected, table
 from tests.support import assert_same_rows
+from tradesift.llm.jobs import embedding_duplicates
 from tradesift.llm.neighbours import Descent, near_duplicate_vectors
 from tradesift.operators.lookup import BROADCAST_SETTING
 from tradesift.session import session_settings
@@ -90,6 +92,27 @@ def test_the_audit_sees_missed_links_and_the_rounds_find_them(spark):
     assert min(recalls(6)) > 0.97
 
 
+def test_the_recall_counts_links_missed_beyond_a_full_list(spark):
+    centre = np.eye(1, 41)
+    vectors = np.concatenate([centre, centre + 0.2 * np.eye(41)[1:]])
+    vectors = np.concatenate([vectors, vectors[:10]])
+    labels = np.zeros(len(vectors), int)
+    descent = Descent(neighbours=2, max_neighbours=2, n_trees=1, leaf_rows=21, max_rounds=0)
+    found = near_duplicate_vectors(frame_of(spark, vectors, labels), descent=descent)
+    n_found = dict(found.groups.select("vec_id", "n_links").collect())
+    distinct = groups_by_hand(vectors, labels)[:41]
+    shares = [(n_found[at] - (at < 10)) / (n_true - (at < 10)) for at, n_true, *_ in distinct]
+    assert n_found[0] > descent.max_neighbours and shares[0] < 1
+    assert found.recall == pytest.approx(np.mean(shares))
+
+
+def test_the_recall_is_null_if_no_audited_vector_has_a_link(spark, tmp_path):
+    frame_of(spark, np.eye(5), np.zeros(5, int)).write.parquet(f"{tmp_path}/embeddings.parquet")
+    recalls = embedding_duplicates(spark, str(tmp_path)).select("audited_recall")
+    assert recalls.dtypes == [("audited_recall", "double")]
+    assert recalls.collect() == [(None,)] * 5
+
+
 def test_odd_rows(spark):
     alone = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(at, vector, 1) for at, vector in enumerate(alone)]

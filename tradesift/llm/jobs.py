@@ -124,9 +124,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Each embedding's links and group, with the recall that the search's own audit measured."""
+    """Each embedding's links and group, with the audited recall, or null if none was measured."""
     found = near_duplicate_vectors(read_table(spark, folder, "embeddings"))
-    return found.groups.withColumn("audited_recall", F.lit(found.recall))
+    return found.groups.withColumn("audited_recall", F.lit(found.recall).cast("double"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -76,12 +76,13 @@ class NearDuplicates:
     ``groups`` has ``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every vector.
     ``links`` has ``node``, ``other`` and ``cosine``, both ways round, between the first copies of
     vectors; of the links among crowded vectors it holds a sample that connects them. ``recall`` is
-    the mean share of their true links that the audited vectors had found.
+    the mean share of their true links that ``groups`` counts for the audited vectors, leaving out
+    their own exact copies. It is ``None`` if none of them has such a link, so nothing was measured.
     """
 
     groups: DataFrame
     links: DataFrame
-    recall: float
+    recall: float | None
 
 
 def near_duplicate_vectors(
@@ -106,7 +107,8 @@ def near_duplicate_vectors(
         .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     )
     lists = NeighbourLists(threshold, descent.neighbours, descent.max_neighbours)
-    graph, recall = _descend(nodes, lists, descent)
+    truth = _true_link_counts(nodes, lists, descent.audit_rows)
+    graph = _descend(nodes, truth, lists, descent)
 
     linked = stage(nodes.join(graph.where(F.col("n_links") > 0), "id"))
     links = stage(_links(linked, threshold))
@@ -122,13 +124,17 @@ def near_duplicate_vectors(
     found = stage(
         nodes.join(_components(members, bridges), "id", "left")
         .join(_count_links(members, links, among_crowded), "id", "left")
+        .fillna({"n_others": 0})
         .select(
+            "id",
             "digest",
             "copies",
-            (F.coalesce("n_others", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+            "n_others",
+            (F.col("n_others") + F.col("copies") - 1).alias("n_links"),
             F.coalesce("smallest", "id").alias("component_id"),
         )
     )
+    recall = _recall(found.select("id", "n_others"), truth.select("id", "n_others"))
     component = F.coalesce("component_id", "vec_id")
     groups = salted_join(rows, found, ["digest"], "left", spread_by="vec_id").select(
         "vec_id",
@@ -150,9 +156,11 @@ def _rows(vectors: DataFrame) -> DataFrame:
     return rows.select("vec_id", vector, scope, digest).toDF("vec_id", "vector", "scope", "digest")
 
 
-def _descend(nodes: DataFrame, lists: NeighbourLists, descent: Descent) -> tuple[DataFrame, float]:
-    """Refine the lists until they settle with enough recall, and return them with that recall."""
-    truth = _true_link_counts(nodes, lists, descent.audit_rows)
+def _descend(
+    nodes: DataFrame, truth: DataFrame, lists: NeighbourLists, descent: Descent
+) -> DataFrame:
+    """Refine the lists until they settle with enough of the links that they have room for."""
+    wanted = truth.select("id", F.least("n_distinct", F.lit(lists.max_size)))
     places = _tree_places(nodes, descent, seed=0)
     graph, totals = _merge(_tree_offers(nodes, places, lists, descent), lists)
     homes = _homes(places, descent)
@@ -164,15 +172,15 @@ def _descend(nodes: DataFrame, lists: NeighbourLists, descent: Descent) -> tuple
             offers = offers.unionByName(_tree_offers(nodes, fresh, lists, descent))
         n_earlier = totals["links"]
         graph, totals = _merge(offers.unionByName(graph.select(offers.columns)), lists)
-        recall = _recall(graph, truth)
-        log.info("round=%d links=%d recall=%.4f", round_number, totals["links"], recall)
-        falls_short = recall < descent.min_recall
+        recall = _recall(graph.select("id", "n_links"), wanted)
+        log.info("round=%d links=%d recall=%s", round_number, totals["links"], recall)
+        falls_short = recall is not None and recall < descent.min_recall
         if not falls_short and totals["links"] - n_earlier <= _SETTLED * totals["open_lists"]:
-            return graph, recall
-    recall = _recall(graph, truth)
-    if recall < descent.min_recall:
+            return graph
+    recall = _recall(graph.select("id", "n_links"), wanted)
+    if recall is not None and recall < descent.min_recall:
         log.warning("recall is only %.4f after %d rounds", recall, descent.max_rounds)
-    return graph, recall
+    return graph
 
 
 def _tree_places(nodes: DataFrame, descent: Descent, seed: int) -> DataFrame:
@@ -262,7 +270,10 @@ def _merge(offers: DataFrame, lists: NeighbourLists) -> tuple[DataFrame, dict[st
 
 
 def _true_link_counts(nodes: DataFrame, lists: NeighbourLists, n_probes: int) -> DataFrame:
-    """By brute force, how many links the lists of a fixed number of vectors should hold, if any."""
+    """By brute force, the links of those among a fixed number of vectors that have any.
+
+    ``n_distinct`` counts the other vectors that one is linked with, ``n_others`` all their copies.
+    """
     sample = nodes.orderBy(F.xxhash64("id"), "id").limit(n_probes)
     shared = nodes.sparkSession.sparkContext.broadcast(
         sample.select("id", "scope", "vector").toArrow()
@@ -274,23 +285,31 @@ def _true_link_counts(nodes: DataFrame, lists: NeighbourLists, n_probes: int) ->
             return
         ids, vectors = probes["id"].to_numpy(), unit_vectors(probes["vector"])
         scopes, counts = pc.index_in(probes["scope"], probes["scope"]).to_numpy(), 0 * ids
+        copies = 0 * ids
         for batch in batches:
             for at in range(0, len(batch), _AUDITED_AT_ONCE):
                 rows = batch.slice(at, _AUDITED_AT_ONCE)
                 cosines = unit_vectors(rows["vector"], vectors.shape[1]) @ vectors.T
                 own = pc.index_in(rows["scope"], probes["scope"]).fill_null(-1).to_numpy()
                 is_compared = (own[:, None] == scopes) & (rows["id"].to_numpy()[:, None] != ids)
-                counts += (is_compared & (cosines >= lists.threshold)).sum(axis=0)
-        yield {"id": ids[counts > 0], "n": counts[counts > 0]}
-
-    partial = map_batches(nodes.select("id", "scope", "vector"), compare, "id bigint, n bigint")
-    return stage(partial.groupBy("id").agg(F.least(F.sum("n"), F.lit(lists.max_size)).alias("n")))
-
-
-def _recall(graph: DataFrame, truth: DataFrame) -> float:
-    found = graph.join(F.broadcast(truth), "id").agg(F.sum(F.col("n_links") / F.col("n")))
-    n_audited = truth.count()
-    return (found.first()[0] or 0.0) / n_audited if n_audited else 1.0
+                is_link = is_compared & (cosines >= lists.threshold)
+                linked = is_link.any(axis=1)
+                counts += is_link[linked].sum(axis=0)
+                copies += rows["copies"].to_numpy()[linked] @ is_link[linked]
+        yield {"id": ids[counts > 0], "n": counts[counts > 0], "copies": copies[counts > 0]}
+
+    compared = nodes.select("id", "scope", "copies", "vector")
+    partial = map_batches(compared, compare, "id bigint, n bigint, copies bigint")
+    return stage(partial.groupBy("id").sum("n", "copies").toDF("id", "n_distinct", "n_others"))
+
+
+def _recall(found: DataFrame, truth: DataFrame) -> float | None:
+    """The mean share found of each true count, if there is any. Both hold an id and a count."""
+    wanted = truth.toDF("id", "wanted")
+    both = found.toDF("id", "n").join(F.broadcast(wanted), "id")
+    shares = both.agg(F.sum(F.col("n") / F.col("wanted")))
+    n_audited = wanted.count()
+    return (shares.first()[0] or 0.0) / n_audited if n_audited else None
 
 
 def _links(linked: DataFrame, threshold: float) -> DataFrame:
