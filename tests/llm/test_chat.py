@@ -16,7 +16,7 @@ def read_back(formatted, template):
     text = F.col("text")
     parts = formatted.orderBy("conv_id", "part").select(
         "*",
-        read_messages(text, template).alias("messages"),
+        read_messages(text, template, F.col("continued_role")).alias("messages"),
         read_learnt_text(text, F.col("loss_spans"), template).alias("learnt"),
     )
     return parts.collect()
@@ -53,6 +53,20 @@ def test_texts_that_imitate_the_template_read_back_exactly(spark, template, max_
     assert not any(string in part.text for part in parts for string in template.reserved)
 
 
+@pytest.mark.parametrize("max_messages", [1, 3, 512])
+def test_a_turn_goes_on_across_parts(spark, max_messages):
+    # Made-up turns. The last one, of 596 messages, crosses a cut at each of the limits.
+    roles = ["user", "assistant", "user", "user", *["assistant"] * 596]
+    frame = table(spark, [(1, at, role, "é" * (at % 3)) for at, role in enumerate(roles)], TURNS)
+    [whole] = format_conversations(frame, max_messages=len(roles)).collect()
+    text, spans = "", []
+    for part in format_conversations(frame, max_messages=max_messages).orderBy("part").collect():
+        spans += [(len(text) + start, length) for start, length in part.loss_spans]
+        text += part.text
+    assert len(text) == len(whole.text)
+    assert (text, spans) == (whole.text, whole.loss_spans)
+
+
 def test_odd_rows(spark):
     long = "word " * 200_000
     rows = [(1, None, "assistant", long), (1, 0, None, None), (1, 1, "user", "b")]

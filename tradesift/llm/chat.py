@@ -76,7 +76,9 @@ def format_conversations(
     The result has ``conv_id``, ``part``, ``n_parts``, the formatted ``text`` and ``loss_spans``:
     the ``start``, in code points from 0, and ``length`` of each message of the learnt role. No more
     than ``max_messages`` rows are ever collected. A longer conversation goes on in further parts,
-    each a well-formed text, so no turn is merged across parts.
+    whose texts, one after another, are the same whatever that limit is. A part that begins inside
+    a turn has the turn's role in ``continued_role``, which is otherwise null. Spans count from the
+    start of their own part.
 
     A null text or role is empty. Rows without a turn come last. Rows with the same turn, repeated
     ones too, all stay and are ordered by role and text. Rows without a ``conv_id`` are left out,
@@ -94,36 +96,48 @@ def format_conversations(
     def escaped(message: Column) -> Column:
         return F.struct(*[template.escape(message[name]).alias(name) for name in _ORDER[1:]])
 
-    def written(turn: Column) -> Column:
-        body = F.array_join(turn["texts"], template.next_message)
+    def written(turn: Column, at: Column) -> Column:
         opening = F.concat(F.lit(template.turn_start), turn["role"], F.lit(template.role_end))
-        return F.concat(opening, body, F.lit(template.turn_end))
+        return F.concat(
+            F.when(continues & (at == 0), template.next_message).otherwise(opening),
+            F.array_join(turn["texts"], template.next_message),
+            F.when(stays_open & (at == F.size("turns") - 1), "").otherwise(template.turn_end),
+        )
 
+    continues = F.col("role_before").eqNullSafe(F.element_at("messages", 1)["role"])
+    stays_open = F.col("role_after").eqNullSafe(F.element_at("messages", -1)["role"])
     return (
         _in_parts(messages, max_messages)
-        .groupBy("conv_id", "part", "n_parts")
-        .agg(F.sort_array(F.collect_list(F.struct(*_ORDER))).alias("messages"))
         .transform(compute_once, turns=_merge_roles(F.transform("messages", escaped)))
         .select(
             "conv_id",
             "part",
             "n_parts",
             F.array_join(F.transform("turns", written), "").alias("text"),
-            _loss_spans(F.col("turns"), template).alias("loss_spans"),
+            _loss_spans(F.col("turns"), continues, template).alias("loss_spans"),
+            F.when(continues, F.col("role_before")).alias("continued_role"),
         )
     )
 
 
-def read_messages(text: Column, template: Template = Template()) -> Column:
-    """The ``role`` and ``text`` of each message of a formatted text, as they went in."""
+def read_messages(
+    text: Column, template: Template = Template(), continued_role: Column | None = None
+) -> Column:
+    """The ``role`` and ``text`` of each message of a formatted text, as they went in.
+
+    A part that begins inside a turn needs its ``continued_role``; else that turn's role is null.
+    """
 
     def split(whole: Column, marker: str) -> Column:
         return F.split(whole, re.escape(marker), -1)
 
     def messages_of(halves: Column) -> Column:
-        role = template.unescape(F.substring_index(halves[0], template.turn_start, -1))
+        is_opened = ~halves[0].startswith(template.next_message)
+        named = template.unescape(F.substring_index(halves[0], template.turn_start, -1))
+        role = F.when(is_opened, named).otherwise(continued_role)
+        continued = F.substr(halves[0], F.lit(len(template.next_message) + 1))
         return F.transform(
-            split(halves[1], template.next_message),
+            split(F.when(is_opened, halves[1]).otherwise(continued), template.next_message),
             lambda body: F.struct(role.alias("role"), template.unescape(body).alias("text")),
         )
 
@@ -139,15 +153,42 @@ def read_learnt_text(text: Column, loss_spans: Column, template: Template = Temp
 
 
 def _in_parts(messages: DataFrame, max_messages: int) -> DataFrame:
-    """Add ``part`` and ``n_parts``. Only the rows of long conversations have to be ranked."""
+    """The sorted ``messages`` of each ``part``, with the ``role_before`` and ``role_after`` them.
+
+    Only the rows of long conversations have to be ranked.
+    """
     n_parts = F.ceil(F.count("*") / max_messages).alias("n_parts")
     long = Lookup(messages.groupBy("conv_id").agg(n_parts).where("n_parts > 1"), ["conv_id"])
     whole = {"part": F.lit(0).cast("bigint"), "n_parts": F.lit(1).cast("bigint")}
-    if long.n_rows == 0:
-        return messages.withColumns(whole)
-    ranked = with_position(long.join(messages), ["conv_id"], _ORDER)
-    parted = ranked.withColumn("part", F.floor(F.col("position") / max_messages)).drop("position")
-    return long.join(messages, "anti").withColumns(whole).unionByName(parted)
+    sides = dict.fromkeys(["role_before", "role_after"], F.lit(None).cast("string"))
+    short = long.join(messages, "anti") if long.n_rows else messages
+    rows = short.select("conv_id", F.struct(*_ORDER).alias("message")).withColumns(whole | sides)
+    if long.n_rows:
+        ranked = with_position(long.join(messages), ["conv_id"], _ORDER)
+        rows = rows.unionByName(_deal_to_parts(ranked, max_messages))
+    return rows.groupBy("conv_id", "part", "n_parts").agg(
+        F.sort_array(F.collect_list("message")).alias("messages"),
+        *[F.max(side).alias(side) for side in sides],
+    )
+
+
+def _deal_to_parts(ranked: DataFrame, max_messages: int) -> DataFrame:
+    """Each ``message`` goes to its ``part``. One next to a cut also sends its role across it."""
+    part, place = F.floor(F.col("position") / max_messages), F.col("position") % max_messages
+    steps = F.array(F.lit(0), F.when(place == 0, -1), F.when(place == max_messages - 1, 1))
+    step = F.col("step")
+    return (
+        ranked.withColumn("step", F.explode(F.array_compact(steps)))
+        .where((part + step).between(0, F.col("n_parts") - 1))
+        .select(
+            "conv_id",
+            (part + step).alias("part"),
+            "n_parts",
+            F.when(step == 0, F.struct(*_ORDER)).alias("message"),
+            F.when(step == 1, F.col("role")).alias("role_before"),
+            F.when(step == -1, F.col("role")).alias("role_after"),
+        )
+    )
 
 
 def _merge_roles(messages: Column) -> Column:
@@ -167,7 +208,7 @@ def _merge_roles(messages: Column) -> Column:
     )
 
 
-def _loss_spans(turns: Column, template: Template) -> Column:
+def _loss_spans(turns: Column, continues: Column, template: Template) -> Column:
     """Walk along the text that the turns become, and note where the learnt messages lie."""
 
     def walk(at: Column, spans: Column) -> Column:
@@ -188,4 +229,6 @@ def _loss_spans(turns: Column, template: Template) -> Column:
     closing = len(template.turn_end) - len(template.next_message)
     between_turns = closing + len(template.turn_start) + len(template.role_end)
     none = F.array().cast("array<struct<start: int, length: int>>")
-    return F.aggregate(turns, walk(F.lit(-closing), none), pass_turn)["spans"]
+    unopened = len(template.next_message) - between_turns - F.length(turns[0]["role"])
+    start = F.when(continues, unopened).otherwise(-closing)
+    return F.aggregate(turns, walk(start, none), pass_turn)["spans"]
