@@ -20,7 +20,7 @@ from tradesift.sources.folders import child, publish, require_absent
 from tradesift.sources.inputs import read_identified_lines, read_lines, read_named, spread
 from tradesift.sources.scratch import checkpoint, scratch_path
 from tradesift.sources.tables import create_table
-from tradesift.sources.text import in_few_files, read_text, write_text
+from tradesift.sources.text import read_text, write_merged_text, write_text
 from tradesift.sources.versions import new_text_version
 
 
@@ -51,14 +51,15 @@ def clean_merge_audit(
     """Clean raw text, merge it into few files and make sure that every line has ten fields.
 
     The merged text replaces that in the output's folder ``current`` only if it passes the audit;
-    otherwise the run fails and the earlier text stays. Each file is written by one task, so ask for
-    more with large inputs. Returns one row with the cleaner's counters and the counts of the audit.
+    otherwise the run fails and the earlier text stays. On HDFS and object stores each file is
+    written by one task, so ask for more there with large inputs. Returns one row with the cleaner's
+    counters and the counts of the audit.
     """
     lines = read_lines(spark, source)
     parts = scratch_path(spark)
     counters = write_cleaned_text(lines, parts)
     with new_text_version(spark, output or scratch_path(spark)) as merged:
-        write_text(in_few_files(read_text(spark, parts), files), merged.path)
+        write_merged_text(read_text(spark, parts), merged.path, files)
         report_figures(spark, merged.path, counters)
         audit = checkpoint(line_checks.audit_width(read_text(spark, merged.path)))
         enforce_audit(audit)

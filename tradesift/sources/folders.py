@@ -4,6 +4,7 @@ import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -38,6 +39,13 @@ def folder_uri(spark: SparkSession, path: str) -> str:
     return child(_locate(spark, folder.toString())[1].toUri().toString(), "")
 
 
+def mounted_path(spark: SparkSession, path: str) -> Path | None:
+    """The path as the operating system knows it, or None in a store such as HDFS or S3."""
+    file_system, located = _locate(spark, path)
+    uri = file_system.makeQualified(located).toUri()
+    return Path(uri.getPath()) if uri.getScheme() == "file" else None
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of the entries of a folder, in order."""
     file_system, located = _locate(spark, folder)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tradesift.functions.text import replace
 from tradesift.operators.lookup import Lookup
 from tradesift.operators.ranking import with_total_before
-from tradesift.sources.folders import folder_uri
+from tradesift.sources.folders import folder_uri, mounted_path
+from tradesift.sources.merging import merge_partitions
 from tradesift.sources.versions import current_path, new_text_version
 
 _WILDCARDS = frozenset("*?[{")
@@ -77,11 +78,25 @@ def write_text(lines: DataFrame, path: str) -> None:
     character gets a second one.
     """
     line = F.col("line")
-    opens_file = F.monotonically_increasing_id() % _ROWS_PER_TASK == 0
     marked = F.concat(F.lit(_BYTE_ORDER_MARK), line)
-    lines.select(
-        F.when(opens_file & line.startswith(_BYTE_ORDER_MARK), marked).otherwise(line)
-    ).write.text(path)
+    lines.select(F.when(_needs_mark(line), marked).otherwise(line)).write.text(path)
+
+
+def write_merged_text(lines: DataFrame, path: str, files: int = 1) -> None:
+    """Like ``write_text`` for the lines of a scan, into at most ``files`` files.
+
+    On a local or mounted file system each task writes its own split of the input, however few the
+    files. Other stores allow a file only one writer, so there each file takes one task.
+    """
+    regrouped = in_few_files(lines, files)
+    folder = mounted_path(lines.sparkSession, path)
+    if folder is None or lines.rdd.getNumPartitions() <= files:
+        write_text(regrouped, path)
+        return
+    line = F.coalesce("line", F.lit(""))
+    text = F.concat(line, F.lit("\n")).cast("binary")
+    rows = lines.select(text.alias("text"), _needs_mark(line).alias("needs_mark"))
+    merge_partitions(rows, folder, files)
 
 
 def replace_text(lines: DataFrame, root: str) -> DataFrame:
@@ -96,6 +111,11 @@ def in_few_files(lines: DataFrame, files: int = 1) -> DataFrame:
     return lines.select("line").coalesce(files)
 
 
+def _needs_mark(line: Column) -> Column:
+    opens_partition = F.monotonically_increasing_id() % _ROWS_PER_TASK == 0
+    return opens_partition & line.startswith(_BYTE_ORDER_MARK)
+
+
 def _read_splits(spark: SparkSession, path: str) -> DataFrame:
     path = current_path(spark, path)
     return spark.read.text(path, recursiveFileLookup=True).select(split_lines(spark, path))
