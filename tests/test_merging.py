@@ -10,7 +10,8 @@ from pyspark.errors import PythonException
 
 from tests.sample_lines import CLEANED, RAW
 from tests.support import part_files, rows_of, text_folder, written_lines
-from tradesift.plans import cleaning
+from tradesift.plans import cleaning, steps
+from tradesift.plans.files import compact_files
 from tradesift.session import session_settings
 from tradesift.sources import merging
 from tradesift.sources.text import in_few_files, read_text, write_merged_text, write_text
@@ -63,6 +64,17 @@ def test_no_task_reads_all_of_the_text_that_is_merged_and_audited(spark, deliver
     assert 0 < max(counts) < audit.n_lines / 5
 
 
+@pytest.mark.parametrize("job, lines", [(steps.compact_parts, CLEANED), (compact_files, RAW)])
+def test_no_task_reads_all_of_the_text_that_is_compacted(spark, deliveries, output, job, lines):
+    with rows_per_task(spark) as counts:
+        read_back = [row.line for row in job(spark, deliveries, output).collect()]
+
+    merged = current_path(spark, output)
+    assert len(part_files(merged)) == 1
+    assert sorted(read_back) == sorted(written_lines(merged)) == sorted(lines * COPIES)
+    assert 0 < max(counts) < len(read_back) / 5
+
+
 # Awkward lines that are made up for the test.
 @pytest.mark.parametrize(
     "partitions",

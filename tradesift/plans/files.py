@@ -10,7 +10,7 @@ from tradesift.schema import WIDTH
 from tradesift.sources.figures import log_figures
 from tradesift.sources.inputs import holds_text, read_lines, read_records
 from tradesift.sources.scratch import checkpoint, scratch_path
-from tradesift.sources.text import in_few_files, read_numbered_text, replace_text
+from tradesift.sources.text import read_numbered_text, replace_text
 
 
 class AuditError(Exception):
@@ -61,12 +61,12 @@ def compact_files(
 ) -> DataFrame:
     """Merge a folder of many small text files into few, keeping every line as it is.
 
-    Each file is written by one task, so ask for more with large inputs. The merged text replaces
-    that in the output's folder ``current``, and the source files are only read. Returns the lines
-    as read back.
+    On HDFS and object stores each file is written by one task, so ask for more there with large
+    inputs. The merged text replaces that in the output's folder ``current``, and the source files
+    are only read. Returns the lines as read back.
     """
-    merged = in_few_files(read_lines(spark, source, "archive_lines"), files)
-    return replace_text(merged, output or scratch_path(spark)).select("line")
+    lines = read_lines(spark, source, "archive_lines")
+    return replace_text(lines, output or scratch_path(spark), files).select("line")
 
 
 def export_clean_text(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -99,10 +99,16 @@ def write_merged_text(lines: DataFrame, path: str, files: int = 1) -> None:
     merge_partitions(rows, folder, files)
 
 
-def replace_text(lines: DataFrame, root: str) -> DataFrame:
-    """Make the lines the content of ``root/current``, and return them as read back."""
+def replace_text(lines: DataFrame, root: str, files: int | None = None) -> DataFrame:
+    """Make the lines the content of ``root/current``, and return them as read back.
+
+    With ``files`` they are merged into at most that many, as by ``write_merged_text``.
+    """
     with new_text_version(lines.sparkSession, root) as version:
-        write_text(lines, version.path)
+        if files is None:
+            write_text(lines, version.path)
+        else:
+            write_merged_text(lines, version.path, files)
     return read_text(lines.sparkSession, root)
 
 
