@@ -1,7 +1,9 @@
 """Building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -125,6 +127,23 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return sorted(map(tuple, result.collect()), key=_order)
 
 
+@contextmanager
+def rows_per_stage(spark: SparkSession) -> Iterator[list[int]]:
+    """List how many rows each stage that a block runs reads from files."""
+    context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for stage in map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
+        if stage.numCompleteTasks():
+            counts.append(stage.inputRecords())
+
+
 def run_sql(data: str, sql: str) -> duckdb.DuckDBPyConnection:
     """Run DuckDB SQL over the tables of a data folder."""
     connection = duckdb.connect()

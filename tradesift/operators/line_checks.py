@@ -47,13 +47,14 @@ def preview_files(lines: DataFrame, limit: int = 5) -> DataFrame:
 def delivery_verdicts(lines: DataFrame, max_rejected_share: float = 0.05) -> DataFrame:
     """Line counts per file, and whether it has records and few enough rejects to be ``passed``.
 
-    The share is compared in decimal arithmetic, so that a file exactly at the limit passes.
+    The share is compared in decimal arithmetic, so that a file exactly at the limit passes. Lines
+    that were classified earlier may come with their ``status`` in place of their text.
     """
+    classified = classify(lines) if "line" in lines.columns else lines
     emitted, rejected = F.col("n_emitted"), F.col("n_rejected")
     allowed = (emitted + rejected) * F.lit(Decimal(str(max_rejected_share)))
     return (
-        classify(lines)
-        .groupBy("file_name")
+        classified.groupBy("file_name")
         .agg(
             F.count("*").alias("n_lines"),
             F.count_if(F.col("status") == EMITTED).alias("n_emitted"),

@@ -15,6 +15,7 @@ from tradesift.operators.quarantine import AREA, quarantine_of, route_raw_lines
 from tradesift.operators.repair import repair_lines
 from tradesift.plans.files import enforce_audit
 from tradesift.schema import FIELDS
+from tradesift.session import hash_small_joins
 from tradesift.sources.figures import report_figures
 from tradesift.sources.folders import child, publish, require_absent
 from tradesift.sources.inputs import read_identified_lines, read_lines, read_named, spread
@@ -136,4 +137,7 @@ def curate_deliveries(
     names = read_named(spark, aliases or source, "country_aliases")
     output = output or scratch_path(spark)
     require_absent(spark, output)
-    return create_table(curate(spread(lines), names, max_rejected_share), output, [FATE])
+    curated = curate(spread(lines), names, max_rejected_share)
+    # The write sorts the lines by fate; a join that sorted them too would hold them twice.
+    with hash_small_joins(spark):
+        return create_table(curated, output, [FATE])

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,6 +12,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_HASH_JOIN_BYTES = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
 _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording where each column expression was written costs more than building the expression.
@@ -58,6 +59,15 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def hash_small_joins(spark: SparkSession) -> AbstractContextManager[None]:
+    """For the length of a block, join without sorting where Spark measures one side as small.
+
+    That side is held in memory, so none of its partitions may exceed the advisory size.
+    """
+    limit = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return session_settings(spark, {_HASH_JOIN_BYTES: limit})
+
+
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
