@@ -8,9 +8,11 @@ from tests.sample_lines import CLEANED, RAW, RAW_REPORTS
 from tests.support import (
     Stopped,
     data_folder,
+    delivered,
     part_files,
     records,
     rows_of,
+    rows_per_stage,
     snapshot,
     text_folder,
     written_lines,
@@ -106,6 +108,33 @@ def test_no_report_runs_after_a_failed_audit(spark, raw_text, output):
     assert [path.name for path in Path(output).iterdir() if path.is_dir()] == ["cleaned"]
 
 
+def test_the_audit_takes_no_scan_of_its_own(spark, raw_text, output):
+    with rows_per_stage(spark) as counts:
+        workflows.clean_then_report(spark, raw_text, output).collect()
+    assert sorted(n for n in counts if n > 1) == [len(CLEANED), len(CLEANED), len(RAW)]
+
+
+# Damaged lines that are made up for the test.
+@pytest.mark.parametrize("sound", [CLEANED, []])
+def test_the_audit_counts_short_long_and_empty_lines(spark, raw_text, output, sound):
+    damaged = ["cut;short", f"{CLEANED[0]};more", ""]
+    text_folder(Path(output) / "cleaned", {"part-0.txt": sound, "part-1.txt": damaged})
+    with pytest.raises(AuditError, match=f"^3 of {len(sound) + 3} lines"):
+        workflows.clean_then_report(spark, raw_text, output)
+    assert [path.name for path in Path(output).iterdir() if path.is_dir()] == ["cleaned"]
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_reports_skip_null_and_empty_lines_and_count_repeated_ones(spark, tmp_path, output, copies):
+    lines = delivered({None: [None, ""]}) + delivered({"a.csv": [RAW[2]]}) * copies
+    source = data_folder(tmp_path / "data", trade_lines=lines)
+    rows = rows_of(workflows.clean_then_report(spark, source, output))
+
+    assert len(rows) == (9 if copies else 0)
+    assert all((Path(output) / name).is_dir() for name in RAW_REPORTS)
+    assert written_lines(f"{output}/count_by_year") == (["2016\t2"] if copies else [])
+
+
 def test_reports_from_records_leave_missing_values_out(spark, tmp_path, output):
     chile = {"country": " Chile", "year": 2001, "flow": "IMPORT"}
     rows = records(chile, {**chile, "price": None}, {**chile, "price": 50.0, "flow": None}, {})

clean_then_report: audit the cleaned text while summing it up

Symptom: The cleaned text was read three times: for the audit, for the summary and for the price extremes.
Evidence: On 2,464,125 lines the job read 9,695,149 rows and 946 MB of text; the audit alone read 2,410,338 rows.
Fix: Count the line widths during the summary's scan and give those counts to the audit. A failed audit still stops the run before any report is computed.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 623 -> 553 s, shuffle 0.06 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 9.94 -> 6.79 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 2120 -> 2169 s, shuffle 0.30 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 59.80 -> 40.85 GB, longest task 34 -> 33 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 1 GB of input CPU 605 -> 646 s, shuffle 0.06 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 9.94 -> 6.79 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tradesift.functions.fields import count_fields, plain_fields
@@ -23,13 +23,31 @@ def count_statuses(lines: DataFrame) -> DataFrame:
     return count_by(classify(lines), "status")
 
 
-def audit_width(lines: DataFrame, width: int = WIDTH) -> DataFrame:
-    """One row: all lines, those without exactly ``width`` plain fields, and whether all is well."""
-    is_bad = count_fields(F.col("line")) != width
-    counts = lines.agg(F.count("*").alias("n_lines"), F.count_if(is_bad).alias("n_bad"))
+def audit_width(
+    lines: DataFrame, width: int = WIDTH, observed: Observation | None = None
+) -> DataFrame:
+    """One row: all lines, those without exactly ``width`` plain fields, and whether all is well.
+
+    Lines that ``observe_widths`` has counted into ``observed`` are not read again.
+    """
+    if observed is None:
+        counts = lines.agg(*_width_counts(width))
+    else:
+        known = [F.lit(n).cast("bigint").alias(name) for name, n in observed.get.items()]
+        counts = lines.sparkSession.range(1, numPartitions=1).select(known)
     return counts.withColumn("ok", F.col("n_bad") == 0)
 
 
+def observe_widths(lines: DataFrame, counts: Observation, width: int = WIDTH) -> DataFrame:
+    """Take the ``counts`` of ``audit_width`` while the lines pass on to other work."""
+    return lines.observe(counts, *_width_counts(width))
+
+
+def _width_counts(width: int) -> list[Column]:
+    is_bad = count_fields(F.col("line")) != width
+    return [F.count("*").alias("n_lines"), F.count_if(is_bad).alias("n_bad")]
+
+
 def list_malformed(lines: DataFrame, width: int = WIDTH) -> DataFrame:
     """File, line number and number of fields of each line of another width."""
     widths = lines.withColumn("n_fields", count_fields(F.col("line")))

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tradesift.operators import line_checks, reports
 from tradesift.operators.aggregates import extreme_rows
@@ -48,8 +48,7 @@ def clean_then_report(
     if not exists(spark, cleaned_path):
         clean_transactions(spark, source, cleaned_path)
     cleaned = read_text(spark, cleaned_path).select("line")
-    enforce_audit(line_checks.audit_width(cleaned))
-    results = _reports_of_whole_lines(cleaned, spellings, flow, year, label)
+    results = _reports_of_whole_lines(cleaned, spellings, flow, year, label, audit=True)
     _write_missing_reports(spark, results, output)
     return stack_reports(results)
 
@@ -113,15 +112,38 @@ def _claim_output(spark: SparkSession, output: str, arguments: dict) -> None:
 
 
 def _reports_of_whole_lines(
-    lines: DataFrame, spellings: Sequence[str], flow: str, year: int, label: str
+    lines: DataFrame,
+    spellings: Sequence[str],
+    flow: str,
+    year: int,
+    label: str,
+    audit: bool = False,
 ) -> dict[str, DataFrame]:
-    """The eight reports over the lines that have exactly ten fields."""
-    summary = summarise(reports.report_rows(lines, _SUMMARY_FIELDS))
-    extremes = reports.price_extremes(lines, spellings, year)
-    summary, extremes = side_by_side(lines.sparkSession, checkpoint, [summary, extremes])
+    """The eight reports over the lines that have exactly ten fields.
+
+    With ``audit``, any other line fails the run before a report is computed.
+    """
+    spark, extremes = lines.sparkSession, reports.price_extremes(lines, spellings, year)
+    if audit:
+        summary, extremes = _audited_summary(lines), checkpoint(extremes)
+    else:
+        summary, extremes = side_by_side(spark, checkpoint, [_summary(lines), extremes])
     return reports_from_summary(summary, extremes, spellings, flow, label)
 
 
+def _summary(lines: DataFrame) -> DataFrame:
+    return summarise(reports.report_rows(lines, _SUMMARY_FIELDS))
+
+
+def _audited_summary(lines: DataFrame) -> DataFrame:
+    """Compute the summary and audit the lines in the same scan."""
+    widths = Observation()
+    summary = checkpoint(_summary(line_checks.observe_widths(lines, widths)))
+    # Spark drops a stage that yields no rows from the plan, and what it observed with it.
+    enforce_audit(line_checks.audit_width(lines, observed=None if summary.isEmpty() else widths))
+    return summary
+
+
 def _write_missing_reports(
     spark: SparkSession, results: Mapping[str, DataFrame], folder: str
 ) -> None:
