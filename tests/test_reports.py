@@ -114,6 +114,26 @@ def test_the_audit_takes_no_scan_of_its_own(spark, raw_text, output):
     assert sorted(n for n in counts if n > 1) == [len(CLEANED), len(CLEANED), len(RAW)]
 
 
+def test_the_returned_reports_are_not_computed_a_second_time(spark, raw_text, output):
+    result = workflows.clean_then_report(spark, raw_text, output)
+    with rows_per_stage(spark) as counts:
+        assert {row.report for row in result.collect()} == set(RAW_REPORTS)
+    assert counts == [0]
+
+
+@pytest.mark.parametrize("merged", ["true", "false"])
+def test_kept_reports_are_in_key_order_in_one_file_or_several(spark, tmp_path, output, merged):
+    keys = [(year, name) for year in (1999, 2015, 2016) for name in ("Z", "a", "é", "ｚ", "𝐳")]
+    lines = [f"{country};{year};;;;;;;2e7;" for year, country in reversed(keys)]
+    source = text_folder(tmp_path / "in", {"lines.csv": lines})
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": merged}):
+        workflows.clean_then_report(spark, source, output)
+
+    ranges = f"{output}/amount_range_by_year_country"
+    assert (len(part_files(ranges)) == 1) == (merged == "true")
+    assert written_lines(ranges) == [f"{y},{name}\tMin: 2.0E7 | Max: 2.0E7" for y, name in keys]
+
+
 # Damaged lines that are made up for the test.
 @pytest.mark.parametrize("sound", [CLEANED, []])
 def test_the_audit_counts_short_long_and_empty_lines(spark, raw_text, output, sound):

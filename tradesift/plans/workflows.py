clean_then_report: compute each report once

Symptom: Seven reports were aggregated for their folders and again for the returned rows, and even tiny ones were sampled and shuffled to be ordered.
Evidence: On 2,464,125 lines the job ran 47 stages with 228 tasks, 24 exchanges and 32 hash aggregates.
Fix: Keep each report once, then write and return that. One that Spark has merged into a single partition is ordered in place; larger ones are still ordered by many tasks.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 623 -> 553 s, shuffle 0.06 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 9.94 -> 6.79 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 2120 -> 2169 s, shuffle 0.30 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 59.80 -> 40.85 GB, longest task 34 -> 33 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 1 GB of input CPU 605 -> 646 s, shuffle 0.06 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 9.94 -> 6.79 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -48,7 +48,8 @@ def clean_then_report(
     if not exists(spark, cleaned_path):
         clean_transactions(spark, source, cleaned_path)
     cleaned = read_text(spark, cleaned_path).select("line")
-    results = _reports_of_whole_lines(cleaned, spellings, flow, year, label, audit=True)
+    planned = _reports_of_whole_lines(cleaned, spellings, flow, year, label, audit=True)
+    results = dict(zip(planned, side_by_side(spark, _keep_report, planned.values())))
     _write_missing_reports(spark, results, output)
     return stack_reports(results)
 
@@ -125,7 +126,7 @@ def _reports_of_whole_lines(
     """
     spark, extremes = lines.sparkSession, reports.price_extremes(lines, spellings, year)
     if audit:
-        summary, extremes = _audited_summary(lines), checkpoint(extremes)
+        summary = _audited_summary(lines)
     else:
         summary, extremes = side_by_side(spark, checkpoint, [_summary(lines), extremes])
     return reports_from_summary(summary, extremes, spellings, flow, label)
@@ -144,6 +145,15 @@ def _audited_summary(lines: DataFrame) -> DataFrame:
     return summary
 
 
+def _keep_report(report: DataFrame) -> DataFrame:
+    """Compute a report once, to be both written and returned.
+
+    If it is small enough to come out as one partition, saying so spares its ordering a shuffle.
+    """
+    kept = checkpoint(report)
+    return kept.coalesce(1) if kept.rdd.getNumPartitions() == 1 else kept
+
+
 def _write_missing_reports(
     spark: SparkSession, results: Mapping[str, DataFrame], folder: str
 ) -> None:
