@@ -9,9 +9,16 @@ import pytest
 from pyspark.errors import PythonException
 
 from tests.sample_lines import CLEANED, RAW
-from tests.support import part_files, rows_of, text_folder, written_lines
+from tests.support import (
+    data_folder,
+    delivered,
+    part_files,
+    rows_of,
+    text_folder,
+    written_lines,
+)
 from tradesift.plans import cleaning, steps
-from tradesift.plans.files import compact_files
+from tradesift.plans.files import AuditError, compact_files
 from tradesift.session import session_settings
 from tradesift.sources import merging
 from tradesift.sources.text import in_few_files, read_text, write_merged_text, write_text
@@ -64,6 +71,56 @@ def test_no_task_reads_all_of_the_text_that_is_merged_and_audited(spark, deliver
     assert 0 < max(counts) < audit.n_lines / 5
 
 
+def test_the_cleaned_text_is_read_once_to_merge_it_and_once_to_audit_it(spark, deliveries, output):
+    with rows_per_task(spark) as counts:
+        cleaning.clean_merge_audit(spark, deliveries, output)
+    assert sum(counts) // COPIES == len(RAW) + 2 * len(CLEANED)
+
+
+@pytest.mark.parametrize("split_bytes", [1, 2, 5, 16])
+def test_sizes_from_the_files_hold_wherever_the_lines_are_cut(spark, tmp_path, split_bytes):
+    content = {"a.txt": ["", "ab", "é😀 long", "c"], "b é+100%.txt": ["d", ""], "c.txt": []}
+    parts = text_folder(tmp_path / "parts", content)
+    splits = {"maxPartitionBytes": split_bytes, "openCostInBytes": 0, "minPartitionNum": 1}
+    with session_settings(spark, {f"spark.sql.files.{key}": str(n) for key, n in splits.items()}):
+        write_merged_text(read_text(spark, parts), f"{tmp_path}/scanned")
+        write_merged_text(read_text(spark, parts), f"{tmp_path}/verbatim", verbatim=True)
+    assert len(written_lines(tmp_path / "verbatim")) == 6
+    assert written_lines(tmp_path / "verbatim") == written_lines(tmp_path / "scanned")
+
+
+@pytest.mark.parametrize("store, compression", [("viewfs://parts/store", None), (None, "gzip")])
+def test_unmounted_and_compressed_parts_are_measured_by_a_scan(spark, tmp_path, store, compression):
+    link = "fs.viewfs.mounttable.parts.link./store"
+    spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+    parts = f"{store or tmp_path}/parts"
+    partitioned(spark, [["a"], ["b"]]).write.text(parts, compression)
+    write_merged_text(read_text(spark, parts), f"{tmp_path}/merged", verbatim=True)
+    assert sorted(written_lines(tmp_path / "merged")) == ["a", "b"]
+
+
+# Odd lines that are made up for the test.
+@pytest.mark.parametrize("mark", ["", "\ufeff"])
+def test_null_lines_repeated_ids_and_byte_order_marks(spark, tmp_path, output, mark):
+    lines = delivered({None: [mark + CLEANED[0], None, ""]}) * 1000
+    source = data_folder(tmp_path / "data", trade_lines=lines)
+    with rows_per_task(spark):
+        audit = cleaning.clean_merge_audit(spark, source, output, files=2)
+    merged = current_path(spark, output)
+    assert rows_of(audit) == [(0, 0, 1000, 1000, 1000, 0, True)]
+    assert len(part_files(merged)) == 2
+    assert rows_of(read_text(spark, merged).select("line")) == [(mark + CLEANED[0],)] * 1000
+
+
+# Damaged lines that are made up for the test.
+@pytest.mark.parametrize("line_break", ["\n", "\r", "\r\n"])
+def test_a_line_break_within_a_field_fails_the_audit(spark, tmp_path, output, line_break):
+    lines = delivered({"a.csv": [CLEANED[0].replace("Horses", f"Hor{line_break}ses")] * 1000})
+    source = data_folder(tmp_path / "data", trade_lines=lines)
+    with rows_per_task(spark), pytest.raises(AuditError, match="2000 of 2000 lines"):
+        cleaning.clean_merge_audit(spark, source, output)
+
+
 @pytest.mark.parametrize("job, lines", [(steps.compact_parts, CLEANED), (compact_files, RAW)])
 def test_no_task_reads_all_of_the_text_that_is_compacted(spark, deliveries, output, job, lines):
     with rows_per_task(spark) as counts:

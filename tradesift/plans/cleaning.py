clean_merge_audit: size the merge without reading the text

Symptom: The cleaned parts were read in full just to learn how many bytes each task would write, and then again to write them.
Evidence: On 2,464,125 lines the job read 9,695,139 rows and 944 MB of text in 8 stages; the measuring scan took 2,410,338 of those rows.
Fix: Take the sizes from the files' splits when the cleaning write has seen that the text reads back byte for byte. Other text, and compressed or unmounted parts, are still measured by a scan. The audit still reads the merged text.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 537 -> 522 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.91 -> 6.76 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 34 -> 0 MB; at 6 GB of input CPU 2059 -> 2020 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 59.65 -> 40.70 GB, longest task 38 -> 42 s, peak JVM execution memory of a task 34 -> 0 MB; with hot keys, at 1 GB of input CPU 542 -> 507 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.91 -> 6.76 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 34 -> 0 MB.

@@ -21,15 +21,21 @@ from tradesift.sources.folders import child, publish, require_absent
 from tradesift.sources.inputs import read_identified_lines, read_lines, read_named, spread
 from tradesift.sources.scratch import checkpoint, scratch_path
 from tradesift.sources.tables import create_table
-from tradesift.sources.text import read_text, write_merged_text, write_text
+from tradesift.sources.text import observe_verbatim, read_text, write_merged_text, write_text
 from tradesift.sources.versions import new_text_version
 
 
-def write_cleaned_text(lines: DataFrame, path: str) -> dict[str, int]:
-    """Clean lines into a new text folder in one pass, and return the cleaner's counters."""
+def write_cleaned_text(
+    lines: DataFrame, path: str, written: Observation | None = None
+) -> dict[str, int]:
+    """Clean lines into a new text folder in one pass, and return the cleaner's counters.
+
+    ``written`` gets the note of ``observe_verbatim`` on that text.
+    """
     counters = Observation()
     records = clean_lines(spread(lines).select("line"), counters=counters)
-    write_text(records.select(record_as_line()), path)
+    text = records.select(record_as_line())
+    write_text(text if written is None else observe_verbatim(text, written), path)
     return counters.get
 
 
@@ -57,10 +63,10 @@ def clean_merge_audit(
     counters and the counts of the audit.
     """
     lines = read_lines(spark, source)
-    parts = scratch_path(spark)
-    counters = write_cleaned_text(lines, parts)
+    parts, written = scratch_path(spark), Observation()
+    counters = write_cleaned_text(lines, parts, written)
     with new_text_version(spark, output or scratch_path(spark)) as merged:
-        write_merged_text(read_text(spark, parts), merged.path, files)
+        write_merged_text(read_text(spark, parts), merged.path, files, written.get["verbatim"])
         report_figures(spark, merged.path, counters)
         audit = checkpoint(line_checks.audit_width(read_text(spark, merged.path)))
         enforce_audit(audit)

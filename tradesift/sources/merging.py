@@ -3,13 +3,15 @@
 Spark gives a file to one task, so merging into one file would pass every line through that task.
 Here one scan measures the partitions, which tells where each begins in its file, and a second scan
 writes them there. No line is shuffled, and a task that runs again writes the same bytes again.
+Text whose bytes stay just as they are needs no measuring: its files tell the sizes.
 """
 
 import os
 import uuid
 from codecs import BOM_UTF8
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from pathlib import Path
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,29 +27,65 @@ Ranges = Mapping[int, tuple[str, int, int]]
 _PARALLELISM = "spark.sql.leafNodeDefaultParallelism"
 
 
-def merge_partitions(rows: DataFrame, folder: Path, files: int) -> None:
+class _Partition(NamedTuple):
+    number: int
+    size: int
+    needs_mark: bool = False
+
+
+def merge_partitions(rows: DataFrame, folder: Path, files: int, verbatim: bool = False) -> None:
     """Write the rows of a scan to at most ``files`` files in a new folder that all executors mount.
 
     ``text`` holds the bytes of a line and its line break. ``needs_mark`` is set on the first row of
-    a partition if a byte order mark must go before it when it opens a file.
+    a partition if a byte order mark must go before it when it opens a file. ``verbatim`` says that
+    the rows are the whole content of text files, byte for byte.
     """
     spark = rows.sparkSession
+    measure = _measure_files if verbatim and _reads_mounted_text(rows) else _measure_rows
     # Both scans must split the input alike, even if executors come or go between them.
     parallelism = spark.conf.get(_PARALLELISM, None) or str(spark.sparkContext.defaultParallelism)
     with session_settings(spark, {_PARALLELISM: parallelism}):
-        ranges = _reserve_ranges(rows, folder, files)
+        ranges = _reserve_ranges(measure(rows), folder, files)
         _fill_ranges(rows, ranges)
     _require_filled(ranges)
     (folder / "_SUCCESS").touch()
 
 
-def _reserve_ranges(rows: DataFrame, folder: Path, files: int) -> Ranges:
-    """Deal the partitions out to the files, and create each file at its final size."""
-    partitions = sorted(
-        rows.groupBy(F.spark_partition_id().alias("number"))
-        .agg(F.sum(F.octet_length("text")).alias("size"), F.max("needs_mark").alias("needs_mark"))
-        .collect()
+def _measure_rows(rows: DataFrame) -> list[_Partition]:
+    """The partitions that have rows, in order, from a scan."""
+    sizes = rows.groupBy(F.spark_partition_id().alias("number")).agg(
+        F.sum(F.octet_length("text")), F.max("needs_mark")
     )
+    return sorted(_Partition(*row) for row in sizes.collect())
+
+
+def _reads_mounted_text(rows: DataFrame) -> bool:
+    """Whether a scan's files are uncompressed text that the operating system can open."""
+    return all(uri.startswith("file:") and uri.endswith(".txt") for uri in rows.inputFiles())
+
+
+def _measure_files(rows: DataFrame) -> list[_Partition]:
+    """Like ``_measure_rows``, from the splits that Spark has planned for each partition."""
+    partitions = []
+    for partition in rows.rdd._jrdd.partitions():
+        size = 0
+        for split in partition.files():
+            path, start = split.pathUri().getPath(), split.start()
+            size += _first_line_at(path, start + split.length()) - _first_line_at(path, start)
+        if size:
+            partitions.append(_Partition(partition.index(), size))
+    return partitions
+
+
+def _first_line_at(path: str, cut: int) -> int:
+    """Where the lines of a split begin. The line at a cut belongs to the split before it."""
+    with open(path, "rb") as file:
+        file.seek(cut)
+        return cut + len(file.readline()) if cut else 0
+
+
+def _reserve_ranges(partitions: Sequence[_Partition], folder: Path, files: int) -> Ranges:
+    """Deal the partitions out to the files, and create each file at its final size."""
     folder.mkdir(parents=True)
     ranges = {}
     for at in range(min(files, len(partitions)) or 1):

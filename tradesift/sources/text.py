@@ -2,7 +2,7 @@
 
 from itertools import takewhile
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tradesift.functions.text import replace
@@ -82,11 +82,21 @@ def write_text(lines: DataFrame, path: str) -> None:
     lines.select(F.when(_needs_mark(line), marked).otherwise(line)).write.text(path)
 
 
-def write_merged_text(lines: DataFrame, path: str, files: int = 1) -> None:
+def observe_verbatim(lines: DataFrame, written: Observation) -> DataFrame:
+    """Note as ``verbatim`` whether lines that pass on to a write will read back byte for byte.
+
+    Readers take a carriage return for a line break, and may drop a byte order mark.
+    """
+    may_change = F.col("line").contains("\r") | F.col("line").startswith(_BYTE_ORDER_MARK)
+    return lines.observe(written, (F.count_if(may_change) == 0).alias("verbatim"))
+
+
+def write_merged_text(lines: DataFrame, path: str, files: int = 1, verbatim: bool = False) -> None:
     """Like ``write_text`` for the lines of a scan, into at most ``files`` files.
 
     On a local or mounted file system each task writes its own split of the input, however few the
     files. Other stores allow a file only one writer, so there each file takes one task.
+    ``verbatim`` saves a scan if the lines are all those of files that ``observe_verbatim`` passed.
     """
     regrouped = in_few_files(lines, files)
     folder = mounted_path(lines.sparkSession, path)
@@ -96,7 +106,7 @@ def write_merged_text(lines: DataFrame, path: str, files: int = 1) -> None:
     line = F.coalesce("line", F.lit(""))
     text = F.concat(line, F.lit("\n")).cast("binary")
     rows = lines.select(text.alias("text"), _needs_mark(line).alias("needs_mark"))
-    merge_partitions(rows, folder, files)
+    merge_partitions(rows, folder, files, verbatim)
 
 
 def replace_text(lines: DataFrame, root: str, files: int | None = None) -> DataFrame:
